@@ -21,9 +21,9 @@ QUERY_STOP_WORDS = ENGLISH_STOP_WORDS | {"undefined"}
 
 WORD = r"[\p{L}\p{Nd}]+"
 
-# The lookahead captures a term; the rest consumes a whole Latin word but only one Han character,
-# which makes the Han pairs overlap.
-_LATIN_WORD_OR_HAN_PAIR = r"(?=([a-z0-9]+|\p{IsHan}{2}|(?<!\p{IsHan})\p{IsHan}))(?:[a-z0-9]+|.)"
+# The lookahead captures a term. The rest consumes a Latin word or a Han run's last pair whole,
+# but otherwise only one Han character, which makes the pairs overlap.
+_LATIN_WORD_OR_HAN_PAIR = r"(?=([a-z0-9]+|\p{IsHan}{1,2}))(?:[a-z0-9]+|\p{IsHan}{2}(?!\p{IsHan})|.)"
 _REMEMBERED_STEMS = 500_000
 
 

@@ -24,7 +24,8 @@ def fit_centroids(
     """At most k centroids, one per row; fewer if there are fewer distinct points."""
     if points.isEmpty():
         return np.zeros((0, 0))
-    kmeans = KMeans(k=k, seed=seed, maxIter=max_iterations)
+    # The block solver, MLlib's default for dense data, fails if seeding finds fewer than k points.
+    kmeans = KMeans(k=k, seed=seed, maxIter=max_iterations, solver="row")
     model = kmeans.fit(points.select(array_to_vector(F.col("vector")).alias("features")))
     return np.array(model.clusterCenters())
 

@@ -109,7 +109,7 @@ def _scan_tiles(
                 crossing: F.explode(F.sequence(F.lit(0), F.col(f"n_{crossing}s") - 1)),
             }
         )
-        return placed.groupBy("cell", "row", "column")
+        return placed.drop("n_rows", "n_columns").groupBy("cell", "row", "column")
 
     def search(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
         pairs = _best_pairs(tile_queries, tile_items.to_batches(), k, measure)

@@ -3,7 +3,6 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quirelake.functions.analysis import QUERY_STOP_WORDS
 from quirelake.operators import company_search as company
@@ -13,14 +12,12 @@ from quirelake.operators.silver import papers_with_text
 from quirelake.operators.vector_index import VectorIndex
 from quirelake.plans import indexes
 from quirelake.plans.runs import concurrently
+from quirelake.plans.serving import NEIGHBOURS, REJECTED_REQUESTS, requests_to
 from quirelake.queries.features import USABLE
 from quirelake.sources.inputs import read_input, spread
 from quirelake.sources.lake import Lake
 from quirelake.sources.scratch import materialize
 
-NEIGHBOURS = 10
-REJECTED_REQUESTS = "rejected_requests"
-
 _TERMS = r"""flatten(list_transform(
     regexp_extract_all(text, '[A-Za-z0-9]+|\p{Han}+'),
     lambda run: if(ascii(run) < 128 OR length(run) = 1, [lower(run)],
@@ -269,7 +266,7 @@ COMPANY_FIELD_BOUNDS_SQL = """
 
 
 def _requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    return read_input(spark, data_dir, "search_requests").where(F.col("endpoint") == endpoint)
+    return requests_to(read_input(spark, data_dir, "search_requests"), endpoint)
 
 
 def _papers(spark: SparkSession, data_dir: str) -> DataFrame:

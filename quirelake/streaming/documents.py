@@ -98,6 +98,7 @@ COMPANIES = DocumentIndex(
     columns="company_id string, name string, capital double, city string, category string",
     read_changes=changes.company_changes,
 )
+INDEXES = {index.name: index for index in (FILES, QUERIES, COMPANIES)}
 
 
 def consume_changes(

@@ -70,6 +70,19 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
         assert _close(one, other), f"{one} != {other}, in {len(got)} and {len(wanted)} rows"
 
 
+def assert_embeddings(pairs: Iterable[tuple[str | None, list[float] | None]]) -> None:
+    """Blank texts have no embedding; the others have unit ones that are equal for equal texts."""
+    known = {}
+    for text, embedding in pairs:
+        stripped = (text or "").strip()
+        assert (embedding is None) == (not stripped)
+        if stripped:
+            assert math.isclose(math.hypot(*embedding), 1, abs_tol=1e-4)
+            assert known.setdefault(stripped, tuple(embedding)) == tuple(embedding)
+    assert len(set(map(len, known.values()))) <= 1
+    assert len(set(known.values())) >= 0.9 * len(known)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a frame and describe the physical plan that adaptive execution ended with."""
     rows.collect()
