@@ -240,7 +240,7 @@ def company_vectors(call: Invocation) -> None:
 
 @command()
 def build_indexes(call: Invocation) -> None:
-    """Build the keyword indexes and the paper vectors that answer-requests reads."""
+    """Build the keyword and vector indexes that answer-requests reads."""
     serving.build_indexes(call.lake, call.table("papers"), call.table("companies"))
 
 

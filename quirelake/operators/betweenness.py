@@ -12,21 +12,35 @@ the roots among tasks. Otherwise the graph stays a table and each level of the s
 import math
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.operators.coauthors import vertices, with_degree_centrality
+from quirelake.operators.ranking import number_rows
 from quirelake.sources.scratch import materialize, materialize_counted
 
-# At two 4-byte entries per edge, the broadcast adjacency lists take at most 80 MB.
-MAX_BROADCAST_EDGES = 10_000_000
-# Searching by joins stores a row per root and reached vertex; this bounds them per sweep.
-STATES_PER_SWEEP = 20_000_000_000
-# Searching inside a task visits about this many (root, edge) pairs at a time.
-_VISITS_PER_STEP = 500_000
+# At two 4-byte entries per edge, the broadcast adjacency lists take at most 40 MB.
+MAX_BROADCAST_EDGES = 5_000_000
+# Searching by joins keeps a path count per root and vertex; this bounds them, and so the size of
+# a shuffle, per sweep.
+PATH_COUNTS_PER_SWEEP = 100_000_000_000
+
+# This many searches walk each edge together: as the bits of one integer inside a task, or as the
+# elements of one array in a join.
+_TEAM_SIZE = 63
+_STATE = ["team", "vertex"]
+
+
+class Arcs(NamedTuple):
+    """Directed edges, each with a bit set for every search whose shortest paths use it."""
+
+    tails: np.ndarray
+    heads: np.ndarray
+    searches: np.ndarray
 
 
 def centrality(
@@ -79,41 +93,61 @@ def centrality(
     )
 
 
-def _dependencies_by_joins(links: DataFrame, roots: DataFrame, n_states: int) -> DataFrame:
+def _dependencies_by_joins(links: DataFrame, roots: DataFrame, n_counts: int) -> DataFrame:
+    """Roots search in teams. A level has a row per team and vertex, whose array `paths` holds each
+    member's number of shortest paths to the vertex, or zero if it is not at that distance."""
     both_ways = links.union(links.select("other", "one"))
     arcs = materialize(both_ways.toDF("vertex", "neighbour"))
-    n_sweeps = math.ceil(n_states / STATES_PER_SWEEP)
-    sweep = F.pmod(F.xxhash64("vertex"), F.lit(n_sweeps))
-    sweeps = (_sweep(arcs, roots.where(sweep == number)) for number in range(n_sweeps))
-    return reduce(DataFrame.union, sweeps)
+    place, lanes = F.col("rank") - 1, F.sequence(F.lit(0), F.lit(_TEAM_SIZE - 1))
+    starts = number_rows(roots, [], ["vertex"]).select(
+        F.floor(place / _TEAM_SIZE).alias("team"),
+        "vertex",
+        F.transform(lanes, lambda lane: (lane == place % _TEAM_SIZE).cast("double")).alias("paths"),
+    )
+    n_sweeps = math.ceil(n_counts / PATH_COUNTS_PER_SWEEP)
+    sweeps = (starts.where(F.col("team") % n_sweeps == sweep) for sweep in range(n_sweeps))
+    return reduce(DataFrame.union, (_sweep(arcs, materialize(start)) for start in sweeps))
 
 
-def _sweep(arcs: DataFrame, roots: DataFrame) -> DataFrame:
-    """(vertex, dependency) summed over some roots, which are all searched at once."""
-    state = ["root", "vertex"]
+def _sweep(arcs: DataFrame, start: DataFrame) -> DataFrame:
+    """(vertex, dependency), summed over the roots of some teams."""
+    paths = F.col("paths")
 
-    def send_to_neighbours(level: DataFrame, amount: str) -> DataFrame:
-        reached = level.join(arcs, "vertex").groupBy("root", F.col("neighbour").alias("vertex"))
-        return reached.agg(F.sum(amount).alias(amount))
+    def to_neighbours(level: DataFrame, amounts: Column) -> DataFrame:
+        sending = level.withColumn("amounts", amounts).join(arcs, "vertex")
+        return sending.select("team", F.col("neighbour").alias("vertex"), "amounts")
 
-    levels = [roots.select(F.col("vertex").alias("root"), "vertex", F.lit(1.0).alias("paths"))]
+    levels = [start]
     while True:
-        # In an undirected graph, a neighbour that was seen before is in one of the last two levels.
-        seen = reduce(DataFrame.union, levels[-2:])
-        unseen = send_to_neighbours(levels[-1], "paths").join(seen, state, "left_anti")
-        frontier, size = materialize_counted(unseen)
+        # In an undirected graph, a neighbour that a search has seen is in its last two levels.
+        # Adding minus infinity there cancels the arriving paths without a second join.
+        vetoes = F.transform(paths, lambda n: F.when(n > 0, -math.inf).otherwise(0.0))
+        seen = reduce(DataFrame.union, levels[-2:]).select("team", "vertex", vetoes)
+        arrived = _add_up(to_neighbours(levels[-1], paths).union(seen))
+        counts = F.transform("amounts", lambda n: F.greatest(n, F.lit(0.0))).alias("paths")
+        reached = arrived.where(F.array_max("amounts") > 0).select("team", "vertex", counts)
+        frontier, size = materialize_counted(reached)
         if size == 0:
             break
         levels.append(frontier)
 
-    settled = [levels.pop().withColumn("dependency", F.lit(0.0))]
+    zeros = F.array_repeat(F.lit(0.0), _TEAM_SIZE)
+    credits = F.zip_with("dependencies", paths, lambda d, n: F.zeroifnull(F.try_divide(1 + d, n)))
+    earned = F.zip_with(paths, F.coalesce("amounts", zeros), lambda n, credit: n * credit)
+    settled = [levels.pop().withColumn("dependencies", zeros)]
     for level in reversed(levels[1:]):
-        deeper = settled[-1].withColumn("credit", (1 + F.col("dependency")) / F.col("paths"))
-        credited = level.join(send_to_neighbours(deeper, "credit"), state, "left")
-        dependency = F.coalesce(F.col("paths") * F.col("credit"), F.lit(0.0))
-        settled.append(materialize(credited.select(*level.columns, dependency.alias("dependency"))))
+        credited = level.join(_add_up(to_neighbours(settled[-1], credits)), _STATE, "left")
+        settled.append(materialize(credited.select(*level.columns, earned.alias("dependencies"))))
+
+    of_team = F.aggregate("dependencies", F.lit(0.0), lambda total, one: total + one)
     by_vertex = reduce(DataFrame.union, settled).groupBy("vertex")
-    return materialize(by_vertex.agg(F.sum("dependency").alias("dependency")))
+    return materialize(by_vertex.agg(F.sum(of_team).alias("dependency")))
+
+
+def _add_up(messages: DataFrame) -> DataFrame:
+    """Sum the arrays `amounts` position by position, for each team and vertex."""
+    sums = ", ".join(f"sum(amounts[{lane}])" for lane in range(_TEAM_SIZE))
+    return messages.groupBy(*_STATE).agg(F.expr(f"array({sums})").alias("amounts"))
 
 
 def _dependencies_by_root(links: DataFrame, roots: DataFrame) -> DataFrame:
@@ -128,11 +162,13 @@ def _dependencies_by_root(links: DataFrame, roots: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vertex_ids, starts, neighbours = graph.value
         totals = np.zeros(len(vertex_ids))
-        at_once = max(1, _VISITS_PER_STEP // max(len(neighbours), 1))
         for batch in batches:
             own_roots = np.searchsorted(vertex_ids, batch["vertex"].to_numpy())
-            for first in range(0, len(own_roots), at_once):
-                _add_dependencies(totals, starts, neighbours, own_roots[first : first + at_once])
+            for first in range(0, len(own_roots), _TEAM_SIZE):
+                together = own_roots[first : first + _TEAM_SIZE]
+                levels = list(_search_levels(starts, neighbours, together))
+                for bit, root in enumerate(together):
+                    totals += _dependencies_of(root, bit, levels, len(totals))
         used = totals > 0
         yield pa.record_batch({"vertex": vertex_ids[used], "dependency": totals[used]})
 
@@ -140,31 +176,37 @@ def _dependencies_by_root(links: DataFrame, roots: DataFrame) -> DataFrame:
     return shares.mapInArrow(search, "vertex bigint, dependency double")
 
 
-def _add_dependencies(
-    totals: np.ndarray, starts: np.ndarray, neighbours: np.ndarray, roots: np.ndarray
-) -> None:
-    """Search from several roots side by side. Cell i * n + v is vertex v as root i sees it."""
-    n = len(totals)
-    paths = np.zeros(len(roots) * n)
-    frontier = np.arange(len(roots)) * n + roots
-    paths[frontier] = 1.0
-    last_arrival = np.empty(len(paths), np.int64)
-    steps = []
+def _search_levels(starts: np.ndarray, neighbours: np.ndarray, roots: np.ndarray) -> Iterator[Arcs]:
+    """Per level, the arcs that reach a vertex for the first time in any of the roots' searches."""
+    seen = np.zeros(len(starts) - 1, np.int64)
+    frontier, searches = roots, 1 << np.arange(len(roots))
     while len(frontier):
-        vertex = frontier % n
-        degree = starts[vertex + 1] - starts[vertex]
-        slots = np.repeat(starts[vertex + 1] - degree.cumsum(), degree) + np.arange(degree.sum())
-        targets = np.repeat(frontier - vertex, degree) + neighbours[slots]
-        unseen = paths[targets] == 0
-        sources, targets = np.repeat(frontier, degree)[unseen], targets[unseen]
-        np.add.at(paths, targets, paths[sources])
-        steps.append((sources, targets))
-        arrivals = np.arange(len(targets))
-        last_arrival[targets] = arrivals
-        frontier = targets[last_arrival[targets] == arrivals]
-
-    dependency = np.zeros(len(paths))
-    for sources, targets in reversed(steps[1:]):
-        credit = paths[sources] / paths[targets] * (1 + dependency[targets])
-        np.add.at(dependency, sources, credit)
-        np.add.at(totals, sources % n, credit)
+        seen[frontier] |= searches
+        ends = starts[frontier + 1]
+        degree = ends - starts[frontier]
+        origin = np.repeat(np.arange(len(frontier)), degree)
+        heads = neighbours[(ends - degree.cumsum())[origin] + np.arange(len(origin))]
+        firsts = searches[origin] & ~seen[heads]
+        used = np.flatnonzero(firsts)
+        arcs = Arcs(frontier[origin[used]].astype(np.int32), heads[used], firsts[used])
+        yield arcs
+
+        arriving = np.zeros_like(seen)
+        np.bitwise_or.at(arriving, arcs.heads, arcs.searches)
+        frontier = np.flatnonzero(arriving)
+        searches = arriving[frontier]
+
+
+def _dependencies_of(root: int, bit: int, levels: list[Arcs], n_vertices: int) -> np.ndarray:
+    """How much one root depends on each vertex, along the arcs that carry its bit."""
+    paths, dependency = np.zeros((2, n_vertices))
+    paths[root] = 1.0
+    steps = []
+    for arcs in levels:
+        own = np.flatnonzero(arcs.searches & (1 << bit) != 0)
+        tails, heads = arcs.tails[own].astype(np.intp), arcs.heads[own].astype(np.intp)
+        np.add.at(paths, heads, paths[tails])
+        steps.append((tails, heads))
+    for tails, heads in reversed(steps[1:]):
+        np.add.at(dependency, tails, paths[tails] / paths[heads] * (1 + dependency[heads]))
+    return dependency

@@ -13,9 +13,10 @@ REPORT_ZONE = "Asia/Taipei"
 REPORT_DATE_COLUMNS = ("create_date", "updated_at")
 
 
-def trim_strings(rows: DataFrame) -> DataFrame:
-    """Remove spaces, but no other white space, from both ends of every text column."""
-    return rows.withColumns({name: F.trim(name) for name, kind in rows.dtypes if kind == "string"})
+def trim_strings(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Remove spaces, but no other white space, from the ends of all text columns not in `keep`."""
+    texts = (name for name, kind in rows.dtypes if kind == "string" and name not in keep)
+    return rows.withColumns({name: F.trim(name) for name in texts})
 
 
 def drop_incomplete(rows: DataFrame, required: Sequence[str]) -> DataFrame:

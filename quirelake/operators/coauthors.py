@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.operators.cleaning import clean_authors
-from quirelake.operators.frames import attach
+from quirelake.operators.frames import attach, full_width
 from quirelake.operators.ranking import top_rows
 from quirelake.sources.scratch import materialize, materialize_counted
 
@@ -108,8 +108,7 @@ def _same_paper(left: DataFrame, right: DataFrame) -> DataFrame:
     residents = right.withColumn("block", F.pmod(F.xxhash64("author"), n_blocks))
     residents = residents.withColumnRenamed("author", "coauthor").drop("size")
     keys = ["paper_id", "block"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return visitors.repartition(tasks, *keys).join(residents.hint("merge"), keys)
+    return visitors.repartition(full_width(left), *keys).join(residents.hint("merge"), keys)
 
 
 def _count_edges(pairs: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Two plan shapes that many operators need."""
+"""Plan shapes that many operators need."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_LITERAL_VALUES = 1000
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -20,6 +22,26 @@ def attach(
     return rows.join(summary.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null key occurs in `wanted`, which should be cheap to read.
+
+    A few keys become a literal filter, which reaches the scan and skips data there. More are
+    left to a semi-join.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    few = [value for (value,) in keys.take(MAX_LITERAL_VALUES + 1)]
+    if len(few) <= MAX_LITERAL_VALUES:
+        return rows.where(F.col(key).isin(few))
+    return attach(rows, keys, [key], "left_semi")
+
+
+def full_width(rows: DataFrame) -> int:
+    """The number of tasks for a stage whose work Spark cannot tell from the size of its input."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.arrays import term_counts
-from quirelake.operators.frames import attach, with_computed
+from quirelake.operators.frames import attach, restrict, with_computed
 from quirelake.sources.scratch import materialize
 
 K1 = 1.2
@@ -50,13 +50,9 @@ class TextIndex:
         )
         return cls(postings.select("field", "term", "doc_id", "tf", "field_length"), field_stats)
 
-    def postings_of(self, terms: DataFrame) -> DataFrame:
-        """Only the postings of the given terms, so that only those are shuffled later."""
-        return attach(self.postings, terms.select("term").distinct(), ["term"], "left_semi")
-
     def scores(self, terms: DataFrame, boosts: Mapping[str, float]) -> DataFrame:
         """(term, doc_id, score): the boosted BM25 of each term in each field that holds it."""
-        postings = self.postings_of(terms).where(F.col("field").isin(list(boosts)))
+        postings = restrict(self.postings, terms, "term").where(F.col("field").isin(list(boosts)))
         boost = F.create_map(*(F.lit(item) for pair in boosts.items() for item in pair))
         tf, df = F.col("tf"), F.col("df")
         rarity = F.log1p((F.col("n_docs") - df + 0.5) / (df + 0.5))
@@ -88,8 +84,13 @@ def query_terms(requests: DataFrame, analyse: Callable[[Column], Column]) -> Dat
 
 
 def matches(terms: DataFrame, scores: DataFrame, require_all: bool = True) -> DataFrame:
-    """(request_id, doc_id, score) for the documents with all, or any, of a request's terms."""
-    by_term = scores.groupBy("term", "doc_id").agg(F.sum("score").alias("score"))
+    """(request_id, doc_id, score) for the documents with all, or any, of a request's terms.
+
+    One shuffle by document serves both aggregates while the terms are few enough to broadcast,
+    so a posting is shuffled once however many requests ask for its term.
+    """
+    by_document = scores.repartition("doc_id")
+    by_term = by_document.groupBy("term", "doc_id").agg(F.sum("score").alias("score"))
     totals = (
         by_term.join(terms, "term")
         .groupBy("request_id", "n_terms", "doc_id")

@@ -42,8 +42,9 @@ def logged_queries(logs: DataFrame) -> DataFrame:
 def query_words(
     queries: DataFrame, known_words: Collection[str] = (), min_searches: int = 2
 ) -> DataFrame:
-    """(query, n_searches, word): one row for each word of each query."""
-    runs = queries.withColumn("run", F.explode(F.regexp_extract_all("query", F.lit(_RUN), 0)))
+    """(query_id, n_searches, word): one row for each word of each query, which a digest names."""
+    run = F.explode(F.regexp_extract_all("query", F.lit(_RUN), 0)).alias("run")
+    runs = queries.withColumn("query_id", F.md5("query")).select("query_id", "n_searches", run)
     han_runs = materialize(
         runs.where(F.col("run").rlike(r"\p{IsHan}"))
         .groupBy("run")
@@ -54,7 +55,7 @@ def query_words(
     ).select(F.col("run").alias("word"))
     segmented = attach(runs, _segment(han_runs, learnt, known_words), ["run"], "left")
     words = F.explode(F.coalesce("words", F.array("run")))
-    return segmented.select("query", "n_searches", words.alias("word"))
+    return segmented.select("query_id", "n_searches", words.alias("word"))
 
 
 def cloud_keywords(
@@ -69,7 +70,7 @@ def cloud_keywords(
     totals = (
         query_words(queries, known_words=stop_words)
         .where(~F.col("word").isin(sorted(stop_words)) & F.col("word").rlike(r"\P{Nd}"))
-        .groupBy("word", "query", "n_searches")
+        .groupBy("word", "query_id", "n_searches")
         .count()
         .groupBy(F.col("word").alias("keyword"))
         .agg(
@@ -85,12 +86,13 @@ def cloud_keywords(
 def _segment(runs: DataFrame, learnt: DataFrame, known_words: Collection[str]) -> DataFrame:
     """(run, words) for the runs that hold a word. The dictionary is joined, never collected."""
     start, length = F.col("start"), F.col("length")
-    longest = F.least(F.lit(MAX_WORD_LENGTH), F.length("run") - start + 1)
+    windows = F.regexp_extract_all("run", F.lit(f"(?=(.{{1,{MAX_WORD_LENGTH}}}))."), 1)
     runs = runs.select("run", F.md5("run").alias("digest"))
     pieces = (
-        runs.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("run"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
-        .select("digest", "start", "length", F.substr("run", start, length).alias("word"))
+        runs.select("digest", F.posexplode(windows).alias("skipped", "window"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("window"))))
+        .select("digest", F.col("skipped") + 1, length, F.left("window", length))
+        .toDF("digest", "start", "length", "word")
     )
     found = (
         attach(pieces, learnt.withColumn("learnt", F.lit(True)), ["word"], "left")

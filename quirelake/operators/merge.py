@@ -56,6 +56,7 @@ def upsert(
     order: Sequence[str] = (),
     update: Sequence[str] | None = None,
     id_column: str | None = None,
+    reserved_ids: DataFrame | None = None,
     action_column: str | None = None,
     collation: str | None = None,
 ) -> DataFrame:
@@ -66,6 +67,7 @@ def upsert(
         update: the columns that a matching row takes from its change, even where they are null.
             The default is every column the two share; an empty list only inserts.
         id_column: a surrogate key, kept by matching rows and generated for inserted ones.
+        reserved_ids: one column of ids in use elsewhere, which generated ids must exceed too.
         action_column: if named, tells for each row whether it was an insert, update or keep.
         collation: compares text keys under a Spark collation, such as 'UNICODE_CI_AI'.
 
@@ -97,7 +99,9 @@ def upsert(
     inserted = attach(changes, stored.select(*match_keys).distinct(), match_keys, "left_anti")
     inserted = inserted.select(*shared, F.lit("insert").alias("_action"))
     if id_column:
-        inserted = with_new_ids(inserted, target, keys, id_column)
+        taken = target.select(id_column)
+        taken = taken if reserved_ids is None else taken.union(reserved_ids)
+        inserted = with_new_ids(inserted, taken, keys, id_column)
 
     merged = kept.select(*target.columns, "_action").unionByName(inserted, allowMissingColumns=True)
     if action_column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.vectors import to_matrix, unit_rows
-from quirelake.operators.frames import attach
+from quirelake.operators.frames import MAX_LITERAL_VALUES, attach
 from quirelake.operators.ranking import SCORE_DECIMALS, top_per_group
 from quirelake.sources.scratch import materialize_counted
 
@@ -90,7 +90,10 @@ def similar_items(seeds: DataFrame, items: DataFrame, k: int = 5) -> DataFrame:
 def _scan_items(
     queries: DataFrame, items: DataFrame, k: int, measure: Measure, schema: str
 ) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+    table = queries.toArrow()
+    shared = queries.sparkSession.sparkContext.broadcast(table)
+    if len(cells := table["cell"].unique()) <= MAX_LITERAL_VALUES:
+        items = items.where(F.col("cell").isin(cells.to_pylist()))
     return items.mapInArrow(lambda batches: _best_pairs(shared.value, batches, k, measure), schema)
 
 
@@ -124,14 +127,14 @@ def _best_pairs(
     queries: pa.Table, batches: Iterable[pa.RecordBatch], k: int, measure: Measure
 ) -> Iterator[pa.RecordBatch]:
     """Pairs that include each query's k best among the batches. `grade` is the rounded score."""
-    query_vectors, query_cells = to_matrix(queries["vector"]), queries["cell"].to_numpy()
+    query_vectors, query_cells = to_matrix(queries["vector"]), _positions_by_cell(queries)
     query_ids = queries["query_id"].combine_chunks()
     bars = np.full(len(query_ids), -math.inf)
     for whole in batches:
         for start in range(0, whole.num_rows, _ITEMS_PER_STEP):
             batch = whole.slice(start, _ITEMS_PER_STEP).sort_by("item_id")
             item_vectors = to_matrix(batch["vector"])
-            for asking, offered in _meetings(query_cells, batch["cell"].to_numpy()):
+            for asking, offered in _meetings(query_cells, _positions_by_cell(batch)):
                 scores = measure(query_vectors[asking], item_vectors[offered])
                 grades = scores.round(SCORE_DECIMALS)
                 kept, bars[asking] = _leading(grades, bars[asking], k)
@@ -141,12 +144,19 @@ def _best_pairs(
                 yield pa.record_batch(pairs, schema=_pair_schema(queries, batch))
 
 
-def _meetings(query_cells: np.ndarray, item_cells: np.ndarray) -> Iterator[tuple]:
+def _positions_by_cell(rows: pa.Table | pa.RecordBatch) -> dict[int, np.ndarray]:
+    cells = rows["cell"].to_numpy()
+    order = np.argsort(cells, kind="stable")
+    distinct, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
+def _meetings(query_cells: dict, item_cells: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of a bounded number of queries, with those of the items in the same cell."""
-    for cell in np.intersect1d(query_cells, item_cells):
-        asking, offered = np.flatnonzero(query_cells == cell), np.flatnonzero(item_cells == cell)
+    for cell in query_cells.keys() & item_cells.keys():
+        asking = query_cells[cell]
         for first in range(0, len(asking), _QUERIES_PER_STEP):
-            yield asking[first : first + _QUERIES_PER_STEP], offered
+            yield asking[first : first + _QUERIES_PER_STEP], item_cells[cell]
 
 
 def _leading(grades: np.ndarray, bars: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.analysis import QUERY_STOP_WORDS, WORD, english_terms
-from quirelake.operators.frames import attach
+from quirelake.operators.frames import restrict
 from quirelake.operators.fulltext import TextIndex, matches, query_terms
 from quirelake.operators.neighbours import similar_items
 from quirelake.operators.ranking import best_first, top_per_group
@@ -89,5 +89,4 @@ def _title_prefix_scores(papers: DataFrame, terms: DataFrame) -> DataFrame:
         .withColumn("length", F.explode(F.sequence(F.lit(0), "reach")))
         .select(F.left("word", "length").alias("term"), "doc_id")
     )
-    asked = attach(beginnings, terms.select("term").distinct(), ["term"], "left_semi")
-    return asked.withColumn("score", F.lit(TITLE_PREFIX_SCORE))
+    return restrict(beginnings, terms, "term").withColumn("score", F.lit(TITLE_PREFIX_SCORE))

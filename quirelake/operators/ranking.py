@@ -16,7 +16,7 @@ SCORE_DECIMALS = 6
 
 def best_first(score: str, tie_breaker: str) -> Order:
     """Highest score first; equal scores in the order of a unique column."""
-    return [F.round(score, SCORE_DECIMALS).desc(), tie_breaker]
+    return [F.rint(F.col(score) * 10**SCORE_DECIMALS).desc(), tie_breaker]
 
 
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:

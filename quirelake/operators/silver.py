@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.operators.cleaning import completeness, drop_incomplete, trim_strings
-from quirelake.operators.merge import first_per_key
 
 PAPER_REQUIRES = ("id", "title")
 AUTHOR_REQUIRES = ("paper_id", "name")
@@ -30,15 +29,18 @@ SILVER_COLUMNS = (
 def silver_papers(papers: DataFrame, authors: DataFrame, versions: DataFrame) -> DataFrame:
     """Clean the bronze tables and join them.
 
-    Each is reduced to one row per paper before the join, so a paper never multiplies into
-    authors times versions rows, and all three arrive already partitioned by the join key.
+    Each is first reduced to one narrow row per paper, so a paper never multiplies into authors
+    times versions rows, and its text takes part in a single join. Where trimming makes ids
+    collide, the paper with the smallest untrimmed id stays.
     """
-    return (
-        _clean_papers(papers)
+    titled = drop_incomplete(papers, PAPER_REQUIRES)
+    details = (
+        titled.groupBy(F.trim("id").alias("paper_id"))
+        .agg(F.min("id").alias("id"))
         .join(first_authors(authors), "paper_id", "left")
         .join(latest_versions(versions), "paper_id", "left")
-        .select(*SILVER_COLUMNS)
     )
+    return trim_strings(titled, keep=["id"]).join(details, "id").select(*SILVER_COLUMNS)
 
 
 def first_authors(authors: DataFrame) -> DataFrame:
@@ -73,10 +75,3 @@ def bronze_checks(papers: DataFrame, authors: DataFrame, versions: DataFrame) ->
             "gold_input": (papers, TEXT_REQUIRES),
         }
     )
-
-
-def _clean_papers(papers: DataFrame) -> DataFrame:
-    """Where trimming makes ids collide, the paper with the smallest untrimmed id stays."""
-    titled = drop_incomplete(papers, PAPER_REQUIRES)
-    trimmed = trim_strings(titled.withColumn("raw_id", F.col("id").cast("binary")))
-    return first_per_key(trimmed.withColumnRenamed("id", "paper_id"), ["paper_id"], ["raw_id"])

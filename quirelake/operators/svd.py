@@ -10,14 +10,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.vectors import from_matrix
+from quirelake.operators.frames import full_width
 
 N_COMPONENTS = 100
 
 _SPARE_DIRECTIONS = 28
+# The relative error of the products, which tasks compute in single precision.
+_NOISE = 1e-7
 _FEATURES_PER_BLOCK = 256
 _ENTRIES_PER_STEP = 8192
 
@@ -32,21 +35,25 @@ def fit_directions(
 ) -> np.ndarray:
     """The leading right singular vectors of `features`, one per row, strongest first.
 
-    Rows are zero where the data has fewer directions. Passes stop once the next is expected to
-    add less than `tolerance` to the squared length kept. `featured` should be a stored table.
+    Rows are zero where the data has fewer directions. Passes stop once the share of squared
+    length that the next would add is below `tolerance` and falling; while it rises, strong
+    directions are still emerging from the noise. `featured` should be a stored table.
     """
-    # Every task emits a whole partial product, so there are no more tasks than cores.
-    rows = _sparse_rows(featured).coalesce(featured.sparkSession.sparkContext.defaultParallelism)
+    # Every task emits a whole partial product, so their number must not grow with the data.
+    rows = featured.select(*_sparse_columns()).coalesce(full_width(featured))
     shape = (num_features, n_components + _SPARE_DIRECTIONS)
     basis, _ = _orthonormal(np.random.default_rng(seed).standard_normal(shape, np.float32))
-    leading = basis[:, :0]
+    leading, last_gain = basis[:, :0], 0.0
     for _ in range(max_passes):
         product = _gram_product(rows, basis)
-        energy, rotation = _eigen(basis.T @ product, precision=1e-7)
+        energy, rotation = _eigen(basis.T @ product, precision=_NOISE)
         leading = basis @ rotation[:, :n_components]
         basis, next_energy = _orthonormal(product @ (rotation / np.sqrt(energy)))
-        if energy[:n_components].sum() >= (1 - tolerance) * next_energy[:n_components].sum():
+        kept = energy[:n_components].sum()
+        gain = next_energy[:n_components].sum() / kept - 1 if kept else 0.0
+        if gain <= min(tolerance, last_gain + _NOISE):
             break
+        last_gain = gain
     directions = np.zeros((n_components, num_features))
     directions[: leading.shape[1]] = leading.T
     peaks = np.take_along_axis(directions, np.abs(directions).argmax(axis=1)[:, None], axis=1)
@@ -64,17 +71,13 @@ def project(featured: DataFrame, directions: np.ndarray) -> DataFrame:
     return featured.withColumn("vector", coordinates(*_sparse_columns())).drop("features")
 
 
-def _sparse_columns() -> list:
+def _sparse_columns() -> list[Column]:
     vector = F.unwrap_udt(F.col("features"))
     dense_indices = F.transform(vector["values"], lambda _, index: index)
     indices = F.coalesce(vector["indices"], dense_indices)
     return [indices.alias("indices"), vector["values"].alias("values")]
 
 
-def _sparse_rows(featured: DataFrame) -> DataFrame:
-    return featured.select(*_sparse_columns())
-
-
 def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     """A'A times the basis. Tasks' partial products are added up block by block after a shuffle."""
     shared = rows.sparkSession.sparkContext.broadcast(basis.astype(np.float32))

@@ -31,7 +31,7 @@ def with_tokens(
     rows: DataFrame, columns: Sequence[str] = PAPER_TEXT, extra_stop_words: Collection[str] = ()
 ) -> DataFrame:
     """Add `tokens`, the lower-case ASCII words of the columns less stop words, and `n_removed`."""
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", *columns)), F.lit("[a-z0-9_]+"), 0)
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", *columns)), F.lit(r"\w+"), 0)
     return (
         rows.withColumn("_words", words)
         .withColumn("tokens", without(F.col("_words"), {*default_stop_words(), *extra_stop_words}))

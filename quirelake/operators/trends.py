@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quirelake.functions.dates import week_end, week_start, whole_days_until
 from quirelake.functions.text import category_codes, primary_category
 from quirelake.operators.cleaning import clean_authors
+from quirelake.operators.frames import full_width
 from quirelake.operators.ranking import top_per_group
 
 CONTRIBUTOR_KINDS = ("author", "institution")
@@ -110,8 +111,7 @@ def cumulative_submissions(daily: DataFrame, kind: str) -> DataFrame:
     numbers = F.sequence("start", F.least(last, F.col("start") + _NUMBERS_PER_RUN - 1))
     # The runs are tiny next to the rows they become, so a fixed task count keeps Spark from
     # merging them, and spreads one prolific contributor over all tasks.
-    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return runs.repartition(tasks, "contributor", "start").select(
+    return runs.repartition(full_width(runs), "contributor", "start").select(
         F.col("contributor").alias(kind), F.explode(numbers).alias("cum_submissions"), "published"
     )
 
@@ -141,27 +141,21 @@ def corpus_metrics(papers: DataFrame, authors: DataFrame) -> DataFrame:
     """Exact counts of papers, distinct categories and distinct authors, per year and for 'all'."""
     year = F.coalesce(F.lpad(F.year("published").cast("string"), 4, "0"), F.lit("unknown"))
     dated = papers.select(F.col("id").alias("paper_id"), year.alias("year"), "categories")
-    codes = dated.select("year", F.explode(category_codes(F.col("categories"))).alias("value"))
-    names = clean_authors(authors).join(dated, "paper_id").select("year", "name")
-
-    # A value's set of years is small, and lets one aggregate serve both the years and 'all'.
-    periods_of_value = F.array_append(F.collect_set("year"), "all")
-    values = (
-        codes.withColumn("measure", F.lit("n_categories"))
-        .union(names.withColumn("measure", F.lit("n_authors")))
-        .groupBy("measure", "value")
-        .agg(periods_of_value.alias("periods"))
-        .select("measure", F.explode("periods").alias("period"))
-    )
-    each_paper = dated.select(F.lit("n_papers"), F.explode(F.array("year", F.lit("all"))))
-    even_if_empty = papers.sparkSession.sql("VALUES ('none', 'all')")
-    measures = ("n_papers", "n_categories", "n_authors")
-    return (
-        values.union(each_paper)
-        .union(even_if_empty)
-        .groupBy("period")
-        .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in measures))
-    )
+    codes = dated.select("year", F.explode(category_codes(F.col("categories"))).alias("code"))
+    names = clean_authors(authors).join(dated, "paper_id")
+
+    period = F.explode(F.array("year", F.lit("all"))).alias("period")
+    counted = {
+        "n_papers": dated.select(period),
+        "n_categories": codes.select(period, "code").distinct(),
+        "n_authors": names.select(period, "name").distinct(),
+    }
+    # This row counts for nothing, but makes 'all' appear even if there are no papers.
+    tally = papers.sparkSession.sql("SELECT 'all' AS period, '' AS measure")
+    for measure, rows in counted.items():
+        tally = tally.union(rows.select("period", F.lit(measure)))
+    totals = (F.count_if(F.col("measure") == measure).alias(measure) for measure in counted)
+    return tally.groupBy("period").agg(*totals)
 
 
 def approximate_category_authors(papers: DataFrame, authors: DataFrame) -> DataFrame:

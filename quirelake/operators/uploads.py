@@ -77,7 +77,9 @@ def not_cataloged(posted: DataFrame, catalog: DataFrame) -> DataFrame:
     return attach(posted, held, keys, "left_anti")
 
 
-def upsert_users(users: DataFrame, members: DataFrame, rename: bool = True) -> DataFrame:
+def upsert_users(
+    users: DataFrame, members: DataFrame, rename: bool = True, reserved_ids: DataFrame | None = None
+) -> DataFrame:
     """Add forum members to the store's users and, with `rename`, follow their changed names.
 
     The result has an `action` column. Stored users keep their id, address and active flag.
@@ -88,6 +90,7 @@ def upsert_users(users: DataFrame, members: DataFrame, rename: bool = True) -> D
         ["external_uid"],
         update=["user_name"] if rename else [],
         id_column="id",
+        reserved_ids=reserved_ids,
         action_column="action",
     )
 

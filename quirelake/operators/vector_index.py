@@ -16,7 +16,7 @@ from quirelake.functions.vectors import from_matrix, to_matrix, unit_rows
 from quirelake.operators.clustering import fit_centroids, with_nearest_centroid
 from quirelake.operators.neighbours import nearest
 from quirelake.operators.sampling import uniform_draw
-from quirelake.sources.scratch import materialize
+from quirelake.sources.scratch import materialize, materialize_counted
 
 MAX_CELLS = 4096
 
@@ -36,17 +36,19 @@ class VectorIndex:
     def build(cls, items: DataFrame, seed: int = 42) -> "VectorIndex":
         """Index usable (item_id, vector) rows in about as many cells as the root of their number.
 
-        The cells are learnt from a sample; every item is then placed in one.
+        The cells are learnt from a sample; every item is then placed in one. Files are sorted by
+        cell, so that a search can skip the cells that it does not probe.
         """
-        n_items = items.count()
+        direction = F.arrow_udf(_unit, "array<double>")("vector").alias("vector")
+        unit, n_items = materialize_counted(items.select("item_id", direction))
         n_cells = min(max(math.isqrt(n_items), 2), MAX_CELLS)
-        unit = items.withColumn("vector", F.arrow_udf(_unit, "array<double>")("vector"))
         share = n_cells * _TRAINING_POINTS_PER_CELL / max(n_items, 1)
-        training = materialize(unit.where(uniform_draw(F.col("item_id"), seed) < share))
-        centroids = fit_centroids(training, n_cells, seed, _TRAINING_ITERATIONS)
+        training = unit.where(uniform_draw(F.col("item_id"), seed) < share)
+        cores = items.sparkSession.sparkContext.defaultParallelism
+        centroids = fit_centroids(training.repartition(cores), n_cells, seed, _TRAINING_ITERATIONS)
 
-        placed = with_nearest_centroid(unit, centroids)
-        placed = materialize(placed.select("item_id", "vector", F.col("cluster").alias("cell")))
+        placed = with_nearest_centroid(unit, centroids).withColumnRenamed("cluster", "cell")
+        placed = materialize(placed.drop("distance").sortWithinPartitions("cell"))
         counted = placed.groupBy("cell").count().toArrow()
         sizes = np.zeros(len(centroids), np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from quirelake.functions.analysis import han_latin_terms
 from quirelake.operators import clustering, svd, tfidf
 from quirelake.operators.fulltext import TextIndex, with_document_frequency
 from quirelake.operators.merge import upsert
+from quirelake.operators.vector_index import VectorIndex
 from quirelake.plans.runs import concurrently, overwrite_all
 from quirelake.sources import models
 from quirelake.sources.inputs import spread
@@ -18,6 +20,7 @@ from quirelake.sources.scratch import materialize, scratch_scope
 
 PAPER_INDEX = "paper_index"
 COMPANY_INDEX = "company_index"
+COMPANY_VECTOR_INDEX = "company_vector_index"
 PAPER_VECTORS = "paper_vectors"
 COMPANIES = "companies"
 STAGED_COMPANY_VECTORS = "staged_company_vectors"
@@ -41,6 +44,19 @@ def load_text_index(lake: Lake, name: str) -> TextIndex:
     return TextIndex(lake[f"{name}/postings"].read(), lake[f"{name}/field_stats"].read())
 
 
+def save_vector_index(lake: Lake, name: str, index: VectorIndex) -> None:
+    """Store the placed items, and the centroids and sizes of their cells."""
+    lake[f"{name}/items"].overwrite(index.items)
+    models.save_matrix(lake[f"{name}/cells"], index.centroids, {"sizes": index.sizes.tolist()})
+
+
+def load_vector_index(lake: Lake, name: str) -> VectorIndex:
+    """The index that `save_vector_index` stored."""
+    cells = lake[f"{name}/cells"]
+    sizes = np.array(models.load_parameters(cells)["sizes"], np.int64)
+    return VectorIndex(lake[f"{name}/items"].read(), models.load_matrix(cells), sizes)
+
+
 def build_paper_vectors(
     lake: Lake, papers: DataFrame, n_components: int = svd.N_COMPONENTS
 ) -> None:

@@ -5,12 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quirelake.functions.dates import utc_now
+from quirelake.functions.dates import moment, utc_now
 from quirelake.operators import uploads
 from quirelake.operators.frames import attach
 from quirelake.operators.merge import last_per_key
 from quirelake.plans.runs import overwrite_all
-from quirelake.sources.inputs import SCHEMAS
+from quirelake.sources.inputs import SCHEMAS, spread
 from quirelake.sources.lake import Lake
 from quirelake.sources.objects import put_objects
 from quirelake.sources.scratch import materialize
@@ -27,12 +27,14 @@ def merge_users(
     """Merge forum members, by default all, into the store's users, and return the stored table.
 
     The first merge starts from the store's rows in `accounts` and later ones from the lake, so
-    assigned ids last. `action` tells what this merge did to each user.
+    assigned ids last. `action` tells what this merge did to each user. A new user never gets
+    an id that still owns cataloged files, as that of a deleted user may.
     """
     table = lake[USERS]
     users = table.read().drop("action") if table.exists() else uploads.store_users(accounts)
     members = uploads.forum_users(accounts) if members is None else members
-    table.overwrite(uploads.upsert_users(users, members, rename))
+    owners = lake[CATALOG].read_or_empty(SCHEMAS[CATALOG]).select("owner_id")
+    table.overwrite(uploads.upsert_users(users, members, rename, reserved_ids=owners))
     return table.read()
 
 
@@ -45,7 +47,10 @@ def copy_uploads(routed: DataFrame, landed: DataFrame, store_root: str) -> DataF
     routed = materialize(routed)
     candidates = routed.where("readable").select("object_key", *uploads.UPLOAD_ORDER)
     newest = materialize(last_per_key(candidates, ["object_key"], uploads.UPLOAD_ORDER))
-    files = landed.where(F.col("folder") == uploads.UPLOAD_FOLDER)
+    # A literal bound reaches the scan, so the bytes of older uploads are not even read.
+    earliest = moment(newest.agg(F.min("modified_at")).first()[0] or datetime.max)
+    wanted = (F.col("folder") == uploads.UPLOAD_FOLDER) & (F.col("modified_at") >= earliest)
+    files = spread(landed.where(wanted))
     receipts = put_objects(files.join(newest, list(uploads.UPLOAD_ORDER)), store_root)
     receipts = receipts.withColumnRenamed("file_name", "copied_name")
 

@@ -21,13 +21,14 @@ def purge_logs(logs: Table, as_of: date, retention_days: int = RETENTION_DAYS) -
     is a small part of it.
     """
     cutoff = moment(as_of - timedelta(days=retention_days))
-    expired = F.col("created_at") < cutoff
-    counts = logs.read().groupBy("source_db").agg(
-        F.count_if(expired).alias("n_deleted"),
-        (F.count("*") - F.count_if(expired)).alias("n_kept"),
-        F.min(F.when(~expired, F.col("created_at"))).alias("oldest_kept"),
+    created_at = F.col("created_at")
+    keep = created_at.isNull() | (created_at >= cutoff)
+    figures = (
+        F.count_if(~keep).alias("n_deleted"),
+        F.count_if(keep).alias("n_kept"),
+        F.min(F.when(keep, created_at)).alias("oldest_kept"),
     )
-    report = materialize(counts)
-    logs.delete_where(expired)
+    report = materialize(logs.read().groupBy("source_db").agg(*figures))
+    logs.retain(keep)
     logs.discard_replaced()
     return report

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.operators import company_search, paper_search
-from quirelake.operators.neighbours import nearest
 from quirelake.operators.silver import papers_with_text
+from quirelake.operators.vector_index import VectorIndex
 from quirelake.plans import indexes
 from quirelake.plans.runs import overwrite_all
 from quirelake.sources.inputs import spread
@@ -22,13 +22,15 @@ def requests_to(requests: DataFrame, endpoint: str) -> DataFrame:
 
 
 def build_indexes(lake: Lake, papers: DataFrame, companies: DataFrame) -> None:
-    """Store the keyword index of the papers, that of the companies, and the paper vectors."""
+    """Store both keyword indexes, the index of the company vectors, and the paper vectors."""
     papers, companies = spread(papers_with_text(papers)), spread(companies)
     with scratch_scope():
         paper_index = paper_search.index_papers(papers)
         company_index = company_search.index_companies(companies)
         indexes.save_text_index(lake, indexes.PAPER_INDEX, paper_index)
         indexes.save_text_index(lake, indexes.COMPANY_INDEX, company_index)
+        vector_index = VectorIndex.build(company_search.company_vectors(companies))
+        indexes.save_vector_index(lake, indexes.COMPANY_VECTOR_INDEX, vector_index)
     indexes.build_paper_vectors(lake, papers)
 
 
@@ -38,6 +40,7 @@ def answer_requests(
     """Replace `results/<endpoint>` with the answers to a batch, using the stored indexes."""
     paper_index = indexes.load_text_index(lake, indexes.PAPER_INDEX)
     company_index = indexes.load_text_index(lake, indexes.COMPANY_INDEX)
+    vector_index = indexes.load_vector_index(lake, indexes.COMPANY_VECTOR_INDEX)
     for_papers, for_companies, by_name, by_vector = (
         requests_to(requests, endpoint) for endpoint in ("papers", "companies", "recommend", "knn")
     )
@@ -51,8 +54,7 @@ def answer_requests(
         company_pages = company_search.result_pages(hits, for_companies).join(shown, "company_id")
 
         named = company_search.best_name_matches(company_index, by_name)
-        queries = company_search.query_vectors(by_vector)
-        neighbours = nearest(queries, company_search.company_vectors(companies), NEIGHBOURS)
+        neighbours = vector_index.search(company_search.query_vectors(by_vector), NEIGHBOURS)
         results = {
             "results/papers": paper_search.with_similar_papers(paper_pages, paper_vectors),
             "results/companies": company_pages,

@@ -14,6 +14,7 @@ from quirelake.plans import indexes, lakehouse
 from quirelake.sources import models
 from quirelake.sources.inputs import read_input, spread
 from quirelake.sources.lake import Lake
+from quirelake.sources.scratch import materialize
 
 # SQL fragment: whether `vector` has 100 finite components that are not all zero.
 USABLE = """(len(vector) = 100 AND len(list_filter(vector, lambda x: isfinite(x))) = 100
@@ -31,6 +32,7 @@ def paper_tokens(
 def hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper's hashed term counts and their unscaled TF-IDF weights."""
     counted = tfidf.count_paper_terms(_papers(spark, data_dir))
+    counted = materialize(counted.select("paper_id", "counts"))
     weighted = tfidf.TfIdfModel.fit(counted, with_std=False).weigh(counted)
     entries = tfidf.sparse_entries(weighted, ["paper_id"], tf="counts", tfidf="features")
     return entries.withColumn("tf", F.col("tf").cast("int"))

@@ -221,7 +221,8 @@ KNN_EXACT_SQL = f"""
 
 def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the ten companies nearest to each query vector, from a few cells of an index."""
-    index = VectorIndex.build(company.company_vectors(read_input(spark, data_dir, "companies")))
+    companies = spread(read_input(spark, data_dir, "companies"))
+    index = VectorIndex.build(company.company_vectors(companies))
     queries = company.query_vectors(_requests(spark, data_dir, "knn"))
     return company.vector_results(index.search(queries, NEIGHBOURS))
 

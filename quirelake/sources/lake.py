@@ -73,13 +73,21 @@ class Table:
         chosen = self.version(version)
         if chosen.schema is None:
             raise FileNotFoundError(f"{self.path} has not been written yet")
-        return self._scan(chosen.parts, chosen.schema)
+        return self.scan(chosen.parts, chosen.schema)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """Read the latest version, or no rows of `schema` if there is none."""
         if self.exists():
             return self.read()
-        return self._scan([], StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        return self.scan([], StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    def scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+        """Read some of a version's folders."""
+        if not parts:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.format(self.file_format).schema(schema)
+        return reader.load([self._locate(part) for part in parts])
 
     def overwrite(self, rows: DataFrame, **properties: Any) -> int:
         """Replace the rows and the schema. Returns the number of rows written."""
@@ -104,7 +112,7 @@ class Table:
     def rewrite(self, parts: Sequence[Part], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some of the table's folders with `change` of their rows."""
         schema = self.version().schema
-        new = self._write(change(self._scan(parts, schema)))
+        new = self._write(change(self.scan(parts, schema)))
         self._commit(schema, lambda old: [*(part for part in old if part not in parts), new], {})
 
     def compact(
@@ -125,16 +133,13 @@ class Table:
             merging.append(older.pop())
         self.rewrite(merging, fold or (lambda rows: rows.hint("rebalance")))
 
-    def delete_where(self, condition: Column) -> None:
-        """Delete the rows where a condition is true, rewriting only the folders that have any."""
+    def retain(self, keep: Column) -> None:
+        """Delete the rows that fail a never-null condition, rewriting only folders with any."""
         latest = self.version()
-        affected = [
-            part
-            for part in latest.parts
-            if not self._scan([part], latest.schema).where(condition).isEmpty()
-        ]
+        scans = ((part, self.scan([part], latest.schema)) for part in latest.parts)
+        affected = [part for part, rows in scans if not rows.where(~keep).isEmpty()]
         if affected:
-            self.rewrite(affected, lambda rows: rows.where(~condition.eqNullSafe(True)))
+            self.rewrite(affected, lambda rows: rows.where(keep))
 
     def discard_replaced(self) -> None:
         """Remove the folders that this object wrote and that the latest version no longer uses.
@@ -176,13 +181,6 @@ class Table:
                 return
         raise RuntimeError(f"other writers kept changing {self.path}")
 
-    def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
-        if not parts:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.load([self._locate(part) for part in parts])
-
     def _locate(self, part: Part) -> str:
         return part.folder if part.n_rows is None else f"{self.path}/data/{part.folder}"
 

@@ -22,7 +22,7 @@ _HISTORY_SCHEMA = f"""
 
 def paper_histories(lake: Lake) -> FoldedTable:
     """Each harvested paper's first and last record; see `bronze.current_papers`."""
-    return FoldedTable(lake["live/papers"], _HISTORY_SCHEMA, bronze.fold_histories)
+    return FoldedTable(lake["live/papers"], _HISTORY_SCHEMA, ["id"], bronze.fold_histories)
 
 
 def stream_harvest(
@@ -40,7 +40,7 @@ def stream_harvest(
 def search_counts(lake: Lake) -> FoldedTable:
     """Per keyword: its searches, its failed searches, and when it was last searched for."""
     schema = "keyword string, n_searches bigint, n_failed bigint, last_searched timestamp_ntz"
-    return FoldedTable(lake["live/search_counts"], schema, usage.fold_tallies)
+    return FoldedTable(lake["live/search_counts"], schema, ["keyword"], usage.fold_tallies)
 
 
 def stream_search_counts(
@@ -58,21 +58,22 @@ def stream_search_counts(
 
 def coauthor_edges(lake: Lake) -> FoldedTable:
     """The co-authorship edges of all author rows so far."""
-    schema = "source string, target string, weight bigint"
-    return FoldedTable(lake["live/coauthor_edges"], schema, coauthors.fold_edges)
+    schema, keys = "source string, target string, weight bigint", ["source", "target"]
+    return FoldedTable(lake["live/coauthor_edges"], schema, keys, coauthors.fold_edges)
 
 
 def stream_coauthor_edges(
     authors: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Pair each newly seen author of a paper with the others, and add to `coauthor_edges`."""
-    seen = FoldedTable(lake["live/memberships"], "paper_id string, author string", fold=None)
+    keys = ["paper_id", "author"]
+    seen = FoldedTable(lake["live/memberships"], "paper_id string, author string", keys, fold=None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         members = materialize(coauthors.memberships(batch))
         touched_papers = members.select("paper_id").distinct()
         earlier = materialize(attach(seen.read(), touched_papers, ["paper_id"], "left_semi"))
-        arrivals = members.join(earlier, ["paper_id", "author"], "left_anti")
+        arrivals = members.join(earlier, keys, "left_anti")
         # Edges go first: until the memberships follow, a repeated batch finds the same arrivals.
         coauthor_edges(lake).add(coauthors.added_edges(arrivals, earlier), batch_id)
         seen.add(arrivals, batch_id)

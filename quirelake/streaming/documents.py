@@ -41,11 +41,12 @@ class DocumentIndex:
         """The last change of every key, delete markers included."""
         schema = f"{_CHANGE_SCHEMA}, {self.columns}"
         latest = partial(last_per_key, keys=[self.key], order=CHANGE_ORDER)
-        return FoldedTable(lake[f"indexes/{self.name}"], schema, latest)
+        return FoldedTable(lake[f"indexes/{self.name}"], schema, [self.key], latest)
 
     def rejects(self, lake: Lake) -> FoldedTable:
         """Where to find the messages whose change names no document."""
-        return FoldedTable(lake[f"rejected_changes/{self.name}"], _MESSAGE_SCHEMA, _once_each)
+        table = lake[f"rejected_changes/{self.name}"]
+        return FoldedTable(table, _MESSAGE_SCHEMA, MESSAGE_KEY, _once_each)
 
     def documents(self, lake: Lake) -> DataFrame:
         """The live documents."""
@@ -121,7 +122,7 @@ def consume_changes(
 def route_log(lake: Lake) -> FoldedTable:
     """One row per message ever delivered: where it was routed, or why it was skipped."""
     schema = f"{_MESSAGE_SCHEMA}, index_name string, op string, outcome string"
-    return FoldedTable(lake["change_routes"], schema, _once_each)
+    return FoldedTable(lake["change_routes"], schema, MESSAGE_KEY, _once_each)
 
 
 def audit_routes(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:

@@ -1,15 +1,21 @@
 """Apply micro-batches to keyed lake tables exactly once, at a cost that follows the batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from quirelake.operators.frames import attach
 from quirelake.sources.inputs import spread
 from quirelake.sources.lake import Lake, Table
 from quirelake.sources.scratch import scratch_scope
 
+# A folder this many times larger than all others together is not folded as a whole when read:
+# only its rows whose keys occur in the others are.
+_SETTLED_RATIO = 10
+
 
 @dataclass(frozen=True)
 class FoldedTable:
@@ -24,6 +30,7 @@ class FoldedTable:
 
     table: Table
     schema: str
+    keys: Sequence[str]
     fold: Callable[[DataFrame], DataFrame] | None
 
     def has_batch(self, batch_id: int) -> bool:
@@ -41,11 +48,17 @@ class FoldedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        version = self.table.version()
-        if not version.number:
-            return self.table.read_or_empty(self.schema)
-        rows = self.table.read(version.number)
-        return self.fold(rows) if self.fold and len(version.parts) > 1 else rows
+        parts, schema = self.table.version().parts, StructType.fromDDL(self.schema)
+        if self.fold is None or len(parts) <= 1:
+            return self.table.scan(parts, schema)
+        *recent, largest = sorted(parts, key=lambda part: part.n_rows)
+        if largest.n_rows < _SETTLED_RATIO * sum(part.n_rows for part in recent):
+            return self.fold(self.table.scan(parts, schema))
+
+        settled, changes = self.table.scan([largest], schema), self.table.scan(recent, schema)
+        changed_keys = changes.select(*self.keys).distinct()
+        changed = attach(settled, changed_keys, self.keys, "left_semi").union(changes)
+        return attach(settled, changed_keys, self.keys, "left_anti").union(self.fold(changed))
 
 
 def consume(

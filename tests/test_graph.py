@@ -86,7 +86,7 @@ def test_betweenness_counts_paths_through_each_vertex(spark, max_broadcast_edges
 
 
 def test_sampled_roots_give_the_same_estimate_in_several_sweeps(spark, monkeypatch):
-    monkeypatch.setattr(betweenness, "STATES_PER_SWEEP", 30)
-    pairs = random.Random(3).sample(list(combinations("abcdefghij", 2)), 20)
-    by_joins = centrality_of(spark, pairs, max_roots=5, max_broadcast_edges=0)
-    assert by_joins == pytest.approx(centrality_of(spark, pairs, max_roots=5))
+    monkeypatch.setattr(betweenness, "PATH_COUNTS_PER_SWEEP", 20_000)
+    pairs = random.Random(3).sample(list(combinations(map(str, range(200)), 2)), 2000)
+    by_joins = centrality_of(spark, pairs, max_roots=150, max_broadcast_edges=0)
+    assert by_joins == pytest.approx(centrality_of(spark, pairs, max_roots=150))

@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quirelake.operators import coauthors, ranking, trends
-from quirelake.operators.frames import attach
+from quirelake.operators.frames import attach, restrict
 from quirelake.operators.merge import upsert
+from quirelake.sources.scratch import materialize
 from tests.support import assert_rows, executed_plan, frame, settings
 
 # Makes tables of a few megabytes behave like ones that are too large to broadcast or to leave
@@ -46,6 +47,13 @@ def test_upsert_splits_a_hot_stored_key(spark, skewed):
     assert "skew=true" in executed_plan(upsert(skewed, changes, ["key"], order=["n"]))
 
 
+@pytest.mark.parametrize(("n_keys", "step"), [(3, "PushedFilters: [In(id"), (2000, "LeftSemi")])
+def test_restrict_filters_by_few_keys_and_joins_with_many(spark, n_keys, step):
+    kept = restrict(materialize(spark.range(3000)), spark.range(n_keys), "id")
+    assert step in executed_plan(kept)
+    assert_rows(kept, spark.range(n_keys))
+
+
 def test_top_per_group_cuts_groups_before_the_shuffle(skewed):
     plan = executed_plan(ranking.top_per_group(skewed, ["key"], ["n"], 1000))
     assert "row_number(), 1000, Partial" in plan

@@ -197,6 +197,13 @@ def test_ingestion_rejects_bad_files_and_is_repeatable(spark, lake):
     assert_rows(lake[ingestion.CATALOG].read(), catalog)
 
 
+def test_a_new_user_does_not_inherit_a_deleted_users_files(spark, lake):
+    lake[ingestion.CATALOG].overwrite(frame(spark, "stored_files", [{"id": 1, "owner_id": 10**6}]))
+    accounts = [(1, "store", 5, "Old"), (2, "forum", 5, "Renamed"), (3, "forum", 6, "New")]
+    users = ingestion.merge_users(lake, frame(spark, "user_accounts", accounts), rename=False)
+    assert_rows(users.select("user_name", F.col("id") > 10**6), [("Old", False), ("New", True)])
+
+
 def test_purge_leaves_only_the_survivors_in_storage(spark, lake):
     times = [datetime(2025, 5, 4, 23, 59, 59), datetime(2025, 5, 5), None]
     rows = [(i, 1, "login", "{}", time, None, "storage") for i, time in enumerate(times)]

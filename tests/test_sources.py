@@ -74,7 +74,7 @@ def test_only_folders_written_in_this_run_are_discarded(spark, lake, tmp_path):
     later.append(spark.range(10, 11))
     _, earlier_run, this_run, untouched = later.version().parts
 
-    later.delete_where(F.col("id") % 3 == 0)
+    later.retain(F.col("id") % 3 > 0)
     later.discard_replaced()
     assert ids(later.read()) == [1, 2, 4, 5, 7, 8, 10] and untouched in later.version().parts
     assert ids(spark.read.parquet(str(tmp_path / "input"))) == [0, 1, 2]

@@ -1,6 +1,7 @@
 """Streams across restarts, replays, late rows and failed batches. The messages are made up."""
 
 import json
+from collections import Counter
 from datetime import UTC, datetime
 from itertools import combinations
 
@@ -121,8 +122,20 @@ def test_harvest_pages_may_land_out_of_order(lake, deliver):
     assert_rows(papers.select("title", "submitter", "n_records"), [("3", "1", 3)])
 
 
+def test_totals_are_right_before_and_after_every_compaction(spark, lake):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table, totals = FoldedTable(lake["t"], "id bigint, n bigint", ["id"], add_up), Counter()
+    for batch_id, keys in enumerate([range(300), *([i, 7, 300 + i] for i in range(10, 19))]):
+        table.add(frame(spark, table.schema, [(key, 1) for key in keys]), batch_id)
+        totals.update(keys)
+        assert_rows(table.read(), totals.items())
+    assert len(lake["t"].version().parts) == 3
+
+
 def test_a_lost_checkpoint_is_reported_rather_than_losing_batches(spark, lake):
-    table = FoldedTable(lake["t"], "id bigint", fold=None)
+    table = FoldedTable(lake["t"], "id bigint", ["id"], fold=None)
     table.add(spark.range(1), batch_id=5)
     with pytest.raises(RuntimeError, match="checkpoint"):
         table.add(spark.range(1), batch_id=0)

@@ -33,9 +33,9 @@ def test_lags_prefer_a_submitted_column_and_filter_by_category(spark):
 
 
 def test_han_runs_are_cut_at_words_learnt_from_other_searches(spark):
-    queries = [("太陽", 5), ("太陽能", 3), ("報告", 2), ("年度", 1), ("請問太陽能的年度報告pdf檔", 1)]
+    queries = [("太陽", 5), ("太陽能", 3), ("報告", 2), ("年度", 1), ("請問太陽能的年度報告pdf檔", 9)]
     words = keywords.query_words(frame(spark, QUERIES, queries), keywords.HAN_STOP_WORDS).collect()
-    long_query = [row.word for row in words if row.query == queries[-1][0]]
+    long_query = [row.word for row in words if row.n_searches == 9]
     assert sorted(long_query) == sorted(["請問", "太陽能", "的", "年度", "報告", "pdf", "檔"])
 
 
