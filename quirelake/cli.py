@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -33,6 +34,7 @@ from quirelake.sources.lake import Lake
 from quirelake.sources.objects import read_landing
 from quirelake.streaming import aggregates, documents
 from quirelake.streaming.sources import input_stream, kafka_messages
+from quirelake.streaming.views import live_views
 
 
 @dataclass
@@ -74,6 +76,13 @@ class Invocation:
         """A table of the input folder as a stream."""
         return input_stream(self.spark, self.required("input"), name)
 
+    def deliver(self, result: DataFrame) -> None:
+        """Write a result to --output, or else print its first rows."""
+        if self.args.output:
+            result.write.parquet(self.args.output)
+        else:
+            result.show()
+
 
 Option = tuple[str, dict]
 COMMANDS: dict[str, tuple[Callable[[Invocation], None], Sequence[Option]]] = {}
@@ -113,6 +122,7 @@ SHARED_OPTIONS = (
 )
 LABELS = option("--labels", "JSON file of {category code: label}", type=_json_file, default={})
 ELEMENT = option("--element", "XML element that holds a record's metadata", default="preprint")
+OUTPUT = option("--output", "new folder for the result as Parquet; default is to print some rows")
 INTERVAL = option("--interval", "keep running, with a batch this often, such as '5 seconds'")
 
 
@@ -156,10 +166,10 @@ def silver_to_gold(call: Invocation) -> None:
     lakehouse.silver_to_gold(call.run, extra_stop_words=call.args.stop_words)
 
 
-@command(LABELS)
+@command(LABELS, option("--sample", "fit the reduction on a 1%% sample", action="store_true"))
 def cluster_and_publish(call: Invocation) -> None:
     """Reduce and cluster gold, and publish the search documents."""
-    lakehouse.cluster_and_publish(call.run, call.args.labels)
+    lakehouse.cluster_and_publish(call.run, call.args.labels, fit_on_sample=call.args.sample)
 
 
 @command(LABELS, ELEMENT)
@@ -284,17 +294,23 @@ def keep_current(call: Invocation) -> None:
     consumer(call.stream(source), call.lake, call.args.interval).awaitTermination()
 
 
-@command(
-    option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="NAME"),
-    option("--output", "new folder for the result as Parquet; default is to print its first rows"),
-)
+@command(option("name", "%(choices)s", choices=sorted(all_queries()), metavar="NAME"), OUTPUT)
 def query(call: Invocation) -> None:
     """Run a ready-made query on the input folder."""
-    result = all_queries()[call.args.name](call.spark, call.required("input"))
-    if call.args.output:
-        result.write.parquet(call.args.output)
-    else:
-        result.show()
+    call.deliver(all_queries()[call.args.name](call.spark, call.required("input")))
+
+
+@command(option("statement", "such as 'SELECT * FROM {reports/keywords}'"), OUTPUT)
+def sql(call: Invocation) -> None:
+    """Run Spark SQL over the latest version of the lake tables that it names in braces."""
+    views = live_views(call.lake)
+
+    def register(mention: re.Match) -> str:
+        name, view = mention[1], mention[1].replace("/", "__")
+        (views[name]() if name in views else call.lake[name].read()).createOrReplaceTempView(view)
+        return view
+
+    call.deliver(call.spark.sql(re.sub(r"(?<=\s)\{([a-z][\w/]*)\}", register, call.args.statement)))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -19,13 +19,17 @@ _DISTANCES_PER_STEP = 2_000_000
 
 
 def fit_centroids(
-    points: DataFrame, k: int = N_CLUSTERS, seed: int = 42, max_iterations: int = 20
+    points: DataFrame,
+    k: int = N_CLUSTERS,
+    seed: int = 42,
+    max_iterations: int = 20,
+    seeding: str = "k-means||",
 ) -> np.ndarray:
     """At most k centroids, one per row; fewer if there are fewer distinct points."""
     if points.isEmpty():
         return np.zeros((0, 0))
     # The block solver, MLlib's default for dense data, fails if seeding finds fewer than k points.
-    kmeans = KMeans(k=k, seed=seed, maxIter=max_iterations, solver="row")
+    kmeans = KMeans(k=k, seed=seed, maxIter=max_iterations, initMode=seeding, solver="row")
     model = kmeans.fit(points.select(array_to_vector(F.col("vector")).alias("features")))
     return np.array(model.clusterCenters())
 

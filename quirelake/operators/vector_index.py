@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quirelake.functions.vectors import from_matrix, to_matrix, unit_rows
 from quirelake.operators.clustering import fit_centroids, with_nearest_centroid
+from quirelake.operators.frames import full_width
 from quirelake.operators.neighbours import nearest
 from quirelake.operators.sampling import uniform_draw
 from quirelake.sources.scratch import materialize, materialize_counted
@@ -44,8 +45,10 @@ class VectorIndex:
         n_cells = min(max(math.isqrt(n_items), 2), MAX_CELLS)
         share = n_cells * _TRAINING_POINTS_PER_CELL / max(n_items, 1)
         training = unit.where(uniform_draw(F.col("item_id"), seed) < share)
-        cores = items.sparkSession.sparkContext.defaultParallelism
-        centroids = fit_centroids(training.repartition(cores), n_cells, seed, _TRAINING_ITERATIONS)
+        # Random seeds follow the data's density, which makes cells of similar size.
+        centroids = fit_centroids(
+            training.coalesce(full_width(unit)), n_cells, seed, _TRAINING_ITERATIONS, "random"
+        )
 
         placed = with_nearest_centroid(unit, centroids).withColumnRenamed("cluster", "cell")
         placed = materialize(placed.drop("distance").sortWithinPartitions("cell"))

@@ -54,8 +54,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan that costly per-row work follows.
 
-    A compact file is read by one task, which would then do all the parsing. A scan with more
-    splits than the cluster has cores is left alone, so large tables are never shuffled here.
+    A compact file is read by one task, which would then do all the parsing. A scan with enough
+    splits or files for all cores is left alone, so large tables are never shuffled here.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
+        return scan
+    return scan.repartition(cores)

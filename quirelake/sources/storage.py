@@ -1,11 +1,14 @@
 """Small metadata files on any file system that the session's Hadoop configuration reaches."""
 
 import json
+import threading
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_naming = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -35,7 +38,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is an error."""
+    """Create a JSON file that appears whole or not at all. An existing file is an error.
+
+    Between applications that race for one name, this relies on a file system whose rename does
+    not replace, such as HDFS.
+    """
     filesystem, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
@@ -43,7 +50,9 @@ def create_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.write(json.dumps(value).encode())
     finally:
         stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
+    with _naming:
+        created = not filesystem.exists(location) and filesystem.rename(draft, location)
+    if not created:
         filesystem.delete(draft, False)
         raise FileExistsError(path)
 

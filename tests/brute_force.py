@@ -229,6 +229,24 @@ def paper_search(data_dir: str, keep=lambda paper: True) -> list[tuple]:
     return rows
 
 
+def segmented_searches(data_dir: str, known_words: frozenset[str]) -> list[list[str]]:
+    """The words of each logged search, cutting Han runs at the longest word that fits first."""
+    searches = []
+    for event in table_rows(data_dir, "activity_logs"):
+        query = (json_object(event["details"]) or {}).get("search_query")
+        if isinstance(query, list):
+            query = " ".join(str(part) for part in query if part is not None)
+        is_search = event["action"] in ("full_search", "full_search_ai")
+        if is_search and isinstance(query, str) and query:
+            searches.append(regex.findall(r"\p{Han}+|(?:(?!\p{Han})[\p{L}\p{Nd}])+", query.lower()))
+    counts = Counter(run for runs in searches for run in runs)
+    candidates = known_words | {run for run, n in counts.items() if n >= 2}
+    dictionary = [word for word in candidates if regex.fullmatch(r"\p{Han}{2,4}", word)]
+    dictionary += [word for word in known_words if regex.fullmatch(r"\p{Han}", word)]
+    cutter = regex.compile(f"({'|'.join(sorted(dictionary, key=len, reverse=True))})")
+    return [[word for run in runs for word in cutter.split(run) if word] for runs in searches]
+
+
 def adjacency(edges) -> dict[str, set]:
     graph = defaultdict(set)
     for source, target, *_ in edges:

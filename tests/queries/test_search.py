@@ -1,13 +1,15 @@
 """Paper search equals scoring every paper by hand; approximate neighbours are mostly exact."""
 
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from quirelake.operators.keywords import STOP_WORDS
 from quirelake.operators.paper_search import INDEXED_FIELDS
 from quirelake.plans.indexes import PAPER_VECTORS
-from quirelake.queries import search
+from quirelake.queries import search, usage
 from quirelake.sources.lake import Lake
 from tests import brute_force
 from tests.support import assert_rows, run_sql, table_rows
@@ -62,6 +64,20 @@ def test_paper_search_with_similar(spark, data_dir, lake, monkeypatch):
     assert_rows(result, expected)
 
 
+def test_search_keyword_extraction(spark, data_dir):
+    searches = brute_force.segmented_searches(data_dir, STOP_WORDS)
+    occurrences = Counter(word for words in searches for word in words)
+    df = Counter(word for words in searches for word in set(words))
+    weighted = [
+        (word, df[word], n, n * math.log((len(searches) + 1) / (df[word] + 1)))
+        for word, n in occurrences.items()
+        if word not in STOP_WORDS and not word.isdecimal()
+    ]
+    weighted.sort(key=lambda row: (-round(row[3], 6), row[0]))
+    expected = [(rank, *row) for rank, row in enumerate(weighted[:2000], 1)]
+    assert_rows(usage.search_keyword_extraction(spark, data_dir, k=2000), expected)
+
+
 def test_knn_approx(spark, data_dir):
     companies = {row["company_id"]: row["vector"] for row in table_rows(data_dir, "companies")}
     asked = {row["request_id"]: row["vector"] for row in table_rows(data_dir, "search_requests")}

@@ -4,7 +4,6 @@ import pytest
 
 from quirelake import cli
 from quirelake.queries import lakehouse, search, streams
-from quirelake.streaming.documents import COMPANIES
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows
 
@@ -34,9 +33,11 @@ def test_stored_indexes_give_the_same_answers(command, lake, small_dir):
     assert not lake["results/rejected"].read().where("error = 'wrong_width'").isEmpty()
 
 
-def test_consuming_changes(command, lake, small_dir):
+def test_sql_sees_the_live_documents_of_a_consumer(command, spark, tmp_path, small_dir):
     command("consume-changes", "companies")
-    assert_matches_sql(COMPANIES.documents(lake), streams.COMPANY_MIRROR_STREAM_SQL, small_dir)
+    command("sql", "SELECT * FROM {indexes/companies}", "--output", str(tmp_path / "out"))
+    mirrored = spark.read.parquet(str(tmp_path / "out"))
+    assert_matches_sql(mirrored, streams.COMPANY_MIRROR_STREAM_SQL, small_dir)
 
 
 def test_query_prints_or_stores_its_result(command, spark, tmp_path, capsys):

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quirelake.plans import dashboards, ingestion, lakehouse, reports, retention
@@ -129,6 +130,24 @@ def test_daily_run_stops_at_a_failure_and_resumes_there(spark, lake, monkeypatch
     assert_rows(titles, zip("0123", ["New", "New", "T", "T"]))
 
 
+def test_a_vector_of_the_wrong_width_is_not_published(spark, lake):
+    documents = frame(spark, lakehouse.DOCUMENT_SCHEMA, [{"paper_id": "1", "vector": [0.5] * 59}])
+    with pytest.raises(SparkRuntimeException, match="100 components"):
+        lakehouse.publish_documents(lake[lakehouse.DOCUMENTS], documents, 100)
+    assert not lake[lakehouse.DOCUMENTS].exists()
+
+
+def test_directions_fitted_on_the_sample_project_every_paper(spark, lake):
+    papers = [(str(i), f"topic{i % 2}", "shared " * (1 + i % 3)) for i in range(1500)]
+    lake[lakehouse.PAPERS].overwrite(frame(spark, "papers", papers))
+    run = Run(lake)
+    lakehouse.bronze_to_silver(run)
+    lakehouse.silver_to_gold(run, num_features=64)
+    lakehouse.cluster_and_publish(run, {}, n_components=2, n_clusters=2, fit_on_sample=True)
+    groups = lake[lakehouse.DOCUMENTS].read().groupBy("cluster")
+    assert_rows(groups.agg(F.count_distinct("title"), F.count("*")), [(0, 1, 750), (1, 1, 750)])
+
+
 def test_daily_run_fails_on_empty_gold(spark, lake):
     run = Run(lake)
     with pytest.raises(lakehouse.EmptyLayerError):

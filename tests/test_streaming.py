@@ -10,23 +10,23 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quirelake.operators.bronze import current_papers
-from quirelake.sources.inputs import SCHEMAS
+from quirelake.sources.inputs import input_path
 from quirelake.streaming import aggregates, documents
 from quirelake.streaming.documents import COMPANIES, FILES, QUERIES
 from quirelake.streaming.sinks import FoldedTable
-from quirelake.streaming.sources import as_change_messages, backfill_stream, file_stream
+from quirelake.streaming.sources import as_change_messages, backfill_stream, input_stream
 from tests.ragged import envelope, harvest_page, record
 from tests.support import assert_rows, frame
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Add rows of an input table to an inbox, and return a stream over the whole inbox."""
+    """Add a file of rows to an input table, and return a stream over the whole table."""
 
     def add(table, rows):
-        inbox = str(tmp_path / "inbox")
-        frame(spark, table, rows).coalesce(1).write.mode("append").parquet(inbox)
-        return file_stream(spark, inbox, SCHEMAS[table])
+        writer = frame(spark, table, rows).coalesce(1).write.mode("append")
+        writer.parquet(input_path(tmp_path, table))
+        return input_stream(spark, tmp_path, table)
 
     return add
 
