@@ -10,7 +10,6 @@ from quirelake.sources.lake import Lake
 from tests.ragged import write_empty_tables, write_ragged_tables
 
 DEFAULT_DATA_SETS = ["sf0.01", "ragged"]
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 BUILT_DATA_SETS = {"ragged": write_ragged_tables, "empty": write_empty_tables}
 
 
@@ -32,12 +31,12 @@ def pytest_generate_tests(metafunc):
 def spark():
     # A zone far from UTC, with daylight saving, exposes any dependence on the session's zone.
     settings = {
+        "spark.driver.memory": "4g",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    # The tests are thousands of tiny jobs, which end before the optimizing compiler pays off.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", QUICK_JVM)
-    session = build_session("quirelake tests", "local[4]", settings)
+    session = build_session("quirelake tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

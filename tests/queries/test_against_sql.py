@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from quirelake.queries import all_queries, trends, uploads, usage
 from quirelake.queries.lakehouse import CLEAN_AUTHORS, CODES
-from tests.support import assert_matches_sql, run_sql, table_rows
+from tests.support import assert_matches_sql, checks, run_sql, table_rows
 
 STATEMENTS = {
-    name: sql
+    query: sql
     for name, query in all_queries().items()
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), STATEMENTS[name], data_dir)
+@checks(*STATEMENTS)
+def test_query_matches_its_sql(query, result, data_dir):
+    assert_matches_sql(result, STATEMENTS[query], data_dir)
 
 
-def test_keyword_report_keeps_dropped_keywords_under_unique_ids(spark, data_dir):
-    report = usage.keyword_report_upsert(spark, data_dir)
-    assert_matches_sql(report.drop("id"), usage.KEYWORD_REPORT_WITHOUT_IDS, data_dir)
-    ids = [row.id for row in report.collect()]
+@checks(usage.keyword_report_upsert)
+def test_keyword_report_keeps_dropped_keywords_under_unique_ids(result, data_dir):
+    assert_matches_sql(result.drop("id"), usage.KEYWORD_REPORT_WITHOUT_IDS, data_dir)
+    ids = [row.id for row in result.collect()]
     assert len(set(ids) - {None}) == len(ids)
 
 
@@ -33,26 +33,28 @@ def highest_store_id(data_dir):
     return max((row["id"] for row in accounts if row["realm"] == "store"), default=0)
 
 
-def test_new_users_get_distinct_ids_above_the_stored_ones(spark, data_dir):
-    users = uploads.user_upsert(spark, data_dir)
-    assert_matches_sql(users.drop("id"), uploads.MERGED_USERS_WITHOUT_IDS, data_dir)
-    rows, highest = users.collect(), highest_store_id(data_dir)
+@checks(uploads.user_upsert)
+def test_new_users_get_distinct_ids_above_the_stored_ones(result, data_dir):
+    assert_matches_sql(result.drop("id"), uploads.MERGED_USERS_WITHOUT_IDS, data_dir)
+    rows, highest = result.collect(), highest_store_id(data_dir)
     assert len({row.id for row in rows}) == len(rows)
     assert all(row.id > highest if row.old_id is None else row.id == row.old_id for row in rows)
 
 
-def test_ingestion_writes_one_entry_per_catalog_key(spark, data_dir):
+@checks(uploads.file_ingestion_run)
+def test_ingestion_writes_one_entry_per_catalog_key(result, data_dir):
     known_owner = F.col("owner_id") <= highest_store_id(data_dir)
-    masked = uploads.file_ingestion_run(spark, data_dir).withColumns(
+    masked = result.withColumns(
         {name: F.when(known_owner, F.col(name)) for name in ("owner_id", "file_path")}
     )
     assert_matches_sql(masked, uploads.INGESTED_FILES_WITHOUT_NEW_IDS, data_dir)
 
 
-def test_approximate_median_is_within_one_percent_in_rank(spark, data_dir):
+@checks(trends.weekly_median_lag_approx)
+def test_approximate_median_is_within_one_percent_in_rank(result, data_dir):
     sql = f"SELECT category, week_start, list(days) FROM {trends.PUBLICATION_LAGS} GROUP BY ALL"
     groups = {(category, week): sorted(lags) for category, week, lags in run_sql(sql, data_dir)[1]}
-    rows = trends.weekly_median_lag_approx(spark, data_dir).collect()
+    rows = result.collect()
     assert len(rows) == len(groups)
     for category, week, n_papers, median in rows:
         lags = groups[category, week]
@@ -60,12 +62,13 @@ def test_approximate_median_is_within_one_percent_in_rank(spark, data_dir):
         assert n_papers == len(lags) and middle[0] <= median <= middle[-1]
 
 
-def test_approximate_author_counts_are_within_five_percent(spark, data_dir):
+@checks(trends.category_authors_approx)
+def test_approximate_author_counts_are_within_five_percent(result, data_dir):
     sql = f"""
         SELECT code, count(DISTINCT p.id), count(DISTINCT name)
         FROM (SELECT id, unnest({CODES}) AS code FROM papers) p
         LEFT JOIN {CLEAN_AUTHORS} ON paper_id = p.id GROUP BY code"""
     exact = sorted(run_sql(sql, data_dir)[1])
-    estimated = sorted(trends.category_authors_approx(spark, data_dir).collect())
+    estimated = sorted(result.collect())
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     assert [row[2] for row in estimated] == pytest.approx([row[2] for row in exact], rel=0.05)

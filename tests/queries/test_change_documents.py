@@ -5,14 +5,14 @@ import json
 from quirelake.operators.changes import FILES_TOPIC, LOGS_TOPIC
 from quirelake.queries import streams
 from tests import brute_force
-from tests.support import assert_embeddings, assert_rows
+from tests.support import assert_embeddings, assert_rows, checks
 
 
-def test_change_file_documents(spark, data_dir):
+@checks(streams.change_file_documents)
+def test_change_file_documents(result, data_dir):
     files = {}
     for deleted, row in brute_force.changes_in_order(data_dir, FILES_TOPIC):
         files[row.get("id")] = None if deleted else row | {"content": row.get("content") or ""}
-    result = streams.change_file_documents(spark, data_dir)
     names, documents = result.columns[:-2], result.collect()
     live = [file for key, file in files.items() if file and key is not None]
     assert_rows([row[:-2] for row in documents], [map(file.get, names) for file in live])
@@ -21,7 +21,8 @@ def test_change_file_documents(spark, data_dir):
     )
 
 
-def test_change_query_documents(spark, data_dir):
+@checks(streams.change_query_documents)
+def test_change_query_documents(result, data_dir):
     queries = {}
     for deleted, row in brute_force.changes_in_order(data_dir, LOGS_TOPIC):
         details = brute_force.json_object(row.get("details")) or {}
@@ -34,7 +35,7 @@ def test_change_query_documents(spark, data_dir):
             query = details.get("segment_name", "")
             response = brute_force.json_object(details.get("ml_response"))
             queries[key] = (row.get("user_id"), query, row.get("created_at"), False, response)
-    documents = streams.change_query_documents(spark, data_dir).collect()
+    documents = result.collect()
     found = {row.id: (*row[1:5], json.loads(row.recommendation or "null")) for row in documents}
     assert found == queries and len(documents) == len(queries)
     assert_embeddings((row.query, row.query_vector) for row in documents)

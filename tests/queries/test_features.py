@@ -9,7 +9,7 @@ import pytest
 
 from quirelake.queries import features, lakehouse
 from tests import brute_force
-from tests.support import assert_embeddings, assert_rows, run_sql, table_rows
+from tests.support import assert_embeddings, assert_rows, checks, run_sql, table_rows
 
 
 def silver_with_text(data_dir):
@@ -32,22 +32,25 @@ def assert_good_projection(vectors, papers):
         assert counts or not any(vector)
 
 
-def test_paper_tokens(spark, data_dir):
+@checks(features.paper_tokens)
+def test_paper_tokens(result, data_dir):
     expected = []
     for paper_id, paper in brute_force.papers_with_text(data_dir).items():
         kept = [token for token in brute_force.tokens(paper) if token not in ("comp", "set")]
         expected.append((paper_id, kept, len(brute_force.words(paper)) - len(kept)))
-    assert_rows(features.paper_tokens(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_hashed_tfidf(spark, data_dir):
+@checks(features.hashed_tfidf)
+def test_hashed_tfidf(result, data_dir):
     counts = brute_force.bucket_counts(brute_force.papers_with_text(data_dir))
     idf = brute_force.idf(counts)
     expected = [(key, b, tf, tf * idf[b]) for key in counts for b, tf in counts[key].items()]
-    assert_rows(features.hashed_tfidf(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_paper_top_terms(spark, data_dir):
+@checks(features.paper_top_terms)
+def test_paper_top_terms(result, data_dir):
     papers = brute_force.papers_with_text(data_dir)
     counts = {key: Counter(brute_force.tokens(paper)) for key, paper in papers.items()}
     idf, expected = brute_force.idf(counts), []
@@ -55,38 +58,43 @@ def test_paper_top_terms(spark, data_dir):
         weighted = [(term, tf * idf[term]) for term, tf in terms.items()]
         weighted.sort(key=lambda pair: (-round(pair[1], 6), pair[0]))
         expected += [(key, rank, *pair) for rank, pair in enumerate(weighted[:5], 1)]
-    assert_rows(features.paper_top_terms(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_score_new_papers(spark, data_dir):
+@checks(features.score_new_papers)
+def test_score_new_papers(result, data_dir):
     papers = brute_force.papers_with_text(data_dir)
     fitted = {k: p for k, p in papers.items() if (p["published"] or date.max) < date(2025, 7, 1)}
     unseen = {key: paper for key, paper in papers.items() if key not in fitted}
     expected = brute_force.scaled_weights(fitted, unseen)
-    assert_rows(features.score_new_papers(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_silver_to_gold(spark, data_dir):
+@checks(lakehouse.silver_to_gold)
+def test_silver_to_gold(result, data_dir):
     papers = silver_with_text(data_dir)
     expected = brute_force.scaled_weights(papers, papers)
-    assert_rows(lakehouse.silver_to_gold(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_training_sample(spark, data_dir):
-    rows = features.training_sample(spark, data_dir).collect()
+@checks(features.training_sample)
+def test_training_sample(result, data_dir):
+    rows = result.collect()
     assert sorted(row.paper_id for row in rows) == sorted(brute_force.papers_with_text(data_dir))
     margin = 5 * (0.0099 * len(rows)) ** 0.5 + 1
     assert sum(row.sampled for row in rows) == pytest.approx(0.01 * len(rows), abs=margin)
 
 
-def test_truncated_svd(spark, data_dir):
-    vectors = dict(features.truncated_svd(spark, data_dir).collect())
+@checks(features.truncated_svd)
+def test_truncated_svd(result, data_dir):
+    vectors = dict(result.collect())
     assert_good_projection(vectors, brute_force.papers_with_text(data_dir))
 
 
-def test_cluster_and_publish(spark, data_dir):
+@checks(lakehouse.cluster_and_publish)
+def test_cluster_and_publish(result, data_dir):
     papers = silver_with_text(data_dir)
-    documents = lakehouse.cluster_and_publish(spark, data_dir).collect()
+    documents = result.collect()
     assert_good_projection({row.paper_id: row.vector for row in documents}, papers)
     for row in documents:
         paper = papers[row.paper_id]
@@ -101,13 +109,14 @@ def test_cluster_and_publish(spark, data_dir):
         assert brute_force.between_cluster_squares(points, clusters) >= best / 3
 
 
-def test_lakehouse_daily_run(spark, data_dir):
+@checks(lakehouse.lakehouse_daily_run)
+def test_lakehouse_daily_run(result, data_dir):
     merged = brute_force.apply_harvest(data_dir, table_rows(data_dir, "papers"))
     descending = (merged[key] for key in sorted(merged, reverse=True))
     silver = {paper["id"].strip(" "): paper for paper in descending if paper["title"] is not None}
     n_gold = sum(paper["abstract"] is not None for paper in silver.values())
     outcome = "S" if n_gold else "F"
-    stages = lakehouse.lakehouse_daily_run(spark, data_dir).collect()
+    stages = result.collect()
     expected = [
         ("harvest_to_bronze", len(merged), "S"),
         ("bronze_to_silver", len(silver), "S"),
@@ -121,9 +130,10 @@ def test_lakehouse_daily_run(spark, data_dir):
     assert all(stage.duration_sec >= 0 for stage in stages)
 
 
-def test_paper_bulk_requests_round_trip(spark, data_dir):
+@checks(lakehouse.paper_bulk_requests)
+def test_paper_bulk_requests_round_trip(result, data_dir):
     papers = silver_with_text(data_dir)
-    requests = lakehouse.paper_bulk_requests(spark, data_dir).collect()
+    requests = result.collect()
     assert len(requests) == len(papers)
     for paper_id, action, source in requests:
         assert json.loads(action) == {"index": {"_index": "papers", "_id": paper_id}}
@@ -134,10 +144,11 @@ def test_paper_bulk_requests_round_trip(spark, data_dir):
             assert (value.fromisoformat(document[name]) if is_time else document[name]) == value
 
 
-def test_kmeans_fit(spark, data_dir):
+@checks(features.kmeans_fit)
+def test_kmeans_fit(result, data_dir):
     companies = table_rows(data_dir, "companies")
     usable = {c["company_id"]: c["vector"] for c in companies if brute_force.is_usable(c["vector"])}
-    rows = features.kmeans_fit(spark, data_dir).collect()
+    rows = result.collect()
     assert sorted(row.company_id for row in rows) == sorted(usable)
     if rows:
         points = np.array([usable[row.company_id] for row in rows])
@@ -147,18 +158,20 @@ def test_kmeans_fit(spark, data_dir):
         assert brute_force.between_cluster_squares(points, clusters) >= 0.7 * best
 
 
-def test_embed_file_texts(spark, data_dir):
+@checks(features.embed_file_texts)
+def test_embed_file_texts(result, data_dir):
     texts = {
         (file["id"], field): (file[field] or "").strip()
         for file in table_rows(data_dir, "stored_files")
         for field in ("title", "content")
     }
-    rows = features.embed_file_texts(spark, data_dir).collect()
+    rows = result.collect()
     assert_rows([row[:3] for row in rows], [(*key, len(text)) for key, text in texts.items()])
     assert_embeddings((texts[row[:2]], row.embedding) for row in rows)
 
 
-def test_company_vector_build_covers_every_described_company(spark, data_dir):
+@checks(features.company_vector_build)
+def test_company_vector_build_covers_every_described_company(result, data_dir):
     described = {
         row["company_id"]: any(
             letter.isalnum()
@@ -167,7 +180,7 @@ def test_company_vector_build_covers_every_described_company(spark, data_dir):
         )
         for row in table_rows(data_dir, "companies")
     }
-    rows = features.company_vector_build(spark, data_dir).collect()
+    rows = result.collect()
     assert_rows([(row.company_id, row.vector is not None) for row in rows], described.items())
     for row in rows:
         if row.vector is not None:

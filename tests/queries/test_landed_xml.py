@@ -5,19 +5,21 @@ from datetime import datetime
 
 from quirelake.queries import lakehouse, streams
 from tests import brute_force
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, checks, table_rows
 
 
-def test_harvest_window_scan(spark, data_dir):
+@checks(lakehouse.harvest_window_scan)
+def test_harvest_window_scan(result, data_dir):
     expected = [
         (*place, *paper.values())
         for place, paper, _ in brute_force.harvest_records(data_dir)
         if paper["updated"] in lakehouse.HARVEST_WINDOW
     ]
-    assert_rows(lakehouse.harvest_window_scan(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_harvest_authors(spark, data_dir):
+@checks(lakehouse.harvest_authors)
+def test_harvest_authors(result, data_dir):
     listed = defaultdict(list)
     for _, paper, xml in brute_force.harvest_records(data_dir):
         for author in xml.iterfind("{*}authors/{*}author"):
@@ -28,27 +30,29 @@ def test_harvest_authors(spark, data_dir):
         for key, affiliations in listed.items()
         if all(key)
     ]
-    assert_rows(lakehouse.harvest_authors(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_harvest_versions(spark, data_dir):
+@checks(lakehouse.harvest_versions)
+def test_harvest_versions(result, data_dir):
     expected = {
         (paper["id"], one.get("version"), brute_force.parse_instant(one.findtext("{*}date")))
         for _, paper, xml in brute_force.harvest_records(data_dir)
         for one in xml.iterfind("{*}version")
         if paper["id"]
     }
-    assert_rows(lakehouse.harvest_versions(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_harvest_to_bronze(spark, data_dir):
+@checks(lakehouse.harvest_to_bronze)
+def test_harvest_to_bronze(result, data_dir):
     merged = brute_force.apply_harvest(data_dir, table_rows(data_dir, "papers"))
     expected = [paper.values() for paper in merged.values()]
-    assert_rows(lakehouse.harvest_to_bronze(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_harvest_stream_upsert(spark, data_dir):
-    result = streams.harvest_stream_upsert(spark, data_dir)
+@checks(streams.harvest_stream_upsert)
+def test_harvest_stream_upsert(result, data_dir):
     n_records = Counter(paper["id"] for _, paper, _ in brute_force.harvest_records(data_dir))
     expected = [
         (*(paper[name] for name in result.columns[:-1]), n_records[paper_id])
@@ -57,7 +61,8 @@ def test_harvest_stream_upsert(spark, data_dir):
     assert_rows(result, expected)
 
 
-def test_feed_recent_entries(spark, data_dir):
+@checks(lakehouse.feed_recent_entries)
+def test_feed_recent_entries(result, data_dir):
     categories = defaultdict(dict)
     for category, link, *entry in brute_force.feed_entries(data_dir, lakehouse.FEED_CUTOFF):
         age = datetime.max - entry[2]
@@ -67,12 +72,13 @@ def test_feed_recent_entries(spark, data_dir):
         for category, entries in categories.items()
         for rank, key in enumerate(sorted(entries)[:1000], 1)
     ]
-    assert_rows(lakehouse.feed_recent_entries(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_feed_to_versions(spark, data_dir):
+@checks(lakehouse.feed_to_versions)
+def test_feed_to_versions(result, data_dir):
     known = {paper["id"] for paper in table_rows(data_dir, "papers")}
     stored = {tuple(row.values())[1:] for row in table_rows(data_dir, "paper_versions")}
     entries = brute_force.feed_entries(data_dir, lakehouse.FEED_CUTOFF)
     expected = {entry[2:5] for entry in entries if entry[2] in known} - stored
-    assert_rows(lakehouse.feed_to_versions(spark, data_dir), expected)
+    assert_rows(result, expected)

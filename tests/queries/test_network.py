@@ -6,7 +6,7 @@ import pytest
 
 from quirelake.queries import network
 from tests import brute_force
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, checks, run_sql
 
 
 def graph_of(data_dir, min_weight=1):
@@ -18,7 +18,8 @@ def n_pairs(graph):
     return max((len(graph) - 1) * (len(graph) - 2), 1)
 
 
-def test_betweenness_exact(spark, data_dir):
+@checks(network.betweenness_exact)
+def test_betweenness_exact(result, data_dir):
     graph = graph_of(data_dir, min_weight=3)
     shares = brute_force.path_shares(graph, graph)
     ranked = sorted(graph, key=lambda one: (-len(graph[one]), -round(shares[one], 6), one))
@@ -26,7 +27,7 @@ def test_betweenness_exact(spark, data_dir):
         (author, len(graph[author]), shares[author] / n_pairs(graph), rank)
         for rank, author in enumerate(ranked, 1)
     ]
-    assert_rows(network.betweenness_exact(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
 @pytest.mark.parametrize("max_roots", [25, 1000])
@@ -40,11 +41,12 @@ def test_betweenness_sampled(spark, data_dir, max_roots):
     assert_rows(network.betweenness_sampled(spark, data_dir, max_roots), expected)
 
 
-def test_coauthor_network_refresh(spark, data_dir):
+@checks(network.coauthor_network_refresh)
+def test_coauthor_network_refresh(result, data_dir):
     graph = graph_of(data_dir)
     shares = brute_force.path_shares(graph, graph)
     exact = {author: share / n_pairs(graph) for author, share in shares.items()}
-    rows = network.coauthor_network_refresh(spark, data_dir).collect()
+    rows = result.collect()
     degrees = [(one, len(others), len(others) / (len(graph) - 1)) for one, others in graph.items()]
     assert_rows([row[:3] for row in rows], degrees)
     estimate = {row.author: row.betweenness for row in rows}

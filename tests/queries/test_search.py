@@ -12,20 +12,22 @@ from quirelake.plans.indexes import PAPER_VECTORS
 from quirelake.queries import search, usage
 from quirelake.sources.lake import Lake
 from tests import brute_force
-from tests.support import assert_rows, run_sql, table_rows
+from tests.support import assert_rows, checks, run_sql, table_rows
 
 
 def unit(vector):
     return np.array(vector) / np.linalg.norm(vector)
 
 
-def test_search_terms(spark, data_dir):
+@checks(search.search_terms)
+def test_search_terms(result, data_dir):
     queries = brute_force.paper_queries(data_dir)
     expected = [(key, *placed) for key, terms in queries.items() for placed in enumerate(terms)]
-    assert_rows(search.search_terms(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_term_postings(spark, data_dir):
+@checks(search.term_postings)
+def test_term_postings(result, data_dir):
     expected = []
     for field in INDEXED_FIELDS:
         counts = brute_force.field_terms(data_dir, field)
@@ -33,18 +35,20 @@ def test_term_postings(spark, data_dir):
         for key, terms in counts.items():
             length = terms.total()
             expected += [(field, term, key, tf, length, df[term]) for term, tf in terms.items()]
-    assert_rows(search.term_postings(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_paper_search(spark, data_dir):
-    assert_rows(search.paper_search(spark, data_dir), brute_force.paper_search(data_dir))
+@checks(search.paper_search)
+def test_paper_search(result, data_dir):
+    assert_rows(result, brute_force.paper_search(data_dir))
 
 
-def test_paper_search_by_year(spark, data_dir):
+@checks(search.paper_search_by_year)
+def test_paper_search_by_year(result, data_dir):
     expected = brute_force.paper_search(
         data_dir, lambda paper: paper["published"] and 2020 <= paper["published"].year <= 2024
     )
-    assert_rows(search.paper_search_by_year(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
 def test_paper_search_with_similar(spark, data_dir, lake, monkeypatch):
@@ -78,13 +82,14 @@ def test_search_keyword_extraction(spark, data_dir):
     assert_rows(usage.search_keyword_extraction(spark, data_dir, k=2000), expected)
 
 
-def test_knn_approx(spark, data_dir):
+@checks(search.knn_approx)
+def test_knn_approx(result, data_dir):
     companies = {row["company_id"]: row["vector"] for row in table_rows(data_dir, "companies")}
     asked = {row["request_id"]: row["vector"] for row in table_rows(data_dir, "search_requests")}
     exact, found = defaultdict(list), defaultdict(list)
     for request_id, _, _, score, _ in run_sql(search.KNN_EXACT_SQL, data_dir)[1]:
         exact[request_id].append(round(score, 6))
-    rows = sorted(search.knn_approx(spark, data_dir).collect())
+    rows = sorted(result.collect())
     for row in rows:
         cosine = unit(asked[row.request_id]) @ unit(companies[row.company_id])
         found[row.request_id].append((-round(row.score, 6), row.company_id))

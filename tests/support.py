@@ -9,10 +9,12 @@ from itertools import zip_longest
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quirelake.queries import Query
 from quirelake.sources.inputs import SCHEMAS, input_path
 
 _SPARK_TYPE_OF = {
@@ -23,6 +25,11 @@ _SPARK_TYPE_OF = {
 }
 
 
+def checks(*queries: Query) -> pytest.MarkDecorator:
+    """Run a test once for each query, whose rows it gets through the `result` fixture."""
+    return pytest.mark.parametrize("query", queries)
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
     """Rows under a DDL schema or that of a named input table. Values left out are null."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
