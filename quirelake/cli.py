@@ -27,8 +27,9 @@ from quirelake.plans import (
 from quirelake.plans.runs import RUN_LOG, Run
 from quirelake.queries import all_queries
 from quirelake.session import build_session
+from quirelake.sources import storage
 from quirelake.sources.bulk import export_bulk
-from quirelake.sources.inputs import SCHEMAS, read_input, spread
+from quirelake.sources.inputs import input_path, read_input, spread
 from quirelake.sources.jdbc import Database
 from quirelake.sources.lake import Lake
 from quirelake.sources.objects import read_landing
@@ -66,6 +67,11 @@ class Invocation:
             return self.lake[name].read()
         return read_input(self.spark, self.required("input"), name)
 
+    def start_from_input(self, name: str) -> None:
+        """If the lake lacks a table that the input folder has, let it continue from that one."""
+        if self.args.input and storage.exists(self.spark, input_path(self.args.input, name)):
+            self.lake.adopt_inputs(self.args.input, name)
+
     def landed(self, folder: str) -> DataFrame:
         """The files under --landing, or else the rows of the `landed_files` table."""
         if self.args.landing:
@@ -85,7 +91,17 @@ class Invocation:
 
 
 Option = tuple[str, dict]
-COMMANDS: dict[str, tuple[Callable[[Invocation], None], Sequence[Option]]] = {}
+
+
+class Command(NamedTuple):
+    """A job, its own options, and the lake tables that it expects to find and may change."""
+
+    job: Callable[[Invocation], None]
+    options: Sequence[Option]
+    continues: Sequence[str]
+
+
+COMMANDS: dict[str, Command] = {}
 
 
 def option(name: str, description: str, **settings) -> Option:
@@ -93,11 +109,11 @@ def option(name: str, description: str, **settings) -> Option:
     return name, {"help": description, **settings}
 
 
-def command(*options: Option) -> Callable:
+def command(*options: Option, continues: Sequence[str] = ()) -> Callable:
     """Register a function as the command of the same name."""
 
     def register(job: Callable[[Invocation], None]) -> Callable:
-        COMMANDS[job.__name__.replace("_", "-")] = job, options
+        COMMANDS[job.__name__.replace("_", "-")] = Command(job, options, continues)
         return job
 
     return register
@@ -126,12 +142,6 @@ OUTPUT = option("--output", "new folder for the result as Parquet; default is to
 INTERVAL = option("--interval", "keep running, with a batch this often, such as '5 seconds'")
 
 
-@command(option("tables", "input tables to start from", nargs="+", choices=SCHEMAS))
-def adopt(call: Invocation) -> None:
-    """Start lake tables from input tables, without copying them."""
-    call.lake.adopt_inputs(call.required("input"), *call.args.tables)
-
-
 @command(
     option("connection", "JSON file with url, and optionally options", type=_json_file),
     option("tables", "tables to copy, each with its key column", nargs="+", metavar="TABLE=KEY"),
@@ -142,19 +152,22 @@ def extract_tables(call: Invocation) -> None:
     extract.extract_tables(call.run, Database(**call.args.connection), keys)
 
 
-@command(ELEMENT)
+@command(ELEMENT, continues=lakehouse.BRONZE)
 def harvest_to_bronze(call: Invocation) -> None:
     """Load landed harvest pages into the bronze tables."""
     lakehouse.harvest_to_bronze(call.run, call.landed("harvest"), call.args.element)
 
 
-@command(_day("--after", "take entries updated after this day; default yesterday", 1))
+@command(
+    _day("--after", "take entries updated after this day; default yesterday", 1),
+    continues=lakehouse.BRONZE,
+)
 def feed_to_versions(call: Invocation) -> None:
     """Append the versions that landed feeds announce."""
     lakehouse.feed_to_versions(call.run, call.landed("feed"), call.args.after)
 
 
-@command()
+@command(continues=lakehouse.BRONZE)
 def bronze_to_silver(call: Invocation) -> None:
     """Clean and join bronze into silver."""
     lakehouse.bronze_to_silver(call.run)
@@ -172,7 +185,7 @@ def cluster_and_publish(call: Invocation) -> None:
     lakehouse.cluster_and_publish(call.run, call.args.labels, fit_on_sample=call.args.sample)
 
 
-@command(LABELS, ELEMENT)
+@command(LABELS, ELEMENT, continues=lakehouse.BRONZE)
 def daily_run(call: Invocation) -> None:
     """Run all stages from landed pages to search documents, and check the output."""
     lakehouse.daily_run(call.run, call.landed("harvest"), call.args.labels, call.args.element)
@@ -222,6 +235,7 @@ def usage_reports(call: Invocation) -> None:
 @command(
     _day("--since", "take files modified on or after this day; default yesterday", 1),
     option("--store", "root of the object store; default a folder in the lake"),
+    continues=[ingestion.CATALOG],
 )
 def ingest_uploads(call: Invocation) -> None:
     """Copy new uploads to the object store and catalog them."""
@@ -233,6 +247,7 @@ def ingest_uploads(call: Invocation) -> None:
 @command(
     _day("--as-of", "day to count back from; default today", 0),
     option("--days", "days to keep", type=int, default=retention.RETENTION_DAYS),
+    continues=[retention.LOGS],
 )
 def purge_logs(call: Invocation) -> None:
     """Delete expired rows from the lake's log table."""
@@ -242,7 +257,7 @@ def purge_logs(call: Invocation) -> None:
         print(f"no longer in use: {folder}")
 
 
-@command()
+@command(continues=[indexes.COMPANIES])
 def company_vectors(call: Invocation) -> None:
     """Learn vectors and clusters for the lake's company register."""
     indexes.build_company_vectors(call.lake)
@@ -317,10 +332,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run their command."""
     parser = argparse.ArgumentParser(prog="quirelake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (job, options) in COMMANDS.items():
+    for name, (job, options, _) in COMMANDS.items():
         arguments = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for flag, settings in (*options, *SHARED_OPTIONS):
             arguments.add_argument(flag, **settings)
     args = parser.parse_args(argv)
-    job, _ = COMMANDS[args.command]
-    job(Invocation(build_session(f"quirelake {args.command}"), args))
+    chosen = COMMANDS[args.command]
+    call = Invocation(build_session(f"quirelake {args.command}"), args)
+    for table in chosen.continues:
+        call.start_from_input(table)
+    chosen.job(call)

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine, through an inverted file of k-means cells.
 
 See Jégou, Douze and Schmid, "Product quantization for nearest neighbor search" (2011). A query is
-compared exactly, but only with the items in the cells whose centroids it resembles most.
+compared exactly, but only with the items in the cells whose centroids it resembles most. How many
+cells that takes depends on how dense the data is, so the index measures it when it is built.
 """
 
 import math
@@ -20,31 +21,41 @@ from quirelake.operators.sampling import uniform_draw
 from quirelake.sources.scratch import materialize, materialize_counted
 
 MAX_CELLS = 4096
+# However easy the data looks, a query meets this many items, and this many average cells' worth.
+MIN_CANDIDATES = 100
+MIN_CELLS = 8
 
 _TRAINING_POINTS_PER_CELL = 40
 _TRAINING_ITERATIONS = 6
+_TRIAL_QUERIES = 200
+_TRIAL_NEIGHBOURS = 10
 
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """Stored (item_id, vector, cell) rows, with each cell's centroid and size."""
+    """Stored (item_id, vector, cell) rows, with each cell's centroid and size.
+
+    A query probes cells, most promising first, until they hold `n_candidates` items.
+    """
 
     items: DataFrame
     centroids: np.ndarray
     sizes: np.ndarray
+    n_candidates: int
 
     @classmethod
-    def build(cls, items: DataFrame, seed: int = 42) -> "VectorIndex":
-        """Index usable (item_id, vector) rows in about as many cells as the root of their number.
+    def build(cls, items: DataFrame, recall: float = 0.95, seed: int = 42) -> "VectorIndex":
+        """Index usable (item_id, vector) rows so that about `recall` of true neighbours are found.
 
-        The cells are learnt from a sample; every item is then placed in one. Files are sorted by
-        cell, so that a search can skip the cells that it does not probe.
+        There are about as many cells as items in a cell. They are learnt from a sample, and every
+        item is then placed in one. Files are sorted by cell, so that a search can skip the cells
+        that it does not probe.
         """
         direction = F.arrow_udf(_unit, "array<double>")("vector").alias("vector")
         unit, n_items = materialize_counted(items.select("item_id", direction))
         n_cells = min(max(math.isqrt(n_items), 2), MAX_CELLS)
-        share = n_cells * _TRAINING_POINTS_PER_CELL / max(n_items, 1)
-        training = unit.where(uniform_draw(F.col("item_id"), seed) < share)
+        draw = uniform_draw(F.col("item_id"), seed)
+        training = unit.where(draw * n_items < n_cells * _TRAINING_POINTS_PER_CELL)
         # Random seeds follow the data's density, which makes cells of similar size.
         centroids = fit_centroids(
             training.coalesce(full_width(unit)), n_cells, seed, _TRAINING_ITERATIONS, "random"
@@ -55,29 +66,49 @@ class VectorIndex:
         counted = placed.groupBy("cell").count().toArrow()
         sizes = np.zeros(len(centroids), np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        return cls(placed, centroids, sizes)
 
-    def search(
-        self, queries: DataFrame, k: int, n_probes: int = 8, min_candidates: int = 100
-    ) -> DataFrame:
-        """Like `nearest`, over enough cells to hold `n_probes` average cells' worth of items.
+        n_candidates = max(MIN_CANDIDATES, MIN_CELLS * n_items // n_cells)
+        if n_candidates < n_items:
+            held_out = placed.where((1 - draw) * n_items < _TRIAL_QUERIES)
+            depths = _neighbour_depths(held_out, placed, centroids, sizes)
+            n_candidates = max(n_candidates, int(np.quantile(depths, recall)) + 1)
+        return cls(placed, centroids, sizes, n_candidates)
 
-        A query always meets at least k and `min_candidates` items, or all if there are fewer.
-        """
-        average_size = self.sizes.sum() / max(len(self.sizes), 1)
-        wanted = max(k, min_candidates, n_probes * average_size)
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """Like `nearest`, within the probed cells. A query gets k items unless there are fewer."""
+        wanted = max(k, self.n_candidates)
         cells = queries.sparkSession.sparkContext.broadcast((self.centroids, self.sizes))
 
         @F.arrow_udf("array<int>")
         def probes(vectors: pa.Array) -> pa.Array:
-            (centroids, sizes), matrix = cells.value, unit_rows(to_matrix(vectors))
-            order = np.argsort(-matrix @ centroids.reshape(-1, matrix.shape[1]).T, axis=1)
-            needed = sizes[order].cumsum(axis=1) - sizes[order] < wanted
-            offsets = np.append(0, needed.sum(axis=1).cumsum()).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, order[needed].astype(np.int32))
+            probed = _items_ahead(to_matrix(vectors), *cells.value) < wanted
+            offsets = np.append(0, probed.sum(axis=1).cumsum()).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, probed.nonzero()[1].astype(np.int32))
 
         return nearest(queries.withColumn("cell", F.explode(probes("vector"))), self.items, k)
 
 
+def _items_ahead(queries: np.ndarray, centroids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per query and cell, the number of items in the cells that the query would probe earlier."""
+    resemblance = unit_rows(queries) @ centroids.reshape(-1, queries.shape[1]).T
+    order = np.argsort(-resemblance, axis=1)
+    ahead = np.empty_like(order)
+    np.put_along_axis(ahead, order, sizes[order].cumsum(axis=1) - sizes[order], axis=1)
+    return ahead
+
+
+def _neighbour_depths(
+    sample: DataFrame, placed: DataFrame, centroids: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Search exactly for a few items, and tell how many items lie ahead of each true neighbour."""
+    vectors = to_matrix(sample.select("vector").limit(2 * _TRIAL_QUERIES).toArrow()["vector"])
+    trials = pa.table({"query_id": np.arange(len(vectors)), "vector": from_matrix(vectors)})
+    # Only the neighbours' cells matter, so those serve as ids. The first neighbour is the item.
+    cells = placed.select(F.col("cell").alias("item_id"), "vector")
+    found = nearest(placed.sparkSession.createDataFrame(trials), cells, _TRIAL_NEIGHBOURS + 1)
+    trial, cell = found.where(F.col("rank") > 1).select("query_id", "item_id").toArrow().columns
+    return _items_ahead(vectors, centroids, sizes)[trial.to_numpy(), cell.to_numpy()]
+
+
 def _unit(vectors: pa.Array) -> pa.Array:
     return from_matrix(unit_rows(to_matrix(vectors)))

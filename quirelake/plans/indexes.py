@@ -47,14 +47,16 @@ def load_text_index(lake: Lake, name: str) -> TextIndex:
 def save_vector_index(lake: Lake, name: str, index: VectorIndex) -> None:
     """Store the placed items, and the centroids and sizes of their cells."""
     lake[f"{name}/items"].overwrite(index.items)
-    models.save_matrix(lake[f"{name}/cells"], index.centroids, {"sizes": index.sizes.tolist()})
+    parameters = {"sizes": index.sizes.tolist(), "n_candidates": index.n_candidates}
+    models.save_matrix(lake[f"{name}/cells"], index.centroids, parameters)
 
 
 def load_vector_index(lake: Lake, name: str) -> VectorIndex:
     """The index that `save_vector_index` stored."""
-    cells = lake[f"{name}/cells"]
-    sizes = np.array(models.load_parameters(cells)["sizes"], np.int64)
-    return VectorIndex(lake[f"{name}/items"].read(), models.load_matrix(cells), sizes)
+    items, cells = lake[f"{name}/items"].read(), lake[f"{name}/cells"]
+    parameters = models.load_parameters(cells)
+    sizes = np.array(parameters["sizes"], np.int64)
+    return VectorIndex(items, models.load_matrix(cells), sizes, parameters["n_candidates"])
 
 
 def build_paper_vectors(

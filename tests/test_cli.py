@@ -5,7 +5,7 @@ import pytest
 from quirelake import cli
 from quirelake.queries import lakehouse, search, streams
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, table_rows
 
 
 @pytest.fixture
@@ -15,13 +15,18 @@ def command(spark, lake, small_dir, monkeypatch):
 
 
 def test_a_stage_runs_on_its_own_and_is_skipped_on_resuming(command, lake, small_dir):
-    command("adopt", "papers", "paper_authors", "paper_versions")
     command("bronze-to-silver", "--run-id", "nightly")
     command("bronze-to-silver", "--run-id", "nightly")
     assert lake["silver"].version().number == 1
     assert_matches_sql(lake["silver"].read(), lakehouse.BRONZE_TO_SILVER_SQL, small_dir)
 
 
+def test_ingestion_continues_the_input_catalog(command, lake, small_dir):
+    command("ingest-uploads", "--since", "2025-11-07")
+    cataloged = {row.id for row in lake["stored_files"].read().collect()}
+    assert cataloged > {row["id"] for row in table_rows(small_dir, "stored_files")}
+
+
 def test_stored_indexes_give_the_same_answers(command, lake, small_dir):
     command("build-indexes")
     command("answer-requests")

@@ -94,14 +94,24 @@ def test_nearest_is_exact_with_many_copies(spark, max_vectors, n_cells):
         assert_rows(neighbours.nearest(queries, items, 7, max_vectors=max_vectors), expected)
 
 
-def test_vector_index_finds_held_out_neighbours_in_few_cells(spark):
-    matrix, _ = planted_clusters(30, 2550)
+def held_out_recall(spark, matrix):
+    """Index all but 50 of the vectors and search for those: the index, and the recall."""
     queries = vector_frame(spark, "query_id", matrix[:50])
     items = vector_frame(spark, "item_id", matrix[50:])
     index = VectorIndex.build(items)
-    found, exact = index.search(queries, 10, n_probes=3), neighbours.nearest(queries, items, 10)
+    found, exact = index.search(queries, 10), neighbours.nearest(queries, items, 10)
+    return index, found.join(exact, ["query_id", "item_id"]).count() / 500
+
+
+def test_vector_index_finds_clustered_neighbours_in_few_cells(spark):
+    index, recall = held_out_recall(spark, planted_clusters(30, 2550)[0])
     assert len(index.centroids) == 50 and index.sizes.sum() == 2500
-    assert found.join(exact, ["query_id", "item_id"]).count() >= 0.95 * 500
+    assert recall >= 0.95 and index.n_candidates <= 400
+
+
+def test_vector_index_probes_deeper_where_there_are_no_clusters(spark):
+    index, recall = held_out_recall(spark, np.random.default_rng(0).normal(size=(2550, 32)))
+    assert recall >= 0.9 and 400 < index.n_candidates < 2500
 
 
 def test_sample_is_capped_and_ignores_partitioning(spark):
