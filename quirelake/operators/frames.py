@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quirelake.sources.scratch import materialize, materialize_counted
+
 MAX_LITERAL_VALUES = 1000
+MAX_COMMON_KEYS = 500_000
 
 
 def attach(
@@ -22,6 +25,22 @@ def attach(
     return rows.join(summary.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
 
 
+def with_frequency(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add to each row the number of rows with its keys. `rows` should be cheap to read again.
+
+    This is made for keys such as words, where a few account for most rows. A key is common if it
+    has one part in MAX_COMMON_KEYS of the rows, so there are at most that many. Their counts are
+    stored apart, which lets Spark broadcast them and shuffle only the rows with rare keys.
+    """
+    counts, n_keys = materialize_counted(rows.groupBy(*keys).agg(F.count("*").alias(name)))
+    if n_keys <= MAX_COMMON_KEYS:
+        return attach(rows, counts, keys)
+    n_rows = counts.agg(F.sum(name)).scalar()
+    common = materialize(counts.where(F.col(name) >= n_rows / MAX_COMMON_KEYS).hint("rebalance"))
+    rare_rows = attach(rows, common, keys, "left_anti")
+    return attach(rows, common, keys).union(attach(rare_rows, counts, keys))
+
+
 def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null key occurs in `wanted`, which should be cheap to read.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.arrays import term_counts
-from quirelake.operators.frames import attach, restrict, with_computed
+from quirelake.operators.frames import restrict, with_computed, with_frequency
 from quirelake.sources.scratch import materialize
 
 K1 = 1.2
@@ -67,8 +67,7 @@ def with_document_frequency(postings: DataFrame) -> DataFrame:
     """Add `df`, the number of documents with the term in that field, unless it is there."""
     if "df" in postings.columns:
         return postings
-    frequency = postings.groupBy("field", "term").agg(F.count("*").alias("df"))
-    return attach(postings, frequency, ["field", "term"])
+    return with_frequency(postings, ["field", "term"], "df")
 
 
 def query_terms(requests: DataFrame, analyse: Callable[[Column], Column]) -> DataFrame:

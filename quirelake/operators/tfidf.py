@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.arrays import term_counts, without
-from quirelake.operators.frames import attach
+from quirelake.operators.frames import with_frequency
 from quirelake.operators.ranking import best_first, top_per_group
 from quirelake.sources import models
 from quirelake.sources.lake import Table
@@ -156,9 +156,9 @@ def top_terms(tokenized: DataFrame, id_column: str, k: int = 5) -> DataFrame:
     """Each document's k terms of highest TF-IDF, unhashed."""
     counts = term_counts(F.col("tokens")).alias("counts")
     documents, n_documents = materialize_counted(tokenized.select(id_column, counts))
-    terms = documents.select(id_column, F.inline("counts"))
-    rarity = terms.groupBy("term").agg(smoothed_idf(F.count("*"), F.lit(n_documents)).alias("idf"))
-    weighted = attach(terms, rarity, ["term"]).withColumn("tfidf", F.col("tf") * F.col("idf"))
+    terms = with_frequency(documents.select(id_column, F.inline("counts")), ["term"], "df")
+    idf = smoothed_idf(F.col("df"), F.lit(n_documents))
+    weighted = terms.withColumn("tfidf", F.col("tf") * idf)
     best = top_per_group(weighted, [id_column], best_first("tfidf", "term"), k)
     return best.select(id_column, "rank", "term", "tfidf")
 

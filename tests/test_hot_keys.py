@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quirelake.operators import coauthors, ranking, trends
-from quirelake.operators.frames import attach, restrict
+from quirelake.operators import coauthors, frames, ranking, trends
 from quirelake.operators.merge import upsert
 from quirelake.sources.scratch import materialize
 from tests.support import assert_rows, executed_plan, frame, settings
@@ -38,7 +37,7 @@ def skewed(spark):
 
 
 def test_attach_splits_the_hot_key_even_below_a_window_on_it(skewed):
-    joined = attach(skewed, skewed.groupBy("key").count(), ["key"])
+    joined = frames.attach(skewed, skewed.groupBy("key").count(), ["key"])
     assert "skew=true" in executed_plan(ranking.top_per_group(joined, ["key"], ["n"], 1))
 
 
@@ -49,11 +48,17 @@ def test_upsert_splits_a_hot_stored_key(spark, skewed):
 
 @pytest.mark.parametrize(("n_keys", "step"), [(3, "PushedFilters: [In(id"), (2000, "LeftSemi")])
 def test_restrict_filters_by_few_keys_and_joins_with_many(spark, n_keys, step):
-    kept = restrict(materialize(spark.range(3000)), spark.range(n_keys), "id")
+    kept = frames.restrict(materialize(spark.range(3000)), spark.range(n_keys), "id")
     assert step in executed_plan(kept)
     assert_rows(kept, spark.range(n_keys))
 
 
+def test_frequencies_are_exact_for_common_and_rare_keys(skewed, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_COMMON_KEYS", 10)
+    expected = skewed.withColumn("df", F.count("*").over(Window.partitionBy("key")))
+    assert_rows(frames.with_frequency(skewed, ["key"], "df"), expected)
+
+
 def test_top_per_group_cuts_groups_before_the_shuffle(skewed):
     plan = executed_plan(ranking.top_per_group(skewed, ["key"], ["n"], 1000))
     assert "row_number(), 1000, Partial" in plan
