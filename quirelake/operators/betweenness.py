@@ -74,7 +74,7 @@ def centrality(
         dependencies = _dependencies_by_joins(links, roots, n_roots * n_authors)
 
     # Decimals add up to the same total in whichever order the tasks finish.
-    total = F.sum(F.col("dependency").cast("decimal(38,12)")).cast("double")
+    total = F.sum(F.col("dependency").cast("decimal(38,18)")).cast("double")
     totals = dependencies.groupBy("vertex").agg(total.alias("dependency"))
     path_share = F.coalesce("dependency", F.lit(0.0)) * (n_authors / max(n_roots, 1))
     n_pairs = float(max((n_authors - 1) * (n_authors - 2), 1))

@@ -2,8 +2,8 @@
 
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -49,16 +49,15 @@ class PretrainedEncoder:
     """A model of the optional sentence-transformers package, loaded by each task that uses it."""
 
     model_name: str
-
-    @cached_property
-    def _model(self):
-        try:
-            from sentence_transformers import SentenceTransformer
-        except ImportError as error:
-            raise ImportError("install sentence-transformers on the executors") from error
-        return SentenceTransformer(self.model_name)
+    _model: Any = field(default=None, init=False, repr=False)
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        if self._model is None:
+            try:
+                from sentence_transformers import SentenceTransformer
+            except ImportError as error:
+                raise ImportError("install sentence-transformers on the executors") from error
+            self._model = SentenceTransformer(self.model_name)
         return self._model.encode(list(texts))
 
 

@@ -68,6 +68,11 @@ def feed_to_versions(spark: SparkSession, data_dir: str, after: date = FEED_CUTO
     return table.read().where(F.col("id") > last_id).drop("id")
 
 
+def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed pages and readings that are unreadable, empty or malformed."""
+    return pages.failed_fetches(_landed(spark, data_dir))
+
+
 def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bronze rows lack a required value, and whether any layer would come out empty."""
     return silver.bronze_checks(*(read_input(spark, data_dir, name) for name in lakehouse.BRONZE))

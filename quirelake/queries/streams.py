@@ -9,6 +9,7 @@ from quirelake.queries.network import COAUTHOR_EDGES_SQL
 from quirelake.queries.usage import SEARCHES
 from quirelake.sources.inputs import read_input
 from quirelake.sources.lake import Lake
+from quirelake.sources.pages import HARVEST_FOLDER
 from quirelake.streaming import aggregates, documents
 from quirelake.streaming.documents import COMPANIES, FILES, QUERIES, DocumentIndex
 from quirelake.streaming.sources import backfill_stream, input_stream
@@ -107,7 +108,7 @@ COMPANY_MIRROR_STREAM_SQL = f"""
 def harvest_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paper table that results from streaming all harvest pages, in no particular order."""
     lake = Lake.fresh(spark)
-    pages = read_input(spark, data_dir, "landed_files").where(F.col("folder") == "harvest")
+    pages = read_input(spark, data_dir, "landed_files").where(F.col("folder") == HARVEST_FOLDER)
     aggregates.stream_harvest(_backfill(pages, lake, "file_name"), lake)
     return current_papers(aggregates.paper_histories(lake).read()).select(
         "id", "title", "categories", "comments", "updated", "published", "submitter", "n_records"

@@ -14,6 +14,10 @@ from quirelake.functions import variants
 from quirelake.functions.arrays import let
 from quirelake.functions.dates import leading_date, utc_instant
 
+HARVEST_FOLDER = "harvest"
+FEED_FOLDER = "feed"
+STORAGE_FOLDER = "storage"
+
 HARVEST_PAGE_SCHEMA = """
     ListRecords struct<record: array<struct<
         header: struct<datestamp: string>,
@@ -31,19 +35,17 @@ READING_SCHEMA = "struct<used_disk_gb: variant, free_disk_gb: variant>"
 _XML_EPILOGUE = r"(?s)^(?:[ \t\r\n]++|<!--.*?-->|<\?.*?\?>)*+\z"
 
 
-def harvest_records(
-    landed: DataFrame, folder: str = "harvest", element: str = "preprint"
-) -> DataFrame:
+def harvest_records(landed: DataFrame, element: str = "preprint") -> DataFrame:
     """One row per harvested record with metadata, in the format that `element` names.
 
     (modified_at, file_name, position) is the order in which the records were harvested. Text is
     kept as written; `authors` and `versions` stay nested.
     """
     schema = HARVEST_PAGE_SCHEMA.format(element=element)
-    records = _xml_elements("OAI-PMH", schema, lambda page: page["ListRecords"]["record"])
+    records = _from_page("OAI-PMH", schema, lambda page: page["ListRecords"]["record"])
     paper = F.col("record")["metadata"][element]
     return (
-        landed.where(F.col("folder") == folder)
+        landed.where(F.col("folder") == HARVEST_FOLDER)
         .select("modified_at", "file_name", F.posexplode(records).alias("position", "record"))
         .where(paper.isNotNull())
         .select(
@@ -66,14 +68,14 @@ def harvest_records(
     )
 
 
-def feed_entries(landed: DataFrame, folder: str = "feed") -> DataFrame:
-    """One row per feed entry. Each subfolder of `folder` holds the pages of one category."""
-    entries = _xml_elements("feed", FEED_PAGE_SCHEMA, lambda page: page["entry"])
+def feed_entries(landed: DataFrame) -> DataFrame:
+    """One row per feed entry. Each subfolder of the feed folder holds the pages of one category."""
+    entries = _from_page("feed", FEED_PAGE_SCHEMA, lambda page: page["entry"])
     return (
-        landed.where(F.col("folder").startswith(f"{folder}/"))
+        landed.where(F.col("folder").startswith(f"{FEED_FOLDER}/"))
         .select("folder", "file_name", F.posexplode(entries).alias("position", "entry"))
         .select(
-            F.substr("folder", F.lit(len(folder) + 2)).alias("category"),
+            F.substr("folder", F.lit(len(FEED_FOLDER) + 2)).alias("category"),
             "file_name",
             "position",
             F.col("entry.id").alias("entry_id"),
@@ -83,11 +85,11 @@ def feed_entries(landed: DataFrame, folder: str = "feed") -> DataFrame:
     )
 
 
-def storage_readings(landed: DataFrame, folder: str = "storage") -> DataFrame:
+def storage_readings(landed: DataFrame) -> DataFrame:
     """One row per disk reading that has a number for both used and free gigabytes."""
     reading = variants.parse_json(variants.utf8_text(F.col("content"))).try_cast(READING_SCHEMA)
     return (
-        landed.where(F.col("folder") == folder)
+        landed.where(F.col("folder") == STORAGE_FOLDER)
         .select("file_name", "modified_at", F.inline(F.array(reading)))
         .select(
             "file_name",
@@ -99,15 +101,38 @@ def storage_readings(landed: DataFrame, folder: str = "storage") -> DataFrame:
     )
 
 
-def _xml_elements(root: str, schema: str, pick: Callable[[Column], Column]) -> Column:
-    """The array that `pick` takes from a file's XML, or null if the XML is not well-formed."""
+def failed_fetches(landed: DataFrame) -> DataFrame:
+    """The pages and readings that the parsers above skip, and why, so they can be fetched again."""
+    folder, content = F.col("folder"), F.col("content")
+    is_harvest, is_feed = folder == HARVEST_FOLDER, folder.startswith(f"{FEED_FOLDER}/")
+
+    def is_xml(root: str) -> Column:
+        return _from_page(root, "unused string", lambda _: F.lit(True)).isNotNull()
+
+    well_formed = (
+        F.when(is_harvest, is_xml("OAI-PMH"))
+        .when(is_feed, is_xml("feed"))
+        .otherwise(variants.parse_json(variants.utf8_text(content)).isNotNull())
+    )
+    reason = (
+        F.when(content.isNull(), "unreadable")
+        .when(F.length(content) == 0, "empty")
+        .when(~well_formed, "malformed")
+    )
+    fetched = landed.where(is_harvest | is_feed | (folder == STORAGE_FOLDER))
+    reasons = F.explode(F.array_compact(F.array(reason))).alias("reason")
+    return fetched.select("folder", "file_name", "modified_at", reasons)
+
+
+def _from_page(root: str, schema: str, pick: Callable[[Column], Column]) -> Column:
+    """What `pick` takes from a file's XML, or null if the XML is not well-formed."""
 
     def parse(text: Column) -> Column:
         options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_malformed"}
         page = F.from_xml(text, f"{schema}, _malformed string", options)
-        elements = let(page, lambda parsed: F.when(parsed["_malformed"].isNull(), pick(parsed)))
+        picked = let(page, lambda parsed: F.when(parsed["_malformed"].isNull(), pick(parsed)))
         # Spark's parser stops at the end of the root element and never sees what follows it.
         after_root = F.regexp_extract(text, rf"(?s)</{root}\s*>(.*)", 1)
-        return F.when(after_root.rlike(_XML_EPILOGUE), elements)
+        return F.when(after_root.rlike(_XML_EPILOGUE), picked)
 
     return let(variants.utf8_text(F.col("content")), parse)

@@ -1,7 +1,9 @@
 """The XML queries agree with reading the pages one by one with ElementTree."""
 
+import json
 from collections import Counter, defaultdict
 from datetime import datetime
+from xml.etree import ElementTree
 
 from quirelake.queries import lakehouse, streams
 from tests import brute_force
@@ -82,3 +84,16 @@ def test_feed_to_versions(result, data_dir):
     entries = brute_force.feed_entries(data_dir, lakehouse.FEED_CUTOFF)
     expected = {entry[2:5] for entry in entries if entry[2] in known} - stored
     assert_rows(result, expected)
+
+
+@checks(lakehouse.failed_fetches)
+def test_failed_fetches(result, data_dir):
+    parsers = {"harvest": ElementTree.XML, "feed": ElementTree.XML, "storage": json.loads}
+    expected = []
+    for file in table_rows(data_dir, "landed_files"):
+        try:
+            parsers.get(file["folder"].split("/")[0], bytes)(file["content"] or b"")
+        except (ValueError, ElementTree.ParseError):
+            reason = {None: "unreadable", b"": "empty"}.get(file["content"], "malformed")
+            expected.append((file["folder"], file["file_name"], file["modified_at"], reason))
+    assert_rows(result, expected)

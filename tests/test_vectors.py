@@ -1,7 +1,11 @@
 """SVD, k-means, nearest neighbours, sampling and embeddings against NumPy."""
 
+import sys
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PythonException
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -144,6 +148,16 @@ def test_a_zero_embedding_fails_the_job(spark):
         embedding.with_embeddings(rows, {"text": "vector"}, lambda texts: np.zeros((len(texts), 2)))
 
 
+def test_pretrained_encoder_travels_without_its_model_and_loads_it_once(monkeypatch):
+    package = Mock()
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+    encoder = cloudpickle.loads(cloudpickle.dumps(embedding.PretrainedEncoder("small")))
+    encoder(["a"])
+    encoder(["b"])
+    package.SentenceTransformer.assert_called_once_with("small")
+    package.SentenceTransformer().encode.assert_called_with(["b"])
+
+
 def test_hashing_encoder_ignores_the_batch_and_follows_spelling():
     texts = ["solar output report", "solar output reports", "太陽能報告"]
     encoder = embedding.HashingEncoder()
