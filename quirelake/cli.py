@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -338,6 +339,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for flag, settings in (*options, *SHARED_OPTIONS):
             arguments.add_argument(flag, **settings)
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quirelake").setLevel(logging.INFO)
     chosen = COMMANDS[args.command]
     call = Invocation(build_session(f"quirelake {args.command}"), args)
     for table in chosen.continues:

@@ -101,7 +101,8 @@ def _same_paper(left: DataFrame, right: DataFrame) -> DataFrame:
     """Match each left `author` with each right member of the paper, as `coauthor`.
 
     Right members fall into one block each and left members visit all blocks, so a large paper
-    becomes many join keys. The task count is fixed because the output far exceeds the input.
+    becomes many join keys. The output far exceeds the input, so the number of tasks and the kind
+    of join are fixed: judging by the input, Spark might leave all pairs to one task.
     """
     n_blocks = F.ceil(F.col("size") / AUTHORS_PER_BLOCK)
     visitors = left.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))

@@ -6,8 +6,10 @@ on its own is a word. Runs are then cut by forward maximum matching against thos
 """
 
 from collections.abc import Collection
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions import variants
@@ -85,37 +87,34 @@ def cloud_keywords(
 
 def _segment(runs: DataFrame, learnt: DataFrame, known_words: Collection[str]) -> DataFrame:
     """(run, words) for the runs that hold a word. The dictionary is joined, never collected."""
-    start, length = F.col("start"), F.col("length")
     windows = F.regexp_extract_all("run", F.lit(f"(?=(.{{1,{MAX_WORD_LENGTH}}}))."), 1)
     runs = runs.select("run", F.md5("run").alias("digest"))
     pieces = (
-        runs.select("digest", F.posexplode(windows).alias("skipped", "window"))
+        runs.select("digest", F.posexplode(windows).alias("start", "window"))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("window"))))
-        .select("digest", F.col("skipped") + 1, length, F.left("window", length))
-        .toDF("digest", "start", "length", "word")
+        .select("digest", "start", "length", F.left("window", "length").alias("word"))
     )
     found = (
         attach(pieces, learnt.withColumn("learnt", F.lit(True)), ["word"], "left")
         .where(F.col("learnt") | F.col("word").isin(sorted(known_words)))
         .groupBy("digest")
-        .agg(F.collect_list(F.struct(start, (-length).alias("brevity"), length)).alias("found"))
+        .agg(F.collect_list(F.array("start", "length")).alias("spans"))
     )
-    words = _cut(F.col("run"), F.sort_array("found"))
-    return runs.join(found, "digest").select("run", words.alias("words"))
 
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(_cut, texts.to_pylist(), spans.to_pylist()), pa.list_(pa.string()))
 
-def _cut(run: Column, found: Column) -> Column:
-    """Walk the words found in a run, earliest and longest first, and cut around each that starts
-    after the last cut. What lies between two words stays together as a word of its own."""
+    return runs.join(found, "digest").select("run", cut("run", "spans").alias("words"))
 
-    def add_cuts(cuts: Column, word: Column) -> Column:
-        ends = F.array(word["start"], word["start"] + word["length"])
-        is_free = word["start"] >= F.element_at(cuts, -1)
-        return F.when(is_free, F.concat(cuts, ends)).otherwise(cuts)
 
-    def between(cuts: Column) -> Column:
-        ends = F.array_append(F.slice(cuts, 2, F.size(cuts)), F.length(run) + 1)
-        parts = F.zip_with(cuts, ends, lambda first, end: F.substr(run, first, end - first))
-        return F.array_remove(parts, "")
+def _cut(run: str, spans: list[list[int]]) -> list[str]:
+    """Cut out the longest of the words that start first, and so on from its end.
 
-    return F.aggregate(found, F.array(F.lit(1)), add_cuts, between)
+    What lies between two words stays together as a word of its own.
+    """
+    cuts = [0]
+    for start, length in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if start >= cuts[-1]:
+            cuts += [start, start + length]
+    return [run[start:end] for start, end in pairwise([*cuts, len(run)]) if start < end]

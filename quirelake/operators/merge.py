@@ -1,6 +1,6 @@
 """Keyed changes as pure functions: (stored rows, changes) give the new stored rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"))
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))

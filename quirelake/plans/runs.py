@@ -2,6 +2,7 @@
 
 import contextvars
 import functools
+import logging
 import time
 import uuid
 from collections import Counter
@@ -18,6 +19,8 @@ from quirelake.operators.monitoring import FAILED, SUCCEEDED
 from quirelake.sources.lake import Lake
 from quirelake.sources.scratch import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 RUN_LOG = "run_log"
 
 
@@ -46,8 +49,10 @@ class Run:
     def execute(self, stage: str, tables: Sequence[str], work: Callable[[], Sequence[int]]) -> None:
         """Run a stage whose `work` returns a row count per table. The last failure is raised."""
         if stage in self._finished:
+            logger.info("%s: %s has already finished", self.run_id, stage)
             return
         for retries_left in range(self.retries, -1, -1):
+            logger.info("%s: starting %s", self.run_id, stage)
             started = time.monotonic()
             try:
                 with scratch_scope():
@@ -56,6 +61,7 @@ class Run:
                 self.record(stage, dict.fromkeys(tables, 0), time.monotonic() - started, error)
                 if not retries_left:
                     raise
+                logger.warning("%s: %s failed and will be retried: %s", self.run_id, stage, error)
                 time.sleep(self.retry_delay_sec)
             else:
                 self.record(stage, counts, time.monotonic() - started)

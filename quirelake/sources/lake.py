@@ -10,6 +10,7 @@ So a failed write is never seen, a merge can read the table that it replaces, an
 versions stay readable. Appends may come from several jobs; other writes assume one at a time.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
@@ -23,7 +24,9 @@ from quirelake.sources import storage
 from quirelake.sources.inputs import SCHEMAS, input_path
 from quirelake.sources.scratch import shared_folder, write_counted
 
-_COMMIT_ATTEMPTS = 5
+logger = logging.getLogger(__name__)
+
+_COMMIT_ATTEMPTS = 20
 
 
 class Part(NamedTuple):
@@ -178,6 +181,7 @@ class Table:
             }
             with suppress(FileExistsError):
                 storage.create_json(self.spark, self._version_file(latest.number + 1), description)
+                logger.info("wrote version %d of %s", latest.number + 1, self.path)
                 return
         raise RuntimeError(f"other writers kept changing {self.path}")
 

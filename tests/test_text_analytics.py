@@ -39,6 +39,11 @@ def test_han_runs_are_cut_at_words_learnt_from_other_searches(spark):
     assert sorted(long_query) == sorted(["請問", "太陽能", "的", "年度", "報告", "pdf", "檔"])
 
 
+def test_a_very_long_han_run_is_cut_whole(spark):
+    words = keywords.query_words(frame(spark, QUERIES, [("報告", 2), ("報告檔" * 50_000, 1)]))
+    assert_rows(words.groupBy("word").count(), [("報告", 50_001), ("檔", 50_000)])
+
+
 def test_cloud_keywords_rank_by_summed_tfidf(spark):
     asked = [["Solar", "2025"], "the solar solar", "報告", ["報告"], "solar的報告", [], None, [None]]
     logs = [
