@@ -31,12 +31,21 @@ def coauthor_edges(members: DataFrame, min_weight: int = 1) -> DataFrame:
     return _count_edges(pairs)
 
 
-def added_edges(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The weight that new memberships add to each edge, given those their papers already had."""
-    flagged = arrivals.withColumn("is_new", F.lit(True)).unionByName(
-        earlier.withColumn("is_new", F.lit(False))
+def touched_memberships(authors: DataFrame, known: DataFrame) -> DataFrame:
+    """All memberships of the papers that some author rows name; `is_new` unless already known."""
+    arriving = clean_authors(authors).select("paper_id", F.col("name").alias("author"))
+    earlier = attach(known, arriving.select("paper_id").distinct(), ["paper_id"], "left_semi")
+    return (
+        arriving.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .groupBy("paper_id", "author")
+        .agg(F.bool_and("is_new").alias("is_new"))
     )
-    sized = _with_paper_sizes(flagged)
+
+
+def added_edges(touched: DataFrame) -> DataFrame:
+    """The weight that the new ones among `touched_memberships` add to each edge."""
+    sized = _with_paper_sizes(touched)
     pairs = _same_paper(sized.where("is_new").drop("is_new"), sized)
     return _count_edges(pairs.where(~F.col("is_new") | (F.col("author") < F.col("coauthor"))))
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quirelake.operators import bronze, coauthors, usage
-from quirelake.operators.frames import attach
 from quirelake.sources.lake import Lake
 from quirelake.sources.pages import harvest_records
 from quirelake.sources.scratch import materialize
@@ -70,12 +69,9 @@ def stream_coauthor_edges(
     seen = FoldedTable(lake["live/memberships"], "paper_id string, author string", keys, fold=None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        members = materialize(coauthors.memberships(batch))
-        touched_papers = members.select("paper_id").distinct()
-        earlier = materialize(attach(seen.read(), touched_papers, ["paper_id"], "left_semi"))
-        arrivals = members.join(earlier, keys, "left_anti")
-        # Edges go first: until the memberships follow, a repeated batch finds the same arrivals.
-        coauthor_edges(lake).add(coauthors.added_edges(arrivals, earlier), batch_id)
-        seen.add(arrivals, batch_id)
+        touched = materialize(coauthors.touched_memberships(batch, seen.read()))
+        # Edges go first: until the memberships follow, a repeated batch finds the same ones new.
+        coauthor_edges(lake).add(coauthors.added_edges(touched), batch_id)
+        seen.add(touched.where("is_new").drop("is_new"), batch_id)
 
     return consume(authors, lake, "live_coauthor_edges", apply, interval)

@@ -49,8 +49,11 @@ def test_degrees(spark, members):
 
 
 def test_added_edges_are_the_difference(spark, members):
-    earlier, arrivals = members[::2], members[1::2]
-    added = coauthors.added_edges(frame(spark, MEMBERS, arrivals), frame(spark, MEMBERS, earlier))
+    earlier = members[::2]
+    arriving = frame(spark, "paper_id string, name string", members[1::2] + members[:20])
+    added = coauthors.added_edges(
+        coauthors.touched_memberships(arriving, frame(spark, MEMBERS, earlier))
+    )
     expected = edge_weights(members) - edge_weights(earlier)
     assert_rows(added, [(*pair, n) for pair, n in expected.items()])
 
