@@ -25,9 +25,8 @@ from quirelake.sources.scratch import materialize, materialize_counted
 
 # At two 4-byte entries per edge, the broadcast adjacency lists take at most 40 MB.
 MAX_BROADCAST_EDGES = 5_000_000
-# Searching by joins keeps a path count per root and vertex; this bounds them, and so the size of
-# a shuffle, per sweep.
-PATH_COUNTS_PER_SWEEP = 100_000_000_000
+# Searching by joins takes as many roots per sweep as lead to about this many stored rows.
+ROWS_PER_SWEEP = 2_000_000_000
 
 # This many searches walk each edge together: as the bits of one integer inside a task, or as the
 # elements of one array in a join.
@@ -71,7 +70,7 @@ def centrality(
     if edges.count() <= max_broadcast_edges:
         dependencies = _dependencies_by_root(links, roots)
     else:
-        dependencies = _dependencies_by_joins(links, roots, n_roots * n_authors)
+        dependencies = _dependencies_by_joins(links, roots, n_authors)
 
     # Decimals add up to the same total in whichever order the tasks finish.
     total = F.sum(F.col("dependency").cast("decimal(38,18)")).cast("double")
@@ -93,7 +92,7 @@ def centrality(
     )
 
 
-def _dependencies_by_joins(links: DataFrame, roots: DataFrame, n_counts: int) -> DataFrame:
+def _dependencies_by_joins(links: DataFrame, roots: DataFrame, n_vertices: int) -> DataFrame:
     """Roots search in teams. A level has a row per team and vertex, whose array `paths` holds each
     member's number of shortest paths to the vertex, or zero if it is not at that distance."""
     both_ways = links.union(links.select("other", "one"))
@@ -104,39 +103,46 @@ def _dependencies_by_joins(links: DataFrame, roots: DataFrame, n_counts: int) ->
         "vertex",
         F.transform(lanes, lambda lane: (lane == place % _TEAM_SIZE).cast("double")).alias("paths"),
     )
-    n_sweeps = math.ceil(n_counts / PATH_COUNTS_PER_SWEEP)
-    sweeps = (starts.where(F.col("team") % n_sweeps == sweep) for sweep in range(n_sweeps))
-    return reduce(DataFrame.union, (_sweep(arcs, materialize(start)) for start in sweeps))
+    starts, n_roots = materialize_counted(starts)
 
+    # The first sweep allows for teams that reach every vertex; later ones go by what it found.
+    sweeps, first, n_teams = [], 0, max(1, ROWS_PER_SWEEP // n_vertices)
+    while first * _TEAM_SIZE < n_roots:
+        in_sweep = F.col("team").between(first, first + n_teams - 1)
+        levels, n_rows = _count_paths(arcs, starts.where(in_sweep))
+        sweeps.append(_sweep_back(arcs, levels))
+        first, n_teams = first + n_teams, max(1, n_teams * ROWS_PER_SWEEP // n_rows)
+    return reduce(DataFrame.union, sweeps)
 
-def _sweep(arcs: DataFrame, start: DataFrame) -> DataFrame:
-    """(vertex, dependency), summed over the roots of some teams."""
-    paths = F.col("paths")
-
-    def to_neighbours(level: DataFrame, amounts: Column) -> DataFrame:
-        sending = level.withColumn("amounts", amounts).join(arcs, "vertex")
-        return sending.select("team", F.col("neighbour").alias("vertex"), "amounts")
 
-    levels = [start]
+def _count_paths(arcs: DataFrame, start: DataFrame) -> tuple[list[DataFrame], int]:
+    """The levels of some teams' searches, nearest first, and the number of rows stored for them."""
+    paths = F.col("paths")
+    levels, n_rows = [start], 0
     while True:
         # In an undirected graph, a neighbour that a search has seen is in its last two levels.
         # Adding minus infinity there cancels the arriving paths without a second join.
         vetoes = F.transform(paths, lambda n: F.when(n > 0, -math.inf).otherwise(0.0))
         seen = reduce(DataFrame.union, levels[-2:]).select("team", "vertex", vetoes)
-        arrived = _add_up(to_neighbours(levels[-1], paths).union(seen))
+        arrived = _add_up(_to_neighbours(arcs, levels[-1], paths).union(seen))
         counts = F.transform("amounts", lambda n: F.greatest(n, F.lit(0.0))).alias("paths")
         reached = arrived.where(F.array_max("amounts") > 0).select("team", "vertex", counts)
         frontier, size = materialize_counted(reached)
         if size == 0:
-            break
+            return levels, n_rows
         levels.append(frontier)
+        n_rows += size
 
+
+def _sweep_back(arcs: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """(vertex, dependency), summed over the roots whose searches gave the levels."""
+    paths = F.col("paths")
     zeros = F.array_repeat(F.lit(0.0), _TEAM_SIZE)
     credits = F.zip_with("dependencies", paths, lambda d, n: F.zeroifnull(F.try_divide(1 + d, n)))
     earned = F.zip_with(paths, F.coalesce("amounts", zeros), lambda n, credit: n * credit)
-    settled = [levels.pop().withColumn("dependencies", zeros)]
-    for level in reversed(levels[1:]):
-        credited = level.join(_add_up(to_neighbours(settled[-1], credits)), _STATE, "left")
+    settled = [levels[-1].withColumn("dependencies", zeros)]
+    for level in reversed(levels[1:-1]):
+        credited = level.join(_add_up(_to_neighbours(arcs, settled[-1], credits)), _STATE, "left")
         settled.append(materialize(credited.select(*level.columns, earned.alias("dependencies"))))
 
     of_team = F.aggregate("dependencies", F.lit(0.0), lambda total, one: total + one)
@@ -144,6 +150,11 @@ def _sweep(arcs: DataFrame, start: DataFrame) -> DataFrame:
     return materialize(by_vertex.agg(F.sum(of_team).alias("dependency")))
 
 
+def _to_neighbours(arcs: DataFrame, level: DataFrame, amounts: Column) -> DataFrame:
+    sending = level.withColumn("amounts", amounts).join(arcs, "vertex")
+    return sending.select("team", F.col("neighbour").alias("vertex"), "amounts")
+
+
 def _add_up(messages: DataFrame) -> DataFrame:
     """Sum the arrays `amounts` position by position, for each team and vertex."""
     sums = ", ".join(f"sum(amounts[{lane}])" for lane in range(_TEAM_SIZE))
@@ -161,14 +172,16 @@ def _dependencies_by_root(links: DataFrame, roots: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vertex_ids, starts, neighbours = graph.value
-        totals = np.zeros(len(vertex_ids))
+        totals, seen = np.zeros(len(vertex_ids)), np.zeros(len(vertex_ids), np.int64)
         for batch in batches:
             own_roots = np.searchsorted(vertex_ids, batch["vertex"].to_numpy())
             for first in range(0, len(own_roots), _TEAM_SIZE):
-                together = own_roots[first : first + _TEAM_SIZE]
-                levels = list(_search_levels(starts, neighbours, together))
-                for bit, root in enumerate(together):
-                    totals += _dependencies_of(root, bit, levels, len(totals))
+                team = own_roots[first : first + _TEAM_SIZE]
+                reached, levels = _search_levels(starts, neighbours, team, seen)
+                totals[reached] += sum(
+                    _dependencies_of(root, bit, levels, len(reached))
+                    for bit, root in enumerate(np.searchsorted(reached, team))
+                )
         used = totals > 0
         yield pa.record_batch({"vertex": vertex_ids[used], "dependency": totals[used]})
 
@@ -176,10 +189,16 @@ def _dependencies_by_root(links: DataFrame, roots: DataFrame) -> DataFrame:
     return shares.mapInArrow(search, "vertex bigint, dependency double")
 
 
-def _search_levels(starts: np.ndarray, neighbours: np.ndarray, roots: np.ndarray) -> Iterator[Arcs]:
-    """Per level, the arcs that reach a vertex for the first time in any of the roots' searches."""
-    seen = np.zeros(len(starts) - 1, np.int64)
+def _search_levels(
+    starts: np.ndarray, neighbours: np.ndarray, roots: np.ndarray, seen: np.ndarray
+) -> tuple[np.ndarray, list[Arcs]]:
+    """The vertices that a team reaches, and per level the arcs that lead to one for the first time.
+
+    Arcs name vertices by their position among the reached ones, and `seen` is lent and returned
+    all zero. That way a search of a small component costs nothing for the rest of the graph.
+    """
     frontier, searches = roots, 1 << np.arange(len(roots))
+    frontiers, levels = [], []
     while len(frontier):
         seen[frontier] |= searches
         ends = starts[frontier + 1]
@@ -188,13 +207,19 @@ def _search_levels(starts: np.ndarray, neighbours: np.ndarray, roots: np.ndarray
         heads = neighbours[(ends - degree.cumsum())[origin] + np.arange(len(origin))]
         firsts = searches[origin] & ~seen[heads]
         used = np.flatnonzero(firsts)
-        arcs = Arcs(frontier[origin[used]].astype(np.int32), heads[used], firsts[used])
-        yield arcs
+        frontiers.append(frontier)
+        levels.append(Arcs(frontier[origin[used]], heads[used], firsts[used]))
 
-        arriving = np.zeros_like(seen)
-        np.bitwise_or.at(arriving, arcs.heads, arcs.searches)
-        frontier = np.flatnonzero(arriving)
-        searches = arriving[frontier]
+        frontier, arrival = np.unique(heads[used], return_inverse=True)
+        searches = np.zeros(len(frontier), np.int64)
+        np.bitwise_or.at(searches, arrival, firsts[used])
+
+    reached = np.unique(np.concatenate(frontiers))
+    seen[reached] = np.arange(len(reached))
+    for arcs in levels:
+        arcs.tails[:], arcs.heads[:] = seen[arcs.tails], seen[arcs.heads]
+    seen[reached] = 0
+    return reached, levels
 
 
 def _dependencies_of(root: int, bit: int, levels: list[Arcs], n_vertices: int) -> np.ndarray:

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quirelake.operators import betweenness, coauthors
 from tests import brute_force
@@ -88,8 +89,17 @@ def test_betweenness_counts_paths_through_each_vertex(spark, max_broadcast_edges
     assert found == pytest.approx(expected)
 
 
+def test_exact_betweenness_of_many_small_components(spark):
+    middle = F.floor(F.col("id") / 3) * 3
+    ends = spark.range(150_000).where(F.col("id") != middle)
+    paths = ends.select(middle.cast("string"), F.col("id").cast("string"), F.lit(1))
+    found = betweenness.centrality(paths.toDF("source", "target", "weight"))
+    by_role = found.groupBy("degree", "path_share").count()
+    assert_rows(by_role, [(1, 0.0, 100_000), (2, 2.0, 50_000)])
+
+
 def test_sampled_roots_give_the_same_estimate_in_several_sweeps(spark, monkeypatch):
-    monkeypatch.setattr(betweenness, "PATH_COUNTS_PER_SWEEP", 20_000)
+    monkeypatch.setattr(betweenness, "ROWS_PER_SWEEP", 400)
     pairs = random.Random(3).sample(list(combinations(map(str, range(200)), 2)), 2000)
     by_joins = centrality_of(spark, pairs, max_roots=150, max_broadcast_edges=0)
     assert by_joins == pytest.approx(centrality_of(spark, pairs, max_roots=150))
