@@ -36,7 +36,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("quirelake tests", "local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("quirelake tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -62,7 +62,7 @@ _PAGE = harvest_page(
     record(""),
     record(
         "<id>odd </id><title>T</title><abstract> </abstract><authors><author/>"
-        "<author><keyname>　Ng\n</keyname><forenames> </forenames><affiliation/></author>"
+        "<author><keyname>\u3000Ng\n</keyname><forenames> </forenames><affiliation/></author>"
         "<author><forenames>Ng</forenames><affiliation>B</affiliation></author></authors>"
         "<version/><version version=''><date>2025-03-09T02:30:00Z</date></version>"
         "<version version='v2'><date>2025-10-21 08:00:00</date></version>",
@@ -111,7 +111,7 @@ _CHANGES = (
     ("postgres.public.files", b"null"),
     ("postgres.public.files", b'{"payload": {"op": "c", "after": {"id": 1, "title": "\xff"}}}'),
     ("postgres.public.files", b'{"payload": {"after": [1]}}'),
-    ("postgres.public.files", envelope("D", {"id": 900, "title": "　", "content": None})),
+    ("postgres.public.files", envelope("D", {"id": 900, "title": "\u3000", "content": None})),
     ("postgres.public.files", envelope("d", None)),
     ("postgres.public.logs", envelope("c", {**_RECOMMENDED, "details": {"ml_response": "[1]"}})),
     ("postgres.public.logs", envelope("u", {**_RECOMMENDED, "details": "{}"})),
@@ -130,15 +130,15 @@ _CAPITALS = (1234566.5, 1234567.5, -1500.0, 0.0, math.nan, math.inf, 1e15)
 
 ODD_ROWS = {
     "papers": [
-        ("odd", "  Café's ÉLAN_2 the\n", "漢字", None, date(2025, 3, 9), " quanta\tquanta x"),
+        ("odd", "  Café's ÉLAN_2 the\n", "漢字", None, date(2025, 3, 9), "\u00a0quanta\tquanta x"),
         ("odd ", "Collides once trimmed", "", None, date(2024, 1, 7), " "),
         (" odd", None, "Untitled"),
         ("blank", "", " of the "),
     ],
     "paper_authors": [
-        (900_001, "odd", "Ng \nWei ", ""),
+        (900_001, "odd", "Ng\u00a0\nWei ", ""),
         (900_002, "odd", "Ng Wei", None),
-        (900_003, "odd", "　", "B"),
+        (900_003, "odd", "\u3000", "B"),
         (900_004, "odd", "\U00020000", "B"),
         (900_005, "odd", "Ａ", "b"),
         (900_006, "odd ", "\nAa", "B"),
@@ -163,7 +163,7 @@ ODD_ROWS = {
         (900_000 + i, path.removeprefix("uploads/"), 77) for i, path in enumerate(_FILES)
     ],
     "stored_files": [
-        (900_001, "a", None, "csv", 2**40, 3, 900_003, 77, None, " ", SKIPPED_HOUR, NOON),
+        (900_001, "a", None, "csv", 2**40, 3, 900_003, 77, None, "\u2003", SKIPPED_HOUR, NOON),
         (900_002, "a", None, "csv", 1023, 3, 900_003, 77, None, " a ", None, SKIPPED_HOUR),
     ],
     "activity_logs": [

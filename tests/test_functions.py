@@ -89,8 +89,8 @@ def test_term_counts(spark):
 
 
 def test_white_space(spark):
-    check(spark, "string", text.squeeze, {"　Ng \n\xa0Wei\t": "Ng Wei", " ": "", None: None})
-    check(spark, "string", text.strip, {" a \n b\x85": "a \n b", "​a": "​a"})
+    check(spark, "string", text.squeeze, {"\u3000Ng \n\xa0Wei\t": "Ng Wei", " ": "", None: None})
+    check(spark, "string", text.strip, {"\u2003a \n b\x85": "a \n b", "\u200ba": "\u200ba"})
 
 
 def test_categories(spark):
