@@ -21,10 +21,14 @@ PAGE_SIZE = 10
 VECTOR_WIDTH = 100
 
 
-def index_companies(companies: DataFrame, fields: Iterable[str] = tuple(BOOSTS)) -> TextIndex:
-    """Index text fields that mix Han and Latin script."""
+def index_companies(
+    companies: DataFrame, fields: Iterable[str] = tuple(BOOSTS), only_for: DataFrame | None = None
+) -> TextIndex:
+    """Index text fields that mix Han and Latin script, optionally `only_for` some requests."""
     analysed = {name: han_latin_terms(F.col(name)) for name in fields}
-    return TextIndex.build(companies, "company_id", analysed)
+    term = F.explode(han_latin_terms(F.col("query_text")))
+    needed = None if only_for is None else only_for.select(term)
+    return TextIndex.build(companies, "company_id", analysed, needed)
 
 
 def company_hits(

@@ -47,11 +47,16 @@ def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     A few keys become a literal filter, which reaches the scan and skips data there. More are
     left to a semi-join.
     """
-    keys = wanted.select(key).dropna().distinct()
-    few = [value for (value,) in keys.take(MAX_LITERAL_VALUES + 1)]
-    if len(few) <= MAX_LITERAL_VALUES:
+    keys = wanted.select(key).dropna()
+    if (few := few_values(keys)) is not None:
         return rows.where(F.col(key).isin(few))
-    return attach(rows, keys, [key], "left_semi")
+    return attach(rows, keys.distinct(), [key], "left_semi")
+
+
+def few_values(column: DataFrame) -> list | None:
+    """The distinct values of a single column, or None if there are too many for a literal list."""
+    values = [value for (value,) in column.distinct().take(MAX_LITERAL_VALUES + 1)]
+    return values if len(values) <= MAX_LITERAL_VALUES else None
 
 
 def full_width(rows: DataFrame) -> int:

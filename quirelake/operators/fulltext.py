@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.arrays import term_counts
-from quirelake.operators.frames import restrict, with_computed, with_frequency
+from quirelake.operators.frames import few_values, restrict, with_computed, with_frequency
 from quirelake.sources.scratch import materialize
 
 K1 = 1.2
@@ -30,9 +30,20 @@ class TextIndex:
 
     @classmethod
     def build(
-        cls, documents: DataFrame, id_column: str, fields: Mapping[str, Column]
+        cls,
+        documents: DataFrame,
+        id_column: str,
+        fields: Mapping[str, Column],
+        needed_terms: DataFrame | None = None,
     ) -> "TextIndex":
-        """Index {field name: its array of terms}. Text is analysed once and nothing is shuffled."""
+        """Index {field name: its array of terms}. Text is analysed once and nothing is shuffled.
+
+        An index for one batch of requests can name its `needed_terms`. If they are few, the
+        postings of other terms are not stored. Lengths, and so scores, still cover whole texts.
+        """
+        kept = F.col("terms")
+        if needed_terms is not None and (vocabulary := few_values(needed_terms)) is not None:
+            kept = F.filter(kept, lambda term: term.isin(vocabulary))
         analysed = documents.select(
             F.col(id_column).alias("doc_id"), *(terms.alias(name) for name, terms in fields.items())
         ).unpivot("doc_id", list(fields), "field", "terms")
@@ -41,7 +52,7 @@ class TextIndex:
                 "doc_id",
                 "field",
                 F.size("terms").alias("field_length"),
-                term_counts(F.col("terms")).alias("counts"),
+                term_counts(kept).alias("counts"),
             )
         ).where(F.col("field_length") > 0)
         postings = counted.select("field", "doc_id", "field_length", F.inline("counts"))

@@ -17,12 +17,15 @@ TITLE_PREFIX_SCORE = 1.0
 INDEXED_FIELDS = ("title", "abstract", "categories", "comments", "paper_id")
 
 
-def index_papers(papers: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> TextIndex:
-    """Index text fields as English, and paper_id as one exact term."""
+def index_papers(
+    papers: DataFrame, fields: Sequence[str] = INDEXED_FIELDS, only_for: DataFrame | None = None
+) -> TextIndex:
+    """Index text as English and paper_id as one exact term, optionally `only_for` some requests."""
     analysed = {
         name: F.array(name) if name == "paper_id" else english_terms(F.col(name)) for name in fields
     }
-    return TextIndex.build(papers, "paper_id", analysed)
+    needed = None if only_for is None else analyse_queries(only_for).select("term")
+    return TextIndex.build(papers, "paper_id", analysed, needed)
 
 
 def analyse_queries(

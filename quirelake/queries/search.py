@@ -275,17 +275,20 @@ def _papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paper_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    papers = _papers(spark, data_dir)
-    index = paper.index_papers(spread(papers), list(paper.BOOSTS))
-    return paper.paper_hits(index, papers, _requests(spark, data_dir, "papers"))
+    papers, requests = _papers(spark, data_dir), _requests(spark, data_dir, "papers")
+    index = paper.index_papers(spread(papers), list(paper.BOOSTS), only_for=requests)
+    return paper.paper_hits(index, papers, requests)
 
 
 def _company_hits(spark: SparkSession, data_dir: str, filtered: bool) -> DataFrame:
     companies = read_input(spark, data_dir, "companies")
-    index = company.index_companies(spread(companies))
-    return company.company_hits(index, companies, _requests(spark, data_dir, "companies"), filtered)
+    requests = _requests(spark, data_dir, "companies")
+    index = company.index_companies(spread(companies), only_for=requests)
+    return company.company_hits(index, companies, requests, filtered)
 
 
 def _named_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    index = company.index_companies(spread(read_input(spark, data_dir, "companies")), ["name"])
-    return company.best_name_matches(index, _requests(spark, data_dir, "recommend"))
+    companies = read_input(spark, data_dir, "companies")
+    requests = _requests(spark, data_dir, "recommend")
+    index = company.index_companies(spread(companies), ["name"], only_for=requests)
+    return company.best_name_matches(index, requests)

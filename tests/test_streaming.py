@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quirelake.operators.bronze import current_papers
-from quirelake.sources.inputs import input_path
+from quirelake.queries import streams
+from quirelake.sources.inputs import input_path, read_input
 from quirelake.streaming import aggregates, documents
 from quirelake.streaming.documents import COMPANIES, FILES, QUERIES
 from quirelake.streaming.sinks import FoldedTable
@@ -62,6 +63,15 @@ def test_late_and_replayed_changes_neither_revive_nor_overwrite(lake, deliver):
         assert_rows(index.rejects(lake).read(), [(index.topic, 0, 3)])
 
 
+def test_any_batches_in_any_order_give_the_same_documents(spark, lake, small_dir):
+    messages = read_input(spark, small_dir, "change_messages")
+    shuffled = backfill_stream(messages, lake.path("inbox"), "offset", n_batches=3)
+    documents.consume_changes(shuffled, lake, [FILES, QUERIES, COMPANIES])
+    assert_rows(FILES.documents(lake), streams.change_file_documents(spark, small_dir))
+    assert_rows(QUERIES.documents(lake), streams.change_query_documents(spark, small_dir))
+    assert_rows(COMPANIES.documents(lake), streams.company_mirror_stream(spark, small_dir))
+
+
 def test_a_failed_batch_is_applied_after_the_restart(lake, deliver):
     def broken_encoder(texts):
         raise OSError("no model")
