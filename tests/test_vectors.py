@@ -136,7 +136,8 @@ def test_each_distinct_text_is_encoded_once(spark):
         encoded.add(len(texts))
         return np.array([[len(text), 4.0] for text in texts])
 
-    rows = frame(spark, "a string, b string", [("abc", " abc\n"), ("\u3000", None), ("x", "abc")] * 20)
+    pairs = [("abc", " abc\n"), ("\u3000", None), ("x", "abc")]
+    rows = frame(spark, "a string, b string", pairs * 20)
     embedded = embedding.with_embeddings(rows, {"a": "of_a", "b": "of_b"}, encoder).collect()
     assert_embeddings((row[name], row[f"of_{name}"]) for row in embedded for name in "ab")
     assert encoded.value == 2 and len(embedded) == 60
