@@ -69,7 +69,9 @@ def _shapes(data: np.ndarray, found: words.Words) -> np.ndarray:
     phrases = words.ngrams(found.hashes, found.offsets, REPEAT_WORDS) + text_number * GOLDEN
     phrase = pa.array(phrases).dictionary_encode().indices.to_numpy()
     repeated = np.diff(np.maximum.accumulate(phrase), prepend=-1) == 0
-    return mix((kind[data[found.starts]] << 16) + (kind[data[found.ends - 1]] << 8) + repeated)
+    doubled = np.diff(found.hashes + text_number, prepend=np.uint64(0)) == 0
+    ends = (kind[data[found.starts]] << 8) + kind[data[found.ends - 1]]
+    return mix((ends * 2 + repeated) * 2 + doubled)
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

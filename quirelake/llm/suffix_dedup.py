@@ -234,9 +234,7 @@ def _repeat_flags(n_bytes: int, parcels: pa.Table) -> np.ndarray:
     known = source == EARLIER_DOCUMENT
     flags = _covered(n_bytes, start[known], start[known] + length[known])
     for to, size, origin in zip(*(column[~known].tolist() for column in (start, length, source))):
-        # A run that overlaps its source goes on repeating it.
-        pattern = flags[origin : min(origin + size, to)]
-        flags[to : to + size] = pattern if len(pattern) == size else np.resize(pattern, size)
+        flags[to : to + size] = flags[origin : origin + size]
     return flags
 
 

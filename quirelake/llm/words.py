@@ -45,11 +45,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     starts = np.flatnonzero(in_word & ~joined[:-1])
     ends = np.flatnonzero(in_word & ~joined[1:]) + 1
     lowered = data + (data - ord("A") < 26) * np.uint8(ord("a") - ord("A"))
-    hashes = _hash_spans(arrays.loads(lowered), starts, ends - starts)
+    hashes = hash_spans(arrays.loads(lowered), starts, ends - starts)
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
-def _hash_spans(eights: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def hash_spans(eights: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sum a hash of every eight bytes of a span and of the number of bytes from there on."""
 
     def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
