@@ -89,3 +89,8 @@ def loads(data: np.ndarray, dtype: str = "<u8") -> np.ndarray:
     """The integer that starts at each byte, reading zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), dtype, padded, strides=(1,))
+
+
+def release_freed_memory() -> None:
+    """Return what Arrow has freed to the system. A worker would keep it for all its later tasks."""
+    pa.default_memory_pool().release_unused()

@@ -23,7 +23,7 @@ from quirelake.llm import arrays
 from quirelake.operators.frames import full_width
 
 PARCELS = "address int, lane int, payload binary"
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 8 * 2**20
 MIN_BLOCK_BYTES = 2**18
 ROW_OVERHEAD_BYTES = 64
 MAX_DIRECT_ADDRESSES = 4096
@@ -77,14 +77,15 @@ class Route:
 
 def _pack(records: pa.Table, addresses: np.ndarray, lane: int = 0) -> pa.Table:
     order = np.argsort(addresses, kind="stable")
-    records, addresses = records.take(order), addresses[order]
+    records, addresses = records.combine_chunks(), addresses[order]
     offsets = arrays.run_offsets(addresses)
     compressor, payloads = zstandard.ZstdCompressor(), []
     for start, end in pairwise(offsets):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, records.schema) as stream:
-            stream.write_table(records.slice(start, end - start))
+            stream.write_table(records.take(order[start:end]))
         payloads.append(compressor.compress(sink.getvalue()))
+    arrays.release_freed_memory()
     return pa.table(
         {
             "address": addresses[offsets[:-1]],
@@ -103,7 +104,9 @@ def unpack(parcels: pa.Table) -> pa.Table:
     """The records in one or more parcels, in no particular order."""
     decompressor = zstandard.ZstdDecompressor()
     streams = (decompressor.decompress(payload.as_buffer()) for payload in parcels["payload"])
-    return pa.concat_tables(pa.ipc.open_stream(s).read_all() for s in streams).combine_chunks()
+    records = pa.concat_tables(pa.ipc.open_stream(s).read_all() for s in streams).combine_chunks()
+    arrays.release_freed_memory()
+    return records
 
 
 def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:

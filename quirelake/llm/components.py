@@ -11,7 +11,7 @@ from quirelake.llm.stored import store
 from quirelake.operators.frames import attach
 
 LINKS = "node bigint, parent bigint"
-MAX_LINKS_IN_MEMORY = 1_000_000
+MAX_LINKS_IN_MEMORY = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,7 +40,9 @@ def _are_disjoint(stars: DataFrame) -> bool:
 def _collapse(links: DataFrame) -> DataFrame:
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _gathered(batches):
-            nodes, parents = smallest_reachable(held["node"].to_numpy(), held["parent"].to_numpy())
+            ends = np.stack([held["node"].to_numpy(), held["parent"].to_numpy()])
+            nodes, numbers = np.unique(ends, return_inverse=True)
+            parents = nodes[smallest_reachable(len(nodes), *numbers.reshape(ends.shape))]
             yield pa.record_batch({"node": nodes, "parent": parents}).filter(nodes != parents)
 
     proper = links.where(F.col("node") != F.col("parent"))
@@ -59,11 +61,9 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def smallest_reachable(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Inside a task: the distinct ends of some links, and the smallest end that each reaches."""
-    nodes, ends = np.unique(np.concatenate([ones, others]), return_inverse=True)
-    one, other = ends[: len(ones)], ends[len(ones) :]
-    root = np.arange(len(nodes))
+def smallest_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Inside a task: for nodes numbered from 0, the smallest that each reaches by some links."""
+    root = np.arange(n_nodes)
     while len(one):
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(jumped := root[root], root):

@@ -154,7 +154,7 @@ def _tile_links(placed: DataFrame, threshold: float, chunk_rows: int) -> DataFra
     visits = placed.withColumn("cell", F.explode("cells")).withColumn("role", role)
     tiled = tiles.into_tiles(visits, _CELL, "vec_id", F.lit(1), chunk_rows)
     return tiled.groupBy(*_CELL, *tiles.TILE).applyInArrow(
-        lambda tile: _compare(tile, threshold), "vec_id bigint, n_links bigint, parent bigint"
+        lambda tile: _compare(tile.sort_by("vec_id"), threshold), "vec_id bigint, n_links bigint, parent bigint"
     )
 
 
@@ -173,7 +173,6 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     ones, others = ones[counts], others[counts]
 
     n_links = np.bincount(np.append(ones, others), copies[np.append(others, ones)], len(tile))
-    linked = np.flatnonzero(n_links)
-    nodes, parents = smallest_reachable(ids[ones], ids[others])
-    n_links = n_links[linked[np.argsort(ids[linked])]].astype(np.int64)
-    return pa.table({"vec_id": nodes, "n_links": n_links, "parent": parents})
+    parents = ids[smallest_reachable(len(tile), ones, others)]
+    found = pa.table({"vec_id": ids, "n_links": n_links.astype(np.int64), "parent": parents})
+    return found.filter(n_links > 0)

@@ -119,8 +119,8 @@ def _tile_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
         overlaps = _overlaps(shingles.flatten().to_numpy(), sizes, left, right)
         ones, others = np.nonzero(_similar(overlaps, sizes[left, None] + sizes[right], threshold))
         classes = tile["component_id"].to_numpy()
-        nodes, parents = smallest_reachable(classes[left[ones]], classes[right[others]])
-        return pa.table({"node": nodes, "parent": parents})
+        parents = classes[smallest_reachable(len(tile), left[ones], right[others])]
+        return pa.table({"node": classes, "parent": parents}).filter(classes != parents)
 
     return tiled.join(sets, "doc_id").groupBy("pivot", *tiles.TILE).applyInArrow(compare, LINKS)
 

@@ -88,7 +88,7 @@ def minhash_classes(
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.slices(arrays.flat_bytes(batch["text"])[1], blocks.BLOCK_BYTES // 4):
+            for part in arrays.slices(arrays.flat_bytes(batch["text"])[1], blocks.BLOCK_BYTES // 2):
                 yield _banded(batch[part], minhash)
 
     def link() -> DataFrame:

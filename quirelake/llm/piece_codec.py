@@ -15,12 +15,14 @@ from quirelake.llm.piece_model import SPACE_MARK, PieceModel, joinable_bytes
 from quirelake.llm.words import hash_spans
 
 MAX_LATTICE_BYTES = 256
+# The larger a block, the more often its words recur in it and the fewer it has to ask for.
+BLOCK_BYTES = 16 * 2**20
 # A byte that UTF-8 never uses, and a character that no vocabulary holds.
 _WORD_SEPARATOR = b"\xff"
 _BARRIER = "\U0010ffff"
 
 
-def encode(docs: DataFrame, model: PieceModel, block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Give each row its `doc_id`, `text` and `ids`, the same as the sentencepiece library's.
 
     A null text is empty and has no ids, and invalid UTF-8 is replaced. Every row is encoded on its

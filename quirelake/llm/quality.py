@@ -146,7 +146,7 @@ def train(
     passes: int = 2,
     features: Features = Features(),
     ftrl: Ftrl = Ftrl(),
-    shard_bytes: int = blocks.BLOCK_BYTES // 2,
+    shard_bytes: int = blocks.BLOCK_BYTES,
 ) -> QualityModel:
     """Fit a model on the documents that have a `label` of 0 or 1 in `labels`.
 

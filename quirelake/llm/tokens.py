@@ -59,6 +59,7 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.n
         units = arrays.lists(texts, np.arange(len(texts) + 1))
     unit_offsets = arrays.offsets_of(units.value_lengths().to_numpy())
     units = units.flatten().dictionary_encode()
+    arrays.release_freed_memory()
     ids, sizes = _encode_each(tokenizer, units.dictionary, by_word)
     starts, unit = arrays.offsets_of(sizes), units.indices.to_numpy()
     for rows in arrays.slices(unit_offsets, OUTPUT_WORDS if by_word else TEXTS_AT_ONCE):
