@@ -85,6 +85,12 @@ def lists(flat: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)
 
 
+def joined(parts: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
+    """For each sequence of lists, one list of all their elements."""
+    ends = parts.offsets.to_numpy()
+    return lists(parts.flatten(), ends[offsets] - ends[0])
+
+
 def loads(data: np.ndarray, dtype: str = "<u8") -> np.ndarray:
     """The integer that starts at each byte, reading zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -57,8 +57,7 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
         words = _split(block["text"], joinable)
         distinct = words.flatten().dictionary_encode()
         ids = _word_ids(distinct.dictionary, answers, route, model).take(distinct.indices)
-        per_text = arrays.lists(ids.flatten(), ids.offsets.take(words.offsets).to_numpy())
-        return block.append_column("ids", per_text)
+        return block.append_column("ids", arrays.joined(ids, words.offsets.to_numpy()))
 
     shards = route.deliver(corpus.applyInArrow(ask, blocks.PARCELS))
     words = shards.applyInArrow(list_words, "shard int, word string")

@@ -1,22 +1,24 @@
 """Tokenize documents and cut their ids into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quirelake.llm import arrays, blocks
+from quirelake.llm import arrays, blocks, words
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 SHARED_WORDS_BYTES = 40 * 2**20
 OUTPUT_WORDS = 2**18
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 512
+LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,65 +46,83 @@ def token_pieces(
         tokenizer.no_padding()
         for batch in batches:
             for part in arrays.slices(arrays.flat_bytes(batch["text"])[1], SHARED_WORDS_BYTES):
-                for rows, ids, offsets in _encode(tokenizer, batch["text"][part]):
-                    yield _cut(batch["doc_id"][part][rows], ids, offsets, end_id, max_length)
+                for rows, ids in _encode(tokenizer, batch["text"][part]):
+                    yield _cut(batch["doc_id"][part][rows], ids, end_id, max_length)
+        arrays.release_freed_memory()
+
+    valid = blocks.ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    return valid.mapInArrow(tokenize, PIECES)
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
+    """The ids of a few texts at a time. Where the tokenizer allows, each word is encoded once."""
+    spelling = _letter_spellings(tokenizer)
+    if spelling is None:
+        for rows in arrays.slices(arrays.flat_bytes(texts)[1], words.PORTION_BYTES):
+            yield rows, _encode_whole(tokenizer, texts[rows])
+        return
+    split = pc.ascii_split_whitespace(texts)
+    offsets, split = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+    arrays.release_freed_memory()
+    word_ids = _encode_words(tokenizer, split.dictionary, spelling)
+    for rows in arrays.slices(offsets, OUTPUT_WORDS):
+        own = offsets[rows.start : rows.stop + 1]
+        yield rows, arrays.joined(word_ids.take(split.indices[own[0] : own[-1]]), own - own[0])
 
-    return blocks.ids_and_texts(docs).mapInArrow(tokenize, PIECES)
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each of LETTERS reaches the model, if the tokenizer reads words one by one.
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """The ids and offsets of a few texts at a time. A word that recurs is encoded once."""
-    by_word = _reads_words(tokenizer)
-    if by_word:
-        units = pc.ascii_split_whitespace(texts)
-    else:
-        units = arrays.lists(texts, np.arange(len(texts) + 1))
-    unit_offsets = arrays.offsets_of(units.value_lengths().to_numpy())
-    units = units.flatten().dictionary_encode()
-    arrays.release_freed_memory()
-    ids, sizes = _encode_each(tokenizer, units.dictionary, by_word)
-    starts, unit = arrays.offsets_of(sizes), units.indices.to_numpy()
-    for rows in arrays.slices(unit_offsets, OUTPUT_WORDS if by_word else TEXTS_AT_ONCE):
-        offsets = unit_offsets[rows.start : rows.stop + 1]
-        own = unit[offsets[0] : offsets[-1]]
-        id_offsets = arrays.offsets_of(sizes[own])[offsets - offsets[0]]
-        yield rows, ids[arrays.ranges(starts[own], sizes[own])], id_offsets
-
-
-def _reads_words(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates words, and lower-case words reach the model unchanged."""
-    if not getattr(tokenizer.model, "end_of_word_suffix", None) or not tokenizer.pre_tokenizer:
-        return False
+    That is so if it ignores case, drops white space and ends a word at any ASCII non-letter.
+    """
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if any(token.isalpha() or len(token.split()) != 1 for token in added):
-        return False
-    trial = " abcdefghijklmnopqrstuvwxyz  a\tb\nc\vd\fe\rf "
-    normal = tokenizer.normalizer.normalize_str(trial) if tokenizer.normalizer else trial
-    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)] == trial.split()
-
-
-def _encode_each(tokenizer: Tokenizer, units: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all units, end to end, and how many each has."""
-    tokenize, ids, sizes = tokenizer.model.tokenize, [], []
-    for start in range(0, len(units) + 1, TEXTS_AT_ONCE):
-        raw = units[start : start + TEXTS_AT_ONCE].cast(pa.binary()).to_pylist()
-        plain = [by_word and unit.isalpha() and unit.islower() for unit in raw]
-        texts = [unit.decode(errors="replace") for unit in raw]
-        others = [text for text, is_plain in zip(texts, plain) if not is_plain]
-        encodings = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        encoded = [
-            [token.id for token in tokenize(text)] if is_plain else next(encodings).ids
-            for text, is_plain in zip(texts, plain)
-        ]
-        ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-        sizes.append(np.fromiter(map(len, encoded), np.int64))
-    return np.concatenate(ids), np.concatenate(sizes)
-
-
-def _cut(
-    doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, end_id: int, max_length: int
-) -> pa.RecordBatch:
-    n_tokens = np.diff(offsets) + 1
+    plain_additions = all(token.split() == [token] and token[0] not in LETTERS for token in added)
+    marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not (marks_ends and plain_additions and tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return None
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text)
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    spelling = {ord(letter): "".join(prepared(letter.lower())) for letter in LETTERS}
+    word = LETTERS.translate(spelling)
+    rests = [f"{char}s" for char in map(chr, range(128)) if char not in LETTERS]
+    ends_words = all(prepared(LETTERS + rest) == [word, *prepared(rest)] for rest in rests)
+    return spelling if ends_words and prepared(f"{whitespace}a") == ["a"] else None
+
+
+def _encode_words(tokenizer: Tokenizer, distinct: pa.Array, spelling: dict[int, str]) -> pa.ListArray:
+    """A word's leading letters go straight to the model; only the few kinds of rest need more."""
+    parts = pc.extract_regex(distinct, rf"(?s)^(?P<stem>[{LETTERS}]*)(?P<rest>[^A-Za-z[:^ascii:]].*)?$")
+    stems = pc.ascii_lower(pc.struct_field(parts, "stem").fill_null("")).dictionary_encode()
+    rests = pc.coalesce(pc.struct_field(parts, "rest"), distinct).dictionary_encode()
+    tokenize = tokenizer.model.tokenize
+
+    def encode_stems(texts: list[str]) -> list[list[int]]:
+        spelled = (text if text.isascii() else text.translate(spelling) for text in texts)
+        return [[token.id for token in tokenize(text)] for text in spelled]
+
+    known = [_in_portions(encode_stems, stems.dictionary), _encode_whole(tokenizer, rests.dictionary)]
+    both = np.column_stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)])
+    return arrays.joined(pa.concat_arrays(known).take(both.ravel()), np.arange(0, both.size + 1, 2))
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    def encode(some: list[str]) -> list[list[int]]:
+        return [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+
+    return _in_portions(encode, texts)
+
+
+def _in_portions(encode: Callable[[list[str]], list[list[int]]], texts: pa.Array) -> pa.ListArray:
+    portions = (texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts) + 1, TEXTS_AT_ONCE))
+    return pa.concat_arrays(pa.array(encode(p.to_pylist()), pa.list_(pa.uint32())) for p in portions)
+
+
+def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, max_length: int) -> pa.RecordBatch:
+    ids, offsets = encoded.flatten().to_numpy().astype("<u4"), encoded.offsets.to_numpy()
+    n_tokens = np.diff(offsets).astype(np.int64) + 1
     n_pieces = (n_tokens - 1) // max_length + 1
     row, start = arrays.owners(n_pieces), arrays.ranges(0, n_pieces) * max_length
     length = np.minimum(n_tokens[row] - start, max_length)
