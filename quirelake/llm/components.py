@@ -71,4 +71,4 @@ def smallest_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.n
         one, other = root[one], root[other]
         apart = one != other
         one, other = one[apart], other[apart]
-    return nodes, nodes[root]
+    return root
