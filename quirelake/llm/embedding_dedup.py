@@ -154,7 +154,8 @@ def _tile_links(placed: DataFrame, threshold: float, chunk_rows: int) -> DataFra
     visits = placed.withColumn("cell", F.explode("cells")).withColumn("role", role)
     tiled = tiles.into_tiles(visits, _CELL, "vec_id", F.lit(1), chunk_rows)
     return tiled.groupBy(*_CELL, *tiles.TILE).applyInArrow(
-        lambda tile: _compare(tile.sort_by("vec_id"), threshold), "vec_id bigint, n_links bigint, parent bigint"
+        lambda tile: _compare(tile.sort_by("vec_id"), threshold),
+        "vec_id bigint, n_links bigint, parent bigint",
     )
 
 

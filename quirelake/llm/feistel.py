@@ -26,7 +26,8 @@ class Permutation:
         n_bytes = side.bit_length() // 8 + 17
 
         def mask(turn: int, half: int) -> int:
-            return int.from_bytes(hashlib.shake_256(secret + b"%d:%x" % (turn, half)).digest(n_bytes))
+            message = secret + b"%d:%x" % (turn, half)
+            return int.from_bytes(hashlib.shake_256(message).digest(n_bytes))
 
         def encipher(number: int) -> int:
             left, right = divmod(number, side)
@@ -48,7 +49,7 @@ class Permutation:
             pass
         return value
 
-    def choices[T](self, values: Sequence[T], options: Sequence[Sequence[T]], domain: str) -> list[T]:
+    def choices(self, values: Sequence, options: Sequence[Sequence], domain: str) -> list:
         """Permute several values as a whole, each staying among its options."""
         number, size = 0, 1
         for value, own in zip(values, options):
@@ -65,4 +66,5 @@ class Permutation:
         lower = [char.lower() for char in text]
         options = [next((own for own in alphabets if char in own), [char]) for char in lower]
         chosen = self.choices(lower, options, domain)
-        return "".join(new if old == low else new.upper() for new, old, low in zip(chosen, text, lower))
+        cased = (new if old == low else new.upper() for new, old, low in zip(chosen, text, lower))
+        return "".join(cased)

@@ -121,7 +121,8 @@ def _combinations(
     n_partners = np.searchsorted(class_limits, frequency, "right")
     group = (n_partners * n_groups + (tokens % n_groups).view(np.int64)) * (n_partners > 0)
     order = np.lexsort((frequency, group))
-    tokens, frequency, n_partners, group = (a[order] for a in (tokens, frequency, n_partners, group))
+    tokens, frequency = tokens[order], frequency[order]
+    n_partners, group = n_partners[order], group[order]
     group_start = np.searchsorted(group, group)
 
     # Combinations grow backwards, from their last token towards the start of its group.

@@ -51,7 +51,8 @@ def _cell_sums(sample: DataFrame, centroids: np.ndarray) -> pa.Table:
             np.add.at(totals, (rows @ shared.value.T).argmax(axis=1), rows)
         cells = np.flatnonzero(totals.any(axis=1))
         offsets = np.arange(len(cells) + 1) * totals.shape[1]
-        yield pa.record_batch({"cell": cells, "total": arrays.lists(totals[cells].ravel(), offsets)})
+        sums = arrays.lists(totals[cells].ravel(), offsets)
+        yield pa.record_batch({"cell": cells, "total": sums})
 
     def add_up(sums: pa.Table) -> pa.Table:
         total = arrays.single(sums["total"]).flatten().to_numpy().reshape(len(sums), -1).sum(axis=0)

@@ -4,15 +4,13 @@ Every substring up to the longest piece is joined to the piece table. The matche
 word's lattice, and a higher-order aggregate folds Viterbi over them.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quirelake.llm.piece_model import UNKNOWN_PENALTY, is_bpe, piece_table
+from quirelake.llm.piece_model import UNKNOWN_PENALTY, Pieces, is_bpe, piece_table
 
 
-def segment(words: DataFrame, pieces: Mapping[str, tuple[int, float]], first_byte_id: int) -> DataFrame:
+def segment(words: DataFrame, pieces: Pieces, first_byte_id: int) -> DataFrame:
     """Add `ids` to distinct rows with a non-empty `word`. Unknown characters become their bytes.
 
     Partition the words beforehand by `word`, and the edges are never shuffled.
@@ -27,7 +25,8 @@ def segment(words: DataFrame, pieces: Mapping[str, tuple[int, float]], first_byt
         F.col("piece").isNotNull() | (F.col("size") == 1)
     )
     if is_bpe(pieces):
-        facts, step = [F.coalesce("number", F.lit(-1)).alias("state"), "tail", "low", "high"], _merge
+        number = F.coalesce("number", F.lit(-1)).alias("state")
+        facts, step = [number, "tail", "low", "high"], _merge
         origin = F.lit(-1)
     else:
         unknown = min(score for _, score in pieces.values()) - UNKNOWN_PENALTY

@@ -141,7 +141,8 @@ class LineIndex:
         added = {"n_lines": "bigint", "dropped": "array<int>"}
         kept = [name for name in docs.columns if name.lower() not in added]
         carried = {f"carried_{n}": name for n, name in enumerate(kept) if name.lower() != "text"}
-        rows = blocks.ids_and_texts(docs, *(_column(name).alias(own) for own, name in carried.items()))
+        others = (_column(name).alias(own) for own, name in carried.items())
+        rows = blocks.ids_and_texts(docs, *others)
         corpus, route = blocks.into_blocks(rows, block_bytes)
         frequent = self._suspects(corpus, route).join(self.frequent_keys(), "key", "left_semi")
 
@@ -151,7 +152,8 @@ class LineIndex:
         schema = rows.withColumns({n: F.lit(None).cast(kind) for n, kind in added.items()}).schema
         cleaned = corpus.cogroup(frequent.groupBy("block")).applyInArrow(drop_lines, schema)
         source = {name: own for own, name in carried.items()}
-        return cleaned.select(*(F.col(source.get(name, "text")).alias(name) for name in kept), *added)
+        restored = (F.col(source.get(name, "text")).alias(name) for name in kept)
+        return cleaned.select(*restored, *added)
 
     def _suspects(self, corpus: GroupedData, block_route: blocks.Route) -> DataFrame:
         """Each block's distinct keys that pass their shard's filter.
@@ -172,13 +174,15 @@ class LineIndex:
         def probe(parcels: pa.Table, filters: pa.Table) -> pa.Table:
             if not parcels.num_rows or not filters.num_rows:
                 return pa.schema({"block": pa.int32(), "key": pa.binary()}).empty_table()
-            asked, known = blocks.unpack(parcels), CuckooFilter.from_bytes(filters["tags"][0].as_py())
+            asked = blocks.unpack(parcels)
+            known = CuckooFilter.from_bytes(filters["tags"][0].as_py())
             return asked.filter(known.contains(_filter_keys(asked["key"])))
 
         first = F.col("shard") * n_copies
         copies = self.filters.withColumn("copy", F.explode(F.sequence(first, first + n_copies - 1)))
         questions = route.deliver(corpus.applyInArrow(ask, blocks.PARCELS))
-        return questions.cogroup(copies.groupBy("copy")).applyInArrow(probe, "block int, key binary")
+        with_filters = questions.cogroup(copies.groupBy("copy"))
+        return with_filters.applyInArrow(probe, "block int, key binary")
 
 
 def _column(name: str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quirelake.llm import arrays, tiles
 from quirelake.llm.components import LINKS, connected_components, smallest_reachable
 from quirelake.llm.stored import store
-from quirelake.operators.frames import attach
+from quirelake.operators.frames import attach, with_computed
 
 KEYED = "doc_id bigint, digest binary, size bigint, n_shared bigint, keys array<bigint>"
 CHUNK_SHINGLES = 2**19
@@ -90,8 +90,9 @@ def _pivot_links(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     pairs = pairs.join(sets.toDF("pivot", "pivot_shingles"), "pivot")
     overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
     both_sizes = F.size("shingles").cast("bigint") + F.size("pivot_shingles")
-    measured = pairs.select("doc_id", "pivot", both_sizes.alias("both"), F.explode(F.array(overlap)))
-    return measured.where(_similar(F.col("col"), F.col("both"), threshold)).select("doc_id", "pivot")
+    measured = with_computed(pairs.withColumn("both", both_sizes), "overlap", overlap)
+    linked = measured.where(_similar(F.col("overlap"), F.col("both"), threshold))
+    return linked.select("doc_id", "pivot")
 
 
 def _unsettled(postings: DataFrame, threshold: Fraction) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quirelake.llm import arrays
@@ -77,21 +77,25 @@ def pack(pieces: DataFrame, max_length: int = 4096) -> DataFrame:
     # Ranks are bucketed so that the join is on equality and meets two placements on average.
     stride = F.lit(math.ceil(sum(histogram.values()) / len(placements)) if placements else 1)
     first, last = F.col("first_rank"), F.col("first_rank") + F.col("n_pieces") - 1
-    buckets = F.sequence(F.call_function("div", first, stride), F.call_function("div", last, stride))
-    plan = _plan_table(spark, Placement._fields, placements).withColumn("bucket", F.explode(buckets))
+    bucket = F.explode(F.sequence(_quotient(first, stride), _quotient(last, stride)))
+    plan = _plan_table(spark, Placement._fields, placements).withColumn("bucket", bucket)
     rank, nth = F.col("rank"), F.col("rank") - first
-    in_placement = (F.call_function("div", rank, stride) == F.col("bucket")) & rank.between(first, last)
+    in_placement = (_quotient(rank, stride) == F.col("bucket")) & rank.between(first, last)
     return (
         _ranked(stored, histogram)
         .join(plan, in_placement)
         .select(
             "piece.*",
-            (F.col("first_sequence") + F.call_function("div", nth, "per_pack")).alias("sequence_id"),
+            (F.col("first_sequence") + _quotient(nth, F.col("per_pack"))).alias("sequence_id"),
             (F.col("offset") + nth % F.col("per_pack") * F.col("length")).alias("offset"),
         )
     )
 
 
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
+
+
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number pieces from 0, longest first. A common length is hashed into many slices."""
     spark = pieces.sparkSession
@@ -124,7 +128,8 @@ def sequences(packed: DataFrame, pad_id: int, max_length: int = 4096) -> DataFra
     padded to `max_length` unless its length is a power of two.
     """
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    grouped = packed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
+    n_tokens = F.sum("length").alias("n_tokens")
+    grouped = packed.groupBy("sequence_id").agg(parts.alias("parts"), n_tokens)
     ids = F.aggregate("parts.ids", F.lit(b""), lambda head, part: F.concat(head, part))
     size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(max_length)
     padded = F.rpad(ids, (4 * size).cast("int"), F.lit(pad_id.to_bytes(4, "little")))

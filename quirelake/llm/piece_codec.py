@@ -40,7 +40,8 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
         words = _split(blocks.unpack(parcels)["text"], joinable).flatten().unique()
         asked, offsets, shards = _by_shard(words, route)
         lists = pc.binary_join(arrays.lists(words.take(asked), offsets), _WORD_SEPARATOR)
-        return route.pack(pa.table({"block": pa.repeat(key[0], len(lists)), "words": lists}), shards)
+        questions = pa.table({"block": pa.repeat(key[0], len(lists)), "words": lists})
+        return route.pack(questions, shards)
 
     def list_words(key, parcels):
         words = _asked(blocks.unpack(parcels)).flatten().unique().cast(pa.string())
@@ -64,7 +65,8 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
     words = words.repartition(2 * route.n_addresses, "word")
     segmented = lattice.segment(words, pieces, model.first_byte_id()).groupBy("shard")
     answers = route.deliver(shards.cogroup(segmented).applyInArrow(answer, blocks.PARCELS))
-    return corpus.cogroup(answers).applyInArrow(assemble, "doc_id bigint, text string, ids array<int>")
+    schema = "doc_id bigint, text string, ids array<int>"
+    return corpus.cogroup(answers).applyInArrow(assemble, schema)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -113,7 +115,9 @@ def _marked_ids(asked: pa.ListArray, segmented: pa.Table) -> pa.ListArray:
     return arrays.lists(marked, offsets[asked.offsets.to_numpy()])
 
 
-def _word_ids(words: pa.Array, answers: pa.Table, route: blocks.Route, model: PieceModel) -> pa.Array:
+def _word_ids(
+    words: pa.Array, answers: pa.Table, route: blocks.Route, model: PieceModel
+) -> pa.Array:
     """The ids of a block's distinct words. The answers come in the order of its questions."""
     marked = np.zeros(0, np.int32)
     if answers.num_rows:

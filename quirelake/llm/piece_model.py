@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+Pieces = Mapping[str, tuple[int, float]]
+
 SPACE_MARK = "▁"
 # How far below the rarest piece SentencePiece scores a character outside the vocabulary.
 UNKNOWN_PENALTY = 10.0
@@ -51,14 +53,15 @@ class PieceModel:
         """The id of byte 0. Those of the other bytes follow."""
         return self.processor().piece_to_id("<0x00>")
 
-    def pieces(self) -> dict[str, tuple[int, float]]:
+    def pieces(self) -> Pieces:
         """The id and score of every piece of text, written with real spaces."""
         library = self.processor()
         special = (library.is_byte, library.is_control, library.is_unknown, library.is_unused)
         ids = list(range(len(library)))
         is_text = ~np.logical_or.reduce([test(ids) for test in special])
-        rows = zip(library.id_to_piece(ids), ids, library.get_score(ids), is_text)
-        return {piece.replace(SPACE_MARK, " "): (n, score) for piece, n, score, text in rows if text}
+        rows = zip(library.id_to_piece(ids), ids, library.get_score(ids))
+        texts = (row for row, wanted in zip(rows, is_text) if wanted)
+        return {piece.replace(SPACE_MARK, " "): (n, score) for piece, n, score in texts}
 
     def spellings(self) -> list[bytes]:
         """The bytes that each id stands for. Control ids stand for none."""
@@ -69,12 +72,12 @@ class PieceModel:
         return spelled
 
 
-def is_bpe(pieces: Mapping[str, tuple[int, float]]) -> bool:
+def is_bpe(pieces: Pieces) -> bool:
     """The scores of a BPE model are ranks; those of a unigram model are log-probabilities."""
     return all(float(score).is_integer() for _, score in pieces.values())
 
 
-def joinable_bytes(pieces: Mapping[str, tuple[int, float]]) -> np.ndarray:
+def joinable_bytes(pieces: Pieces) -> np.ndarray:
     """For each pair of bytes, whether a piece or character can hold them side by side."""
     joinable = np.zeros((256, 256), bool)
     joinable[:, 0x80:0xC0] = True
@@ -83,7 +86,7 @@ def joinable_bytes(pieces: Mapping[str, tuple[int, float]]) -> np.ndarray:
     return joinable
 
 
-def piece_table(pieces: Mapping[str, tuple[int, float]]) -> pa.Table:
+def piece_table(pieces: Pieces) -> pa.Table:
     """Each usable `piece` with `id` and `score`, and for BPE `number`, `tail`, `low` and `high`.
 
     `tail` is the length of the right half of a piece's final merge. A character that occurs only
@@ -122,14 +125,15 @@ def piece_table(pieces: Mapping[str, tuple[int, float]]) -> pa.Table:
         rows.append((piece, pieces.get(piece, [None])[0], number[piece], tail, low, high))
     names = ("piece", "id", "number", "tail", "low", "high")
     types = (pa.string(), *[pa.int32()] * 5)
-    return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], list(names))
+    return pa.table(dict(zip(names, map(pa.array, zip(*rows), types))))
 
 
 def _final_merge(piece: str, scores: Mapping[str, float]) -> tuple[str, str] | None:
     """The two halves that BPE merges last when it reads a piece, if it ever forms it."""
     parts = list(piece)
     while len(parts) > 2:
-        options = [(scores[a + b], -at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]
+        merges = enumerate(map("".join, pairwise(parts)))
+        options = [(scores[merged], -at) for at, merged in merges if merged in scores]
         if not options:
             return None
         at = -max(options)[1]

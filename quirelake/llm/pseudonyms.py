@@ -39,7 +39,8 @@ def _email(value: str, cycle: Permutation) -> str:
     name, host = value.split("@")
     host, top = host.rsplit(".", 1)
     alphabets = (digits, ascii_lowercase, ACCENTED)
-    return f"{cycle.characters(name, alphabets, 'name')}@{cycle.characters(host, alphabets, 'host')}.{top}"
+    name = cycle.characters(name, alphabets, "name")
+    return f"{name}@{cycle.characters(host, alphabets, 'host')}.{top}"
 
 
 def _luhn_sum(number: str) -> int:
@@ -105,7 +106,8 @@ def _date(value: str, cycle: Permutation) -> str | None:
         day = date(parts["Y"], parts["m"], parts["d"]).toordinal()
     except ValueError:
         return None
-    (day,) = cycle.choices([day], [range(FIRST_DATE.toordinal(), LAST_DATE.toordinal() + 1)], "date")
+    calendar = range(FIRST_DATE.toordinal(), LAST_DATE.toordinal() + 1)
+    (day,) = cycle.choices([day], [calendar], "date")
     return date.fromordinal(day).strftime(separator.join(f"%{part}" for part in order))
 
 
@@ -137,10 +139,15 @@ KINDS = {
     ),
     "secret": Kind(f"{_SECRET_LEAD}[0-9A-Za-z_+/-]{{16,2048}}", _secret),
     "iban": Kind(
-        _number(r"[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2}(?: \d{4}){1,5}(?: \d{1,3})?)"),
+        _number(
+            r"[A-Z]{2}\d{2}[0-9A-Z]{11,30}",
+            r"[A-Z]{2}\d{2}(?: [0-9A-Z]{4}){2}(?: \d{4}){1,5}(?: \d{1,3})?",
+        ),
         _iban,
     ),
-    "card": Kind(_number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}"), _card),
+    "card": Kind(
+        _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}"), _card
+    ),
     "ssn": Kind(_number(r"\d{3}-\d{2}-\d{4}"), _ssn),
     "ipv4": Kind(_number(r"\d{1,3}(?:[.]\d{1,3}){3}"), _ipv4),
     "date": Kind(

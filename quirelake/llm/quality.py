@@ -95,7 +95,9 @@ class Ftrl:
         shrunk = np.clip(z, -self.l1, self.l1) - z
         return shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def update(self, state: np.ndarray, indices: np.ndarray, values: np.ndarray, label: int) -> None:
+    def update(
+        self, state: np.ndarray, indices: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Learn from one example, in place."""
         z, n = state[0].take(indices), state[1].take(indices)
         weights = self.weights(z, n)
@@ -163,7 +165,8 @@ def train(
     state = np.zeros((2, 2**features.hash_bits), np.float32)
     with scratch_scope():
         examples = store(blocks.ids_and_texts(docs).join(chosen, "doc_id"))
-        n_shards = math.ceil((examples.agg(F.sum(blocks.row_bytes())).first()[0] or 1) / shard_bytes)
+        n_bytes = examples.agg(F.sum(blocks.row_bytes())).first()[0] or 1
+        n_shards = math.ceil(n_bytes / shard_bytes)
         sharded = examples.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(n_shards)))
         for _ in range(rounds):
             changes = _summed_changes(sharded, state, passes, features, ftrl)
@@ -191,6 +194,6 @@ def _summed_changes(
 
     try:
         changes = examples.groupBy("shard").applyInArrow(learn, "feature bigint, z float, n float")
-        return changes.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+        return changes.groupBy("feature").sum("z", "n").toDF(*changes.columns).toArrow()
     finally:
         shared.destroy()

@@ -151,7 +151,9 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return packing.pack(pieces.drop("ids"), SEQUENCE_LENGTH)

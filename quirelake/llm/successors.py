@@ -53,5 +53,5 @@ def _run_starts(placed: DataFrame, block_bytes: int) -> np.ndarray:
     sampled = placed.where(n_samples > 0).groupBy("place").agg(F.sum(n_samples).alias("n"))
     repeats = F.array_repeat("place", F.least("n", F.lit(SAMPLES_PER_RUN)).cast("int"))
     in_order = sampled.orderBy("place").select(F.explode(repeats).alias("place"))
-    starts = in_order.where(F.monotonically_increasing_id() % SAMPLES_PER_RUN == SAMPLES_PER_RUN - 1)
+    starts = in_order.where((F.monotonically_increasing_id() + 1) % SAMPLES_PER_RUN == 0)
     return np.unique(np.append(starts.toArrow()["place"].to_numpy(), first))

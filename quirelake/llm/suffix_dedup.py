@@ -65,7 +65,8 @@ def remove_repeats(
         return _cut(blocks.read_block(parcels), repeats, min_bytes)
 
     trigger_counts = blocks.count_keys(corpus, route, trigger_hashes)
-    shards = route.deliver(corpus.cogroup(trigger_counts).applyInArrow(send_phrases, blocks.PARCELS))
+    phrases = corpus.cogroup(trigger_counts).applyInArrow(send_phrases, blocks.PARCELS)
+    shards = route.deliver(phrases)
     repeated = route.deliver(shards.applyInArrow(find_repeats, blocks.PARCELS))
     return corpus.cogroup(repeated).applyInArrow(cut, RESULT)
 
@@ -137,7 +138,8 @@ class _Block:
         """The first of each kind of stretch, their text, and the others with their `source`."""
         start, length, _ = stretches
         text, sizes = Substrings(self.data, 2 * self.parsing.depth), length + self.parsing.depth - 1
-        parts = (slice(at, at + PHRASES_AT_ONCE) for at in range(0, len(start) + 1, PHRASES_AT_ONCE))
+        steps = range(0, len(start) + 1, PHRASES_AT_ONCE)
+        parts = (slice(at, at + PHRASES_AT_ONCE) for at in steps)
         encoded = [text.cut(start[part], sizes[part]).dictionary_encode() for part in parts]
         kinds = pa.chunked_array(encoded).unify_dictionaries()
         kind = np.concatenate([chunk.indices.to_numpy() for chunk in kinds.chunks])

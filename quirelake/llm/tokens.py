@@ -92,9 +92,12 @@ def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str] | None:
     return spelling if ends_words and prepared(f"{whitespace}a") == ["a"] else None
 
 
-def _encode_words(tokenizer: Tokenizer, distinct: pa.Array, spelling: dict[int, str]) -> pa.ListArray:
+def _encode_words(
+    tokenizer: Tokenizer, distinct: pa.Array, spelling: dict[int, str]
+) -> pa.ListArray:
     """A word's leading letters go straight to the model; only the few kinds of rest need more."""
-    parts = pc.extract_regex(distinct, rf"(?s)^(?P<stem>[{LETTERS}]*)(?P<rest>[^A-Za-z[:^ascii:]].*)?$")
+    pattern = rf"(?s)^(?P<stem>[{LETTERS}]*)(?P<rest>[^A-Za-z[:^ascii:]].*)?$"
+    parts = pc.extract_regex(distinct, pattern)
     stems = pc.ascii_lower(pc.struct_field(parts, "stem").fill_null("")).dictionary_encode()
     rests = pc.coalesce(pc.struct_field(parts, "rest"), distinct).dictionary_encode()
     tokenize = tokenizer.model.tokenize
@@ -103,7 +106,8 @@ def _encode_words(tokenizer: Tokenizer, distinct: pa.Array, spelling: dict[int,
         spelled = (text if text.isascii() else text.translate(spelling) for text in texts)
         return [[token.id for token in tokenize(text)] for text in spelled]
 
-    known = [_in_portions(encode_stems, stems.dictionary), _encode_whole(tokenizer, rests.dictionary)]
+    stem_ids = _in_portions(encode_stems, stems.dictionary)
+    known = [stem_ids, _encode_whole(tokenizer, rests.dictionary)]
     both = np.column_stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)])
     return arrays.joined(pa.concat_arrays(known).take(both.ravel()), np.arange(0, both.size + 1, 2))
 
@@ -117,7 +121,8 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 def _in_portions(encode: Callable[[list[str]], list[list[int]]], texts: pa.Array) -> pa.ListArray:
     portions = (texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts) + 1, TEXTS_AT_ONCE))
-    return pa.concat_arrays(pa.array(encode(p.to_pylist()), pa.list_(pa.uint32())) for p in portions)
+    encoded = (encode(portion.to_pylist()) for portion in portions)
+    return pa.concat_arrays(pa.array(ids, pa.list_(pa.uint32())) for ids in encoded)
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, max_length: int) -> pa.RecordBatch:

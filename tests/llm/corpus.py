@@ -40,7 +40,10 @@ def prose(chance: random.Random, n_words: int, vocabulary: int = 3000) -> str:
 
 
 def edited(chance: random.Random, text: str, share: float) -> str:
-    return re.sub(r"\S+", lambda word: prose(chance, 1) if chance.random() < share else word[0], text)
+    def edit(word: re.Match) -> str:
+        return prose(chance, 1) if chance.random() < share else word[0]
+
+    return re.sub(r"\S+", edit, text)
 
 
 def ragged_corpus(seed: int = 0) -> list[Document]:
@@ -51,7 +54,7 @@ def ragged_corpus(seed: int = 0) -> list[Document]:
         earlier = chance.choice(texts[3:] or [passage])
         options = (
             prose(chance, chance.randint(1, 200)),
-            f"{prose(chance, chance.randint(0, 9))} {passage} {prose(chance, chance.randint(0, 9))}",
+            f" {passage} ".join(prose(chance, chance.randint(0, 9)) for _ in range(2)),
             edited(chance, earlier, chance.choice([0, 0.01, 0.02, 0.05])),
         )
         texts.append(chance.choice(options))

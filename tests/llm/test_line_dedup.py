@@ -63,7 +63,8 @@ def test_deleting_documents_brings_their_lines_back(spark, tmp_path):
     common = "\n".join(f"line {n}" for n in range(300))
     first, second = [(1, f"a\nb\n{common}"), (2, "a\nc")], [(3, f"b\n{common}"), (None, "c")]
     rows = first + second
-    LineIndex.empty(spark, 2, n_shards=2).insert(corpus.documents(spark, first)).save(f"{tmp_path}/i")
+    built = LineIndex.empty(spark, 2, n_shards=2).insert(corpus.documents(spark, first))
+    built.save(f"{tmp_path}/i")
     small = LineIndex.load(spark, f"{tmp_path}/i")
     grown = small.insert(corpus.documents(spark, rows))
     assert_cleans(spark, grown, rows, rows)

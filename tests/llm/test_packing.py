@@ -45,7 +45,7 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
 
 def test_patterns_pack_like_placing_one_piece_at_a_time(spark):
     chance = random.Random(0)
-    lengths = [7 if n % 3 == 0 else min(int(chance.lognormvariate(3, 1)) + 1, 64) for n in range(5000)]
+    lengths = [min(int(chance.lognormvariate(3, 1)) + 1, 64) if n % 3 else 7 for n in range(5000)]
     packs = [0]
     for length in sorted(lengths, reverse=True):
         heapq.heappush(packs, length + (heapq.heappop(packs) if packs[0] + length <= 64 else 0))

@@ -20,7 +20,8 @@ def model():
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model):
     chance, pieces = random.Random(0), list(model.pieces())
     texts = ["".join(chance.choices(pieces[: 30 * 4**n], k=1500)) for n in range(6)]
-    texts += ["".join(chance.choices(letters, k=3000)) for letters in ("ab ", " \n=-", "ins  .", "е😀")]
+    alphabets = ("ab ", " \n=-", "ins  .", "е😀")
+    texts += ["".join(chance.choices(letters, k=3000)) for letters in alphabets]
     texts += [f"{char * n}x" for char in " =a0\t" for n in range(40)]
     texts += ["a" * 100_000, f"x{' ' * 700}y", "<s> </s> <unk> <0x41> � \U0010ffff", "a▁b"]
     rows = [*enumerate(texts), *corpus.ODD_ROWS]
@@ -32,7 +33,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model):
 
 def test_a_unigram_model_takes_the_best_of_all_segmentations(spark):
     chance = random.Random(0)
-    spellings = [*"abc", *chance.sample(["".join(p) for n in (2, 3) for p in product("abc", repeat=n)], 18)]
+    longer = ["".join(letters) for n in (2, 3) for letters in product("abc", repeat=n)]
+    spellings = [*"abc", *chance.sample(longer, 18)]
     pieces = {piece: (300 + n, -chance.uniform(1, 9)) for n, piece in enumerate(spellings)}
 
     def segmentations(word):

@@ -21,7 +21,8 @@ def run_on(spark, tmp_path, monkeypatch):
     def run(rows, labels):
         docs = corpus.documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
         docs.write.parquet(input_path(tmp_path, "documents"))
-        frame(spark, "doc_id bigint, quality int", labels).write.parquet(input_path(tmp_path, "labels"))
+        labelled = frame(spark, "doc_id bigint, quality int", labels)
+        labelled.write.parquet(input_path(tmp_path, "labels"))
         given = {}
 
         def recording(name, stage):
@@ -46,7 +47,8 @@ def test_every_stage_takes_effect(run_on):
     texts |= {201: f"{texts[1]} and more", 202: texts[2], 203: f"{texts[5][:99]} {ADDRESS}"}
     rows = [(n, f"{text}\nAll rights reserved" if n < 30 else text) for n, text in texts.items()]
     odd_labels = [(doc_id, 1) for doc_id, _ in corpus.ODD_ROWS]
-    packed, given = run_on(rows + corpus.ODD_ROWS, [(n, min(n % 4, 1)) for n in range(150)] + odd_labels)
+    labels = [(n, min(n % 4, 1)) for n in range(150)]
+    packed, given = run_on(rows + corpus.ODD_ROWS, labels + odd_labels)
 
     def texts_at(stage):
         return {row.doc_id: row.text for row in given[stage] if row.doc_id in texts}

@@ -86,5 +86,6 @@ def test_no_step_runs_python(spark, monkeypatch):
         return store(rows)
 
     monkeypatch.setattr(quotations, "store", recording)
-    recording(link_quotations(frame(spark, SCHEMA, [(1, 1, "a", ANSWER), (1, 2, "b", f">{ANSWER}")])))
+    rows = [(1, 1, "a", ANSWER), (1, 2, "b", f">{ANSWER}")]
+    recording(link_quotations(frame(spark, SCHEMA, rows)))
     assert not any(word in plan for plan in plans for word in ("Python", "Pandas", "Arrow"))
