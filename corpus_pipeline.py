@@ -5,7 +5,6 @@ tables. All but the last return documents with the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quirelake.llm import packing, queries
 from quirelake.llm.jaccard_join import jaccard_classes
