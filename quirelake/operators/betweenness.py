@@ -5,46 +5,37 @@ breadth-first search from each root counts shortest paths, and a sweep back over
 up how much the root depends on each vertex. Searching from a sample of the roots gives the
 estimate of Brandes and Pich, "Centrality estimation in large networks" (2007).
 
-The work is roots times edges. If the numbered edges are few enough to broadcast, Spark divides
-the roots among tasks. Otherwise the graph stays a table and each level of the search is a join.
+The graph stays a table, and each level of all searches is one join with it. Coauthors who have
+all other coauthors in common are searched as one vertex, which is exact and shrinks a paper with
+thousands of authors to the few who also write elsewhere.
 """
 
 import math
-from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quirelake.operators.coauthors import vertices, with_degree_centrality
-from quirelake.operators.ranking import number_rows
+from quirelake.operators.coauthors import with_degree_centrality
+from quirelake.operators.frames import attach, full_width
+from quirelake.operators.sampling import uniform_draw
 from quirelake.sources.scratch import materialize, materialize_counted
 
-# At two 4-byte entries per edge, the broadcast adjacency lists take at most 40 MB.
-MAX_BROADCAST_EDGES = 5_000_000
-# Searching by joins takes as many roots per sweep as lead to about this many stored rows.
-ROWS_PER_SWEEP = 2_000_000_000
+# A sweep takes as many roots as lead to about this many stored rows.
+ROWS_PER_SWEEP = 20_000_000_000
+# A level's rows multiply by their degrees, so tasks get far fewer than their size suggests.
+ROWS_PER_TASK = 5000
 
-# This many searches walk each edge together: as the bits of one integer inside a task, or as the
-# elements of one array in a join.
-_TEAM_SIZE = 63
-_STATE = ["team", "vertex"]
 
+class Level(NamedTuple):
+    """(root, vertex, paths) for the vertices at one distance, with their shortest paths counted."""
 
-class Arcs(NamedTuple):
-    """Directed edges, each with a bit set for every search whose shortest paths use it."""
+    rows: DataFrame
+    size: int
 
-    tails: np.ndarray
-    heads: np.ndarray
-    searches: np.ndarray
 
-
-def centrality(
-    edges: DataFrame, max_roots: int | None = None, max_broadcast_edges: int = MAX_BROADCAST_EDGES
-) -> DataFrame:
+def centrality(edges: DataFrame, max_roots: int | None = None) -> DataFrame:
     """Per author with an edge: degree, degree_centrality, is_root, path_share and betweenness.
 
     `path_share` sums, over ordered pairs of other authors, the share of their shortest paths that
@@ -54,33 +45,25 @@ def centrality(
 
     `edges` is read several times and should be a stored table of distinct edges.
     """
-    numbered = vertices(edges).withColumn("vertex", F.monotonically_increasing_id())
-    authors, n_authors = materialize_counted(numbered)
+    both_ways = edges.select("source", "target").union(edges.select("target", "source"))
+    authors, n_authors = materialize_counted(_twins(both_ways))
     n_roots = n_authors if max_roots is None else min(max_roots, n_authors)
-    roots = authors.select("vertex")
+    roots = authors.select("author", "vertex")
     if n_roots < n_authors:
-        chosen = authors.orderBy(F.md5("author"), "author").limit(n_roots)
-        roots = materialize(chosen.select("vertex"))
+        roots = materialize(roots.orderBy(F.md5("author"), "author").limit(n_roots))
 
-    links = (
-        edges.join(authors.select("author", "vertex").toDF("source", "one"), "source")
-        .join(authors.select("author", "vertex").toDF("target", "other"), "target")
-        .select("one", "other")
+    first = authors.where("is_first").select("author", "vertex", "n_twins")
+    arcs = materialize(
+        both_ways.join(first.withColumnRenamed("author", "source"), "source")
+        .join(first.select("author", "vertex").toDF("target", "neighbour"), "target")
+        .select("vertex", "n_twins", "neighbour")
     )
-    if edges.count() <= max_broadcast_edges:
-        dependencies = _dependencies_by_root(links, roots)
-    else:
-        dependencies = _dependencies_by_joins(links, roots, n_authors)
-
-    # Decimals add up to the same total in whichever order the tasks finish.
-    total = F.sum(F.col("dependency").cast("decimal(38,18)")).cast("double")
-    totals = dependencies.groupBy("vertex").agg(total.alias("dependency"))
+    totals = _dependencies(arcs, roots, n_roots * n_authors)
     path_share = F.coalesce("dependency", F.lit(0.0)) * (n_authors / max(n_roots, 1))
     n_pairs = float(max((n_authors - 1) * (n_authors - 2), 1))
     return (
-        with_degree_centrality(authors, n_authors)
-        .join(totals, "vertex", "left")
-        .join(roots.withColumn("is_root", F.lit(True)), "vertex", "left")
+        attach(with_degree_centrality(authors, n_authors), totals, ["vertex"], "left")
+        .join(roots.select("author", F.lit(True).alias("is_root")), "author", "left")
         .select(
             "author",
             "degree",
@@ -92,146 +75,84 @@ def centrality(
     )
 
 
-def _dependencies_by_joins(links: DataFrame, roots: DataFrame, n_vertices: int) -> DataFrame:
-    """Roots search in teams. A level has a row per team and vertex, whose array `paths` holds each
-    member's number of shortest paths to the vertex, or zero if it is not at that distance."""
-    both_ways = links.union(links.select("other", "one"))
-    arcs = materialize(both_ways.toDF("vertex", "neighbour"))
-    place, lanes = F.col("rank") - 1, F.sequence(F.lit(0), F.lit(_TEAM_SIZE - 1))
-    starts = number_rows(roots, [], ["vertex"]).select(
-        F.floor(place / _TEAM_SIZE).alias("team"),
-        "vertex",
-        F.transform(lanes, lambda lane: (lane == place % _TEAM_SIZE).cast("double")).alias("paths"),
+def _twins(both_ways: DataFrame) -> DataFrame:
+    """Each author's `degree` and `vertex`. The `n_twins` authors of a vertex form one circle."""
+
+    def circle_hash(seed: int) -> Column:
+        coauthors = F.bit_xor(F.xxhash64(F.lit(seed), "target"))
+        return coauthors.bitwiseXOR(F.xxhash64(F.lit(seed), "source"))
+
+    circle = F.array(circle_hash(1), circle_hash(2)).alias("circle")
+    authors = both_ways.groupBy("source").agg(F.count("*").alias("degree"), circle)
+    authors = materialize(authors.withColumn("number", F.monotonically_increasing_id()))
+    circles = authors.groupBy("circle").agg(
+        F.min("number").alias("vertex"), F.count("*").alias("n_twins")
+    )
+    is_first = (F.col("number") == F.col("vertex")).alias("is_first")
+    return attach(authors, circles, ["circle"]).select(
+        F.col("source").alias("author"), "degree", "vertex", "n_twins", is_first
     )
-    starts, n_roots = materialize_counted(starts)
-
-    # The first sweep allows for teams that reach every vertex; later ones go by what it found.
-    sweeps, first, n_teams = [], 0, max(1, ROWS_PER_SWEEP // n_vertices)
-    while first * _TEAM_SIZE < n_roots:
-        in_sweep = F.col("team").between(first, first + n_teams - 1)
-        levels, n_rows = _count_paths(arcs, starts.where(in_sweep))
-        sweeps.append(_sweep_back(arcs, levels))
-        first, n_teams = first + n_teams, max(1, n_teams * ROWS_PER_SWEEP // n_rows)
-    return reduce(DataFrame.union, sweeps)
-
-
-def _count_paths(arcs: DataFrame, start: DataFrame) -> tuple[list[DataFrame], int]:
-    """The levels of some teams' searches, nearest first, and the number of rows stored for them."""
-    paths = F.col("paths")
-    levels, n_rows = [start], 0
+
+
+def _dependencies(arcs: DataFrame, roots: DataFrame, max_rows: int) -> DataFrame:
+    """(vertex, dependency) summed over the roots, which are searched a share at a time.
+
+    The first sweep allows for roots that reach every vertex; later ones go by what it found.
+    """
+    searches = roots.groupBy(F.col("vertex").alias("root")).agg(F.count("*").alias("n_roots"))
+    draw = uniform_draw(F.col("root"), seed=0)
+    sweeps, done, share, n_rows = [], 0.0, ROWS_PER_SWEEP / max(max_rows, 1), 0
+    while done < 1:
+        chosen = searches.where((draw >= done) & (draw < done + share))
+        start = chosen.select("root", F.col("root").alias("vertex"), F.lit(1.0).alias("paths"))
+        levels = _count_paths(arcs, Level(*materialize_counted(start)))
+        weighted = _sweep_back(arcs, levels).join(searches, "root").groupBy("vertex")
+        total = F.sum(F.col("dependency") * F.col("n_roots")).alias("dependency")
+        sweeps.append(materialize(weighted.agg(total)))
+        done, n_rows = done + share, n_rows + sum(level.size for level in levels)
+        share = done * ROWS_PER_SWEEP / n_rows if n_rows else 2 * share
+    by_vertex = reduce(DataFrame.union, sweeps).groupBy("vertex")
+    return by_vertex.agg(F.sum("dependency").alias("dependency"))
+
+
+def _count_paths(arcs: DataFrame, start: Level) -> list[Level]:
+    """The levels of some roots' searches, nearest first."""
+    levels = [start]
     while True:
+        # Paths go on through every twin, except that they start at only one of the root's.
+        onward = F.col("paths") * (F.col("n_twins") if len(levels) > 1 else 1)
         # In an undirected graph, a neighbour that a search has seen is in its last two levels.
-        # Adding minus infinity there cancels the arriving paths without a second join.
-        vetoes = F.transform(paths, lambda n: F.when(n > 0, -math.inf).otherwise(0.0))
-        seen = reduce(DataFrame.union, levels[-2:]).select("team", "vertex", vetoes)
-        arrived = _add_up(_to_neighbours(arcs, levels[-1], paths).union(seen))
-        counts = F.transform("amounts", lambda n: F.greatest(n, F.lit(0.0))).alias("paths")
-        reached = arrived.where(F.array_max("amounts") > 0).select("team", "vertex", counts)
-        frontier, size = materialize_counted(reached)
-        if size == 0:
-            return levels, n_rows
-        levels.append(frontier)
-        n_rows += size
-
-
-def _sweep_back(arcs: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """(vertex, dependency), summed over the roots whose searches gave the levels."""
-    paths = F.col("paths")
-    zeros = F.array_repeat(F.lit(0.0), _TEAM_SIZE)
-    credits = F.zip_with("dependencies", paths, lambda d, n: F.zeroifnull(F.try_divide(1 + d, n)))
-    earned = F.zip_with(paths, F.coalesce("amounts", zeros), lambda n, credit: n * credit)
-    settled = [levels[-1].withColumn("dependencies", zeros)]
+        seen = reduce(DataFrame.union, (level.rows for level in levels[-2:]))
+        arrived = _send(arcs, levels[-1], onward, seen).agg(
+            F.when(F.count("paths") == 0, F.sum("amount")).alias("paths")
+        )
+        reached = Level(*materialize_counted(arrived.where(F.col("paths").isNotNull())))
+        if not reached.size:
+            return levels
+        levels.append(reached)
+
+
+def _sweep_back(arcs: DataFrame, levels: list[Level]) -> DataFrame:
+    """Each root's `dependency` on every vertex that it reaches."""
+    credit = F.col("n_twins") * (1 + F.col("dependency")) / F.col("paths")
+    dependency = (F.max("paths") * F.coalesce(F.sum("amount"), F.lit(0.0))).alias("dependency")
+    settled = [Level(levels[-1].rows.withColumn("dependency", F.lit(0.0)), levels[-1].size)]
     for level in reversed(levels[1:-1]):
-        credited = level.join(_add_up(_to_neighbours(arcs, settled[-1], credits)), _STATE, "left")
-        settled.append(materialize(credited.select(*level.columns, earned.alias("dependencies"))))
-
-    of_team = F.aggregate("dependencies", F.lit(0.0), lambda total, one: total + one)
-    by_vertex = reduce(DataFrame.union, settled).groupBy("vertex")
-    return materialize(by_vertex.agg(F.sum(of_team).alias("dependency")))
-
-
-def _to_neighbours(arcs: DataFrame, level: DataFrame, amounts: Column) -> DataFrame:
-    sending = level.withColumn("amounts", amounts).join(arcs, "vertex")
-    return sending.select("team", F.col("neighbour").alias("vertex"), "amounts")
-
-
-def _add_up(messages: DataFrame) -> DataFrame:
-    """Sum the arrays `amounts` position by position, for each team and vertex."""
-    sums = ", ".join(f"sum(amounts[{lane}])" for lane in range(_TEAM_SIZE))
-    return messages.groupBy(*_STATE).agg(F.expr(f"array({sums})").alias("amounts"))
-
-
-def _dependencies_by_root(links: DataFrame, roots: DataFrame) -> DataFrame:
-    context = links.sparkSession.sparkContext
-    ends = np.stack([column.to_numpy() for column in links.toArrow().columns])
-    ids, dense_ends = np.unique(ends, return_inverse=True)
-    tails, heads = dense_ends.ravel(), dense_ends.reshape(ends.shape)[::-1].ravel()
-    order = np.lexsort((heads, tails))
-    offsets = np.searchsorted(tails[order], np.arange(len(ids) + 1))
-    graph = context.broadcast((ids, offsets, heads[order].astype(np.int32)))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vertex_ids, starts, neighbours = graph.value
-        totals, seen = np.zeros(len(vertex_ids)), np.zeros(len(vertex_ids), np.int64)
-        for batch in batches:
-            own_roots = np.searchsorted(vertex_ids, batch["vertex"].to_numpy())
-            for first in range(0, len(own_roots), _TEAM_SIZE):
-                team = own_roots[first : first + _TEAM_SIZE]
-                reached, levels = _search_levels(starts, neighbours, team, seen)
-                totals[reached] += sum(
-                    _dependencies_of(root, bit, levels, len(reached))
-                    for bit, root in enumerate(np.searchsorted(reached, team))
-                )
-        used = totals > 0
-        yield pa.record_batch({"vertex": vertex_ids[used], "dependency": totals[used]})
-
-    shares = roots.repartition(context.defaultParallelism, "vertex").sortWithinPartitions("vertex")
-    return shares.mapInArrow(search, "vertex bigint, dependency double")
-
-
-def _search_levels(
-    starts: np.ndarray, neighbours: np.ndarray, roots: np.ndarray, seen: np.ndarray
-) -> tuple[np.ndarray, list[Arcs]]:
-    """The vertices that a team reaches, and per level the arcs that lead to one for the first time.
-
-    Arcs name vertices by their position among the reached ones, and `seen` is lent and returned
-    all zero. That way a search of a small component costs nothing for the rest of the graph.
+        credited = _send(arcs, settled[-1], credit, level.rows)
+        rows = credited.agg(F.max("paths").alias("paths"), dependency)
+        settled.append(Level(materialize(rows.where(F.col("paths").isNotNull())), level.size))
+    return reduce(DataFrame.union, (level.rows for level in settled))
+
+
+def _send(arcs: DataFrame, senders: Level, amount: Column, present: DataFrame) -> GroupedData:
+    """Group the amounts sent along the arcs with the `paths` already present at their ends.
+
+    Rows are dealt by root. If Spark finds the arcs small enough to broadcast, the amounts are then
+    added up where they arise and never shuffled.
     """
-    frontier, searches = roots, 1 << np.arange(len(roots))
-    frontiers, levels = [], []
-    while len(frontier):
-        seen[frontier] |= searches
-        ends = starts[frontier + 1]
-        degree = ends - starts[frontier]
-        origin = np.repeat(np.arange(len(frontier)), degree)
-        heads = neighbours[(ends - degree.cumsum())[origin] + np.arange(len(origin))]
-        firsts = searches[origin] & ~seen[heads]
-        used = np.flatnonzero(firsts)
-        frontiers.append(frontier)
-        levels.append(Arcs(frontier[origin[used]], heads[used], firsts[used]))
-
-        frontier, arrival = np.unique(heads[used], return_inverse=True)
-        searches = np.zeros(len(frontier), np.int64)
-        np.bitwise_or.at(searches, arrival, firsts[used])
-
-    reached = np.unique(np.concatenate(frontiers))
-    seen[reached] = np.arange(len(reached))
-    for arcs in levels:
-        arcs.tails[:], arcs.heads[:] = seen[arcs.tails], seen[arcs.heads]
-    seen[reached] = 0
-    return reached, levels
-
-
-def _dependencies_of(root: int, bit: int, levels: list[Arcs], n_vertices: int) -> np.ndarray:
-    """How much one root depends on each vertex, along the arcs that carry its bit."""
-    paths, dependency = np.zeros((2, n_vertices))
-    paths[root] = 1.0
-    steps = []
-    for arcs in levels:
-        own = np.flatnonzero(arcs.searches & (1 << bit) != 0)
-        tails, heads = arcs.tails[own].astype(np.intp), arcs.heads[own].astype(np.intp)
-        np.add.at(paths, heads, paths[tails])
-        steps.append((tails, heads))
-    for tails, heads in reversed(steps[1:]):
-        np.add.at(dependency, tails, paths[tails] / paths[heads] * (1 + dependency[heads]))
-    return dependency
+    n_tasks = min(math.ceil(senders.size / ROWS_PER_TASK) or 1, full_width(arcs))
+    no_value = F.lit(None).cast("double")
+    sent = senders.rows.repartition(n_tasks, "root").join(arcs, "vertex")
+    waiting = present.repartition(n_tasks, "root").withColumn("amount", no_value)
+    arriving = sent.select("root", "neighbour", no_value, amount)
+    return waiting.union(arriving).groupBy("root", "vertex")

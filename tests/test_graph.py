@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from quirelake.operators import betweenness, coauthors
 from tests import brute_force
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 MEMBERS = "paper_id string, author string"
-BOTH_METHODS = pytest.mark.parametrize("max_broadcast_edges", [1000, 0], ids=["roots", "joins"])
+BOTH_JOINS = pytest.mark.parametrize("max_broadcast", ["10m", "-1"], ids=["broadcast", "shuffle"])
 
 
 def edge_frame(spark, pairs):
     return frame(spark, "source string, target string, weight bigint", [(*p, 1) for p in pairs])
 
 
-def centrality_of(spark, pairs, **options):
-    rows = betweenness.centrality(edge_frame(spark, pairs), **options).collect()
+def centrality_of(spark, pairs, max_broadcast="10m", **options):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": max_broadcast}):
+        rows = betweenness.centrality(edge_frame(spark, pairs), **options).collect()
     return {row.author: row.betweenness for row in rows}
 
 
@@ -59,23 +60,24 @@ def test_added_edges_are_the_difference(spark, members):
     assert_rows(added, [(*pair, n) for pair, n in expected.items()])
 
 
-@BOTH_METHODS
+@BOTH_JOINS
 @pytest.mark.parametrize(
     ("pairs", "expected"),
     [
         (["ab"], {"a": 0, "b": 0}),
         (["ab", "bc"], {"a": 0, "b": 1, "c": 0}),
         (["ab", "bc", "cd", "ad"], dict.fromkeys("abcd", 1 / 6)),
+        (["ab", "ac", "bc", "bd", "cd"], {"a": 0, "b": 1 / 6, "c": 1 / 6, "d": 0}),
     ],
-    ids=["edge", "path", "cycle"],
+    ids=["edge", "path", "cycle", "twins"],
 )
-def test_closed_forms(spark, pairs, expected, max_broadcast_edges):
-    found = centrality_of(spark, pairs, max_broadcast_edges=max_broadcast_edges)
+def test_closed_forms(spark, pairs, expected, max_broadcast):
+    found = centrality_of(spark, pairs, max_broadcast)
     assert found == pytest.approx(expected)
 
 
-@BOTH_METHODS
-def test_betweenness_counts_paths_through_each_vertex(spark, max_broadcast_edges):
+@BOTH_JOINS
+def test_betweenness_counts_paths_through_each_vertex(spark, max_broadcast):
     pairs = [*random.Random(2).sample(list(combinations("abcdefghijklmn", 2)), 26), "xy", "yz"]
     graph = brute_force.adjacency(pairs)
     searches = {vertex: brute_force.shortest_paths(graph, vertex) for vertex in graph}
@@ -85,7 +87,7 @@ def test_betweenness_counts_paths_through_each_vertex(spark, max_broadcast_edges
         if via in distance and end in distance and distance[via] + onward[end] == distance[end]:
             share = n_paths[via] * n_onward[end] / n_paths[end]
             expected[via] += share / ((len(graph) - 1) * (len(graph) - 2))
-    found = centrality_of(spark, pairs, max_broadcast_edges=max_broadcast_edges)
+    found = centrality_of(spark, pairs, max_broadcast)
     assert found == pytest.approx(expected)
 
 
@@ -99,7 +101,7 @@ def test_exact_betweenness_of_many_small_components(spark):
 
 
 def test_sampled_roots_give_the_same_estimate_in_several_sweeps(spark, monkeypatch):
-    monkeypatch.setattr(betweenness, "ROWS_PER_SWEEP", 400)
     pairs = random.Random(3).sample(list(combinations(map(str, range(200)), 2)), 2000)
-    by_joins = centrality_of(spark, pairs, max_roots=150, max_broadcast_edges=0)
-    assert by_joins == pytest.approx(centrality_of(spark, pairs, max_roots=150))
+    at_once = centrality_of(spark, pairs, max_roots=150)
+    monkeypatch.setattr(betweenness, "ROWS_PER_SWEEP", 12_000)
+    assert centrality_of(spark, pairs, max_roots=150) == pytest.approx(at_once)
