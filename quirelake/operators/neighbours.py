@@ -26,9 +26,14 @@ _ITEMS_PER_STEP = 8192
 _QUERIES_PER_STEP = 256
 
 
+def cosine(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """The cosine of every query with every item."""
+    return unit_rows(queries) @ unit_rows(items).T
+
+
 def shifted_cosine(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
     """1 + cosine, from 0 to 2."""
-    return 1 + unit_rows(queries) @ unit_rows(items).T
+    return 1 + cosine(queries, items)
 
 
 def cosine_score(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -71,13 +76,15 @@ def nearest(
     return best.select("query_id", "rank", "item_id", "score")
 
 
-def similar_items(seeds: DataFrame, items: DataFrame, k: int = 5) -> DataFrame:
+def similar_items(
+    seeds: DataFrame, items: DataFrame, k: int = 5, measure: Measure = cosine_score
+) -> DataFrame:
     """Per distinct seed among the items: `similar`, its k nearest less itself, best first.
 
     Both sides name their ids item_id. The array's elements are (item_id, score).
     """
     queries = items.join(seeds.select("item_id").distinct(), "item_id", "left_semi")
-    found = nearest(queries.withColumnRenamed("item_id", "query_id"), items, k)
+    found = nearest(queries.withColumnRenamed("item_id", "query_id"), items, k, measure)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "item_id", "score")))
     return (
         found.where(F.col("item_id") != F.col("query_id"))

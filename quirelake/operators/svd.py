@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.vectors import from_matrix
-from quirelake.operators.frames import full_width
 
 N_COMPONENTS = 100
 
@@ -31,16 +30,18 @@ def fit_directions(
     n_components: int = N_COMPONENTS,
     seed: int = 42,
     tolerance: float = 0.025,
-    max_passes: int = 12,
+    max_passes: int = 100,
 ) -> np.ndarray:
     """The leading right singular vectors of `features`, one per row, strongest first.
 
     Rows are zero where the data has fewer directions. Passes stop once the share of squared
     length that the next would add is below `tolerance` and falling; while it rises, strong
-    directions are still emerging from the noise. `featured` should be a stored table.
+    directions are still emerging from the noise. Not getting there in `max_passes` is an error.
+    `featured` should be a stored table.
     """
-    # Every task emits a whole partial product, so their number must not grow with the data.
-    rows = featured.select(*_sparse_columns()).coalesce(full_width(featured))
+    # Every task emits a whole partial product, so there is one per core, however large the data.
+    cores = featured.sparkSession.sparkContext.defaultParallelism
+    rows = featured.select(*_sparse_columns()).coalesce(cores)
     shape = (num_features, n_components + _SPARE_DIRECTIONS)
     basis, _ = _orthonormal(np.random.default_rng(seed).standard_normal(shape, np.float32))
     leading, last_gain = basis[:, :0], 0.0
@@ -54,6 +55,8 @@ def fit_directions(
         if gain <= min(tolerance, last_gain + _NOISE):
             break
         last_gain = gain
+    else:
+        raise np.linalg.LinAlgError(f"the directions did not converge in {max_passes} passes")
     directions = np.zeros((n_components, num_features))
     directions[: leading.shape[1]] = leading.T
     peaks = np.take_along_axis(directions, np.abs(directions).argmax(axis=1)[:, None], axis=1)
@@ -92,7 +95,8 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
             column_lengths = np.bincount(columns, minlength=len(total))
             total += _multiply(column_lengths, row_numbers[by_column], values[by_column], projected)
         starts = range(0, len(total), _FEATURES_PER_BLOCK)
-        yield _block_rows({start: total[start : start + _FEATURES_PER_BLOCK] for start in starts})
+        parts = {start: total[start : start + _FEATURES_PER_BLOCK] for start in starts}
+        yield _block_rows({start: part for start, part in parts.items() if part.any()})
 
     def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -103,11 +107,12 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
 
     schema = "start int, block binary"
     summed = rows.mapInArrow(partial_product, schema).repartition("start")
-    blocks = summed.mapInArrow(add_blocks, schema).toArrow().sort_by("start")
+    blocks = summed.mapInArrow(add_blocks, schema).toArrow()
     shared.destroy()
-    if not blocks.num_rows:
-        return np.zeros_like(basis)
-    return np.concatenate([block for _, block in _blocks(blocks)]).reshape(basis.shape)
+    product = np.zeros(basis.shape, np.float32)
+    for start, block in _blocks(blocks):
+        product[start : start + _FEATURES_PER_BLOCK] = block.reshape(-1, basis.shape[1])
+    return product
 
 
 def _block_rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:

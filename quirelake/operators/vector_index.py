@@ -2,34 +2,23 @@
 
 See Jégou, Douze and Schmid, "Product quantization for nearest neighbor search" (2011). A query is
 compared exactly, but only with the items in the cells whose centroids it resembles most. How many
-cells that takes depends on how dense the data is, so the index measures it when it is built.
+cells that takes depends on the data; `calibrated` measures it with queries of the caller's choice.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.vectors import from_matrix, to_matrix, unit_rows
 from quirelake.operators.clustering import fit_centroids, with_nearest_centroid
-from quirelake.operators.frames import full_width
 from quirelake.operators.neighbours import nearest
-from quirelake.operators.sampling import uniform_draw
 from quirelake.sources.scratch import materialize, materialize_counted
 
-MAX_CELLS = 4096
-# However easy the data looks, a query meets this many items, and this many average cells' worth.
-MIN_CANDIDATES = 100
-MIN_CELLS = 8
-
-_TRAINING_POINTS_PER_CELL = 40
-_TRAINING_ITERATIONS = 6
-_TRIAL_QUERIES = 200
-_TRIAL_NEIGHBOURS = 10
-
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
@@ -44,35 +33,40 @@ class VectorIndex:
     n_candidates: int
 
     @classmethod
-    def build(cls, items: DataFrame, recall: float = 0.95, seed: int = 42) -> "VectorIndex":
-        """Index usable (item_id, vector) rows so that about `recall` of true neighbours are found.
-
-        There are about as many cells as items in a cell. They are learnt from a sample, and every
-        item is then placed in one. Files are sorted by cell, so that a search can skip the cells
-        that it does not probe.
+    def build(
+        cls, items: DataFrame, probe_depth: float = 1.5, iterations: int = 10, seed: int = 42
+    ) -> "VectorIndex":
+        """Index usable (item_id, vector) rows in about as many cells as a cell has items.
+
+        The cells are fitted on all items, in up to `iterations` of k-means. Of c cells, a query
+        probes the items of `probe_depth * sqrt(c)` average ones. Files are sorted by cell, so that
+        a search can skip the others.
         """
         direction = F.arrow_udf(_unit, "array<double>")("vector").alias("vector")
         unit, n_items = materialize_counted(items.select("item_id", direction))
-        n_cells = min(max(math.isqrt(n_items), 2), MAX_CELLS)
-        draw = uniform_draw(F.col("item_id"), seed)
-        training = unit.where(draw * n_items < n_cells * _TRAINING_POINTS_PER_CELL)
+        n_cells = max(math.isqrt(n_items), 2)
         # Random seeds follow the data's density, which makes cells of similar size.
-        centroids = fit_centroids(
-            training.coalesce(full_width(unit)), n_cells, seed, _TRAINING_ITERATIONS, "random"
-        )
+        centroids = fit_centroids(unit, n_cells, seed, iterations, "random")
 
         placed = with_nearest_centroid(unit, centroids).withColumnRenamed("cluster", "cell")
         placed = materialize(placed.drop("distance").sortWithinPartitions("cell"))
         counted = placed.groupBy("cell").count().toArrow()
         sizes = np.zeros(len(centroids), np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        return cls(placed, centroids, sizes, math.ceil(probe_depth * n_items / math.sqrt(n_cells)))
 
-        n_candidates = max(MIN_CANDIDATES, MIN_CELLS * n_items // n_cells)
-        if n_candidates < n_items:
-            held_out = placed.where((1 - draw) * n_items < _TRIAL_QUERIES)
-            depths = _neighbour_depths(held_out, placed, centroids, sizes)
-            n_candidates = max(n_candidates, int(np.quantile(depths, recall)) + 1)
-        return cls(placed, centroids, sizes, n_candidates)
+    def calibrated(self, trials: DataFrame, k: int, recall: float = 0.95) -> "VectorIndex":
+        """The index probing just deep enough to find `recall` of some queries' true k neighbours.
+
+        This costs an exact search for the `trials`, which should be a few hundred rows of query_id
+        and vector. Do it once and store the result.
+        """
+        asked = trials.toArrow()
+        found = nearest(trials, self.items.drop("cell"), k).join(self.items, "item_id")
+        trial, cell = found.select("query_id", "cell").toArrow().columns
+        ahead = _items_ahead(to_matrix(asked["vector"]), self.centroids, self.sizes)
+        depths = ahead[pc.index_in(trial, asked["query_id"]).to_numpy(), cell.to_numpy()]
+        return replace(self, n_candidates=int(np.quantile(depths, recall)) + 1)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Like `nearest`, within the probed cells. A query gets k items unless there are fewer."""
@@ -97,18 +91,5 @@ def _items_ahead(queries: np.ndarray, centroids: np.ndarray, sizes: np.ndarray)
     return ahead
 
 
-def _neighbour_depths(
-    sample: DataFrame, placed: DataFrame, centroids: np.ndarray, sizes: np.ndarray
-) -> np.ndarray:
-    """Search exactly for a few items, and tell how many items lie ahead of each true neighbour."""
-    vectors = to_matrix(sample.select("vector").limit(2 * _TRIAL_QUERIES).toArrow()["vector"])
-    trials = pa.table({"query_id": np.arange(len(vectors)), "vector": from_matrix(vectors)})
-    # Only the neighbours' cells matter, so those serve as ids. The first neighbour is the item.
-    cells = placed.select(F.col("cell").alias("item_id"), "vector")
-    found = nearest(placed.sparkSession.createDataFrame(trials), cells, _TRIAL_NEIGHBOURS + 1)
-    trial, cell = found.where(F.col("rank") > 1).select("query_id", "item_id").toArrow().columns
-    return _items_ahead(vectors, centroids, sizes)[trial.to_numpy(), cell.to_numpy()]
-
-
 def _unit(vectors: pa.Array) -> pa.Array:
     return from_matrix(unit_rows(to_matrix(vectors)))

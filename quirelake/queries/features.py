@@ -71,7 +71,7 @@ def truncated_svd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save 20 centroids of the company vectors, and label each by the saved ones."""
-    points = company_vectors(spread(read_input(spark, data_dir, "companies")))
+    points = materialize(company_vectors(spread(read_input(spark, data_dir, "companies"))))
     table = Lake.fresh(spark)[lakehouse.CENTROIDS]
     models.save_matrix(table, clustering.fit_centroids(points))
     labelled = clustering.with_nearest_centroid(points, models.load_matrix(table))
