@@ -1,21 +1,32 @@
 """JSON whose shape varies from row to row, read through Spark's variant type."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quirelake.functions.arrays import let
 
-_END_MARK = "end of document"
+
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Make `parse_json` accept an object that repeats a field, keeping the last value.
+
+    Spark offers this only as a setting of the session, so every operator that parses calls it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_json(text: Column) -> Column:
     """Parse text that is exactly one JSON value; anything else gives null.
 
     Spark stops reading after the first value and would take '503 retry later' for a number.
-    Parsing the text as the first of two array elements makes it read to the end.
+    Parsing the text as the first of two array elements makes it read to the end. The second is
+    the text's own digest, which no text can hold.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(pair, lambda both: F.when(text_at(both, "$[1]") == _END_MARK, at(both, "$[0]")))
+
+    def parse(source: Column, digest: Column) -> Column:
+        pair = F.try_parse_json(F.concat(F.lit("["), source, F.lit(',"'), digest, F.lit('"]')))
+        return let(pair, lambda both: F.when(text_at(both, "$[1]") == digest, at(both, "$[0]")))
+
+    return let(text, lambda source: let(F.md5(source), lambda digest: parse(source, digest)))
 
 
 def utf8_text(content: Column) -> Column:

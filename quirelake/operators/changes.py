@@ -5,6 +5,8 @@ A message's value is a JSON envelope whose payload has `op`, `before` and `after
 document's columns. The key is null where the change names no document.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ CHANGE_ORDER = ("timestamp", "partition", "offset")
 RECOMMENDATION_ACTION = "ai_recommendation"
 
 _CHANGE_COLUMNS = ("topic", *CHANGE_ORDER, "deleted")
-_FILE_FIELDS = {
+FILE_FIELDS = {
     "id": "bigint",
     "title": "string",
     "file_path": "string",
@@ -40,6 +42,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
     `row` is the row that the change is about: `before` for a delete, otherwise `after`.
     """
+    variants.allow_repeated_fields(messages.sparkSession)
     envelope = F.col("envelope")
     before, after = (variants.at(envelope, f"$.payload.{side}") for side in ("before", "after"))
     return (
@@ -67,9 +70,9 @@ def routes(messages: DataFrame) -> DataFrame:
     )
 
 
-def file_changes(messages: DataFrame) -> DataFrame:
-    """Changes to file documents, keyed by `id`."""
-    changes = _row_changes(messages).select(*_CHANGE_COLUMNS, *_fields(_FILE_FIELDS))
+def file_changes(messages: DataFrame, fields: Mapping[str, str] = FILE_FIELDS) -> DataFrame:
+    """Changes to file documents, keyed by `id`, with the source's {column: type} of `fields`."""
+    changes = _row_changes(messages).select(*_CHANGE_COLUMNS, *_fields(fields))
     return changes.fillna({"content": ""})
 
 

@@ -163,6 +163,7 @@ def storage_levels(readings: DataFrame) -> DataFrame:
 
 def logged_events(logs: DataFrame, *actions: str) -> DataFrame:
     """The rows of some actions, with `details` parsed: a variant, or null if it is not JSON."""
+    variants.allow_repeated_fields(logs.sparkSession)
     chosen = logs.where(F.col("action").isin(*actions))
     return with_computed(chosen, "details", variants.parse_json(F.col("details")))
 

@@ -5,8 +5,11 @@ parsed whole against a declared schema, because a fetch that was cut off must gi
 all rather than the records before the cut.
 """
 
+import codecs
 from collections.abc import Callable
+from contextlib import suppress
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +28,16 @@ HARVEST_PAGE_SCHEMA = """
             id: string, title: string, abstract: string, created: string, categories: string,
             submitter: string, comments: string, `journal-ref`: string, `report-no`: string,
             authors: struct<author: array<struct<
-                keyname: string, forenames: string, affiliation: string>>>,
+                keyname: string, forenames: string, affiliation: array<string>>>>,
             version: array<struct<_version: string, date: string>>>>>>>"""
 FEED_PAGE_SCHEMA = """
     entry array<struct<id: string, updated: string, author: array<struct<name: string>>>>"""
 READING_SCHEMA = "struct<used_disk_gb: variant, free_disk_gb: variant>"
 
-# What XML allows after the root element: white space, comments and processing instructions.
-_XML_EPILOGUE = r"(?s)^(?:[ \t\r\n]++|<!--.*?-->|<\?.*?\?>)*+\z"
+# Character data, comments and processing instructions, inside which nothing is a tag.
+_OPAQUE = r"!\[CDATA\[.*?\]\]>|!--.*?-->|\?.*?\?>"
+_DECLARED_ENCODING = r"""\A<\?xml\s[^>]*?encoding\s*=\s*["']([A-Za-z][\w.-]*)["']"""
+_UTF16_MARKS = (codecs.BOM_UTF16_BE, codecs.BOM_UTF16_LE)
 
 
 def harvest_records(landed: DataFrame, element: str = "preprint") -> DataFrame:
@@ -87,6 +92,7 @@ def feed_entries(landed: DataFrame) -> DataFrame:
 
 def storage_readings(landed: DataFrame) -> DataFrame:
     """One row per disk reading that has a number for both used and free gigabytes."""
+    variants.allow_repeated_fields(landed.sparkSession)
     reading = variants.parse_json(variants.utf8_text(F.col("content"))).try_cast(READING_SCHEMA)
     return (
         landed.where(F.col("folder") == STORAGE_FOLDER)
@@ -103,6 +109,7 @@ def storage_readings(landed: DataFrame) -> DataFrame:
 
 def failed_fetches(landed: DataFrame) -> DataFrame:
     """The pages and readings that the parsers above skip, and why, so they can be fetched again."""
+    variants.allow_repeated_fields(landed.sparkSession)
     folder, content = F.col("folder"), F.col("content")
     is_harvest, is_feed = folder == HARVEST_FOLDER, folder.startswith(f"{FEED_FOLDER}/")
 
@@ -125,14 +132,52 @@ def failed_fetches(landed: DataFrame) -> DataFrame:
 
 
 def _from_page(root: str, schema: str, pick: Callable[[Column], Column]) -> Column:
-    """What `pick` takes from a file's XML, or null if the XML is not well-formed."""
+    """What `pick` takes from a file's XML, or null if the XML is not well-formed.
+
+    Elements are known by their local names, whatever their namespace prefix.
+    """
 
     def parse(text: Column) -> Column:
         options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_malformed"}
         page = F.from_xml(text, f"{schema}, _malformed string", options)
         picked = let(page, lambda parsed: F.when(parsed["_malformed"].isNull(), pick(parsed)))
-        # Spark's parser stops at the end of the root element and never sees what follows it.
-        after_root = F.regexp_extract(text, rf"(?s)</{root}\s*>(.*)", 1)
-        return F.when(after_root.rlike(_XML_EPILOGUE), picked)
+        return F.when(_ends_with_root(text, root), picked)
+
+    prefix = rf"(?s)<(?:({_OPAQUE})|(/?)[^\s<>/:!?]++:)"
+    return let(F.regexp_replace(_xml_text(F.col("content")), prefix, "<$1$2"), parse)
+
+
+def _ends_with_root(text: Column, root: str) -> Column:
+    """Whether nothing of substance follows the root element, where Spark's parser stops."""
+
+    def check(markup: Column) -> Column:
+        tags = F.regexp_extract_all(markup, F.lit(rf"<(/?){root}(?:\s[^>]*)?(?<!/)>"), 1)
+        # The depth turns null at any tag after the one that closes the root.
+        depth = F.aggregate(
+            F.slice(tags, 2, 2**30),
+            F.lit(1),
+            lambda depth, slash: F.when(depth > 0, depth + F.when(slash == "/", -1).otherwise(1)),
+        )
+        closes_last = markup.rlike(rf"</{root}\s*>[ \t\r\n]*\z")
+        return depth + closes_last.cast("int") > 0
+
+    return let(F.regexp_replace(text, rf"(?s)<(?=!(\[)|)(?:{_OPAQUE})", "$1"), check)
+
+
+def _xml_text(content: Column) -> Column:
+    """A page's characters, by its byte order mark or declaration, or null if it has none such."""
+    head = F.make_valid_utf8(F.substring(content, 1, 200).cast("string"))
+    declared = F.upper(F.regexp_extract(head, _DECLARED_ENCODING, 1))
+    encoding = F.when(F.substring(content, 1, 2).isin(*_UTF16_MARKS), "UTF-16").otherwise(declared)
+    is_utf8 = encoding.isin("", "UTF-8")
+
+    def decode(data: bytes | None, name: str | None) -> str | None:
+        with suppress(LookupError, ValueError):
+            return data and data.decode(name)
+
+    @F.arrow_udf("string")
+    def transcode(contents: pa.Array, encodings: pa.Array) -> pa.Array:
+        return pa.array(map(decode, contents.to_pylist(), encodings.to_pylist()), pa.string())
 
-    return let(variants.utf8_text(F.col("content")), parse)
+    as_utf8 = F.ltrim(variants.utf8_text(content), F.lit(codecs.BOM_UTF8.decode()))
+    return F.when(is_utf8, as_utf8).otherwise(transcode(F.when(~is_utf8, content), encoding))

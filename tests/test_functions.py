@@ -7,7 +7,7 @@ from contextlib import closing
 from datetime import date, datetime
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -49,6 +49,14 @@ def test_stemmer_leaves_other_words_alone(word):
     assert stem(word) == word
 
 
+# SQLite sees no ending in a word that is nothing else; the published rules do.
+BARE_ENDINGS = {"eed": "eed", "ies": "i", "sses": "ss"}
+
+
+def test_stemmer_follows_the_rules_for_bare_endings():
+    assert {word: stem(word) for word in BARE_ENDINGS} == BARE_ENDINGS
+
+
 @settings(max_examples=1000, deadline=None, derandomize=True)
 @given(
     root=st.text("aeioucdlnrstwz", min_size=3, max_size=8),
@@ -56,6 +64,7 @@ def test_stemmer_leaves_other_words_alone(word):
 )
 def test_stemmer_agrees_with_sqlite(root, suffixes):
     word = root + "".join(suffixes)
+    assume(word not in BARE_ENDINGS)
     with closing(sqlite3.connect(":memory:")) as database:
         database.execute("CREATE VIRTUAL TABLE texts USING fts5(text, tokenize = porter)")
         database.execute("CREATE VIRTUAL TABLE terms USING fts5vocab(texts, row)")
