@@ -122,7 +122,9 @@ def catalog_entries(stored: DataFrame) -> DataFrame:
     return last_per_key(entries, CATALOG_KEY, UPLOAD_ORDER).drop(*UPLOAD_ORDER)
 
 
-def upsert_catalog(catalog: DataFrame, entries: DataFrame, now: datetime) -> DataFrame:
+def upsert_catalog(
+    catalog: DataFrame, entries: DataFrame, now: datetime, reserved_ids: DataFrame | None = None
+) -> DataFrame:
     """Merge entries into the catalog. A known file keeps its id, content and times."""
     return upsert(
         catalog,
@@ -130,6 +132,7 @@ def upsert_catalog(catalog: DataFrame, entries: DataFrame, now: datetime) -> Dat
         CATALOG_KEY,
         update=["file_path", "file_size", "topic_id", "life_circle_id"],
         id_column="id",
+        reserved_ids=reserved_ids,
     )
 
 

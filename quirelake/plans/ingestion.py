@@ -9,9 +9,9 @@ from quirelake.functions.dates import moment, utc_now
 from quirelake.operators import uploads
 from quirelake.operators.frames import attach
 from quirelake.operators.merge import last_per_key
-from quirelake.plans.runs import overwrite_all
+from quirelake.plans.runs import concurrently
 from quirelake.sources.inputs import SCHEMAS, spread
-from quirelake.sources.lake import Lake
+from quirelake.sources.lake import Lake, Table
 from quirelake.sources.objects import put_objects
 from quirelake.sources.scratch import materialize
 
@@ -95,9 +95,28 @@ def ingest_uploads(
     why_not = F.when(F.col("user_known"), "the file cannot be read").otherwise("unknown user")
     rejects = found.where(~eligible).select("file_name", "external_uid", why_not.alias("reason"))
     failed = outcomes.where(~is_stored).select("file_name", "external_uid", "error")
-    catalog = lake[CATALOG].read_or_empty(SCHEMAS[CATALOG])
-    merged = uploads.upsert_catalog(catalog, entries, utc_now())
-    overwrite_all(lake, {CATALOG: merged, REJECTS: rejects.union(failed)})
-
-    held = catalog.select(*uploads.CATALOG_KEY, F.lit("update").alias("action")).distinct()
+    held, _ = concurrently(
+        lake.spark,
+        lambda: _merge_into_catalog(lake[CATALOG], entries),
+        lambda: lake[REJECTS].overwrite(rejects.union(failed)),
+    )
+    held = held.withColumn("action", F.lit("update"))
     return attach(entries, held, uploads.CATALOG_KEY, "left").fillna({"action": "insert"})
+
+
+def _merge_into_catalog(table: Table, entries: DataFrame) -> DataFrame:
+    """Rewrite the months that hold the entries' files, and return the keys that were there before.
+
+    A file keeps its creation time, so it stays in its month, and new files all go to this one.
+    """
+    catalog, now = table.read_or_empty(SCHEMAS[CATALOG]), utc_now()
+    month = F.coalesce(F.year("created_at") * 100 + F.month("created_at"), F.lit(0))
+    matched = attach(catalog, entries, uploads.CATALOG_KEY, "left_semi")
+    held = materialize(matched.select(*uploads.CATALOG_KEY, month.alias("month")))
+    touched = {row.month for row in held.select("month").distinct().collect()}
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return uploads.upsert_catalog(stored, entries, now, reserved_ids=catalog.select("id"))
+
+    table.update(merge, month, touched | {now.year * 100 + now.month}, SCHEMAS[CATALOG])
+    return held.drop("month").distinct()

@@ -1,34 +1,56 @@
-"""Expire old rows of the application logs."""
+"""Keep the application logs by day, and expire the old days."""
 
+import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.dates import moment
+from quirelake.sources.inputs import SCHEMAS
 from quirelake.sources.lake import Table
 from quirelake.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 LOGS = "activity_logs"
 RETENTION_DAYS = 210
 
 
+def log_day() -> Column:
+    """The partition of a log row: its day as the number yyyyMMdd, or 0 if it is undated."""
+    at = F.col("created_at")
+    return F.coalesce(F.year(at) * 10_000 + F.month(at) * 100 + F.dayofmonth(at), F.lit(0))
+
+
+def append_logs(logs: Table, rows: DataFrame) -> int:
+    """Add rows to the log table, in the partitions that let a purge drop whole days."""
+    return logs.append(rows, log_day())
+
+
 def purge_logs(logs: Table, as_of: date, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Delete the rows created more than `retention_days` before a day; undated rows stay.
 
-    Returns per source database the rows deleted, the rows kept and the oldest time kept. Only
-    the folders that hold expired rows are rewritten, which for a log that is appended to daily
-    is a small part of it.
+    Returns per source database the rows deleted, the rows kept and the oldest time kept. Expired
+    days are dropped and no other day is rewritten. Afterwards no version of the table returns an
+    expired row; files that earlier runs wrote for those rows are logged for storage expiry.
     """
     cutoff = moment(as_of - timedelta(days=retention_days))
-    created_at = F.col("created_at")
-    keep = created_at.isNull() | (created_at >= cutoff)
-    figures = (
-        F.count_if(~keep).alias("n_deleted"),
-        F.count_if(keep).alias("n_kept"),
-        F.min(F.when(keep, created_at)).alias("oldest_kept"),
+    keep = F.col("created_at").isNull() | (F.col("created_at") >= cutoff)
+    days = materialize(
+        logs.read()
+        .groupBy("source_db", log_day().alias("day"), keep.alias("kept"))
+        .agg(F.count("*").alias("n"), F.min("created_at").alias("oldest"))
+    )
+    expired = {row.day for row in days.where(~F.col("kept")).select("day").distinct().collect()}
+    if expired:
+        logs.update(lambda rows: rows.where(keep), log_day(), expired, SCHEMAS[LOGS])
+    for folder in logs.forget_history():
+        logger.warning("no longer in use, and left for storage expiry: %s", folder)
+
+    kept, n_rows = F.col("kept"), F.col("n")
+    return days.groupBy("source_db").agg(
+        F.sum(F.when(kept, 0).otherwise(n_rows)).alias("n_deleted"),
+        F.sum(F.when(kept, n_rows).otherwise(0)).alias("n_kept"),
+        F.min(F.when(kept, F.col("oldest"))).alias("oldest_kept"),
     )
-    report = materialize(logs.read().groupBy("source_db").agg(*figures))
-    logs.retain(keep)
-    logs.discard_replaced()
-    return report

@@ -12,7 +12,7 @@ from quirelake.operators import bronze, cleaning, silver, tfidf
 from quirelake.plans import lakehouse
 from quirelake.plans.runs import Run
 from quirelake.sources import bulk, pages
-from quirelake.sources.inputs import read_input, spread
+from quirelake.sources.inputs import SCHEMAS, read_input, spread
 from quirelake.sources.lake import Lake
 
 HARVEST_WINDOW = (date(2025, 10, 22), date(2025, 10, 23))
@@ -51,7 +51,26 @@ def harvest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the harvest into the three bronze tables, and return the merged papers."""
     run = Run(_bronze_lake(spark, data_dir))
     lakehouse.harvest_to_bronze(run, _landed(spark, data_dir))
-    return run.lake[lakehouse.PAPERS].read()
+    return lakehouse.read_bronze(run.lake, lakehouse.PAPERS)
+
+
+def harvest_incremental_load(
+    spark: SparkSession, data_dir: str, late_day: date = date(2025, 10, 25)
+) -> DataFrame:
+    """Load the harvest in four runs, and return what each run did to the papers on its new pages.
+
+    The first run finds the pages from before `late_day`, the second also those after it, the third
+    all of them, and the fourth nothing new.
+    """
+    lake, landed = _bronze_lake(spark, data_dir), _landed(spark, data_dir)
+    day, everything = F.col("modified_at").cast("date"), F.lit(True)
+    for number, arrived in enumerate([day < late_day, day != late_day, everything, everything], 1):
+        run = Run(lake, str(number))
+        lakehouse.harvest_to_bronze(run, landed.where(arrived), list_changes=True)
+    paper_columns = SCHEMAS[lakehouse.PAPERS].partition(",")[2]
+    schema = f"run_id string, id string, action string, n_records bigint, {paper_columns}"
+    changes = lake[lakehouse.HARVEST_CHANGES].read_or_empty(schema)
+    return changes.select(F.col("run_id").cast("int").alias("run"), *changes.columns[1:])
 
 
 def feed_recent_entries(spark: SparkSession, data_dir: str, after: date = FEED_CUTOFF) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quirelake.operators.bronze import current_papers
 from quirelake.operators.embedding import Encoder, HashingEncoder
+from quirelake.operators.usage import KEYWORD_SEARCH
 from quirelake.queries.network import COAUTHOR_EDGES_SQL
 from quirelake.queries.usage import SEARCHES
 from quirelake.sources.inputs import read_input
@@ -118,7 +119,9 @@ def harvest_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches and failures per keyword, as counted from a stream of all log rows."""
     lake, logs = Lake.fresh(spark), read_input(spark, data_dir, "activity_logs")
-    aggregates.stream_search_counts(_backfill(logs, lake, "id"), lake)
+    searches = logs.where(F.col("action") == KEYWORD_SEARCH)
+    searches = searches.select("id", "action", "details", "created_at")
+    aggregates.stream_search_counts(_backfill(searches, lake, "id"), lake)
     return aggregates.search_counts(lake).read()
 
 
@@ -131,7 +134,7 @@ SEARCH_COUNTS_STREAM_SQL = f"""
 def coauthor_edges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-authorship edges, as built up from a stream of all author rows."""
     lake, authors = Lake.fresh(spark), read_input(spark, data_dir, "paper_authors")
-    aggregates.stream_coauthor_edges(_backfill(authors, lake, "id"), lake)
+    aggregates.stream_coauthor_edges(_backfill(authors.drop("affiliation"), lake, "id"), lake)
     return aggregates.coauthor_edges(lake).read()
 
 

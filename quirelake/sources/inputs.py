@@ -38,6 +38,14 @@ SCHEMAS = {
         request_id bigint, endpoint string, query_text string, page_number int, location string,
         min_year int, max_year int, min_capital double, max_capital double,
         vector array<double>""",
+    "impact_measures": """
+        id bigint, paper_id string, conference string, n_citations bigint,
+        counted_at timestamp_ntz, venue string, kind string, weight double""",
+    "word_lexicon": "id bigint, word string, frequency bigint, is_stop boolean",
+    "search_phrases": "id bigint, query_text string, created_at timestamp_ntz",
+    "mail_events": """
+        id bigint, campaign_id bigint, subject string, email string, status string,
+        metadata struct<target: string, device: string>, created_at timestamp_ntz""",
 }
 
 

@@ -1,20 +1,20 @@
 """Tables that jobs can safely replace while they, or others, are reading them.
 
-Spark's own overwrite mode deletes a folder before it fills it again. Here every write goes to a
-new folder, and becomes visible only when a small numbered file lists that folder:
+Spark's own overwrite mode deletes a folder before it fills it again. Here an overwrite starts the
+folder of a new version instead, and an append adds to the latest:
 
-    <table>/data/<name>/        files written by Spark, never changed afterwards
-    <table>/versions/<n>.json   the schema and the folders of version n
+    <table>/v<n>/<name>/         files written by Spark, never changed afterwards
+    <table>/v<n>/<i>-<name>.json marks that write, the version's i-th, as complete
 
-So a failed write is never seen, a merge can read the table that it replaces, and earlier
-versions stay readable. Appends may come from several jobs; other writes assume one at a time.
+Readers ignore a write without its marker. Appends may come from several jobs at once; any other
+write must have the table to itself.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,187 +22,201 @@ from pyspark.sql.types import StructType
 
 from quirelake.sources import storage
 from quirelake.sources.inputs import SCHEMAS, input_path
-from quirelake.sources.scratch import shared_folder, write_counted
+from quirelake.sources.scratch import checkpoint_folder, shared_folder, write_counted
 
 logger = logging.getLogger(__name__)
 
-_COMMIT_ATTEMPTS = 20
+_PARTITION = "_partition"
 
 
-class Part(NamedTuple):
-    """One folder of a table. Adopted input has a full path and an unknown row count."""
+@dataclass(frozen=True)
+class Write:
+    """What a marker says. Adopted input has a full path as its folder and no row count."""
 
     folder: str
+    schema: Mapping[str, Any]
     n_rows: int | None
+    properties: Mapping[str, Any]
+    partitions: list[int] | None = None
+    replaces: list[int] = field(default_factory=list)
 
 
-@dataclass(frozen=True)
 class Version:
-    """One complete state of a table. Number 0 stands for a table that was never written."""
-
-    number: int = 0
-    schema: StructType | None = None
-    parts: Sequence[Part] = ()
-    properties: Mapping[str, Any] = field(default_factory=dict)
+    """The complete writes in one version's folder. Number 0 stands for a table never written."""
+
+    def __init__(self, spark: SparkSession, table_path: str, number: int):
+        self.number, self.path = number, f"{table_path}/v{number}"
+        self.markers = storage.list_names(spark, self.path, "*.json")
+        self._spark = spark
+
+    @cached_property
+    def writes(self) -> list[Write]:
+        """Oldest first."""
+        return [self._read(marker) for marker in self.markers]
+
+    @property
+    def schema(self) -> StructType:
+        """The columns that all its writes have."""
+        return StructType.fromJson(self._last.schema).toNullable()
+
+    @property
+    def properties(self) -> Mapping[str, Any]:
+        """What writers have noted about the table, the latest value of each name."""
+        return self._last.properties if self.markers else {}
+
+    def folders(self, only: Collection[int] | None = None, replaced: bool = False) -> list[str]:
+        """The folders with its rows, or `only` with some partitions, or with `replaced` ones."""
+        chosen, gone = [], set()
+        for write in reversed(self.writes):
+            path = write.folder if write.n_rows is None else f"{self.path}/{write.folder}"
+            if write.partitions is not None:
+                wanted = (one for one in write.partitions if only is None or one in only)
+                found = (one for one in wanted if (one in gone) == replaced)
+                chosen += [f"{path}/{_PARTITION}={one}" for one in found]
+            elif write.n_rows != 0 and not replaced:
+                chosen.append(path)
+            gone.update(write.replaces)
+        return chosen
+
+    @cached_property
+    def _last(self) -> Write:
+        return self._read(self.markers[-1])
+
+    def _read(self, marker: str) -> Write:
+        return Write(**storage.read_json(self._spark, f"{self.path}/{marker}"))
 
 
 class Table:
-    """A versioned table under one path, in any file format that Spark writes."""
+    """A versioned table under one path, in any file format that Spark writes.
+
+    A table is partitioned by giving every write the same `partition`: a never-null integer
+    expression whose value for a row never changes.
+    """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
         self.file_format = file_format
-        self._written: dict[str, storage.OwnFolder] = {}
+        self._written: list[storage.OwnFolder] = []
 
     def exists(self) -> bool:
         """Whether any version was completely written."""
-        return self._has_version(1)
+        return bool(Version(self.spark, self.path, 1).markers)
 
     def version(self, number: int | None = None) -> Version:
-        """Describe a pinned version, or by default the latest."""
+        """A pinned version, or the latest. Numbers have no gaps, so a few probes find it."""
+        latest, step = Version(self.spark, self.path, 0), 1
+        while step:
+            if (probed := Version(self.spark, self.path, latest.number + step)).markers:
+                latest, step = probed, step * 2
+            else:
+                step //= 2
         if number is None:
-            number = self._latest_number()
-            if number == 0:
-                return Version()
-        elif not self._has_version(number):
+            return latest
+        if not latest.properties.get("first_version", 1) <= number <= latest.number:
             raise FileNotFoundError(f"{self.path} has no version {number}")
-        stored = storage.read_json(self.spark, self._version_file(number))
-        parts = [Part(*part) for part in stored["parts"]]
-        return Version(number, StructType.fromJson(stored["schema"]), parts, stored["properties"])
+        return Version(self.spark, self.path, number)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read a pinned version, or by default the latest."""
         chosen = self.version(version)
-        if chosen.schema is None:
+        if not chosen.markers:
             raise FileNotFoundError(f"{self.path} has not been written yet")
-        return self.scan(chosen.parts, chosen.schema)
+        return self._scan(chosen.folders(), chosen.schema)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """Read the latest version, or no rows of `schema` if there is none."""
         if self.exists():
             return self.read()
-        return self.scan([], StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        return self._scan([], StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
-    def scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
-        """Read some of a version's folders."""
-        if not parts:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.load([self._locate(part) for part in parts])
-
-    def overwrite(self, rows: DataFrame, **properties: Any) -> int:
+    def overwrite(self, rows: DataFrame, partition: Column | None = None, **properties: Any) -> int:
         """Replace the rows and the schema. Returns the number of rows written."""
-        part = self._write(rows)
-        self._commit(rows.schema, lambda _: [part], properties)
-        return part.n_rows
+        latest = self.version()
+        following = Version(self.spark, self.path, latest.number + 1)
+        return self._write(rows, following, partition, {**latest.properties, **properties})
 
-    def append(self, rows: DataFrame, **properties: Any) -> int:
+    def append(self, rows: DataFrame, partition: Column | None = None, **properties: Any) -> int:
         """Add rows without rewriting the stored ones. Returns the number of rows added."""
-        if self.exists():
-            schema = self.read().schema
-            rows = rows.select(*schema.names).to(schema)
-        part = self._write(rows)
-        self._commit(rows.schema, lambda parts: [*parts, part], properties)
-        return part.n_rows
+        latest = self.version()
+        if not latest.markers:
+            return self._write(rows, Version(self.spark, self.path, 1), partition, properties)
+        rows = rows.select(*latest.schema.names).to(latest.schema)
+        return self._write(rows, latest, partition, {**latest.properties, **properties})
 
-    def adopt(self, path: str, schema: str) -> None:
-        """Make existing files the table's content, without copying or ever changing them."""
-        part = Part(storage.qualified(self.spark, path), None)
-        self._commit(StructType.fromDDL(schema), lambda _: [part], {})
-
-    def rewrite(self, parts: Sequence[Part], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some of the table's folders with `change` of their rows."""
-        schema = self.version().schema
-        new = self._write(change(self.scan(parts, schema)))
-        self._commit(schema, lambda old: [*(part for part in old if part not in parts), new], {})
-
-    def compact(
-        self, fold: Callable[[DataFrame], DataFrame] | None = None, max_parts: int = 8
+    def update(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        partition: Column,
+        touched: Collection[int],
+        schema: str,
     ) -> None:
-        """Once appends have left more than `max_parts` folders, merge the newest through `fold`.
+        """Replace the `touched` partitions with `change` of their rows. Others keep their files.
 
-        A folder joins the merge only if it is not much larger than the newer ones together, so a
-        row is rewritten a logarithmic number of times however long the table lives.
+        A table that is absent, or not yet wholly partitioned, is changed and written as a whole.
         """
-        older = [part for part in self.version().parts if part.n_rows is not None]
-        if len(older) <= max_parts:
-            return
-        merging = [older.pop()]
-        while older and older[-1].n_rows <= 2 * sum(part.n_rows for part in merging):
-            merging.append(older.pop())
-        if len(merging) == 1:
-            merging.append(older.pop())
-        self.rewrite(merging, fold or (lambda rows: rows.hint("rebalance")))
-
-    def retain(self, keep: Column) -> None:
-        """Delete the rows that fail a never-null condition, rewriting only folders with any."""
         latest = self.version()
-        scans = ((part, self.scan([part], latest.schema)) for part in latest.parts)
-        affected = [part for part, rows in scans if not rows.where(~keep).isEmpty()]
-        if affected:
-            self.rewrite(affected, lambda rows: rows.where(keep))
+        if latest.markers and all(write.partitions is not None for write in latest.writes):
+            rows = change(self._scan(latest.folders(only=touched), latest.schema))
+            self._write(rows, latest, partition, latest.properties, touched)
+        else:
+            self.overwrite(change(self.read_or_empty(schema)), partition)
+
+    def adopt(self, path: str, schema: str) -> None:
+        """Start the table from existing files, without copying or ever changing them."""
+        columns = StructType.fromDDL(schema).jsonValue()
+        write = Write(storage.qualified(self.spark, path), columns, None, {})
+        self._mark(Version(self.spark, self.path, self.version().number + 1), "adopted", write)
 
-    def discard_replaced(self) -> None:
-        """Remove the folders that this object wrote and that the latest version no longer uses.
+    def forget_history(self) -> list[str]:
+        """Make earlier versions unreadable, and remove the unused folders that this object wrote.
 
-        Folders from earlier runs are never removed; see `replaced_folders`.
+        Returns the unused folders of earlier runs. Those are left to the storage's expiry rules.
         """
-        in_use = {part.folder for part in self.version().parts}
-        for name in self._written.keys() - in_use:
-            self._written.pop(name).remove()
-
-    def replaced_folders(self) -> list[str]:
-        """The table's own folders that only earlier versions use, for storage expiry to take."""
         latest = self.version()
-        earlier = {part for n in range(1, latest.number) for part in self.version(n).parts}
-        own = (part for part in earlier - set(latest.parts) if part.n_rows is not None)
-        return sorted(path for path in map(self._locate, own) if storage.exists(self.spark, path))
-
-    def _write(self, rows: DataFrame) -> Part:
-        folder = storage.OwnFolder(self.spark, f"{self.path}/data")
-        n_rows = write_counted(rows, folder.path, self.file_format)
-        self._written[folder.name] = folder
-        return Part(folder.name, n_rows)
+        if latest.properties.get("first_version", 1) < latest.number:
+            noted = {**latest.properties, "first_version": latest.number}
+            self._mark(latest, "retired", Write("", latest.schema.jsonValue(), 0, noted, []))
+        unused = latest.folders(replaced=True)
+        for earlier in (Version(self.spark, self.path, n) for n in range(1, latest.number)):
+            unused += earlier.folders() + earlier.folders(replaced=True)
+        for folder in self._written:
+            folder.remove_among(unused)
+        inside = (path for path in unused if path.startswith(f"{self.path}/"))
+        return sorted(path for path in inside if storage.exists(self.spark, path))
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.read.format(self.file_format).schema(schema).load(folders)
 
-    def _commit(
+    def _write(
         self,
-        schema: StructType,
-        choose: Callable[[Sequence[Part]], Sequence[Part]],
+        rows: DataFrame,
+        version: Version,
+        partition: Column | None,
         properties: Mapping[str, Any],
-    ) -> None:
-        for _ in range(_COMMIT_ATTEMPTS):
-            latest = self.version()
-            description = {
-                "schema": schema.jsonValue(),
-                "parts": [part for part in choose(latest.parts) if part.n_rows != 0],
-                "properties": {**latest.properties, **properties},
-            }
-            with suppress(FileExistsError):
-                storage.create_json(self.spark, self._version_file(latest.number + 1), description)
-                logger.info("wrote version %d of %s", latest.number + 1, self.path)
-                return
-        raise RuntimeError(f"other writers kept changing {self.path}")
-
-    def _locate(self, part: Part) -> str:
-        return part.folder if part.n_rows is None else f"{self.path}/data/{part.folder}"
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number}.json"
-
-    def _has_version(self, number: int) -> bool:
-        return storage.exists(self.spark, self._version_file(number))
-
-    def _latest_number(self) -> int:
-        """Numbers have no gaps, so a few probes find the last without listing them all."""
-        number, step = 0, 1
-        while step:
-            if self._has_version(number + step):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        return number
+        replaces: Collection[int] = (),
+    ) -> int:
+        folder, partitions = storage.OwnFolder(self.spark, version.path), None
+        if partition is None:
+            n_rows = write_counted(rows, folder.path, self.file_format)
+        else:
+            grouped = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+            n_rows = write_counted(grouped, folder.path, self.file_format, _PARTITION)
+            names = storage.list_names(self.spark, folder.path, f"{_PARTITION}=*")
+            partitions = [int(name.partition("=")[2]) for name in names]
+        self._written.append(folder)
+        schema = rows.schema.jsonValue()
+        write = Write(folder.name, schema, n_rows, properties, partitions, sorted(replaces))
+        self._mark(version, folder.name, write)
+        return n_rows
+
+    def _mark(self, version: Version, name: str, write: Write) -> None:
+        marker = f"{version.path}/{len(version.markers):08d}-{name}.json"
+        storage.create_json(self.spark, marker, asdict(write))
+        logger.info("wrote to version %d of %s", version.number, self.path)
 
 
 class Lake:
@@ -216,8 +230,11 @@ class Lake:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, storage.OwnFolder(spark, f"{shared_folder(spark)}/quirelake").path)
+        """A new, empty lake in the shared folder. Without a checkpoint folder it is temporary."""
+        folder = storage.OwnFolder(spark, f"{shared_folder(spark)}/quirelake")
+        if not checkpoint_folder(spark):
+            folder.remove_at_exit()
+        return cls(spark, folder.path)
 
     def __getitem__(self, name: str) -> Table:
         return self._tables.setdefault(name, Table(self.spark, self.path(name), self.file_format))

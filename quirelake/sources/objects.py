@@ -4,7 +4,8 @@ import hashlib
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +17,7 @@ from quirelake.sources import storage
 from quirelake.sources.scratch import materialize
 
 CHUNK_BYTES = 8 * 1024 * 1024
+BYTES_PER_TASK = 256 * 1024 * 1024
 
 _LISTING = pa.schema(
     {
@@ -23,6 +25,7 @@ _LISTING = pa.schema(
         "file_name": pa.string(),
         "modified_at": pa.timestamp("us"),
         "size_bytes": pa.int64(),
+        "is_folder": pa.bool_(),
     }
 )
 _RECEIPTS = pa.schema(
@@ -40,24 +43,33 @@ def read_landing(spark: SparkSession, root: str, folders: Sequence[str]) -> Data
     """List folders under `root`, subfolders included, in the shape of the `landed_files` table.
 
     Spark's binary file source hides empty files and names that start with '_' or '.'; users do
-    upload such files, so they are listed here. A file is opened only if a query needs its
-    `content`, which is null if it cannot be read.
+    upload such files, so they are listed here. The tree is listed level by level, each folder by
+    some task. A file is opened only if a query needs its `content`, which is null if it cannot be
+    read, and a task holds about CHUNK_BYTES of content at a time.
     """
     root = storage.qualified(spark, str(root))
-    names = spark.range(len(folders), numPartitions=len(folders)).select(
-        F.get(F.lit(list(folders)), F.col("id").cast("int")).alias("folder")
-    )
+    n_tasks = spark.sparkContext.defaultParallelism
     schema = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
-    listing = materialize(names.mapInArrow(partial(_list_files, root), schema))
     relative_path = F.concat_ws("/", "folder", "file_name")
-
-    def load(paths: pa.Array) -> pa.Array:
-        return pa.array(_read_files(root, paths, n_bytes=None), pa.binary())
+    levels, n_bytes, n_folders = [], 0, len(folders)
+    top_folders = F.explode(F.lit(list(folders))).alias("folder")
+    pending = spark.range(1, numPartitions=1).select(top_folders)
+    while n_folders:
+        shares = pending.repartition(min(n_folders, 4 * n_tasks))
+        levels.append(materialize(shares.mapInArrow(partial(_list_folders, root), schema)))
+        n_folders, size = levels[-1].agg(F.count_if("is_folder"), F.sum("size_bytes")).first()
+        pending = levels[-1].where("is_folder").select(relative_path.alias("folder"))
+        n_bytes += size or 0
+    listing = reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder")
+
+    def load(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            yield from _in_chunks(_read_files(root, paths, n_bytes=None))
 
     def probe(paths: pa.Array) -> pa.Array:
         return pa.array(_read_files(root, paths, n_bytes=0), pa.binary()).is_valid()
 
-    return listing.repartition(spark.sparkContext.defaultParallelism).withColumns(
+    return listing.repartition(max(n_tasks, n_bytes // BYTES_PER_TASK)).withColumns(
         {
             "content": F.arrow_udf(load, "binary")(relative_path),
             "readable": F.arrow_udf(probe, "boolean")(relative_path),
@@ -92,19 +104,32 @@ def _open_root(root: str) -> fs.SubTreeFileSystem:
     return fs.SubTreeFileSystem(path, filesystem)
 
 
-def _list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     landing = _open_root(root)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            selector = fs.FileSelector(folder, allow_not_found=True, recursive=True)
-            files = [info for info in landing.get_file_info(selector) if info.is_file]
-            columns = {
-                "folder": [info.path.rpartition("/")[0] for info in files],
-                "file_name": [info.base_name for info in files],
-                "modified_at": [info.mtime_ns // 1000 for info in files],
-                "size_bytes": [info.size for info in files],
-            }
-            yield from pa.table(columns, _LISTING).to_batches(max_chunksize=10_000)
+            found = landing.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            known = (one for one in found if one.type in (fs.FileType.File, fs.FileType.Directory))
+            for entries in batched(known, 10_000):
+                columns = {
+                    "folder": [folder] * len(entries),
+                    "file_name": [one.base_name for one in entries],
+                    "modified_at": [one.mtime_ns and one.mtime_ns // 1000 for one in entries],
+                    "size_bytes": [one.size for one in entries],
+                    "is_folder": [not one.is_file for one in entries],
+                }
+                yield pa.record_batch(columns, schema=_LISTING)
+
+
+def _in_chunks(contents: Iterator[bytes | None]) -> Iterator[pa.Array]:
+    chunk, n_bytes = [], 0
+    for content in contents:
+        if chunk and n_bytes + len(content or b"") > CHUNK_BYTES:
+            yield pa.array(chunk, pa.binary())
+            chunk, n_bytes = [], 0
+        chunk.append(content)
+        n_bytes += len(content or b"")
+    yield pa.array(chunk, pa.binary())
 
 
 def _read_files(root: str, paths: pa.Array, n_bytes: int | None) -> Iterator[bytes | None]:

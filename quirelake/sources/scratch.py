@@ -1,10 +1,8 @@
 """Intermediate tables in the shared folder that `spark.checkpoint.dir` names."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,26 +12,21 @@ from quirelake.sources.storage import OwnFolder
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scratch", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may lack one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
-        return _single_machine_folder()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+def checkpoint_folder(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, if it has one."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="quirelake-")
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that all executors can reach: the checkpoint folder, or else the warehouse."""
+    return (checkpoint_folder(spark) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
-def write_counted(rows: DataFrame, path: str, file_format: str = "parquet") -> int:
-    """Write rows to a new folder and count them in the same pass."""
+def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", *by: str) -> int:
+    """Write rows to a new folder, partitioned `by` any columns, and count them in the same pass."""
     observation = Observation()
-    rows.observe(observation, F.count("*").alias("rows")).write.format(file_format).save(path)
+    writer = rows.observe(observation, F.count("*").alias("rows")).write
+    writer.save(path, file_format, partitionBy=list(by) or None)
     return observation.get["rows"]
 
 

@@ -1,14 +1,13 @@
 """Small metadata files on any file system that the session's Hadoop configuration reaches."""
 
+import fnmatch
 import json
-import threading
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_naming = threading.Lock()
-
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -27,6 +26,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a small folder that match a shell pattern. An absent folder has none."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    names = (status.getPath().getName() for status in filesystem.listStatus(location))
+    return sorted(fnmatch.filter(names, pattern))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a JSON file."""
     filesystem, location = _locate(spark, path)
@@ -38,11 +46,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is an error.
-
-    Between applications that race for one name, this relies on a file system whose rename does
-    not replace, such as HDFS.
-    """
+    """Create a JSON file that appears whole or not at all. An existing file is an error."""
     filesystem, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
@@ -50,9 +54,7 @@ def create_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.write(json.dumps(value).encode())
     finally:
         stream.close()
-    with _naming:
-        created = not filesystem.exists(location) and filesystem.rename(draft, location)
-    if not created:
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
         filesystem.delete(draft, False)
         raise FileExistsError(path)
 
@@ -67,10 +69,18 @@ class OwnFolder:
 
     def remove(self) -> None:
         """Remove the folder now."""
-        filesystem, location = _locate(self._spark, self.path)
-        filesystem.delete(location, True)
+        self.remove_among([self.path])
+
+    def remove_among(self, paths: Iterable[str]) -> None:
+        """Remove the folder, or its direct subfolders, where they are among the paths."""
+        listed = {path for path in paths if path.startswith(self.path)}
+        children = list_names(self._spark, self.path, "*") if listed - {self.path} else []
+        for path in listed & {self.path, *(f"{self.path}/{name}" for name in children)}:
+            filesystem, location = _locate(self._spark, path)
+            filesystem.delete(location, True)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""
         filesystem, location = _locate(self._spark, self.path)
+        filesystem.mkdirs(location)
         filesystem.deleteOnExit(location)

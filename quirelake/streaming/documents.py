@@ -41,12 +41,12 @@ class DocumentIndex:
         """The last change of every key, delete markers included."""
         schema = f"{_CHANGE_SCHEMA}, {self.columns}"
         latest = partial(last_per_key, keys=[self.key], order=CHANGE_ORDER)
-        return FoldedTable(lake[f"indexes/{self.name}"], schema, [self.key], latest)
+        return FoldedTable(lake[f"indexes/{self.name}"], schema, latest)
 
     def rejects(self, lake: Lake) -> FoldedTable:
         """Where to find the messages whose change names no document."""
         table = lake[f"rejected_changes/{self.name}"]
-        return FoldedTable(table, _MESSAGE_SCHEMA, MESSAGE_KEY, _once_each)
+        return FoldedTable(table, _MESSAGE_SCHEMA, _once_each)
 
     def documents(self, lake: Lake) -> DataFrame:
         """The live documents."""
@@ -71,17 +71,20 @@ class DocumentIndex:
         concurrently(messages.sparkSession, store_documents, store_rejects)
 
 
-FILES = DocumentIndex(
-    name="files",
-    topic=changes.FILES_TOPIC,
-    key="id",
-    columns="""
-        id bigint, title string, file_path string, file_type string, file_size bigint,
-        topic_id int, owner_id bigint, content string, created_at string,
-        vector_title array<float>, vector_content array<float>""",
-    read_changes=changes.file_changes,
-    embedded={"title": "vector_title", "content": "vector_content"},
-)
+def file_index(fields: Mapping[str, str] = changes.FILE_FIELDS) -> DocumentIndex:
+    """The file documents, with the {column: type} of `fields`: at least id, title and content."""
+    columns = ", ".join(f"`{name}` {data_type}" for name, data_type in fields.items())
+    return DocumentIndex(
+        name="files",
+        topic=changes.FILES_TOPIC,
+        key="id",
+        columns=f"{columns}, vector_title array<float>, vector_content array<float>",
+        read_changes=partial(changes.file_changes, fields=fields),
+        embedded={"title": "vector_title", "content": "vector_content"},
+    )
+
+
+FILES = file_index()
 QUERIES = DocumentIndex(
     name="queries",
     topic=changes.LOGS_TOPIC,
@@ -122,7 +125,7 @@ def consume_changes(
 def route_log(lake: Lake) -> FoldedTable:
     """One row per message ever delivered: where it was routed, or why it was skipped."""
     schema = f"{_MESSAGE_SCHEMA}, index_name string, op string, outcome string"
-    return FoldedTable(lake["change_routes"], schema, MESSAGE_KEY, _once_each)
+    return FoldedTable(lake["change_routes"], schema, _once_each)
 
 
 def audit_routes(messages: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:

@@ -1,20 +1,21 @@
 """Apply micro-batches to keyed lake tables exactly once, at a cost that follows the batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quirelake.operators.frames import attach
+from quirelake.functions import variants
 from quirelake.sources.inputs import spread
 from quirelake.sources.lake import Lake, Table
 from quirelake.sources.scratch import scratch_scope
 
-# A folder this many times larger than all others together is not folded as a whole when read:
-# only its rows whose keys occur in the others are.
-_SETTLED_RATIO = 10
+# A table is folded once its appends are this many and hold as many rows as it did, so that a row is
+# rewritten only a few times on average, or once they are too many to read quickly.
+MIN_APPENDS = 8
+MAX_APPENDS = 256
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class FoldedTable:
     """A table with one row per key, where `fold` combines any rows of a key into one.
 
     Merging a batch would rewrite the whole table, so the batch's folded rows are appended
-    instead. Readers fold across the few appended folders, and compaction does so for good.
+    instead. Readers fold across the appends, and now and then the table is overwritten with that.
     `fold` must therefore give the same result in any order and grouping; it is None if no key is
     ever added twice. The state lives in the table, not in Spark's state store, so no row is ever
     too late.
@@ -30,7 +31,6 @@ class FoldedTable:
 
     table: Table
     schema: str
-    keys: Sequence[str]
     fold: Callable[[DataFrame], DataFrame] | None
 
     def has_batch(self, batch_id: int) -> bool:
@@ -42,23 +42,18 @@ class FoldedTable:
 
     def add(self, folded: DataFrame, batch_id: int) -> None:
         """Merge in a batch's folded rows. The rows and the batch id are committed together."""
-        if not self.has_batch(batch_id):
-            self.table.append(folded, batch_id=batch_id)
-            self.table.compact(self.fold)
+        if self.has_batch(batch_id):
+            return
+        self.table.append(folded, batch_id=batch_id)
+        first, *appends = self.table.version().writes
+        doubled = sum(write.n_rows for write in appends) >= first.n_rows
+        if len(appends) >= (MIN_APPENDS if doubled else MAX_APPENDS):
+            self.table.overwrite(self.read())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts, schema = self.table.version().parts, StructType.fromDDL(self.schema)
-        if self.fold is None or len(parts) <= 1:
-            return self.table.scan(parts, schema)
-        *recent, largest = sorted(parts, key=lambda part: part.n_rows)
-        if largest.n_rows < _SETTLED_RATIO * sum(part.n_rows for part in recent):
-            return self.fold(self.table.scan(parts, schema))
-
-        settled, changes = self.table.scan([largest], schema), self.table.scan(recent, schema)
-        changed_keys = changes.select(*self.keys).distinct()
-        changed = attach(settled, changed_keys, self.keys, "left_semi").union(changes)
-        return attach(settled, changed_keys, self.keys, "left_anti").union(self.fold(changed))
+        rows = self.table.read_or_empty(self.schema).select(*StructType.fromDDL(self.schema).names)
+        return self.fold(rows) if self.fold else rows
 
 
 def consume(
@@ -79,6 +74,7 @@ def consume(
         with scratch_scope():
             apply(spread(batch), batch_id)
 
+    variants.allow_repeated_fields(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(apply_batch)
     writer = writer.option("checkpointLocation", lake.path(f"checkpoints/{name}"))
     if interval:

@@ -53,13 +53,16 @@ def input_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def backfill_stream(history: DataFrame, inbox: str, key: str, n_batches: int) -> DataFrame:
-    """Write stored rows to a new inbox folder and stream them from there in about `n_batches`.
+    """Write stored rows to a new inbox folder and stream them from there.
 
-    This brings a consumer up to date with an archive. Files that reach the inbox later follow
-    through the same stream.
+    They come in about `n_batches`, or in more if that keeps each within BYTES_PER_BATCH. This
+    brings a consumer up to date with an archive. Files that reach the inbox later follow through
+    the same stream.
     """
     spark = history.sparkSession
     batch = F.pmod(F.xxhash64(key), F.lit(n_batches))
     history.withColumn("batch", batch).write.partitionBy("batch").parquet(inbox)
-    n_files = len(spark.read.schema(history.schema).parquet(inbox).inputFiles())
-    return file_stream(spark, inbox, history.schema, math.ceil(n_files / n_batches))
+    files = spark.read.format("binaryFile").load(inbox)
+    n_files, largest = files.agg(F.count("*"), F.max("length")).first()
+    per_batch = min(math.ceil(n_files / n_batches), BYTES_PER_BATCH // (largest or 1))
+    return file_stream(spark, inbox, history.schema, max(per_batch, 1))

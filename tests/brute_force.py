@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date, datetime
 from functools import cache
+from unicodedata import normalize
 from xml.etree import ElementTree
 
 import numpy as np
@@ -37,11 +38,13 @@ def parse_instant(text: str | None) -> datetime | None:
         return datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ") if len(text or "") == 20 else None
 
 
-def harvest_records(data_dir: str) -> Iterator[tuple[tuple, dict, ElementTree.Element]]:
+def harvest_records(
+    data_dir: str, arrived=bool
+) -> Iterator[tuple[tuple, dict, ElementTree.Element]]:
     """Per record in harvest order: (file name, position), its paper columns, and its XML."""
     for file, page in xml_pages(data_dir, "harvest"):
         for position, record in enumerate(page.iterfind("{*}ListRecords/{*}record")):
-            if (preprint := record.find("{*}metadata/{*}preprint")) is None:
+            if (preprint := record.find("{*}metadata/{*}preprint")) is None or not arrived(file):
                 continue
             tags = "id title abstract - created categories submitter comments journal-ref report-no"
             paper = {tag: preprint.findtext("{*}" + tag) for tag in tags.split()}
@@ -52,9 +55,9 @@ def harvest_records(data_dir: str) -> Iterator[tuple[tuple, dict, ElementTree.El
             yield (file["file_name"], position), columns, preprint
 
 
-def apply_harvest(data_dir: str, papers: list[dict]) -> dict[str, dict]:
+def apply_harvest(data_dir: str, papers: list[dict], arrived=bool) -> dict[str, dict]:
     stored = {paper["id"]: paper for paper in papers}
-    for _, paper, _ in harvest_records(data_dir):
+    for _, paper, _ in harvest_records(data_dir, arrived):
         if paper["id"]:
             earlier = stored.get(paper["id"], paper)
             stored[paper["id"]] = paper | {key: earlier[key] for key in ("published", "submitter")}
@@ -247,6 +250,39 @@ def segmented_searches(data_dir: str, known_words: frozenset[str]) -> list[list[
     return [[word for run in runs for word in cutter.split(run) if word] for runs in searches]
 
 
+def dictionary_searches(data_dir: str) -> list[list[str]]:
+    """The keywords of each typed search, cutting Han runs into the likeliest listed words."""
+    frequency, stop_words = Counter(), set()
+    for entry in table_rows(data_dir, "word_lexicon"):
+        word = (entry["word"] or "").strip().lower()
+        stop_words.update([word] if entry["is_stop"] else [])
+        if regex.search(r"\p{Han}", word):
+            frequency[word] = max(frequency[word], entry["frequency"] or 0, 1)
+    total = frequency.total() or 1
+
+    @cache
+    def cut(run: str) -> list[str]:
+        best = {len(run): (0, "")}
+        for start in reversed(range(len(run))):
+            fitting = (run[start : start + n] for n in range(9, 0, -1))
+            options = [(frequency[w], len(w), f" {w} ") for w in fitting if w in frequency]
+            paths = [
+                (round(math.log(total / count) * 1e6) + best[start + n][0], w + best[start + n][1])
+                for count, n, w in [*options, (0.5, 1, run[start])]
+            ]
+            best[start] = min(paths, key=lambda path: path[0])
+        return best[0][1].split()
+
+    searches = []
+    phrases = (row["query_text"] for row in table_rows(data_dir, "search_phrases"))
+    for phrase in filter(None, phrases):
+        text = regex.sub("[ａ-ｚ０-９]", lambda wide: normalize("NFKC", wide[0]), phrase.lower())
+        runs = regex.findall(r"\p{Han}+|(?:(?!\p{Han})[\p{L}\p{Nd}])+", text)
+        words = (word for run in runs for word in cut(run))
+        searches.append([word for word in words if word not in stop_words and not word.isdecimal()])
+    return searches
+
+
 def adjacency(edges) -> dict[str, set]:
     graph = defaultdict(set)
     for source, target, *_ in edges:

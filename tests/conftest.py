@@ -28,9 +28,10 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone far from UTC, with daylight saving, exposes any dependence on the session's zone.
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from xml.etree import ElementTree
 
 from quirelake.queries import lakehouse, streams
@@ -26,7 +26,8 @@ def test_harvest_authors(result, data_dir):
     for _, paper, xml in brute_force.harvest_records(data_dir):
         for author in xml.iterfind("{*}authors/{*}author"):
             parts = (author.findtext(tag, "").strip() for tag in ("{*}keyname", "{*}forenames"))
-            listed[paper["id"], " ".join(parts).strip()].append(author.findtext("{*}affiliation"))
+            texts = (one.text or "" for one in author.iterfind("{*}affiliation"))
+            listed[paper["id"], " ".join(parts).strip()].append(min(texts, default=None))
     expected = [
         (*key, min(set(affiliations) - {None}, default=None), len(affiliations))
         for key, affiliations in listed.items()
@@ -53,6 +54,24 @@ def test_harvest_to_bronze(result, data_dir):
     assert_rows(result, expected)
 
 
+@checks(lakehouse.harvest_incremental_load)
+def test_harvest_incremental_load(result, data_dir):
+    def run_of(file):
+        day = file["modified_at"].date()
+        return 1 if day < date(2025, 10, 25) else 2 if day > date(2025, 10, 25) else 3
+
+    original, expected = table_rows(data_dir, "papers"), []
+    before = {paper["id"] for paper in original}
+    for run in (1, 2, 3):
+        new = brute_force.harvest_records(data_dir, lambda file: run_of(file) == run)
+        after = brute_force.apply_harvest(data_dir, original, lambda file: run_of(file) <= run)
+        for key, n_records in Counter(paper["id"] for _, paper, _ in new if paper["id"]).items():
+            action = "update" if key in before else "insert"
+            expected.append((run, key, action, n_records, *list(after[key].values())[1:]))
+        before = set(after)
+    assert_rows(result, expected)
+
+
 @checks(streams.harvest_stream_upsert)
 def test_harvest_stream_upsert(result, data_dir):
     n_records = Counter(paper["id"] for _, paper, _ in brute_force.harvest_records(data_dir))

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import re
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -29,6 +30,9 @@ HOT_COLUMNS = {
     "activity_logs": ("user_id",),
     "stage_runs": ("run_id", "created_at"),
     "companies": ("name", "cluster", "vector"),
+    "impact_measures": ("paper_id",),
+    "search_phrases": ("query_text",),
+    "mail_events": ("campaign_id", "email"),
 }
 NOON = datetime(2025, 11, 20, 12)
 # Half past two does not exist on this day in zones with United States daylight saving.
@@ -63,12 +67,15 @@ _PAGE = harvest_page(
     record(
         "<id>odd </id><title>T</title><abstract> </abstract><authors><author/>"
         "<author><keyname>\u3000Ng\n</keyname><forenames> </forenames><affiliation/></author>"
-        "<author><forenames>Ng</forenames><affiliation>B</affiliation></author></authors>"
+        "<author><forenames>Ng</forenames><affiliation>B</affiliation></author>"
+        "<author><keyname>Two</keyname><affiliation>A</affiliation><affiliation>Z</affiliation>"
+        "</author></authors>"
         "<version/><version version=''><date>2025-03-09T02:30:00Z</date></version>"
         "<version version='v2'><date>2025-10-21 08:00:00</date></version>",
         "2025-1-22",
     ),
 )
+_ACCENTED = harvest_page(record("<id>accented</id><title>Café</title>")).decode()
 _FEED = feed_page(
     ("http://x.example/abs/odd", "2025-10-21T00:00:00Z"),
     ("http://x.example/abs/oddv07", "2025-10-21T00:00:00Z"),
@@ -85,6 +92,20 @@ _FILES = {
     "harvest/twice.xml": _PAGE + _PAGE,
     "harvest/bytes.xml": _PAGE.replace(b"Late", b"L\xfft"),
     "harvest/unreadable.xml": None,
+    **{
+        f"harvest/{name}.xml": _ACCENTED.replace('"1.0"', f'"1.0" encoding="{name}"').encode(name)
+        for name in ("ISO-8859-1", "windows-1252", "UTF-16")
+    },
+    "harvest/marked.xml": _ACCENTED.encode("utf-8-sig"),
+    "harvest/half-character.xml": _ACCENTED.encode("utf-16")[:-21],
+    "harvest/quoted-end.xml": harvest_page(
+        record("<id>quoted</id><!-- </OAI-PMH> --><title><![CDATA[</OAI-PMH> <a:b>]]></title>")
+    )
+    + b"<!-- done -->",
+    "harvest/trailing-data.xml": _PAGE + b"<![CDATA[]]>",
+    "harvest/prefixed.xml": re.sub(rb"<(/?)(?=\w)", rb"<\1oai:", _ACCENTED.encode()).replace(
+        b"xmlns=", b"xmlns:oai="
+    ),
     "feed/odd/deeper/a.xml": _FEED,
     "storage/quoted.json": b'{"used_disk_gb": "1", "free_disk_gb": 2}',
     "storage/list.json": b'[{"used_disk_gb": 1, "free_disk_gb": 2}]',
@@ -102,6 +123,8 @@ _DETAILS = (
     '{"search_query": "9999\\n", "query_id": "", "ml_response": {"title": ""}}',
     '{"search_query": ["a"], "query_id": ""} trailing',
     '[{"search_query": ["a"]}]',
+    '{"search_query":["dup"],"x":1,"x":2}',
+    '{"search_query":["inj"]},"end of document"',
     '"search_query"',
     '{"ml_response": "{\\"title\\": \\"t\\"} trailing", "bucket": "RAW"}',
 )
@@ -205,7 +228,7 @@ def write_ragged_tables(source_dir: str, target_dir: str) -> None:
                     row[column] = rows[0][column]
                 elif column not in NEVER_NULL.get(name, columns[:1]) and chance() < NULL_RATE:
                     row[column] = None
-        for row in ODD_ROWS[name]:
+        for row in ODD_ROWS.get(name, ()):
             rows.append(row if isinstance(row, dict) else dict(zip(columns, row)))
         pq.write_table(pa.Table.from_pylist(rows, table.schema), input_path(target_dir, name))
 

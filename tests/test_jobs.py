@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quirelake.plans import dashboards, ingestion, lakehouse, reports, retention
 from quirelake.plans.runs import RUN_LOG, Run, logged_stage
 from quirelake.sources import models
-from quirelake.sources.lake import Table
+from quirelake.sources.lake import Lake, Table
 from tests.ragged import feed_page, harvest_page, record
 from tests.support import assert_rows, frame, landed
 
@@ -32,10 +32,10 @@ def attempts(run, *columns):
 def fail_writes(monkeypatch, table_name):
     write = Table._write
 
-    def failing(table, rows):
+    def failing(table, *arguments):
         if table.path.endswith(f"/{table_name}"):
             raise OSError("the disk is full")
-        return write(table, rows)
+        return write(table, *arguments)
 
     monkeypatch.setattr(Table, "_write", failing)
 
@@ -81,11 +81,33 @@ def test_loading_the_same_pages_again_adds_nothing(spark, lake):
     assert [row.version for row in sorted(lake["paper_versions"].read().collect())] == ["v1", "V2"]
 
 
+def test_a_later_harvest_parses_and_rewrites_only_what_is_new(spark, lake, monkeypatch):
+    files = {"harvest/1.xml": harvest_page(paper("0704.0001", "old"), paper("2510.00001", "old"))}
+    lakehouse.harvest_to_bronze(Run(lake), landed(spark, files))
+    old_quarter = [file for file in lake["papers"].read().inputFiles() if "=72/" in file]
+    parsed, parse = [], lakehouse.pages.harvest_records
+
+    def recording(pages, element):
+        parsed.append([row.file_name for row in pages.collect()])
+        return parse(pages, element)
+
+    monkeypatch.setattr(lakehouse.pages, "harvest_records", recording)
+    files["harvest/2.xml"] = harvest_page(paper("2510.00001", "new"))
+    markers = []
+    for _ in range(2):
+        lakehouse.harvest_to_bronze(Run(Lake(spark, lake.root)), landed(spark, files))
+        markers.append([lake[name].version().markers for name in lakehouse.BRONZE])
+    assert parsed == [["2.xml"], []] and markers[0] == markers[1]
+    assert old_quarter and set(old_quarter) < set(lake["papers"].read().inputFiles())
+    assert_rows(lake["papers"].read().select("abstract"), [("old",), ("new",)])
+
+
 def test_a_failed_harvest_logs_each_table(spark, lake, monkeypatch):
     fail_writes(monkeypatch, lakehouse.AUTHORS)
     run = Run(lake)
     with pytest.raises(OSError):
-        lakehouse.harvest_to_bronze(run, landed(spark, {}))
+        lakehouse.harvest_to_bronze(run, landed(spark, {"harvest/1.xml": harvest_page()}))
+    assert not lake[lakehouse.LOADED_PAGES].exists()
     assert_rows(run.log().select("table_name", "status"), [(one, "F") for one in lakehouse.BRONZE])
 
 
@@ -137,13 +159,13 @@ def test_a_vector_of_the_wrong_width_is_not_published(spark, lake):
     assert not lake[lakehouse.DOCUMENTS].exists()
 
 
-def test_directions_fitted_on_the_sample_project_every_paper(spark, lake):
+def test_papers_are_clustered_by_their_topic(spark, lake):
     papers = [(str(i), f"topic{i % 2}", "shared " * (1 + i % 3)) for i in range(1500)]
     lake[lakehouse.PAPERS].overwrite(frame(spark, "papers", papers))
     run = Run(lake)
     lakehouse.bronze_to_silver(run)
     lakehouse.silver_to_gold(run, num_features=64)
-    lakehouse.cluster_and_publish(run, {}, n_components=2, n_clusters=2, fit_on_sample=True)
+    lakehouse.cluster_and_publish(run, {}, n_components=2, n_clusters=2)
     groups = lake[lakehouse.DOCUMENTS].read().groupBy("cluster")
     assert_rows(groups.agg(F.count_distinct("title"), F.count("*")), [(0, 1, 750), (1, 1, 750)])
 
@@ -215,6 +237,11 @@ def test_ingestion_rejects_bad_files_and_is_repeatable(spark, lake):
     ingestion.ingest_uploads(lake, files, posts, accounts, SINCE)
     assert_rows(lake[ingestion.CATALOG].read(), catalog)
 
+    january = {file for file in lake[ingestion.CATALOG].read().inputFiles() if "=202501/" in file}
+    ingestion.ingest_uploads(lake, files.where("file_name = 'new.txt'"), posts, accounts, SINCE)
+    assert january and january < set(lake[ingestion.CATALOG].read().inputFiles())
+    assert_rows(lake[ingestion.CATALOG].read(), catalog)
+
 
 def test_a_new_user_does_not_inherit_a_deleted_users_files(spark, lake):
     lake[ingestion.CATALOG].overwrite(frame(spark, "stored_files", [{"id": 1, "owner_id": 10**6}]))
@@ -223,13 +250,29 @@ def test_a_new_user_does_not_inherit_a_deleted_users_files(spark, lake):
     assert_rows(users.select("user_name", F.col("id") > 10**6), [("Old", False), ("New", True)])
 
 
-def test_purge_leaves_only_the_survivors_in_storage(spark, lake):
-    times = [datetime(2025, 5, 4, 23, 59, 59), datetime(2025, 5, 5), None]
-    rows = [(i, 1, "login", "{}", time, None, "storage") for i, time in enumerate(times)]
+LOG_TIMES = [datetime(2025, 5, 4, 23, 59, 59), datetime(2025, 5, 5), None]
+LOG_ROWS = [(i, 1, "login", "{}", time, None, "storage") for i, time in enumerate(LOG_TIMES)]
+
+
+@pytest.mark.parametrize("append", [retention.append_logs, Table.append], ids=["by day", "plain"])
+def test_purge_leaves_only_the_survivors_in_storage(spark, lake, append):
     logs = lake[retention.LOGS]
-    logs.append(frame(spark, "activity_logs", rows))
+    append(logs, frame(spark, "activity_logs", LOG_ROWS))
     for n_deleted in (1, 0):
         report = retention.purge_logs(logs, date(2025, 12, 1))
-        assert_rows(report, [("storage", n_deleted, 2, times[1])])
-    assert_rows(logs.read(), rows[1:])
-    assert_rows(spark.read.parquet(f"{logs.path}/data/*"), rows[1:])
+        assert_rows(report, [("storage", n_deleted, 2, LOG_TIMES[1])])
+    assert_rows(logs.read(), LOG_ROWS[1:])
+    assert_rows(spark.read.parquet(*map(str, Path(logs.path).rglob("*.parquet"))), LOG_ROWS[1:])
+
+
+def test_no_version_returns_what_a_later_run_purged(spark, lake, caplog):
+    for _ in range(2):
+        lake[retention.LOGS].overwrite(frame(spark, "activity_logs", LOG_ROWS), retention.log_day())
+    reopened = Lake(spark, lake.root)[retention.LOGS]
+    files = set(reopened.read().inputFiles())
+    retention.purge_logs(reopened, date(2025, 12, 1))
+    assert_rows(reopened.read(version=2), LOG_ROWS[1:])
+    assert reopened.version().number == 2 and set(reopened.read().inputFiles()) < files
+    assert "=20250504" in caplog.text
+    with pytest.raises(FileNotFoundError):
+        reopened.read(version=1)

@@ -10,6 +10,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -46,15 +47,15 @@ def test_a_failed_write_is_invisible(spark, lake):
     assert lake["t"].version().number == 1 and ids(lake["t"].read()) == [0, 1, 2]
 
 
-def test_compaction_keeps_rows_and_spares_the_large_folder(spark, lake):
-    table = lake["t"]
-    table.append(spark.range(1000))
-    (base,) = table.version().parts
-    for start in range(1000, 1008):
-        table.append(spark.range(start, start + 1))
-        table.compact(max_parts=3)
-    assert len(table.version().parts) <= 3 and base in table.version().parts
-    assert ids(table.read()) == list(range(1008))
+def test_an_update_rewrites_only_the_touched_partitions(spark, lake):
+    table, tens = lake["t"], F.floor(F.col("id") / 10)
+    table.append(spark.range(40))
+    table.update(lambda rows: rows.where("id <> 5"), tens, [0], "id bigint")
+    files = set(table.read().inputFiles())
+    table.update(lambda rows: rows.where("id = 25").union(spark.range(50, 51)), tens, [1, 2, 5], "")
+    assert ids(table.read()) == [*range(5), *range(6, 10), 25, *range(30, 40), 50]
+    assert len(files) == 4 and len(files & set(table.read().inputFiles())) == 2
+    assert ids(table.read(version=1)) == list(range(40))
 
 
 def test_concurrent_appends_all_arrive(spark, lake):
@@ -65,21 +66,20 @@ def test_concurrent_appends_all_arrive(spark, lake):
     assert ids(lake["t"].read()) == list(range(8))
 
 
-def test_only_folders_written_in_this_run_are_discarded(spark, lake, tmp_path):
+def test_only_folders_written_in_this_run_are_removed(spark, lake, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "input"))
     lake["t"].adopt(str(tmp_path / "input"), "id bigint")
     lake["t"].append(spark.range(3, 6))
     later = Lake(spark, lake.root)["t"]
     later.append(spark.range(6, 9))
-    later.append(spark.range(10, 11))
-    _, earlier_run, this_run, untouched = later.version().parts
+    this_run, earlier_run, _ = later.version().folders()
 
-    later.retain(F.col("id") % 3 > 0)
-    later.discard_replaced()
-    assert ids(later.read()) == [1, 2, 4, 5, 7, 8, 10] and untouched in later.version().parts
+    later.overwrite(later.read().where("id % 3 > 0"))
+    assert later.forget_history() == [earlier_run] and not Path(this_run).exists()
+    assert ids(later.read()) == [1, 2, 4, 5, 7, 8]
     assert ids(spark.read.parquet(str(tmp_path / "input"))) == [0, 1, 2]
-    assert not Path(later.path, "data", this_run.folder).exists()
-    assert later.replaced_folders() == [f"{later.path}/data/{earlier_run.folder}"]
+    with pytest.raises(FileNotFoundError):
+        later.read(version=1)
 
 
 def test_scratch_tables_end_with_their_scope(spark):
@@ -90,10 +90,22 @@ def test_scratch_tables_end_with_their_scope(spark):
     assert not file.parent.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+@pytest.mark.parametrize("named", ["hdfs:///checkpoints", None])
+def test_scratch_goes_to_the_checkpoint_folder_or_else_the_warehouse(named):
+    conf = {"spark.checkpoint.dir": named, "spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=conf, sparkContext=context)
+    assert scratch.shared_folder(session) == (named or "hdfs:///warehouse")
+
+
+def test_a_task_lists_one_level_and_reads_a_bounded_number_of_bytes(tmp_path, monkeypatch):
+    (tmp_path / "top" / "deep").mkdir(parents=True)
+    (tmp_path / "top" / "deep" / "file").touch()
+    (listed,) = objects._list_folders(f"file:{tmp_path}", [pa.record_batch({"folder": ["top"]})])
+    assert listed["file_name"].to_pylist() == ["deep"]
+    monkeypatch.setattr(objects, "CHUNK_BYTES", 4)
+    chunks = objects._in_chunks(iter([b"12", None, b"34", b"too long", b"5"]))
+    assert [chunk.to_pylist() for chunk in chunks] == [[b"12", None, b"34"], [b"too long"], [b"5"]]
 
 
 def test_landing_lists_hidden_and_empty_files_and_copies_them(spark, tmp_path):

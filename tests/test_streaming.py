@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quirelake.operators.bronze import current_papers
+from quirelake.operators.changes import FILE_FIELDS
 from quirelake.queries import streams
 from quirelake.sources.inputs import input_path, read_input
 from quirelake.streaming import aggregates, documents
@@ -136,16 +137,25 @@ def test_totals_are_right_before_and_after_every_compaction(spark, lake):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table, totals = FoldedTable(lake["t"], "id bigint, n bigint", ["id"], add_up), Counter()
-    for batch_id, keys in enumerate([range(300), *([i, 7, 300 + i] for i in range(10, 19))]):
+    table, totals = FoldedTable(lake["t"], "id bigint, n bigint", add_up), Counter()
+    for batch_id, keys in enumerate([range(30), *([i, 7, 30 + i] for i in range(10, 21))]):
         table.add(frame(spark, table.schema, [(key, 1) for key in keys]), batch_id)
         totals.update(keys)
         assert_rows(table.read(), totals.items())
-    assert len(lake["t"].version().parts) == 3
+        # The table is rewritten only once the appends have doubled it.
+        assert lake["t"].version().number == (1 if batch_id < 10 else 2)
+    assert len(lake["t"].version().writes) == 2
+
+
+def test_file_documents_keep_the_columns_asked_for(lake, deliver):
+    index = documents.file_index({**FILE_FIELDS, "tags": "array<string>"})
+    created = message(FILES, 1, envelope("c", {"id": 1, "title": "a", "tags": ["x"]}))
+    documents.consume_changes(deliver("change_messages", [created]), lake, [index])
+    assert_rows(index.documents(lake).select("id", "tags"), [(1, ["x"])])
 
 
 def test_a_lost_checkpoint_is_reported_rather_than_losing_batches(spark, lake):
-    table = FoldedTable(lake["t"], "id bigint", ["id"], fold=None)
+    table = FoldedTable(lake["t"], "id bigint", fold=None)
     table.add(spark.range(1), batch_id=5)
     with pytest.raises(RuntimeError, match="checkpoint"):
         table.add(spark.range(1), batch_id=0)
