@@ -10,7 +10,7 @@ from quirelake.functions.dates import date_text
 from quirelake.functions.text import currency
 from quirelake.functions.vectors import is_usable
 from quirelake.operators.frames import attach
-from quirelake.operators.fulltext import TextIndex, matches, query_terms
+from quirelake.operators.fulltext import QueryTerms, TextIndex, matches
 from quirelake.operators.neighbours import nearest, shifted_cosine, similar_items
 from quirelake.operators.ranking import best_first, paginate, top_per_group
 from quirelake.sources.scratch import materialize
@@ -22,27 +22,29 @@ VECTOR_WIDTH = 100
 
 
 def index_companies(
-    companies: DataFrame, fields: Iterable[str] = tuple(BOOSTS), only_for: DataFrame | None = None
+    companies: DataFrame, fields: Iterable[str] = tuple(BOOSTS), only_for: QueryTerms | None = None
 ) -> TextIndex:
     """Index text fields that mix Han and Latin script, optionally `only_for` some requests."""
     analysed = {name: han_latin_terms(F.col(name)) for name in fields}
-    term = F.explode(han_latin_terms(F.col("query_text")))
-    needed = None if only_for is None else only_for.select(term)
-    return TextIndex.build(companies, "company_id", analysed, needed)
+    return TextIndex.build(companies, "company_id", analysed, only_for)
+
+
+def request_terms(requests: DataFrame) -> QueryTerms:
+    """The Han and Latin index terms of a batch of requests."""
+    return QueryTerms.of(requests, han_latin_terms)
 
 
 def company_hits(
-    index: TextIndex, companies: DataFrame, requests: DataFrame, filtered: bool = False
+    index: TextIndex, companies: DataFrame, terms: QueryTerms, filtered: bool = False
 ) -> DataFrame:
     """(request_id, company_id, score, cluster) for all companies with every term of a request.
 
     Only companies with a vector are found. With `filtered`, they must also pass the request's
     location, founding year and capital filters, which do not change scores.
     """
-    terms = query_terms(requests, han_latin_terms)
     found = matches(terms, index.scores(terms, BOOSTS)).withColumnRenamed("doc_id", "company_id")
     searchable = companies.where(F.col("vector").isNotNull()).drop("vector")
-    hits = attach(found.join(searchable, "company_id"), requests, ["request_id"])
+    hits = attach(found.join(searchable, "company_id"), terms.requests, ["request_id"])
     if filtered:
         hits = hits.where(_passes_filters())
     bonus = F.when(F.col("name") == F.col("query_text"), EXACT_NAME_SCORE).otherwise(0.0)
@@ -72,9 +74,8 @@ def cluster_coverage(hits: DataFrame, companies: DataFrame, requests: DataFrame)
     )
 
 
-def best_name_matches(index: TextIndex, requests: DataFrame) -> DataFrame:
+def best_name_matches(index: TextIndex, terms: QueryTerms) -> DataFrame:
     """(request_id, company_id, score): the company whose name best matches any of the terms."""
-    terms = query_terms(requests, han_latin_terms)
     candidates = matches(terms, index.scores(terms, {"name": 1.0}), require_all=False)
     best = top_per_group(candidates, ["request_id"], best_first("score", "doc_id"), 1)
     return best.select("request_id", F.col("doc_id").alias("company_id"), "score")

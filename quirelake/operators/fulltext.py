@@ -17,6 +17,34 @@ K1 = 1.2
 B = 0.75
 
 
+@dataclass(frozen=True)
+class QueryTerms:
+    """A batch of requests, analysed once.
+
+    rows: per request and distinct term, how often it `repeats` and the request's `n_terms`.
+    few: the distinct terms, unless they are too many for a literal list.
+    """
+
+    requests: DataFrame
+    rows: DataFrame
+    few: list[str] | None
+
+    @classmethod
+    def of(cls, requests: DataFrame, analyse: Callable[[Column], Column]) -> "QueryTerms":
+        """Analyse each request's `query_text`."""
+        counted = with_computed(requests, "counts", term_counts(analyse(F.col("query_text"))))
+        n_terms = F.size("counts").alias("n_terms")
+        terms = F.inline("counts").alias("term", "repeats")
+        rows = materialize(counted.select("request_id", n_terms, terms))
+        return cls(requests, rows, few_values(rows.select("term")))
+
+    def restrict(self, postings: DataFrame) -> DataFrame:
+        """The rows whose `term` is asked for. A literal filter reaches the scan and skips data."""
+        if self.few is None:
+            return restrict(postings, self.rows, "term")
+        return postings.where(F.col("term").isin(self.few))
+
+
 @dataclass(frozen=True)
 class TextIndex:
     """An inverted index as two tables.
@@ -34,7 +62,7 @@ class TextIndex:
         documents: DataFrame,
         id_column: str,
         fields: Mapping[str, Column],
-        needed_terms: DataFrame | None = None,
+        needed_terms: QueryTerms | None = None,
     ) -> "TextIndex":
         """Index {field name: its array of terms}. Text is analysed once and nothing is shuffled.
 
@@ -42,8 +70,8 @@ class TextIndex:
         postings of other terms are not stored. Lengths, and so scores, still cover whole texts.
         """
         kept = F.col("terms")
-        if needed_terms is not None and (vocabulary := few_values(needed_terms)) is not None:
-            kept = F.filter(kept, lambda term: term.isin(vocabulary))
+        if needed_terms and needed_terms.few is not None:
+            kept = F.filter(kept, lambda term: term.isin(needed_terms.few))
         analysed = documents.select(
             F.col(id_column).alias("doc_id"), *(terms.alias(name) for name, terms in fields.items())
         ).unpivot("doc_id", list(fields), "field", "terms")
@@ -61,9 +89,9 @@ class TextIndex:
         )
         return cls(postings.select("field", "term", "doc_id", "tf", "field_length"), field_stats)
 
-    def scores(self, terms: DataFrame, boosts: Mapping[str, float]) -> DataFrame:
+    def scores(self, terms: QueryTerms, boosts: Mapping[str, float]) -> DataFrame:
         """(term, doc_id, score): the boosted BM25 of each term in each field that holds it."""
-        postings = restrict(self.postings, terms, "term").where(F.col("field").isin(list(boosts)))
+        postings = terms.restrict(self.postings).where(F.col("field").isin(list(boosts)))
         boost = F.create_map(*(F.lit(item) for pair in boosts.items() for item in pair))
         tf, df = F.col("tf"), F.col("df")
         rarity = F.log1p((F.col("n_docs") - df + 0.5) / (df + 0.5))
@@ -81,19 +109,7 @@ def with_document_frequency(postings: DataFrame) -> DataFrame:
     return with_frequency(postings, ["field", "term"], "df")
 
 
-def query_terms(requests: DataFrame, analyse: Callable[[Column], Column]) -> DataFrame:
-    """Per request and distinct term: how often it `repeats`, and the request's `n_terms`."""
-    counted = with_computed(requests, "counts", term_counts(analyse(F.col("query_text"))))
-    return materialize(
-        counted.select(
-            "request_id",
-            F.size("counts").alias("n_terms"),
-            F.inline("counts").alias("term", "repeats"),
-        )
-    )
-
-
-def matches(terms: DataFrame, scores: DataFrame, require_all: bool = True) -> DataFrame:
+def matches(terms: QueryTerms, scores: DataFrame, require_all: bool = True) -> DataFrame:
     """(request_id, doc_id, score) for the documents with all, or any, of a request's terms.
 
     One shuffle by document serves both aggregates while the terms are few enough to broadcast,
@@ -102,7 +118,7 @@ def matches(terms: DataFrame, scores: DataFrame, require_all: bool = True) -> Da
     by_document = scores.repartition("doc_id")
     by_term = by_document.groupBy("term", "doc_id").agg(F.sum("score").alias("score"))
     totals = (
-        by_term.join(terms, "term")
+        by_term.join(terms.rows, "term")
         .groupBy("request_id", "n_terms", "doc_id")
         .agg(F.sum(F.col("score") * F.col("repeats")).alias("score"), F.count("*").alias("n_found"))
     )

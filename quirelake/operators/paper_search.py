@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.analysis import QUERY_STOP_WORDS, WORD, english_terms
-from quirelake.operators.frames import restrict
-from quirelake.operators.fulltext import TextIndex, matches, query_terms
-from quirelake.operators.neighbours import similar_items
+from quirelake.operators.fulltext import QueryTerms, TextIndex, matches
+from quirelake.operators.neighbours import cosine, similar_items
 from quirelake.operators.ranking import best_first, top_per_group
 from quirelake.sources.scratch import materialize
 
@@ -18,14 +17,18 @@ INDEXED_FIELDS = ("title", "abstract", "categories", "comments", "paper_id")
 
 
 def index_papers(
-    papers: DataFrame, fields: Sequence[str] = INDEXED_FIELDS, only_for: DataFrame | None = None
+    papers: DataFrame, fields: Sequence[str] = INDEXED_FIELDS, only_for: QueryTerms | None = None
 ) -> TextIndex:
     """Index text as English and paper_id as one exact term, optionally `only_for` some requests."""
     analysed = {
         name: F.array(name) if name == "paper_id" else english_terms(F.col(name)) for name in fields
     }
-    needed = None if only_for is None else analyse_queries(only_for).select("term")
-    return TextIndex.build(papers, "paper_id", analysed, needed)
+    return TextIndex.build(papers, "paper_id", analysed, only_for)
+
+
+def request_terms(requests: DataFrame) -> QueryTerms:
+    """The English index terms of a batch of requests."""
+    return QueryTerms.of(requests, lambda text: english_terms(text, QUERY_STOP_WORDS))
 
 
 def analyse_queries(
@@ -36,12 +39,11 @@ def analyse_queries(
     return requests.select("request_id", F.posexplode(terms).alias("position", "term"))
 
 
-def paper_hits(index: TextIndex, papers: DataFrame, requests: DataFrame) -> DataFrame:
+def paper_hits(index: TextIndex, papers: DataFrame, terms: QueryTerms) -> DataFrame:
     """(request_id, paper_id, score) for all papers that match every term of a request.
 
     A term matches in one of the boosted fields, or as the beginning of the title.
     """
-    terms = query_terms(requests, lambda text: english_terms(text, QUERY_STOP_WORDS))
     scores = index.scores(terms, BOOSTS).unionByName(_title_prefix_scores(papers, terms))
     return matches(terms, scores).withColumnRenamed("doc_id", "paper_id")
 
@@ -63,10 +65,14 @@ def best_hits(hits: DataFrame, k: int = 10) -> DataFrame:
 
 
 def with_similar_papers(hits: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
-    """Add each hit's vector, and the ids and scores of the others among its k nearest papers."""
+    """Add each hit's vector, and the ids and scores of the others among its k nearest papers.
+
+    Papers are ranked by their rounded cosine, and scored (1 + cosine) / 2.
+    """
     has_direction = F.exists("vector", lambda value: value != 0)
     items = vectors.where(has_direction).withColumnRenamed("paper_id", "item_id")
-    similar = similar_items(hits.withColumnRenamed("paper_id", "item_id"), items, k)
+    similar = similar_items(hits.withColumnRenamed("paper_id", "item_id"), items, k, cosine)
+    scores = F.transform("similar.score", lambda value: (1 + value) / 2)
     return (
         hits.join(vectors, "paper_id")
         .join(similar.withColumnRenamed("item_id", "paper_id"), "paper_id", "left")
@@ -74,17 +80,20 @@ def with_similar_papers(hits: DataFrame, vectors: DataFrame, k: int = 5) -> Data
             *hits.columns,
             "vector",
             F.coalesce("similar.item_id", F.array()).alias("similar_ids"),
-            F.coalesce("similar.score", F.array()).alias("similar_scores"),
+            F.coalesce(scores, F.array()).alias("similar_scores"),
         )
     )
 
 
-def _title_prefix_scores(papers: DataFrame, terms: DataFrame) -> DataFrame:
+def _title_prefix_scores(papers: DataFrame, terms: QueryTerms) -> DataFrame:
     """A term is one word, so it can only begin a title by beginning the title's first word.
 
     Listing that word's beginnings, up to the longest term, turns the test into an equi-join.
     """
-    longest_term = terms.agg(F.coalesce(F.max(F.length("term")), F.lit(0))).scalar()
+    if terms.few is None:
+        longest_term = terms.rows.agg(F.max(F.length("term"))).scalar()
+    else:
+        longest_term = F.lit(max(map(len, terms.few), default=0))
     word = F.regexp_extract(F.lower(F.trim("title")), f"^{WORD}", 0)
     beginnings = (
         papers.select(F.col("paper_id").alias("doc_id"), word.alias("word"))
@@ -92,4 +101,4 @@ def _title_prefix_scores(papers: DataFrame, terms: DataFrame) -> DataFrame:
         .withColumn("length", F.explode(F.sequence(F.lit(0), "reach")))
         .select(F.left("word", "length").alias("term"), "doc_id")
     )
-    return restrict(beginnings, terms, "term").withColumn("score", F.lit(TITLE_PREFIX_SCORE))
+    return terms.restrict(beginnings).withColumn("score", F.lit(TITLE_PREFIX_SCORE))

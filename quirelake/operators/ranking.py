@@ -31,7 +31,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
     Up to a configured k, Spark cuts each group to k rows per task before it shuffles. For a
     larger k it would not, so the groups are numbered in slices instead.
     """
-    if k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if k <= _top_k_limit(rows):
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
     first = number_rows(rows, keys, order).where(F.col("rank") <= k)
@@ -71,10 +71,16 @@ def paginate(
         .join(pages.select(key, skipped.alias("_skipped")), key)
         .where(F.col("_skipped") < F.col("total_hits"))
     )
-    deepest = spans.agg(F.max("_skipped")).first()[0] or 0
-    return (
-        top_per_group(hits, [key], order, deepest + page_size)
-        .join(spans, key)
-        .where((F.col("rank") - F.col("_skipped")).between(1, page_size))
-        .drop("_skipped")
-    )
+    # Pages too deep for a top-k per task are ranked apart, so that only their hits are sorted.
+    is_deep = F.col("_skipped") + page_size > _top_k_limit(hits)
+    depth = F.max(F.when(~is_deep, F.col("_skipped")).otherwise(0)) + page_size
+    k, n_deep = spans.agg(depth, F.count_if(is_deep)).first()
+    ranked = top_per_group(hits, [key], order, k or page_size).join(spans.where(~is_deep), key)
+    if n_deep:
+        deep = number_rows(hits.join(spans.where(is_deep), key), [key], order)
+        ranked = ranked.unionByName(deep.withColumn("rank", F.col("rank").try_cast("int")))
+    return ranked.where((F.col("rank") - F.col("_skipped")).between(1, page_size)).drop("_skipped")
+
+
+def _top_k_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

@@ -1,19 +1,32 @@
-"""The search service as two jobs: index the documents once, then answer any batch of requests."""
+"""The search service as two jobs: index the documents once, then answer any batch of requests.
+
+Answering reads only the requests and what indexing stored.
+"""
+
+import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.operators import company_search, paper_search
+from quirelake.operators.neighbours import nearest
 from quirelake.operators.silver import papers_with_text
 from quirelake.operators.vector_index import VectorIndex
 from quirelake.plans import indexes
-from quirelake.plans.runs import overwrite_all
+from quirelake.plans.runs import concurrently, overwrite_all
 from quirelake.sources.inputs import spread
 from quirelake.sources.lake import Lake
 from quirelake.sources.scratch import materialize, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 NEIGHBOURS = 10
+PAPER_FIELDS = f"{indexes.PAPER_INDEX}/documents"
+COMPANY_FIELDS = f"{indexes.COMPANY_INDEX}/documents"
+HITS = "results/hits"
 REJECTED_REQUESTS = "results/rejected"
+DISPLAY_FIELDS = ("capital_text", "main_category", "founded_date")
 
 
 def requests_to(requests: DataFrame, endpoint: str) -> DataFrame:
@@ -22,44 +35,109 @@ def requests_to(requests: DataFrame, endpoint: str) -> DataFrame:
 
 
 def build_indexes(lake: Lake, papers: DataFrame, companies: DataFrame) -> None:
-    """Store both keyword indexes, the index of the company vectors, and the paper vectors."""
+    """Store both keyword indexes, the company vectors and clusters, and the fields of hits."""
     papers, companies = spread(papers_with_text(papers)), spread(companies)
+    shown = {
+        PAPER_FIELDS: papers.select("paper_id", "title"),
+        COMPANY_FIELDS: company_search.with_display_fields(companies),
+    }
+    save = partial(indexes.save_text_index, lake)
+    with scratch_scope():
+        concurrently(
+            lake.spark,
+            lambda: save(indexes.PAPER_INDEX, paper_search.index_papers(papers)),
+            lambda: save(indexes.COMPANY_INDEX, company_search.index_companies(companies)),
+            partial(overwrite_all, lake, shown),
+        )
+
+
+def build_vector_indexes(lake: Lake, papers: DataFrame, companies: DataFrame) -> None:
+    """Store what `write_result_pages` needs too: paper vectors, and cells of company vectors."""
     with scratch_scope():
-        paper_index = paper_search.index_papers(papers)
-        company_index = company_search.index_companies(companies)
-        indexes.save_text_index(lake, indexes.PAPER_INDEX, paper_index)
-        indexes.save_text_index(lake, indexes.COMPANY_INDEX, company_index)
-        vector_index = VectorIndex.build(company_search.company_vectors(companies))
+        vector_index = VectorIndex.build(company_search.company_vectors(spread(companies)))
         indexes.save_vector_index(lake, indexes.COMPANY_VECTOR_INDEX, vector_index)
-    indexes.build_paper_vectors(lake, papers)
+    indexes.build_paper_vectors(lake, spread(papers_with_text(papers)))
 
 
-def answer_requests(
-    lake: Lake, requests: DataFrame, papers: DataFrame, companies: DataFrame
-) -> None:
-    """Replace `results/<endpoint>` with the answers to a batch, using the stored indexes."""
-    paper_index = indexes.load_text_index(lake, indexes.PAPER_INDEX)
-    company_index = indexes.load_text_index(lake, indexes.COMPANY_INDEX)
-    vector_index = indexes.load_vector_index(lake, indexes.COMPANY_VECTOR_INDEX)
-    for_papers, for_companies, by_name, by_vector = (
-        requests_to(requests, endpoint) for endpoint in ("papers", "companies", "recommend", "knn")
-    )
+def answer_requests(lake: Lake, requests: DataFrame) -> None:
+    """Replace HITS with a row per request and hit, whatever its endpoint."""
+    titles = lake[PAPER_FIELDS].read().toDF("hit_id", "label")
+    companies = lake[COMPANY_FIELDS].read().select("company_id", "name", *DISPLAY_FIELDS)
+    companies = companies.toDF("hit_id", "label", *DISPLAY_FIELDS)
+    shown = {"papers": titles, "knn": companies.drop(*DISPLAY_FIELDS)}
+
+    def labelled(endpoint: str, hits: DataFrame) -> DataFrame:
+        hit_id = F.col("paper_id" if endpoint == "papers" else "company_id").alias("hit_id")
+        ranked = hits.select("request_id", "rank", hit_id, "score", "total_hits")
+        return ranked.join(shown.get(endpoint, companies), "hit_id").withColumn(
+            "endpoint", F.lit(endpoint)
+        )
+
     with scratch_scope():
-        paper_hits = paper_search.paper_hits(paper_index, papers_with_text(papers), for_papers)
-        paper_pages = materialize(paper_search.best_hits(paper_hits))
-        paper_vectors = lake[indexes.PAPER_VECTORS].read()
-
-        hits = company_search.company_hits(company_index, companies, for_companies, filtered=True)
-        shown = company_search.with_display_fields(companies.drop("vector"))
-        company_pages = company_search.result_pages(hits, for_companies).join(shown, "company_id")
-
-        named = company_search.best_name_matches(company_index, by_name)
-        neighbours = vector_index.search(company_search.query_vectors(by_vector), NEIGHBOURS)
-        results = {
-            "results/papers": paper_search.with_similar_papers(paper_pages, paper_vectors),
-            "results/companies": company_pages,
-            "results/recommend": company_search.recommendations(named, companies),
-            "results/knn": company_search.vector_results(neighbours),
-            REJECTED_REQUESTS: company_search.vector_errors(by_vector, "request_id"),
-        }
-        overwrite_all(lake, results)
+        parts = (labelled(*answer) for answer in _answers(lake, requests).items())
+        hits = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        columns = ("request_id", "rank", "endpoint", "hit_id", "label", "score", "total_hits")
+        lake[HITS].overwrite(hits.select(*columns, *DISPLAY_FIELDS))
+
+
+def write_result_pages(lake: Lake, requests: DataFrame) -> None:
+    """Replace `results/<endpoint>` with the full pages of a search front end.
+
+    Papers come with their similar papers, company searches apply the requests' filters and show
+    every field, and vector requests probe only some cells.
+    """
+    cells = indexes.load_vector_index(lake, indexes.COMPANY_VECTOR_INDEX)
+    paper_vectors, companies = lake[indexes.PAPER_VECTORS].read(), lake[COMPANY_FIELDS].read()
+    with scratch_scope():
+        pages = _answers(lake, requests, filtered=True, cells=cells)
+        paper_hits = materialize(pages["papers"])
+        pages["papers"] = paper_search.with_similar_papers(paper_hits, paper_vectors)
+        pages["companies"] = pages["companies"].join(companies.drop("vector"), "company_id")
+        overwrite_all(lake, {f"results/{endpoint}": page for endpoint, page in pages.items()})
+
+
+def reject_unusable_vectors(lake: Lake, requests: DataFrame) -> None:
+    """Replace REJECTED_REQUESTS with the vector requests that cannot be answered, and log them."""
+    table = lake[REJECTED_REQUESTS]
+    errors = company_search.vector_errors(requests_to(requests, "knn"), "request_id")
+    if n_rejected := table.overwrite(errors):
+        logger.warning("%d requests have no usable vector; see %s", n_rejected, table.path)
+
+
+def _answers(
+    lake: Lake, requests: DataFrame, filtered: bool = False, cells: VectorIndex | None = None
+) -> dict[str, DataFrame]:
+    """Each endpoint's ranked hits."""
+    company_index = indexes.load_text_index(lake, indexes.COMPANY_INDEX)
+    companies = lake[COMPANY_FIELDS].read()
+
+    def by_paper_text(asked: DataFrame) -> DataFrame:
+        index = indexes.load_text_index(lake, indexes.PAPER_INDEX)
+        titles = lake[PAPER_FIELDS].read()
+        terms = paper_search.request_terms(asked)
+        return paper_search.best_hits(paper_search.paper_hits(index, titles, terms))
+
+    def by_company_text(asked: DataFrame) -> DataFrame:
+        terms = company_search.request_terms(asked)
+        hits = company_search.company_hits(company_index, companies, terms, filtered)
+        return company_search.result_pages(hits, asked)
+
+    def by_name(asked: DataFrame) -> DataFrame:
+        named = company_search.best_name_matches(company_index, company_search.request_terms(asked))
+        return company_search.recommendations(named, companies)
+
+    def by_vector(asked: DataFrame) -> DataFrame:
+        reject_unusable_vectors(lake, asked)
+        queries = company_search.query_vectors(asked)
+        items = company_search.company_vectors(companies)
+        found = cells.search(queries, NEIGHBOURS) if cells else nearest(queries, items, NEIGHBOURS)
+        return company_search.vector_results(found)
+
+    endpoints = {
+        "papers": by_paper_text,
+        "companies": by_company_text,
+        "recommend": by_name,
+        "knn": by_vector,
+    }
+    tasks = (partial(answer, requests_to(requests, name)) for name, answer in endpoints.items())
+    return dict(zip(endpoints, concurrently(lake.spark, *tasks)))

@@ -10,9 +10,9 @@ from quirelake.operators import paper_search as paper
 from quirelake.operators.neighbours import nearest
 from quirelake.operators.silver import papers_with_text
 from quirelake.operators.vector_index import VectorIndex
-from quirelake.plans import indexes
+from quirelake.plans import indexes, serving
 from quirelake.plans.runs import concurrently
-from quirelake.plans.serving import NEIGHBOURS, REJECTED_REQUESTS, requests_to
+from quirelake.plans.serving import NEIGHBOURS, requests_to
 from quirelake.queries.features import USABLE
 from quirelake.sources.inputs import read_input, spread
 from quirelake.sources.lake import Lake
@@ -201,10 +201,13 @@ COMPANY_SIMILAR_TO_HITS_SQL = f"""
     WHERE place <= 5 AND company_id <> hit_id"""
 
 
-def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten companies nearest to each query vector. Unusable requests go to a reject table."""
+def knn_exact(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The ten companies nearest to each query vector.
+
+    Unusable requests go to a reject table in `lake`, or in a new lake; its path is logged.
+    """
     requests = _requests(spark, data_dir, "knn")
-    Lake.fresh(spark)[REJECTED_REQUESTS].overwrite(company.vector_errors(requests, "request_id"))
+    serving.reject_unusable_vectors(lake or Lake.fresh(spark), requests)
     items = company.company_vectors(read_input(spark, data_dir, "companies"))
     return company.vector_results(nearest(company.query_vectors(requests), items, NEIGHBOURS))
 
@@ -266,6 +269,14 @@ COMPANY_FIELD_BOUNDS_SQL = """
     FROM companies"""
 
 
+def search_service_run(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store the search indexes, then answer the requests to all four endpoints from them alone."""
+    lake = lake or Lake.fresh(spark)
+    serving.build_indexes(lake, *(read_input(spark, data_dir, t) for t in ("papers", "companies")))
+    serving.answer_requests(lake, read_input(spark, data_dir, "search_requests"))
+    return lake[serving.HITS].read()
+
+
 def _requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     return requests_to(read_input(spark, data_dir, "search_requests"), endpoint)
 
@@ -275,20 +286,21 @@ def _papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paper_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    papers, requests = _papers(spark, data_dir), _requests(spark, data_dir, "papers")
-    index = paper.index_papers(spread(papers), list(paper.BOOSTS), only_for=requests)
-    return paper.paper_hits(index, papers, requests)
+    papers = _papers(spark, data_dir)
+    terms = paper.request_terms(_requests(spark, data_dir, "papers"))
+    index = paper.index_papers(spread(papers), list(paper.BOOSTS), only_for=terms)
+    return paper.paper_hits(index, papers, terms)
 
 
 def _company_hits(spark: SparkSession, data_dir: str, filtered: bool) -> DataFrame:
     companies = read_input(spark, data_dir, "companies")
-    requests = _requests(spark, data_dir, "companies")
-    index = company.index_companies(spread(companies), only_for=requests)
-    return company.company_hits(index, companies, requests, filtered)
+    terms = company.request_terms(_requests(spark, data_dir, "companies"))
+    index = company.index_companies(spread(companies), only_for=terms)
+    return company.company_hits(index, companies, terms, filtered)
 
 
 def _named_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     companies = read_input(spark, data_dir, "companies")
-    requests = _requests(spark, data_dir, "recommend")
-    index = company.index_companies(spread(companies), ["name"], only_for=requests)
-    return company.best_name_matches(index, requests)
+    terms = company.request_terms(_requests(spark, data_dir, "recommend"))
+    index = company.index_companies(spread(companies), ["name"], only_for=terms)
+    return company.best_name_matches(index, terms)

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from quirelake.operators import clustering, embedding, neighbours, svd
+from quirelake.operators.paper_search import with_similar_papers
 from quirelake.operators.sampling import with_sample_flag
 from quirelake.operators.vector_index import VectorIndex
 from tests.support import assert_embeddings, assert_rows, frame, settings
@@ -48,6 +49,21 @@ def test_svd_finds_the_leading_directions(spark):
     assert np.linalg.norm(projected, axis=0) == pytest.approx(singular_values, rel=1e-3)
 
 
+def test_an_svd_that_has_not_converged_is_an_error(spark):
+    featured = feature_frame(spark, np.random.default_rng(0).normal(size=(100, 200)))
+    with pytest.raises(np.linalg.LinAlgError, match="2 passes"):
+        svd.fit_directions(featured, 200, n_components=5, tolerance=1e-6, max_passes=2)
+
+
+def test_similar_papers_are_ranked_by_their_rounded_cosine(spark):
+    cosines = {"a": 0.8999994, "b": 0.9000006, "hit": 1.0}
+    rows = [(key, [cosine, (1 - cosine**2) ** 0.5]) for key, cosine in cosines.items()]
+    vectors = frame(spark, "paper_id string, vector array<double>", rows)
+    hit = with_similar_papers(frame(spark, "paper_id string", [("hit",)]), vectors).first()
+    assert hit.similar_ids == ["b", "a"]
+    assert hit.similar_scores == pytest.approx([0.9500003, 0.9499997], abs=1e-9)
+
+
 def test_svd_pads_missing_directions_with_zeros(spark):
     matrix = np.array([[3.0, 0, 0, 0], [6, 0, 0, 0], [0, 0, -2, 0], [0, 0, 0, 0]])
     directions = svd.fit_directions(feature_frame(spark, matrix), 4, n_components=3)
@@ -98,23 +114,24 @@ def test_nearest_is_exact_with_many_copies(spark, max_vectors, n_cells):
         assert_rows(neighbours.nearest(queries, items, 7, max_vectors=max_vectors), expected)
 
 
-def held_out_recall(spark, matrix):
+def held_out_recall(spark, matrix, trials):
     """Index all but 50 of the vectors and search for those: the index, and the recall."""
     queries = vector_frame(spark, "query_id", matrix[:50])
     items = vector_frame(spark, "item_id", matrix[50:])
-    index = VectorIndex.build(items)
+    index = VectorIndex.build(items).calibrated(vector_frame(spark, "query_id", trials), 10, 0.97)
     found, exact = index.search(queries, 10), neighbours.nearest(queries, items, 10)
     return index, found.join(exact, ["query_id", "item_id"]).count() / 500
 
 
 def test_vector_index_finds_clustered_neighbours_in_few_cells(spark):
-    index, recall = held_out_recall(spark, planted_clusters(30, 2550)[0])
+    index, recall = held_out_recall(spark, *np.split(planted_clusters(30, 2750)[0], [2550]))
     assert len(index.centroids) == 50 and index.sizes.sum() == 2500
     assert recall >= 0.95 and index.n_candidates <= 400
 
 
 def test_vector_index_probes_deeper_where_there_are_no_clusters(spark):
-    index, recall = held_out_recall(spark, np.random.default_rng(0).normal(size=(2550, 32)))
+    matrix = np.random.default_rng(0).normal(size=(2750, 32))
+    index, recall = held_out_recall(spark, *np.split(matrix, [2550]))
     assert recall >= 0.9 and 400 < index.n_candidates < 2500
 
 
