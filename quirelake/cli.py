@@ -141,6 +141,7 @@ SHARED_OPTIONS = (
 LABELS = option("--labels", "JSON file of {category code: label}", type=_json_file, default={})
 ELEMENT = option("--element", "XML element that holds a record's metadata", default="preprint")
 OUTPUT = option("--output", "new folder for the result as Parquet; default is to print some rows")
+PAGES = option("--pages", "full result pages, with similar papers and filters", action="store_true")
 INTERVAL = option("--interval", "keep running, with a batch this often, such as '5 seconds'")
 
 
@@ -181,10 +182,10 @@ def silver_to_gold(call: Invocation) -> None:
     lakehouse.silver_to_gold(call.run, extra_stop_words=call.args.stop_words)
 
 
-@command(LABELS, option("--sample", "fit the reduction on a 1%% sample", action="store_true"))
+@command(LABELS)
 def cluster_and_publish(call: Invocation) -> None:
     """Reduce and cluster gold, and publish the search documents."""
-    lakehouse.cluster_and_publish(call.run, call.args.labels, fit_on_sample=call.args.sample)
+    lakehouse.cluster_and_publish(call.run, call.args.labels)
 
 
 @command(LABELS, ELEMENT, continues=lakehouse.BRONZE)
@@ -209,10 +210,14 @@ def coauthor_network(call: Invocation) -> None:
         network.refresh_subgraph(call.lake, authors, call.args.min_weight)
 
 
-@command()
+@command(
+    option("--authors", "authors to chart; default the five most prolific", nargs="+"),
+    option("--institutions", "institutions to chart; default the five most prolific", nargs="+"),
+)
 def trends(call: Invocation) -> None:
     """Rebuild the tables of the publication trends dashboard."""
-    dashboards.refresh_trends(call.lake, *map(call.table, lakehouse.BRONZE))
+    chosen = {"author": call.args.authors, "institution": call.args.institutions}
+    dashboards.refresh_trends(call.lake, *map(call.table, lakehouse.BRONZE), chosen=chosen)
 
 
 @command(
@@ -234,6 +239,12 @@ def usage_reports(call: Invocation) -> None:
     reports.refresh_usage_reports(call.lake, files, logs, call.landed("storage"))
 
 
+@command()
+def mail_report(call: Invocation) -> None:
+    """Rebuild the report on what recipients did with campaign mails."""
+    reports.refresh_mail_report(call.lake, call.table("mail_events"))
+
+
 @command(
     _day("--since", "take files modified on or after this day; default yesterday", 1),
     option("--store", "root of the object store; default a folder in the lake"),
@@ -255,8 +266,6 @@ def purge_logs(call: Invocation) -> None:
     """Delete expired rows from the lake's log table."""
     logs = call.lake[retention.LOGS]
     retention.purge_logs(logs, call.args.as_of, call.args.days).show(truncate=False)
-    for folder in logs.replaced_folders():
-        print(f"no longer in use: {folder}")
 
 
 @command(continues=[indexes.COMPANIES])
@@ -265,16 +274,20 @@ def company_vectors(call: Invocation) -> None:
     indexes.build_company_vectors(call.lake)
 
 
-@command()
+@command(PAGES)
 def build_indexes(call: Invocation) -> None:
-    """Build the keyword and vector indexes that answer-requests reads."""
-    serving.build_indexes(call.lake, call.table("papers"), call.table("companies"))
+    """Build the indexes that answer-requests reads."""
+    tables = call.table("papers"), call.table("companies")
+    serving.build_indexes(call.lake, *tables)
+    if call.args.pages:
+        serving.build_vector_indexes(call.lake, *tables)
 
 
-@command()
+@command(PAGES)
 def answer_requests(call: Invocation) -> None:
     """Answer a batch of search requests from the stored indexes."""
-    serving.answer_requests(call.lake, *map(call.table, ("search_requests", "papers", "companies")))
+    answer = serving.write_result_pages if call.args.pages else serving.answer_requests
+    answer(call.lake, call.table("search_requests"))
 
 
 @command(

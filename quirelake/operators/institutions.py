@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.text import primary_category, squeeze
+from quirelake.functions.vectors import is_finite
 from quirelake.operators.cleaning import clean_authors
 from quirelake.operators.frames import attach
 from quirelake.operators.ranking import best_first, number_rows
@@ -16,6 +17,31 @@ def venue_name(journal_ref: Column) -> Column:
     return F.nullif(F.lower(squeeze(name)), F.lit(""))
 
 
+def venue_ratings(measures: DataFrame) -> DataFrame:
+    """(venue, weight) for the impact factors and conference grades that are positive numbers."""
+    weight = F.col("weight")
+    return measures.where(is_finite(weight) & (weight > 0)).select("venue", "weight")
+
+
+def latest_citations(measures: DataFrame) -> DataFrame:
+    """(paper_id, n_citations, conference), each from the latest export that gives one.
+
+    Counts can fall when a database corrects itself, so the latest counts and not the greatest. A
+    negative count is none, and of values exported at the same time the greatest is taken.
+    """
+
+    def latest(value: Column) -> Column:
+        return F.max(F.when(value.isNotNull(), F.struct("counted_at", value.alias("it"))))["it"]
+
+    count = F.when(F.col("n_citations") >= 0, F.col("n_citations"))
+    conference = F.nullif(F.lower(squeeze(F.col("conference"))), F.lit(""))
+    return (
+        measures.where(F.col("paper_id").isNotNull())
+        .groupBy(F.trim("paper_id").alias("paper_id"))
+        .agg(latest(count).alias("n_citations"), latest(conference).alias("conference"))
+    )
+
+
 def institution_shares(authors: DataFrame) -> DataFrame:
     """(paper_id, institution_key, institution, share): its part of the paper's distinct authors.
 
@@ -44,21 +70,27 @@ def institution_rankings(
     """Rank all institutions in each primary category by their share of its papers' merit.
 
     `venues` has (venue, weight), such as impact factors or conference grades on one scale, and
-    `citations` has (paper_id, n_citations). A paper's merit is 1, plus its venue's weight, plus
-    ln(1 + citations); a missing measure counts as zero, and of repeated ones the greatest.
+    `citations` has (paper_id, n_citations) and may name the paper's `conference` in lower case. A
+    paper's merit is 1, plus the weights of its journal and its conference, plus ln(1 + citations).
+    A missing measure counts as zero, and of repeated ones the greatest.
     """
     weights = (
         venues.where(F.col("venue").isNotNull())
         .groupBy(F.lower(squeeze(F.col("venue"))).alias("venue"))
         .agg(F.max("weight").alias("weight"))
     )
-    cited = citations.groupBy("paper_id").agg(F.max("n_citations").alias("n_citations"))
+    conference = F.col("conference") if "conference" in citations.columns else F.lit(None)
+    cited = citations.groupBy("paper_id").agg(
+        F.max("n_citations").alias("n_citations"),
+        F.max(conference.cast("string")).alias("conference"),
+    )
     described = papers.select(
         F.col("id").alias("paper_id"),
         primary_category(F.col("categories")).alias("subject"),
         venue_name(F.col("journal_ref")).alias("venue"),
     )
     measured = attach(described, weights, ["venue"], "left").join(cited, "paper_id", "left")
+    measured = attach(measured, weights.toDF("conference", "grade"), ["conference"], "left")
     credited = attach(institution_shares(authors), measured.fillna(0), ["paper_id"])
 
     share = F.col("share")
@@ -66,7 +98,7 @@ def institution_rankings(
         F.max("institution").alias("institution"),
         F.count("*").alias("n_papers"),
         F.sum(share).alias("paper_credit"),
-        F.sum(share * F.col("weight")).alias("venue_credit"),
+        F.sum(share * (F.col("weight") + F.col("grade"))).alias("venue_credit"),
         F.sum(share * F.log1p("n_citations")).alias("citation_credit"),
     )
     score = F.col("paper_credit") + F.col("venue_credit") + F.col("citation_credit")

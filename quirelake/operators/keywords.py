@@ -2,10 +2,14 @@
 
 Chinese is written without spaces, and a general dictionary lacks a site's own vocabulary. The
 dictionary is therefore learnt from the logs: a short Han run that users repeatedly search for
-on its own is a word. Runs are then cut by forward maximum matching against those words.
+on its own is a word. Runs are then cut by forward maximum matching against those words. Where a
+dictionary with frequencies is at hand, runs are cut into its likeliest words instead.
 """
 
-from collections.abc import Collection
+import math
+import string
+from collections.abc import Callable, Collection
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quirelake.functions import variants
 from quirelake.functions.analysis import QUERY_STOP_WORDS
+from quirelake.functions.text import strip
 from quirelake.operators.frames import attach
 from quirelake.operators.ranking import best_first, top_rows
 from quirelake.operators.tfidf import smoothed_idf
@@ -24,6 +29,8 @@ from quirelake.sources.scratch import materialize
 HAN_STOP_WORDS = frozenset("的 了 和 與 及 或 是 在 嗎 呢 如何 什麼 怎麼 哪些 請問".split())
 STOP_WORDS = QUERY_STOP_WORDS | HAN_STOP_WORDS
 MAX_WORD_LENGTH = 4
+# The distance from a printable ASCII character to its full-width form.
+FULL_WIDTH_SHIFT = 0xFEE0
 
 _RUN = r"\p{IsHan}+|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 
@@ -41,23 +48,42 @@ def logged_queries(logs: DataFrame) -> DataFrame:
     )
 
 
+def typed_queries(phrases: DataFrame) -> DataFrame:
+    """(query, n_searches) for each distinct `query_text`, in lower case and normal width."""
+    narrow = string.ascii_lowercase + string.digits
+    wide = "".join(chr(ord(char) + FULL_WIDTH_SHIFT) for char in narrow)
+    query = F.translate(F.lower("query_text"), wide, narrow).alias("query")
+    return phrases.groupBy(query).agg(F.count("*").alias("n_searches")).where(F.col("query") != "")
+
+
 def query_words(
     queries: DataFrame, known_words: Collection[str] = (), min_searches: int = 2
 ) -> DataFrame:
     """(query_id, n_searches, word): one row for each word of each query, which a digest names."""
-    run = F.explode(F.regexp_extract_all("query", F.lit(_RUN), 0)).alias("run")
-    runs = queries.withColumn("query_id", F.md5("query")).select("query_id", "n_searches", run)
-    han_runs = materialize(
-        runs.where(F.col("run").rlike(r"\p{IsHan}"))
-        .groupBy("run")
-        .agg(F.sum("n_searches").alias("n_searches"))
-    )
+    runs, han_runs = _runs(queries)
     learnt = han_runs.where(
         F.length("run").between(2, MAX_WORD_LENGTH) & (F.col("n_searches") >= min_searches)
     ).select(F.col("run").alias("word"))
-    segmented = attach(runs, _segment(han_runs, learnt, known_words), ["run"], "left")
-    words = F.explode(F.coalesce("words", F.array("run")))
-    return segmented.select("query_id", "n_searches", words.alias("word"))
+    return _as_words(runs, _segment(han_runs, learnt, known_words))
+
+
+def dictionary_words(queries: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Like `query_words`, cutting Han runs so that the product of the words' shares is greatest.
+
+    `dictionary` has distinct rows of `word` and a positive `frequency`. A character outside any
+    word counts as half an occurrence, and neighbouring ones stay together as a word.
+    """
+    runs, han_runs = _runs(queries)
+    total, longest = dictionary.agg(F.sum("frequency"), F.max(F.length("word"))).first()
+    # Costs are whole numbers, so that equally likely cuts tie exactly.
+    cost = F.round(F.log((total or 1) / F.col("frequency")) * 1e6).cast("bigint")
+    unknown_cost = round(math.log(2 * (total or 1)) * 1e6)
+    found = (
+        attach(_substrings(han_runs, longest or 1), dictionary, ["word"])
+        .groupBy("digest")
+        .agg(F.collect_list(F.array("start", "length", cost)).alias("spans"))
+    )
+    return _as_words(runs, _cut_runs(han_runs, found, partial(_cheapest_cut, unknown_cost)))
 
 
 def cloud_keywords(
@@ -68,10 +94,32 @@ def cloud_keywords(
     Stop words and bare numbers are left out.
     """
     queries = materialize(queries)
+    words = query_words(queries, known_words=stop_words)
+    return _top_words(words.where(~F.col("word").isin(sorted(stop_words))), queries, k)
+
+
+def dictionary_keywords(queries: DataFrame, lexicon: DataFrame, k: int = 200) -> DataFrame:
+    """Like `cloud_keywords`, with the words and stop words of (word, frequency, is_stop) rows.
+
+    A word listed twice has its greater frequency, at least 1, and is a stop word if either says so.
+    """
+    queries = materialize(queries)
+    dictionary = materialize(
+        lexicon.groupBy(F.lower(strip(F.col("word"))).alias("word"))
+        .agg(
+            F.greatest(F.max("frequency"), F.lit(1)).alias("frequency"),
+            F.bool_or("is_stop").alias("is_stop"),
+        )
+        .where(F.col("word") != "")
+    )
+    words = dictionary_words(queries, dictionary.where(F.col("word").rlike(r"\p{IsHan}")))
+    return _top_words(attach(words, dictionary.where("is_stop"), ["word"], "left_anti"), queries, k)
+
+
+def _top_words(words: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     all_searches = queries.agg(F.sum("n_searches")).scalar()
     totals = (
-        query_words(queries, known_words=stop_words)
-        .where(~F.col("word").isin(sorted(stop_words)) & F.col("word").rlike(r"\P{Nd}"))
+        words.where(F.col("word").rlike(r"\P{Nd}"))
         .groupBy("word", "query_id", "n_searches")
         .count()
         .groupBy(F.col("word").alias("keyword"))
@@ -85,27 +133,60 @@ def cloud_keywords(
     return best.select("rank", "keyword", "n_searches", "n_occurrences", "tfidf")
 
 
-def _segment(runs: DataFrame, learnt: DataFrame, known_words: Collection[str]) -> DataFrame:
-    """(run, words) for the runs that hold a word. The dictionary is joined, never collected."""
-    windows = F.regexp_extract_all("run", F.lit(f"(?=(.{{1,{MAX_WORD_LENGTH}}}))."), 1)
-    runs = runs.select("run", F.md5("run").alias("digest"))
-    pieces = (
-        runs.select("digest", F.posexplode(windows).alias("start", "window"))
+def _runs(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each query's runs of Han or of other letters, and the distinct Han runs."""
+    run = F.explode(F.regexp_extract_all("query", F.lit(_RUN), 0)).alias("run")
+    runs = queries.withColumn("query_id", F.md5("query")).select("query_id", "n_searches", run)
+    han_runs = runs.where(F.col("run").rlike(r"\p{IsHan}")).groupBy("run")
+    return runs, materialize(han_runs.agg(F.sum("n_searches").alias("n_searches")))
+
+
+def _as_words(runs: DataFrame, segmented: DataFrame) -> DataFrame:
+    word = F.explode(F.coalesce("words", F.array("run"))).alias("word")
+    return attach(runs, segmented, ["run"], "left").select("query_id", "n_searches", word)
+
+
+def _substrings(runs: DataFrame, max_length: int) -> DataFrame:
+    """(digest, start, length, word) for what could be a word of the run with that digest."""
+    windows = F.regexp_extract_all("run", F.lit(f"(?=(.{{1,{max_length}}}))."), 1)
+    return (
+        runs.withColumn("digest", F.md5("run"))
+        .select("digest", F.posexplode(windows).alias("start", "window"))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("window"))))
         .select("digest", "start", "length", F.left("window", "length").alias("word"))
     )
+
+
+def _segment(runs: DataFrame, learnt: DataFrame, known_words: Collection[str]) -> DataFrame:
+    """(run, words) for the runs that hold a word. The dictionary is joined, never collected."""
+    flagged = learnt.withColumn("learnt", F.lit(True))
     found = (
-        attach(pieces, learnt.withColumn("learnt", F.lit(True)), ["word"], "left")
+        attach(_substrings(runs, MAX_WORD_LENGTH), flagged, ["word"], "left")
         .where(F.col("learnt") | F.col("word").isin(sorted(known_words)))
         .groupBy("digest")
         .agg(F.collect_list(F.array("start", "length")).alias("spans"))
     )
+    return _cut_runs(runs, found, _cut)
 
-    @F.arrow_udf("array<string>")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_cut, texts.to_pylist(), spans.to_pylist()), pa.list_(pa.string()))
 
-    return runs.join(found, "digest").select("run", cut("run", "spans").alias("words"))
+def _cut_runs(runs: DataFrame, found: DataFrame, cut: Callable[..., list[str]]) -> DataFrame:
+    @F.arrow_udf("array<string>")
+    def cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(cut, texts.to_pylist(), spans.to_pylist()), pa.list_(pa.string()))
+
+    with_spans = runs.join(found, F.md5("run") == F.col("digest"))
+    return with_spans.select("run", cut_all("run", "spans").alias("words"))
+
+
+def _cheapest_cut(unknown_cost: int, run: str, spans: list[list[int]]) -> list[str]:
+    """Choose among (start, length, cost) from the end backwards. The longer word wins a tie."""
+    options = [[(unknown_cost, 0)] for _ in run]
+    for start, length, cost in spans:
+        options[start].append((cost, length))
+    best = [(0, 0)] * (len(run) + 1)
+    for start in reversed(range(len(run))):
+        best[start] = min((cost + best[start + (n or 1)][0], -n) for cost, n in options[start])
+    return _cut(run, [[start, -shorter] for start, (_, shorter) in enumerate(best) if shorter])
 
 
 def _cut(run: str, spans: list[list[int]]) -> list[str]:

@@ -1,6 +1,6 @@
 """Rebuild the tables behind the trends and monitoring dashboards."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,26 +12,42 @@ from quirelake.sources.lake import Lake
 from quirelake.sources.scratch import materialize, scratch_scope
 
 AUTHOR_CHART = "trends/author_weekly_series"
+INSTITUTION_CHART = "trends/institution_weekly_series"
 HEALTH_METRICS = "monitor/metrics"
 
 
 def refresh_trends(
-    lake: Lake, papers: DataFrame, authors: DataFrame, versions: DataFrame, n_charted: int = 5
+    lake: Lake,
+    papers: DataFrame,
+    authors: DataFrame,
+    versions: DataFrame,
+    n_charted: int = 5,
+    chosen: Mapping[str, Collection[str] | None] | None = None,
 ) -> None:
-    """Replace the trend tables, including the weekly chart of the most prolific authors."""
+    """Replace the trend tables, including the weekly charts of authors and of institutions.
+
+    A chart shows the names `chosen` for 'author' or 'institution', or else the most prolific.
+    """
     with scratch_scope():
         daily = materialize(trends.daily_submissions(papers, authors))
         lags = trends.publication_lags(papers, versions)
         # At most n_charted rows for each of the two kinds.
         leaders = F.broadcast(trends.top_contributors(daily, n_charted))
-        charted = daily.join(leaders, ["kind", "contributor"], "left_semi")
+
+        def chart(kind: str) -> DataFrame:
+            if names := (chosen or {}).get(kind):
+                return trends.weekly_series(daily.where(F.col("contributor").isin(*names)), kind)
+            leading = daily.join(leaders, ["kind", "contributor"], "left_semi")
+            return trends.weekly_series(leading, kind)
+
         tables = {
             "trends/avg_versions_by_category": trends.avg_versions_by_category(papers, versions),
             "trends/weekly_median_lag": trends.weekly_median_lag(lags),
             "trends/cumulative_by_author": trends.cumulative_submissions(daily, "author"),
             "trends/cumulative_by_institution": trends.cumulative_submissions(daily, "institution"),
             "trends/top_contributors": trends.top_contributors(daily),
-            AUTHOR_CHART: trends.weekly_series(charted, "author"),
+            AUTHOR_CHART: chart("author"),
+            INSTITUTION_CHART: chart("institution"),
         }
         overwrite_all(lake, tables)
 

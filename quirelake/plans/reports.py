@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.functions.dates import moment, utc_now
-from quirelake.operators import usage
+from quirelake.operators import mail, usage
 from quirelake.operators.merge import last_per_key, upsert
 from quirelake.plans.runs import concurrently
 from quirelake.sources.lake import Lake, Table
@@ -33,6 +33,7 @@ REPORTS = {
     "storage": Report("label", "gb"),
 }
 LAST_RUN = "reports/last_run"
+MAIL_CLICKS = "reports/mail_clicks"
 KEYWORD_SCHEMA = "keyword string, n bigint, first_run int, id bigint"
 
 
@@ -72,6 +73,11 @@ def refresh_usage_reports(lake: Lake, files: DataFrame, logs: DataFrame, landed:
     lake[LAST_RUN].overwrite(lake.spark.range(1, numPartitions=1).select(*finished))
 
 
+def refresh_mail_report(lake: Lake, events: DataFrame) -> None:
+    """Replace the report on campaign mails. A late event can displace a row, so none is kept."""
+    lake[MAIL_CLICKS].overwrite(mail.click_report(events))
+
+
 def upsert_report(table: Table, rows: DataFrame, key: str) -> None:
     """Create a report table, or replace its rows by key. An empty report changes nothing."""
     if not table.exists():

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quirelake.operators import trends
+from quirelake.operators import institutions, trends
 from quirelake.plans import dashboards
-from quirelake.queries.lakehouse import CLEAN_AUTHORS, CODES
-from quirelake.sources.inputs import read_input
+from quirelake.queries.lakehouse import CLEAN_AUTHORS, CODES, SPACE
+from quirelake.sources import storage
+from quirelake.sources.inputs import SCHEMAS, input_path, read_input
 from quirelake.sources.lake import Lake
 
 _SUBMISSIONS = """(
@@ -144,6 +145,66 @@ def category_authors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.approximate_category_authors(*_papers_and(spark, data_dir, "paper_authors"))
 
 
+def institution_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the institutions of each subject by their papers, those papers' venues and citations.
+
+    Venue ratings and citation counts come from `impact_measures`. Without that table, only the
+    papers count.
+    """
+    measures = spark.createDataFrame([], SCHEMAS["impact_measures"])
+    if storage.exists(spark, input_path(data_dir, "impact_measures")):
+        measures = read_input(spark, data_dir, "impact_measures")
+    return institutions.institution_rankings(
+        *_papers_and(spark, data_dir, "paper_authors"),
+        institutions.venue_ratings(measures),
+        institutions.latest_citations(measures),
+    )
+
+
+def _squeezed(column: str) -> str:
+    return f"nullif(trim(regexp_replace({column}, '[{SPACE}]+', ' ', 'g')), '')"
+
+
+INSTITUTION_RANKINGS_SQL = f"""
+    WITH ratings AS (
+        SELECT lower({_squeezed("venue")}) AS name, max(weight) AS weight FROM impact_measures
+        WHERE isfinite(weight) AND weight > 0 GROUP BY ALL),
+    exports AS (
+        SELECT trim(paper_id, ' ') AS id, counted_at, n_citations,
+               lower({_squeezed("conference")}) AS conference
+        FROM impact_measures),
+    cited AS (
+        SELECT id,
+               first(n_citations ORDER BY counted_at DESC NULLS LAST, n_citations DESC)
+                   FILTER (n_citations >= 0) AS n_citations,
+               first(conference ORDER BY counted_at DESC NULLS LAST, conference DESC)
+                   FILTER (conference IS NOT NULL) AS conference
+        FROM exports GROUP BY id),
+    merits AS (
+        SELECT id, coalesce({CODES}[1], '(unknown)') AS subject,
+               coalesce(journal.weight, 0) + coalesce(meeting.weight, 0) AS weight,
+               ln(1 + coalesce(n_citations, 0)) AS citations
+        FROM papers LEFT JOIN cited USING (id)
+        LEFT JOIN ratings meeting ON meeting.name = conference
+        LEFT JOIN ratings journal
+            ON journal.name = lower({_squeezed("regexp_extract(journal_ref, '^[^0-9(,]*')")})),
+    people AS (
+        SELECT paper_id AS id, max({_squeezed("affiliation")}) AS spelling,
+               1 / count(*) OVER (PARTITION BY paper_id) AS share
+        FROM {CLEAN_AUTHORS} GROUP BY paper_id, name)
+    SELECT subject,
+           row_number() OVER (PARTITION BY subject ORDER BY round(score, 6) DESC, institution)
+               AS rank,
+           * EXCLUDE (subject)
+    FROM (
+        SELECT subject, max(spelling) AS institution, count(DISTINCT id) AS n_papers,
+               sum(share) AS paper_credit, sum(share * weight) AS venue_credit,
+               sum(share * citations) AS citation_credit,
+               paper_credit + venue_credit + citation_credit AS score
+        FROM people JOIN merits USING (id) WHERE spelling IS NOT NULL
+        GROUP BY subject, lower(spelling))"""
+
+
 def _papers_and(spark: SparkSession, data_dir: str, *others: str) -> list[DataFrame]:
     return [read_input(spark, data_dir, name) for name in ("papers", *others)]
 

@@ -108,6 +108,12 @@ def search_keyword_extraction(spark: SparkSession, data_dir: str, k: int = 200)
     return keywords.cloud_keywords(keywords.logged_queries(_logs(spark, data_dir)), k)
 
 
+def search_phrase_keywords(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
+    """The k leading words of the forum's searches, cut by a dictionary and ranked by TF-IDF."""
+    phrases, lexicon = (read_input(spark, data_dir, t) for t in ("search_phrases", "word_lexicon"))
+    return keywords.dictionary_keywords(keywords.typed_queries(phrases), lexicon, k)
+
+
 def preview_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who previewed which file, when and from where."""
     return usage.preview_events(_logs(spark, data_dir))
@@ -202,12 +208,33 @@ USAGE_REPORTS_REFRESH_SQL = f"""
     WHERE EXISTS (FROM stored_files)"""
 
 
+def mail_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each recipient's first open, click or answer of a kind in each campaign."""
+    lake = Lake.fresh(spark)
+    reports.refresh_mail_report(lake, read_input(spark, data_dir, "mail_events"))
+    return lake[reports.MAIL_CLICKS].read()
+
+
+MAIL_CLICK_REPORT_SQL = """
+    SELECT id, campaign_id, subject, email,
+           CASE WHEN answers THEN '點擊問卷' WHEN clicks THEN '點擊連結' ELSE logged END AS status,
+           if(answers AND logged = '點擊文字連結', '點擊答案', logged) AS click_type, target, device,
+           strftime(timezone('Asia/Taipei', timezone('UTC', created_at)), '%Y-%m-%d') AS create_date
+    FROM (
+        SELECT * RENAME (status AS logged), metadata.target AS target, metadata.device AS device,
+               target IS NOT NULL AND status IN ('開啟 qrcode', '點擊文字連結', '點擊圖片連結') AS clicks,
+               clicks AND contains(target, 'questionnaire_option') AS answers
+        FROM mail_events)
+    QUALIFY id = min(id) OVER (PARTITION BY campaign_id, email, click_type, target, device)
+        AND created_at IS NOT NULL AND coalesce(subject, '') NOT IN ('登入通知信', '衝撞系')"""
+
+
 def log_retention_purge(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 1)
 ) -> DataFrame:
     """Purge a stored copy of the logs, and return what each source database lost and kept."""
     logs = Lake.fresh(spark)[retention.LOGS]
-    logs.overwrite(read_input(spark, data_dir, "activity_logs"))
+    retention.append_logs(logs, read_input(spark, data_dir, "activity_logs"))
     return retention.purge_logs(logs, as_of)
 
 

@@ -61,9 +61,9 @@ def test_paper_search_with_similar(spark, data_dir, lake, monkeypatch):
 
     expected = []
     for request_id, rank, hit, _, total in brute_force.paper_search(data_dir):
-        scores = (1 + directions @ unit(vectors[hit])) / 2 if hit in ids else np.zeros(0)
-        best = [i for i in np.argsort(-scores.round(6), kind="stable")[:5] if ids[i] != hit]
-        similar = [ids[i] for i in best], scores[best].tolist()
+        cosines = directions @ unit(vectors[hit]) if hit in ids else np.zeros(0)
+        best = [i for i in np.argsort(-cosines.round(6), kind="stable")[:5] if ids[i] != hit]
+        similar = [ids[i] for i in best], ((1 + cosines[best]) / 2).tolist()
         expected.append((request_id, rank, hit, total, vectors[hit], *similar))
     assert_rows(result, expected)
 
@@ -82,6 +82,38 @@ def test_search_keyword_extraction(spark, data_dir):
     assert_rows(usage.search_keyword_extraction(spark, data_dir, k=2000), expected)
 
 
+@checks(search.search_service_run)
+def test_search_service_run(result, data_dir):
+    papers = brute_force.papers_with_text(data_dir)
+    shown = {row[0]: row[1:] for row in run_sql(search.COMPANY_DISPLAY_FIELDS_SQL, data_dir)[1]}
+    expected = [
+        (request, rank, "papers", hit, papers[hit]["title"], score, total, None, None, None)
+        for request, rank, hit, score, total in brute_force.paper_search(data_dir)
+    ]
+    statements = {
+        "companies": search.COMPANY_SEARCH_SQL,
+        "recommend": f"SELECT * EXCLUDE (seed_id) FROM ({search.COMPANY_RECOMMEND_SQL})",
+        "knn": search.KNN_EXACT_SQL,
+    }
+    for endpoint, sql in statements.items():
+        for request, rank, hit, score, total in run_sql(sql, data_dir)[1]:
+            name, *display = shown[hit]
+            display = [None] * 3 if endpoint == "knn" else display
+            expected.append((request, rank, endpoint, hit, name, score, total, *display))
+    assert_rows(result, expected)
+
+
+@checks(usage.search_phrase_keywords)
+def test_search_phrase_keywords(result, data_dir):
+    searches = brute_force.dictionary_searches(data_dir)
+    occurrences = Counter(word for words in searches for word in words)
+    df = Counter(word for words in searches for word in set(words))
+    rarity = {word: math.log((len(searches) + 1) / (n + 1)) for word, n in df.items()}
+    weighted = [(word, df[word], n, n * rarity[word]) for word, n in occurrences.items()]
+    weighted.sort(key=lambda row: (-round(row[3], 6), row[0]))
+    assert_rows(result, [(rank, *row) for rank, row in enumerate(weighted[:200], 1)])
+
+
 @checks(search.knn_approx)
 def test_knn_approx(result, data_dir):
     companies = {row["company_id"]: row["vector"] for row in table_rows(data_dir, "companies")}

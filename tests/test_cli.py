@@ -28,8 +28,8 @@ def test_ingestion_continues_the_input_catalog(command, lake, small_dir):
 
 
 def test_stored_indexes_give_the_same_answers(command, lake, small_dir):
-    command("build-indexes")
-    command("answer-requests")
+    command("build-indexes", "--pages")
+    command("answer-requests", "--pages")
     papers, companies = (lake[f"results/{name}"].read() for name in ("papers", "companies"))
     assert_rows(papers.select(papers.columns[:5]), brute_force.paper_search(small_dir))
     pages = companies.select("request_id", "rank", "company_id", "score", "total_hits")

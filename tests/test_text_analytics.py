@@ -9,6 +9,8 @@ import numpy as np
 
 from quirelake.operators import institutions, keywords, neighbours, tfidf, trends
 from quirelake.plans import indexes
+from quirelake.queries.trends import institution_rankings
+from quirelake.sources.inputs import input_path
 from tests.support import assert_rows, frame
 
 QUERIES = "query string, n_searches bigint"
@@ -113,3 +115,28 @@ def test_institutions_share_each_papers_merit(spark):
         ("(unknown)", 1, "Uni B", 1, 1.0, 0.0, 0.0, 1.0),
     ]
     assert_rows(ranking, expected)
+
+
+def test_rankings_use_the_latest_valid_measures_and_do_without_any(spark, tmp_path):
+    def write(name, rows):
+        frame(spark, name, rows).write.parquet(input_path(tmp_path, name))
+
+    write("papers", [{"id": key, "categories": "cs", "journal_ref": f"J. {key} 1"} for key in "pq"])
+    write("paper_authors", [(1, "p", "Ann", "Uni B"), (2, "q", "Bo", "Uni A")])
+    ranked = institution_rankings(spark, tmp_path).select("rank", "institution", "score")
+    assert_rows(ranked, [(1, "Uni A", 1.0), (2, "Uni B", 1.0)])
+
+    counts = [("p", None, 50), ("p ", " big  CONF", 7), ("p", "", -1), ("unknown", None, 9)]
+    ratings = [("J. P", 2.0), ("j. p ", 1.0), ("Big Conf", 3.0), ("J. q", math.nan), ("J. q", -1.0)]
+    exports = [(n, *count, datetime(2025, 11, n)) for n, count in enumerate(counts, 1)]
+    rated = [dict(zip(("id", "venue", "weight"), (-n, *row))) for n, row in enumerate(ratings)]
+    write("impact_measures", exports + rated)
+    ranked = institution_rankings(spark, tmp_path).select("rank", "institution", "score")
+    assert_rows(ranked, [(1, "Uni B", 1 + 2 + 3 + math.log(8)), (2, "Uni A", 1.0)])
+
+
+def test_a_dictionary_cuts_at_the_likeliest_words_and_not_the_longest(spark):
+    entries = [("研究", 90), ("研究生", 5), ("生命", 60), ("命", 5), ("起源", 40)]
+    dictionary = frame(spark, "word string, frequency bigint", entries)
+    words = keywords.dictionary_words(frame(spark, QUERIES, [("研究生命起源甲乙dna", 1)]), dictionary)
+    assert_rows(words.select("word"), zip(["研究", "生命", "起源", "甲乙", "dna"]))
