@@ -5,6 +5,7 @@ tables. All but the last return documents with the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quirelake.llm import packing, queries
 from quirelake.llm.jaccard_join import jaccard_classes
@@ -21,8 +22,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten documents share. Every row stays, and a null text stays null."""
-    return rewrite_text(docs, LineIndex.empty(spark).insert(docs).clean)
+    """Remove the lines that ten documents share, and the documents that had no others.
+
+    A document that was null or blank to begin with stays as it is.
+    """
+    index = LineIndex.empty(spark).insert(docs)
+    has_own_lines = (F.size("dropped") == 0) | F.col("text").rlike(r"\S")
+    return rewrite_text(docs, lambda rows: index.clean(rows).where(has_own_lines))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
