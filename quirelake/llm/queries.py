@@ -13,6 +13,7 @@ from quirelake.llm.embedding_dedup import embedding_duplicates
 from quirelake.llm.jaccard_join import jaccard_classes
 from quirelake.llm.line_dedup import LineIndex
 from quirelake.llm.piece_model import PieceModel
+from quirelake.llm.quotations import link_quotations
 from quirelake.llm.suffix_dedup import remove_repeats
 from quirelake.llm.tokens import token_pieces, tokenizer_file
 from quirelake.sources.inputs import input_path, spread
@@ -143,6 +144,11 @@ GROUP BY doc_id
 """
 
 
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages without their quotes, in the threads that those quotes reveal."""
+    return link_quotations(spark.read.parquet(input_path(data_dir, "conversations")))
+
+
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' word-level BPE ids in pieces that fit a sequence, with their checksums."""
     path = tokenizer_file("word_bpe_49k.json", tokenizer_dir)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from quirelake.llm import blocks
 
 SAMPLES_PER_RUN = 32
+# Every task knows where all runs start, in at most 128 MB. Beyond that the runs get longer.
+MAX_RUNS = 2**24
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -47,7 +49,8 @@ def _run_starts(placed: DataFrame, block_bytes: int) -> np.ndarray:
     n_bytes, first = placed.agg(F.sum(blocks.row_bytes()), F.min("place")).first()
     if first is None:
         return np.array([_LAST_ID])
-    samples_per_byte = SAMPLES_PER_RUN * blocks.block_count(placed, n_bytes, block_bytes) / n_bytes
+    n_runs = min(blocks.block_count(placed, n_bytes, block_bytes), MAX_RUNS)
+    samples_per_byte = SAMPLES_PER_RUN * n_runs / n_bytes
     draw = F.shiftrightunsigned(F.xxhash64("place"), 11) / 2**53
     n_samples = F.floor(blocks.row_bytes() * samples_per_byte + draw)
     sampled = placed.where(n_samples > 0).groupBy("place").agg(F.sum(n_samples).alias("n"))

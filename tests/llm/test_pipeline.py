@@ -46,6 +46,7 @@ def test_every_stage_takes_effect(run_on):
     texts |= {n: f"BUY{n}!! " * 40 for n in range(0, 200, 4)}
     texts |= {201: f"{texts[1]} and more", 202: texts[2], 203: f"{texts[5][:99]} {ADDRESS}"}
     rows = [(n, f"{text}\nAll rights reserved" if n < 30 else text) for n, text in texts.items()]
+    rows += [(n, texts[7][:200]) for n in range(300, 310)]
     odd_labels = [(doc_id, 1) for doc_id, _ in corpus.ODD_ROWS]
     labels = [(n, min(n % 4, 1)) for n in range(150)]
     packed, given = run_on(rows + corpus.ODD_ROWS, labels + odd_labels)
@@ -56,6 +57,10 @@ def test_every_stage_takes_effect(run_on):
     good = {n: text for n, text in texts.items() if n % 4}
     assert texts_at("line_dedup").keys() == good.keys()
     assert texts_at("jaccard_join") == good
+    assert {row.doc_id for row in given["line_dedup"]} - set(range(300, 310)) == {
+        row.doc_id for row in given["jaccard_join"]
+    }
+    assert len(given["line_dedup"]) - len(given["jaccard_join"]) == 10
     assert texts_at("pii").keys() == good.keys() - {201, 202}
     assert [n for n, text in texts_at("packing").items() if text != texts[n]] == [203]
     assert ADDRESS not in texts_at("packing")[203]
