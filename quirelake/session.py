@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing a few hundred partitions needs no task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
