@@ -17,6 +17,7 @@ from quirelake.llm import arrays, kmeans, tiles
 from quirelake.llm.components import connected_components, smallest_reachable
 from quirelake.llm.stored import store, store_result
 from quirelake.operators.frames import attach
+from quirelake.operators.sampling import uniform_draw
 
 MAX_CENTROID_BYTES = 64 * 2**20
 _CELL = ["label", "width", "cell"]
@@ -57,14 +58,10 @@ def embedding_duplicates(
         found = store(_tile_links(placed, threshold, chunk_rows).union(_core_links(placed)))
         totals = found.groupBy("vec_id").agg(F.sum("n_links")).toDF("first", "n_links")
         classes = connected_components(found.select("vec_id", "parent")).toDF("first", "parent")
-        return (
-            members.join(totals, "first", "left")
-            .join(classes, "first", "left")
-            .select(
-                "vec_id",
-                (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                F.coalesce("parent", "first").alias("component_id"),
-            )
+        return attach(members, totals.join(classes, "first", "left"), ["first"], "left").select(
+            "vec_id",
+            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("parent", "first").alias("component_id"),
         )
 
     component = F.coalesce("component_id", "vec_id")
@@ -101,7 +98,7 @@ def _fit(vectors: DataFrame, threshold: float, sample_per_cell: int, iterations:
         return np.ones((1, 1))
     width, n_vectors = commonest
     k = max(min(math.isqrt(n_vectors) // 2, MAX_CENTROID_BYTES // (8 * width)), 1)
-    draw = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2**53
+    draw = uniform_draw(F.col("vec_id"), seed=0)
     drawn = vectors.where((F.col("width") == width) & (draw < sample_per_cell * k / n_vectors))
     sample = store(drawn.select("embedding", draw.alias("draw")))
     if sample.isEmpty():

@@ -110,7 +110,7 @@ def _tile_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     cores = class_sizes.groupBy("pivot").agg(largest.alias("core"))
     role = F.when(F.col("component_id") == F.col("core"), tiles.CORE).otherwise(tiles.FRINGE)
     weight = F.greatest("size", F.lit(CHUNK_SHINGLES // CHUNK_DOCUMENTS))
-    roles = attach(members, cores, ["pivot"]).withColumn("role", role)
+    roles = store(attach(members, cores, ["pivot"]).withColumn("role", role))
     tiled = tiles.into_tiles(roles, ["pivot"], "doc_id", weight, CHUNK_SHINGLES).drop("size")
 
     def compare(tile: pa.Table) -> pa.Table:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quirelake.llm import arrays, blocks, words
 from quirelake.llm.arrays import GOLDEN, Values, mix
 from quirelake.llm.stored import store
+from quirelake.operators.sampling import uniform_draw
 from quirelake.sources.scratch import scratch_scope
 
 BIAS = 0
@@ -160,8 +161,11 @@ def train(
     score is 0.5. Only `text` feeds the features.
     """
     usable = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
-    drawn = usable.select("doc_id", F.col("label").cast("int"), F.xxhash64("doc_id").alias("draw"))
-    chosen = F.broadcast(drawn.orderBy("draw", "label").limit(max_examples))
+    draw = uniform_draw(F.col("doc_id"), seed=0).alias("draw")
+    drawn = usable.select("doc_id", F.col("label").cast("int"), draw)
+    # An ample first cut keeps the rows that compete for the sample few, however many labels exist.
+    ample = drawn.where(F.col("draw") * usable.count() < 2 * max_examples + 100)
+    chosen = F.broadcast(ample.orderBy("draw", "label").limit(max_examples))
     state = np.zeros((2, 2**features.hash_bits), np.float32)
     with scratch_scope():
         examples = store(blocks.ids_and_texts(docs).join(chosen, "doc_id"))

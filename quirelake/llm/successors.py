@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelake.llm import blocks
+from quirelake.operators.sampling import uniform_draw
 
 SAMPLES_PER_RUN = 32
 # Every task knows where all runs start, in at most 128 MB. Beyond that the runs get longer.
@@ -51,7 +52,7 @@ def _run_starts(placed: DataFrame, block_bytes: int) -> np.ndarray:
         return np.array([_LAST_ID])
     n_runs = min(blocks.block_count(placed, n_bytes, block_bytes), MAX_RUNS)
     samples_per_byte = SAMPLES_PER_RUN * n_runs / n_bytes
-    draw = F.shiftrightunsigned(F.xxhash64("place"), 11) / 2**53
+    draw = uniform_draw(F.col("place"), seed=0)
     n_samples = F.floor(blocks.row_bytes() * samples_per_byte + draw)
     sampled = placed.where(n_samples > 0).groupBy("place").agg(F.sum(n_samples).alias("n"))
     repeats = F.array_repeat("place", F.least("n", F.lit(SAMPLES_PER_RUN)).cast("int"))
