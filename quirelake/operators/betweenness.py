@@ -103,10 +103,11 @@ def _dependencies(arcs: DataFrame, roots: DataFrame, max_rows: int) -> DataFrame
     draw = uniform_draw(F.col("root"), seed=0)
     sweeps, done, share, n_rows = [], 0.0, ROWS_PER_SWEEP / max(max_rows, 1), 0
     while done < 1:
-        chosen = searches.where((draw >= done) & (draw < done + share))
+        in_sweep = (draw >= done) & (draw < done + share)
+        chosen, n_chosen = materialize_counted(searches.where(in_sweep))
         start = chosen.select("root", F.col("root").alias("vertex"), F.lit(1.0).alias("paths"))
-        levels = _count_paths(arcs, Level(*materialize_counted(start)))
-        weighted = _sweep_back(arcs, levels).join(searches, "root").groupBy("vertex")
+        levels = _count_paths(arcs, Level(start, n_chosen))
+        weighted = _sweep_back(arcs, levels).join(chosen, "root").groupBy("vertex")
         total = F.sum(F.col("dependency") * F.col("n_roots")).alias("dependency")
         sweeps.append(materialize(weighted.agg(total)))
         done, n_rows = done + share, n_rows + sum(level.size for level in levels)
