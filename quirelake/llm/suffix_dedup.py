@@ -235,8 +235,10 @@ def _repeat_flags(n_bytes: int, parcels: pa.Table) -> np.ndarray:
     start, length, source = (runs[name].to_numpy() for name in ("start", "length", "source"))
     known = source == EARLIER_DOCUMENT
     flags = _covered(n_bytes, start[known], start[known] + length[known])
-    for to, size, origin in zip(*(column[~known].tolist() for column in (start, length, source))):
-        flags[to : to + size] = flags[origin : origin + size]
+    copies, sources = (arrays.ranges(at[~known], length[~known]) for at in (start, source))
+    # A hot phrase's source was split into single suffixes, which may be copies in turn.
+    for _ in range(2):
+        flags[copies] = flags[sources]
     return flags
 
 
