@@ -1,21 +1,26 @@
 """Rebuild threads from the quotes in messages, with DataFrame operations alone.
 
 Mail and forum archives often lack reply pointers but quote what they answer, behind one ">" per
-level. Quoted sentences are hashed and joined to the message that first said them.
+level. Quoted sentences are hashed and joined to the message that first said them. Threads are built
+from hashes and ids; a message's own words are shuffled once, at the end, and its quotes never.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quirelake.functions.arrays import let
-from quirelake.llm.stored import store
+from quirelake.llm.stored import store, store_result
 from quirelake.operators.frames import attach
 from quirelake.operators.ranking import number_rows
 
-QUOTE_MARKS = r"^[ \t]*>[> \t]*"
 # How mail programs end the line above a quote, in English, German, French and Spanish.
-ATTRIBUTION = r"(wrote|writes|said|schrieb[^:]{0,80}|a écrit|escribió) ?:\s*$"
-SENTENCE_END = r"(?<=[.!?。！？]) "
+ATTRIBUTION = r"(?:wrote|writes|said|schrieb[^:\n]{0,80}|a écrit|escribió) ?:"
+SENTENCE_END = r" (?<=[.!?。！？] )"
+
+_QUOTE_MARK = r"(?md)(?:^|\G)[ \t]*+>[ \t]*+"
+_BLANK = r"[^\S\n]*+"
+_INTRODUCTION = rf"(?md)^(>*+)(?=.*+\n(?:>*+{_BLANK}\n)?\1>).*{ATTRIBUTION}{_BLANK}\n"
+# Lines of one level up to a blank one. A possessive repeat needs no stack, however many they are.
+_PARAGRAPH = rf"(?md)^(>*+){_BLANK}.++(?:\n\1(?!>){_BLANK}.++)*+"
 
 
 def link_quotations(messages: DataFrame, min_chars: int = 8) -> DataFrame:
@@ -31,89 +36,73 @@ def link_quotations(messages: DataFrame, min_chars: int = 8) -> DataFrame:
     and a `position` from 0 by depth and arrival, so that replies follow what they answer.
 
     Repeated rows count once. A null `conv_id` is a topic like any other, null turns come last,
-    equal turns are ordered by role and text, and a null text is empty. Other columns are ignored.
+    equal turns are ordered by role and a digest of the row, and a null text is empty. Other columns
+    are ignored. `messages` is read twice and must give the same rows both times.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    distinct = messages.select("conv_id", "turn", "role", text).distinct()
-    arrival = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
-    numbered = number_rows(distinct, [], arrival).withColumnRenamed("rank", "message_id")
-    parsed = store(
-        numbered.select(
-            *("message_id", "conv_id", "turn", "role"),
-            F.inline(F.array(let(_lines(F.col("text")), lambda lines: _read(lines, min_chars)))),
-        )
-    )
-    replies = store(_replies(parsed))
-    threaded = (
-        parsed.drop("passages")
-        .join(replies, "message_id", "left")
-        .join(_roots(replies), "message_id", "left")
-        .withColumn("thread_id", F.coalesce("thread_id", "message_id"))
-        .fillna({"depth": 0})
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    identity = F.to_json(F.struct("conv_id", "turn", "role", F.sha2(text, 256).alias("text")))
+    rows = messages.select(
+        *("conv_id", "turn", "role"),
+        F.unhex(F.sha2(identity, 256).substr(1, 32)).alias("digest"),
+        _with_plain_marks(text).alias("text"),
     )
-    return number_rows(threaded, ["thread_id"], ["depth", "message_id"]).select(
-        "thread_id",
-        (F.col("rank") - 1).alias("position"),
-        *("depth", "message_id", "parent_id", "quote_level", "conv_id", "turn", "role", "text"),
+    places = store_result(lambda: _places(rows, min_chars))
+    said = rows.withColumn("text", _own_words(F.col("text"))).dropDuplicates(["digest"])
+    return said.join(places, "digest").select(
+        *("thread_id", "position", "depth", "message_id", "parent_id", "quote_level"),
+        *("conv_id", "turn", "role", "text"),
     )
 
 
-def _lines(text: Column) -> Column:
-    """Each line's quote `level` and its `body` without the marks."""
-
-    def parse(line: Column) -> Column:
-        marks = F.regexp_extract(line, QUOTE_MARKS, 0)
-        level = F.length(F.regexp_replace(marks, "[^>]", ""))
-        return F.struct(level.alias("level"), F.regexp_replace(line, QUOTE_MARKS, "").alias("body"))
+def _with_plain_marks(text: Column) -> Column:
+    """The text with a bare ">" per level at the start of each line, and without attributions."""
+    marked = F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), _QUOTE_MARK, ">")
+    return F.regexp_replace(marked, _INTRODUCTION, "")
 
-    def without_attributions(lines: Column) -> Column:
-        def introduces_quote(line: Column, at: Column) -> Column:
-            below, next_below = F.get(lines, at + 1), F.get(lines, at + 2)
-            level = F.greatest(below["level"], F.when(_is_blank(below), next_below["level"]))
-            return F.coalesce(level > line["level"], F.lit(False)) & line["body"].rlike(ATTRIBUTION)
 
-        return F.filter(lines, lambda line, at: ~introduces_quote(line, at))
+def _own_words(marked: Column) -> Column:
+    own = F.regexp_replace(marked, r"(?md)^>.*+\n?", "")
+    return F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n"))
 
-    return let(F.transform(F.split(text, r"\r?\n"), parse), without_attributions)
 
+def _paragraphs(marked: Column, min_chars: int) -> Column:
+    """Each paragraph's quote `level`, and the `hash` and `size` of its normalised `sentences`."""
 
-def _is_blank(line: Column) -> Column:
-    return line["body"].rlike(r"^\s*$")
+    def describe(sentence: Column) -> Column:
+        return F.struct(F.xxhash64(sentence).alias("hash"), F.length(sentence).alias("size"))
 
+    def parse(paragraph: Column) -> Column:
+        level = F.length(F.regexp_extract(paragraph, "^>*", 0))
+        words = F.lower(F.regexp_replace(paragraph, "(?md)^>++", ""))
+        normal = F.trim(F.regexp_replace(words, r"(?U)\s(?:\s++|(?<! ))", " "))
+        sentences = F.filter(F.split(normal, SENTENCE_END), lambda s: F.length(s) >= min_chars)
+        return F.struct(level.alias("level"), F.transform(sentences, describe).alias("sentences"))
 
-def _read(lines: Column, min_chars: int) -> Column:
-    """A message's own `text`, and the `level`, `hash` and `size` of all its `passages`."""
-    own = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["body"], "\n")
-    text = F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n"))
+    return F.transform(F.regexp_extract_all(marked, F.lit(_PARAGRAPH), 0), parse)
 
-    def opens_paragraph(at: Column) -> Column:
-        above = F.get(lines, at - 1)
-        return ~above["level"].eqNullSafe(lines[at]["level"]) | _is_blank(above)
 
-    def passages(starts: Column) -> Column:
-        def of_paragraph(start: Column, nth: Column) -> Column:
-            size = F.coalesce(F.get(starts, nth + 1), F.size(lines)) - start
-            joined = F.array_join(F.slice(lines, start + 1, size)["body"], " ")
-            normal = F.trim(F.regexp_replace(F.lower(joined), r"(?U)\s+", " "))
-            sentences = F.filter(F.split(normal, SENTENCE_END), lambda s: F.length(s) >= min_chars)
-            return F.transform(
-                sentences,
-                lambda sentence: F.struct(
-                    lines[start]["level"].alias("level"),
-                    F.xxhash64(sentence).alias("hash"),
-                    F.length(sentence).alias("size"),
-                ),
-            )
-
-        return F.flatten(F.transform(starts, of_paragraph))
-
-    starts = F.filter(F.transform(lines, lambda _, at: at), opens_paragraph)
-    return F.struct(text.alias("text"), let(starts, passages).alias("passages"))
+def _places(rows: DataFrame, min_chars: int) -> DataFrame:
+    """For each `digest`: the message's id, its link and its place in a thread."""
+    paragraphs = _paragraphs(F.col("text"), min_chars)
+    parsed = store(rows.withColumn("paragraphs", paragraphs).drop("text"))
+    arrival = ["conv_id", F.asc_nulls_last("turn"), "role", "digest"]
+    numbered = number_rows(parsed.drop("paragraphs").distinct(), [], arrival)
+    ids = numbered.select("digest", F.col("rank").alias("message_id"))
+    replies = store(_replies(parsed.join(ids, "digest")))
+    threaded = (
+        ids.join(replies, "message_id", "left")
+        .join(_roots(replies), "message_id", "left")
+        .withColumn("thread_id", F.coalesce("thread_id", "message_id"))
+        .fillna({"depth": 0})
+    )
+    ordered = number_rows(threaded, ["thread_id"], ["depth", "message_id"])
+    return ordered.withColumn("position", F.col("rank") - 1).drop("rank")
 
 
 def _replies(parsed: DataFrame) -> DataFrame:
     """Each message's parent. A passage has one original, so a common one multiplies no rows."""
-    passages = parsed.select("message_id", "conv_id", F.inline("passages"))
+    paragraphs = parsed.select("message_id", "conv_id", F.inline("paragraphs"))
+    passages = paragraphs.select("message_id", "conv_id", "level", F.inline("sentences"))
     said = passages.where(F.col("level") == 0).groupBy("conv_id", "hash")
     originals = said.agg(F.min("message_id").alias("parent_id"))
     quoted = attach(passages.where(F.col("level") > 0), originals, ["conv_id", "hash"])

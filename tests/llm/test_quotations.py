@@ -74,6 +74,27 @@ def test_odd_rows(spark):
     assert_rows(threads(spark, rows), expected)
 
 
+def test_a_third_of_all_rows_are_one_message(spark):
+    rows = [(1, 0, "a", QUESTION), *[(1, 1, "b", f"> {QUESTION}\n{ANSWER}")] * 500]
+    rows += [(1, n, "c", f">\t> {QUESTION}\n > {ANSWER}\nThanks.") for n in range(2, 1000)]
+    expected = [(1, 0, None, None, 0, 0, QUESTION), (1, 1, 0, 1, 1, 1, ANSWER)]
+    expected += [(1, n, 1, 1, n, 2, "Thanks.") for n in range(2, 1000)]
+    assert_rows(threads(spark, rows), expected)
+
+
+def test_messages_that_differ_only_in_their_quotes_or_nulls_stay_apart(spark):
+    rows = [
+        (1, 0, "a", QUESTION),
+        (1, 1, "a", f"As Ann said:\n{ANSWER}\n\nThat is all there is to it."),
+        (1, 2, "b", f"> {QUESTION}\nAgreed."),
+        (1, 2, "b", "> That is\tall there\n>  is to it.\nAgreed."),
+        (7, None, "a", ANSWER),
+        (None, 7, "a", ANSWER),
+    ]
+    expected = [(1, 0, None), (1, 1, None), (1, 2, 0), (1, 2, 1), (7, None, None), (None, 7, None)]
+    assert_rows([row[:3] for row in threads(spark, rows)], expected)
+
+
 def test_no_messages(spark):
     assert link_quotations(frame(spark, SCHEMA, [])).isEmpty()
 
