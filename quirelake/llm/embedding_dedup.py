@@ -7,6 +7,7 @@ the links of a large group of near copies are counted without being computed.
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from quirelake.operators.frames import attach
 from quirelake.operators.sampling import uniform_draw
 
 MAX_CENTROID_BYTES = 64 * 2**20
+# A vector lies in several tiles. They are compared in waves that shuffle about this many copies of
+# the table, and a wave's files are freed before the next begins.
+WAVE_COPIES = 2
 _CELL = ["label", "width", "cell"]
 
 
@@ -45,17 +49,25 @@ def embedding_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     ids = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"))
+    is_first = F.col("vec_id") == F.col("first")
 
-    def link() -> DataFrame:
+    def place() -> DataFrame:
+        """Each vector's `first` copy and number of `copies`. Only first copies go into cells."""
         usable = _usable(vectors)
         groups = usable.groupBy("digest").agg(
             F.min("vec_id").alias("first"), F.count("*").alias("copies")
         )
         members = store(attach(usable, groups, ["digest"]).drop("digest"))
-        distinct = members.where(F.col("vec_id") == F.col("first")).drop("first")
+        distinct = members.where(is_first)
         centroids = _fit(distinct, threshold, sample_per_cell, iterations)
-        placed = store(_place(distinct, centroids, threshold, reach))
-        found = store(_tile_links(placed, threshold, chunk_rows).union(_core_links(placed)))
+        later = members.where(~is_first).select("vec_id", "first", "copies")
+        placed = _place(distinct, centroids, threshold, reach)
+        return placed.unionByName(later, allowMissingColumns=True)
+
+    def link() -> DataFrame:
+        members = store_result(place)
+        placed = members.where(is_first)
+        found = _tile_links(placed, threshold, chunk_rows).union(_core_links(placed))
         totals = found.groupBy("vec_id").agg(F.sum("n_links")).toDF("first", "n_links")
         classes = connected_components(found.select("vec_id", "parent")).toDF("first", "parent")
         return attach(members, totals.join(classes, "first", "left"), ["first"], "left").select(
@@ -149,11 +161,19 @@ def _tile_links(placed: DataFrame, threshold: float, chunk_rows: int) -> DataFra
         .otherwise(tiles.FRINGE)
     )
     visits = placed.withColumn("cell", F.explode("cells")).withColumn("role", role)
-    tiled = tiles.into_tiles(visits, _CELL, "vec_id", F.lit(1), chunk_rows)
-    return tiled.groupBy(*_CELL, *tiles.TILE).applyInArrow(
-        lambda tile: _compare(tile.sort_by("vec_id"), threshold),
-        "vec_id bigint, n_links bigint, parent bigint",
-    )
+    n_chunks = store(tiles.chunk_counts(visits, _CELL, F.lit(1), chunk_rows))
+    tiled = tiles.into_tiles(visits.drop("first", "core"), n_chunks, _CELL, "vec_id")
+    n_waves = math.ceil(tiled.count() / max(WAVE_COPIES * placed.count(), 1)) or 1
+    wave = F.pmod(F.xxhash64(*_CELL, *tiles.TILE), F.lit(n_waves))
+
+    def compared(nth: int) -> DataFrame:
+        grouped = tiled.where(wave == nth).groupBy(*_CELL, *tiles.TILE)
+        return grouped.applyInArrow(
+            lambda tile: _compare(tile.sort_by("vec_id"), threshold),
+            "vec_id bigint, n_links bigint, parent bigint",
+        )
+
+    return reduce(DataFrame.union, (store(compared(nth)) for nth in range(n_waves)))
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:

@@ -111,7 +111,8 @@ def _tile_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     role = F.when(F.col("component_id") == F.col("core"), tiles.CORE).otherwise(tiles.FRINGE)
     weight = F.greatest("size", F.lit(CHUNK_SHINGLES // CHUNK_DOCUMENTS))
     roles = store(attach(members, cores, ["pivot"]).withColumn("role", role))
-    tiled = tiles.into_tiles(roles, ["pivot"], "doc_id", weight, CHUNK_SHINGLES).drop("size")
+    n_chunks = tiles.chunk_counts(roles, ["pivot"], weight, CHUNK_SHINGLES)
+    tiled = tiles.into_tiles(roles, n_chunks, ["pivot"], "doc_id").drop("size")
 
     def compare(tile: pa.Table) -> pa.Table:
         left, right = tiles.sides(tile)

@@ -15,20 +15,24 @@ CORE, FRINGE, GUEST = 0, 1, 2
 TILE = ("left_chunk", "right_chunk")
 
 
-def into_tiles(
-    rows: DataFrame, keys: Sequence[str], id_column: str, weight: Column, chunk_weight: int
+def chunk_counts(
+    rows: DataFrame, keys: Sequence[str], weight: Column, chunk_weight: int
 ) -> DataFrame:
+    """For each group, the `n_chunks` of about `chunk_weight` that the rows of each `role` fill."""
+    n_chunks = [
+        F.ceil(F.sum(F.when(F.col("role") == kind, weight).otherwise(0)) / chunk_weight)
+        for kind in (CORE, FRINGE, GUEST)
+    ]
+    return rows.groupBy(*keys).agg(F.array(*n_chunks).alias("n_chunks"))
+
+
+def into_tiles(rows: DataFrame, sizes: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """Repeat each row, which has a `role`, for every tile of its group that needs it.
 
-    The rows of each role are hashed into chunks of about `chunk_weight`, and a tile is a pair of
-    chunks. Group the result by `keys` and TILE; each pair of rows meets in at most one tile.
+    The rows of each role are hashed into the chunks that `chunk_counts` gave as `sizes`, and a tile
+    is a pair of chunks. Group the result by `keys` and TILE; two rows meet in at most one tile.
     """
     role = F.col("role")
-    n_chunks = [
-        F.ceil(F.sum(F.when(role == kind, weight).otherwise(0)) / chunk_weight)
-        for kind in (CORE, FRINGE, GUEST)
-    ]
-    sizes = rows.groupBy(*keys).agg(F.array(*n_chunks).alias("n_chunks"))
     core, fringe, guests = (F.col("n_chunks")[kind] for kind in (CORE, FRINGE, GUEST))
     first_own = F.array(F.lit(0), core, core + fringe)[role]
     chunk = first_own + F.pmod(F.xxhash64(id_column), F.col("n_chunks")[role])
