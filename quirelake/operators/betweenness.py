@@ -5,34 +5,43 @@ breadth-first search from each root counts shortest paths, and a sweep back over
 up how much the root depends on each vertex. Searching from a sample of the roots gives the
 estimate of Brandes and Pich, "Centrality estimation in large networks" (2007).
 
-The graph stays a table, and each level of all searches is one join with it. Coauthors who have
-all other coauthors in common are searched as one vertex, which is exact and shrinks a paper with
-thousands of authors to the few who also write elsewhere.
+The graph stays a table, cut into blocks of vertices, and each level of all searches is one shuffle
+between the blocks. Searches share the bits of a word as in Then et al., "The more the merrier:
+efficient multi-source graph traversal" (2014). Coauthors who have all other coauthors in common
+are searched as one vertex, which is exact and shrinks a paper with thousands of authors to the few
+who also write elsewhere.
 """
 
 import math
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from quirelake.operators import path_counts
 from quirelake.operators.coauthors import with_degree_centrality
-from quirelake.operators.frames import attach, full_width
-from quirelake.operators.sampling import uniform_draw
+from quirelake.operators.frames import attach
+from quirelake.operators.path_counts import LANES
+from quirelake.operators.ranking import number_rows
 from quirelake.sources.scratch import materialize, materialize_counted
 
-# A sweep takes as many roots as lead to about this many stored rows.
+# A sweep takes as many roots as send about this many path counts, one per root and arc.
 ROWS_PER_SWEEP = 20_000_000_000
-# A level's rows multiply by their degrees, so tasks get far fewer than their size suggests.
-ROWS_PER_TASK = 5000
+# A task holds one block. Blocks are made smaller, down to the minimum, to give each core one.
+ARCS_PER_BLOCK = 400_000
+MIN_ARCS_PER_BLOCK = 10_000
 
+_ROW = from_arrow_schema(path_counts.ROW)
+_ADDRESS = ["block", "batch", "sender"]
 
-class Level(NamedTuple):
-    """(root, vertex, paths) for the vertices at one distance, with their shortest paths counted."""
 
-    rows: DataFrame
-    size: int
+class Graph(NamedTuple):
+    """One stored row for each block of vertices, with the arcs that leave them."""
+
+    blocks: DataFrame
+    n_blocks: int
 
 
 def centrality(edges: DataFrame, max_roots: int | None = None) -> DataFrame:
@@ -48,17 +57,18 @@ def centrality(edges: DataFrame, max_roots: int | None = None) -> DataFrame:
     both_ways = edges.select("source", "target").union(edges.select("target", "source"))
     authors, n_authors = materialize_counted(_twins(both_ways))
     n_roots = n_authors if max_roots is None else min(max_roots, n_authors)
-    roots = authors.select("author", "vertex")
+    has_arcs = (F.col("degree") >= F.col("n_twins")).alias("has_arcs")
+    roots = authors.select("author", "vertex", has_arcs)
     if n_roots < n_authors:
         roots = materialize(roots.orderBy(F.md5("author"), "author").limit(n_roots))
 
     first = authors.where("is_first").select("author", "vertex", "n_twins")
-    arcs = materialize(
+    arcs, n_arcs = materialize_counted(
         both_ways.join(first.withColumnRenamed("author", "source"), "source")
         .join(first.select("author", "vertex").toDF("target", "neighbour"), "target")
         .select("vertex", "n_twins", "neighbour")
     )
-    totals = _dependencies(arcs, roots, n_roots * n_authors)
+    totals = _dependencies(arcs, n_arcs, roots.where("has_arcs"))
     path_share = F.coalesce("dependency", F.lit(0.0)) * (n_authors / max(n_roots, 1))
     n_pairs = float(max((n_authors - 1) * (n_authors - 2), 1))
     return (
@@ -94,66 +104,96 @@ def _twins(both_ways: DataFrame) -> DataFrame:
     )
 
 
-def _dependencies(arcs: DataFrame, roots: DataFrame, max_rows: int) -> DataFrame:
-    """(vertex, dependency) summed over the roots, which are searched a share at a time.
+def _dependencies(arcs: DataFrame, n_arcs: int, roots: DataFrame) -> DataFrame:
+    """(vertex, dependency) summed over the roots, which are searched some batches at a time.
 
-    The first sweep allows for roots that reach every vertex; later ones go by what it found.
+    The first sweep allows for roots that reach every arc; later ones go by what it found.
     """
-    searches = roots.groupBy(F.col("vertex").alias("root")).agg(F.count("*").alias("n_roots"))
-    draw = uniform_draw(F.col("root"), seed=0)
-    sweeps, done, share, n_rows = [], 0.0, ROWS_PER_SWEEP / max(max_rows, 1), 0
-    while done < 1:
-        in_sweep = (draw >= done) & (draw < done + share)
-        chosen, n_chosen = materialize_counted(searches.where(in_sweep))
-        start = chosen.select("root", F.col("root").alias("vertex"), F.lit(1.0).alias("paths"))
-        levels = _count_paths(arcs, Level(start, n_chosen))
-        weighted = _sweep_back(arcs, levels).join(chosen, "root").groupBy("vertex")
-        total = F.sum(F.col("dependency") * F.col("n_roots")).alias("dependency")
-        sweeps.append(materialize(weighted.agg(total)))
-        done, n_rows = done + share, n_rows + sum(level.size for level in levels)
-        share = done * ROWS_PER_SWEEP / n_rows if n_rows else 2 * share
-    by_vertex = reduce(DataFrame.union, sweeps).groupBy("vertex")
-    return by_vertex.agg(F.sum("dependency").alias("dependency"))
-
-
-def _count_paths(arcs: DataFrame, start: Level) -> list[Level]:
-    """The levels of some roots' searches, nearest first."""
-    levels = [start]
-    while True:
-        # Paths go on through every twin, except that they start at only one of the root's.
-        onward = F.col("paths") * (F.col("n_twins") if len(levels) > 1 else 1)
-        # In an undirected graph, a neighbour that a search has seen is in its last two levels.
-        seen = reduce(DataFrame.union, (level.rows for level in levels[-2:]))
-        arrived = _send(arcs, levels[-1], onward, seen).agg(
-            F.when(F.count("paths") == 0, F.sum("amount")).alias("paths")
+    graph = _cut_into_blocks(arcs, n_arcs)
+    place = F.col("rank") - 1
+    searches, n_searches = materialize_counted(
+        number_rows(roots.select("vertex"), [], [F.hash("vertex")]).select(
+            _block_of("vertex", graph.n_blocks).alias("block"),
+            F.floor(place / LANES).alias("batch"),
+            (place % LANES).alias("lane"),
+            F.col("vertex").alias("root"),
         )
-        reached = Level(*materialize_counted(arrived.where(F.col("paths").isNotNull())))
-        if not reached.size:
-            return levels
-        levels.append(reached)
-
+    )
+    sweeps = [arcs.select("vertex", F.lit(0.0).alias("dependency")).limit(0)]
+    done, n_sent, per_batch = 0, 0, LANES * n_arcs
+    while done * LANES < n_searches:
+        end = done + math.ceil(ROWS_PER_SWEEP / per_batch)
+        totals, n_counts = _sweep(graph, searches.where(F.col("batch").between(done, end - 1)))
+        sweeps.append(totals)
+        done, n_sent = end, n_sent + n_counts
+        per_batch = n_sent / done
+    return _sum_by_vertex(sweeps)
+
+
+def _block_of(vertex: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(vertex), F.lit(n_blocks)).cast("int")
+
+
+def _cut_into_blocks(arcs: DataFrame, n_arcs: int) -> Graph:
+    cores = arcs.sparkSession.sparkContext.defaultParallelism
+    per_core = math.ceil(n_arcs / ARCS_PER_BLOCK / cores)
+    n_blocks = min(per_core * cores, math.ceil(n_arcs / MIN_ARCS_PER_BLOCK)) or 1
+    blocks = (
+        arcs.withColumn("block", _block_of("vertex", n_blocks))
+        .withColumn("neighbour_block", _block_of("neighbour", n_blocks))
+        .repartitionById(n_blocks, "block")
+        .groupBy("block")
+        .applyInArrow(lambda own: path_counts.pack_block(own, n_blocks), _ROW)
+    )
+    return Graph(_sent(materialize(blocks)), n_blocks)
+
+
+def _sweep(graph: Graph, searches: DataFrame) -> tuple[DataFrame, int]:
+    """The stored (vertex, dependency) of some searches, and how many path counts they sent."""
+    levels, n_sent = _count_paths(graph, searches)
+    return materialize(_sweep_back(graph, levels)), n_sent
+
+
+def _count_paths(graph: Graph, searches: DataFrame) -> tuple[list[DataFrame], int]:
+    """The levels beyond the roots, nearest first, and the number of path counts sent."""
+    level, n_sent = _step(graph, path_counts.leave_roots, searches)
+    levels, total = [], 0
+    while n_sent:
+        total += n_sent
+        level, n_sent = _step(graph, path_counts.advance, _sent(level))
+        levels.append(level)
+    return levels, total
+
+
+def _sweep_back(graph: Graph, levels: list[DataFrame]) -> DataFrame:
+    """The roots' summed `dependency` on every vertex that one of their paths goes through."""
+    settled = []
+    for level in reversed(levels):
+        rows = level.where("kept IS NOT NULL").selectExpr(*_ADDRESS, "kept AS arrays")
+        if settled:
+            rows = rows.union(_sent(settled[-1]))
+        settled.append(_step(graph, path_counts.settle, rows)[0])
+    by_block = reduce(DataFrame.union, settled)
+    return _sum_by_vertex([by_block.select(F.inline(F.arrays_zip("vertex", "dependency")))])
+
+
+def _step(graph: Graph, step: path_counts.Step, rows: DataFrame) -> tuple[DataFrame, int]:
+    """Shuffle rows to their blocks and store what a step makes of them. Counts the amounts sent."""
+    made = (
+        graph.blocks.unionByName(rows, allowMissingColumns=True)
+        .repartitionById(graph.n_blocks, "block")
+        .sortWithinPartitions(*_ADDRESS)
+        .mapInArrow(partial(path_counts.run_step, step), _ROW)
+    )
+    observation = Observation()
+    stored = materialize(made.observe(observation, F.sum("n_sent").alias("n_sent")))
+    return stored, observation.get["n_sent"] or 0
 
-def _sweep_back(arcs: DataFrame, levels: list[Level]) -> DataFrame:
-    """Each root's `dependency` on every vertex that it reaches."""
-    credit = F.col("n_twins") * (1 + F.col("dependency")) / F.col("paths")
-    dependency = (F.max("paths") * F.coalesce(F.sum("amount"), F.lit(0.0))).alias("dependency")
-    settled = [Level(levels[-1].rows.withColumn("dependency", F.lit(0.0)), levels[-1].size)]
-    for level in reversed(levels[1:-1]):
-        credited = _send(arcs, settled[-1], credit, level.rows)
-        rows = credited.agg(F.max("paths").alias("paths"), dependency)
-        settled.append(Level(materialize(rows.where(F.col("paths").isNotNull())), level.size))
-    return reduce(DataFrame.union, (level.rows for level in settled))
 
+def _sent(made: DataFrame) -> DataFrame:
+    return made.where("arrays IS NOT NULL").select(*_ADDRESS, "arrays")
 
-def _send(arcs: DataFrame, senders: Level, amount: Column, present: DataFrame) -> GroupedData:
-    """Group the amounts sent along the arcs with the `paths` already present at their ends.
 
-    Rows are dealt by root. If Spark finds the arcs small enough to broadcast, the amounts are then
-    added up where they arise and never shuffled.
-    """
-    n_tasks = min(math.ceil(senders.size / ROWS_PER_TASK) or 1, full_width(arcs))
-    no_value = F.lit(None).cast("double")
-    sent = senders.rows.repartition(n_tasks, "root").join(arcs, "vertex")
-    waiting = present.repartition(n_tasks, "root").withColumn("amount", no_value)
-    arriving = sent.select("root", "neighbour", no_value, amount)
-    return waiting.union(arriving).groupBy("root", "vertex")
+def _sum_by_vertex(parts: list[DataFrame]) -> DataFrame:
+    by_vertex = reduce(DataFrame.union, parts).groupBy("vertex")
+    return by_vertex.agg(F.sum("dependency").alias("dependency"))

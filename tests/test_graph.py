@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from quirelake.operators import betweenness, coauthors
+from quirelake.sources import scratch
 from tests import brute_force
 from tests.support import assert_rows, frame, settings
 
@@ -105,3 +106,39 @@ def test_sampled_roots_give_the_same_estimate_in_several_sweeps(spark, monkeypat
     at_once = centrality_of(spark, pairs, max_roots=150)
     monkeypatch.setattr(betweenness, "ROWS_PER_SWEEP", 12_000)
     assert centrality_of(spark, pairs, max_roots=150) == pytest.approx(at_once)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The number of rows of every intermediate table, by its path."""
+    tables, write = {}, scratch.write_counted
+
+    def write_and_note(rows, path):
+        tables[path] = write(rows, path)
+        return tables[path]
+
+    monkeypatch.setattr(scratch, "write_counted", write_and_note)
+    return tables
+
+
+def exact_betweenness(pairs):
+    graph = brute_force.adjacency(pairs)
+    n_pairs = (len(graph) - 1) * (len(graph) - 2)
+    return {one: share / n_pairs for one, share in brute_force.path_shares(graph, graph).items()}
+
+
+def test_searches_need_no_row_per_root_and_vertex(spark, written):
+    pairs = random.Random(4).sample(list(combinations(map(str, range(300)), 2)), 1500)
+    assert centrality_of(spark, pairs) == pytest.approx(exact_betweenness(pairs), rel=1e-9)
+    assert sum(written.values()) < 300 * 300 / 10
+
+
+def test_twins_and_huge_path_counts_cross_blocks_exactly(spark, monkeypatch):
+    monkeypatch.setattr(betweenness, "ARCS_PER_BLOCK", 1000)
+    monkeypatch.setattr(betweenness, "MIN_ARCS_PER_BLOCK", 1000)
+    # More than 2**32 shortest paths lead from the first layer to the last.
+    links = product(range(9), range(20), range(20))
+    pairs = [(f"{layer}/{one}", f"{layer + 1}/{other}") for layer, one, other in links]
+    pairs = random.Random(5).sample(pairs, 3400)
+    pairs += [*combinations(["0/0", "x", "y", "z"], 2), "wx", "wy", "wz", "pq"]
+    assert centrality_of(spark, pairs, "-1") == pytest.approx(exact_betweenness(pairs), rel=1e-9)
