@@ -13,6 +13,8 @@ who also write elsewhere.
 """
 
 import math
+from collections.abc import Callable
+from contextvars import copy_context
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -23,12 +25,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quirelake.operators import path_counts
 from quirelake.operators.coauthors import with_degree_centrality
 from quirelake.operators.frames import attach
-from quirelake.operators.path_counts import LANES
+from quirelake.operators.path_counts import LANES, Step
 from quirelake.operators.ranking import number_rows
-from quirelake.sources.scratch import materialize, materialize_counted
-
-# A sweep takes as many roots as send about this many path counts, one per root and arc.
-ROWS_PER_SWEEP = 20_000_000_000
+from quirelake.sources.scratch import (
+    materialize,
+    materialize_counted,
+    rolling_scratch,
+    scratch_scope,
+)
+
+# A sweep takes as many roots as send about this many path counts, one per root and arc, and at
+# least one batch. That bounds the disk in use; sweeps go on until all roots are searched.
+ROWS_PER_SWEEP = 1_500_000_000
 # A task holds one block. Blocks are made smaller, down to the minimum, to give each core one.
 ARCS_PER_BLOCK = 400_000
 MIN_ARCS_PER_BLOCK = 10_000
@@ -36,6 +44,8 @@ MIN_ARCS_PER_BLOCK = 10_000
 _ROW = from_arrow_schema(path_counts.ROW)
 _ADDRESS = ["block", "batch", "sender"]
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 class Graph(NamedTuple):
     """One stored row for each block of vertices, with the arcs that leave them."""
@@ -127,7 +137,8 @@ def _dependencies(arcs: DataFrame, n_arcs: int, roots: DataFrame) -> DataFrame:
         sweeps.append(totals)
         done, n_sent = end, n_sent + n_counts
         per_batch = n_sent / done
-    return _sum_by_vertex(sweeps)
+    by_vertex = reduce(DataFrame.union, sweeps).groupBy("vertex")
+    return by_vertex.agg(F.sum("dependency").alias("dependency"))
 
 
 def _block_of(vertex: str, n_blocks: int) -> Column:
@@ -149,35 +160,37 @@ def _cut_into_blocks(arcs: DataFrame, n_arcs: int) -> Graph:
 
 
 def _sweep(graph: Graph, searches: DataFrame) -> tuple[DataFrame, int]:
-    """The stored (vertex, dependency) of some searches, and how many path counts they sent."""
-    levels, n_sent = _count_paths(graph, searches)
-    return materialize(_sweep_back(graph, levels)), n_sent
+    """The stored (vertex, dependency) of some searches, and how many path counts they sent.
+
+    What a level sends is removed once the next has read it, and the levels when the sweep ends.
+    """
+    outside = copy_context()
+    with scratch_scope(), rolling_scratch(searches.sparkSession) as store:
+        levels, n_sent = _count_paths(graph, store, searches)
+        return outside.run(materialize, _sweep_back(graph, store, levels)), n_sent
 
 
-def _count_paths(graph: Graph, searches: DataFrame) -> tuple[list[DataFrame], int]:
+def _count_paths(graph: Graph, store: Store, searches: DataFrame) -> tuple[list[DataFrame], int]:
     """The levels beyond the roots, nearest first, and the number of path counts sent."""
-    level, n_sent = _step(graph, path_counts.leave_roots, searches)
+    made, n_sent = _step(graph, store, path_counts.leave_roots, searches)
     levels, total = [], 0
     while n_sent:
         total += n_sent
-        level, n_sent = _step(graph, path_counts.advance, _sent(level))
-        levels.append(level)
+        made, n_sent = _step(graph, store, path_counts.advance, _sent(made))
+        level = made.where("kept IS NOT NULL").select(*_ADDRESS, F.col("kept").alias("arrays"))
+        levels.append(materialize(level))
     return levels, total
 
 
-def _sweep_back(graph: Graph, levels: list[DataFrame]) -> DataFrame:
+def _sweep_back(graph: Graph, store: Store, levels: list[DataFrame]) -> DataFrame:
     """The roots' summed `dependency` on every vertex that one of their paths goes through."""
-    settled = []
-    for level in reversed(levels):
-        rows = level.where("kept IS NOT NULL").selectExpr(*_ADDRESS, "kept AS arrays")
-        if settled:
-            rows = rows.union(_sent(settled[-1]))
-        settled.append(_step(graph, path_counts.settle, rows)[0])
-    by_block = reduce(DataFrame.union, settled)
-    return _sum_by_vertex([by_block.select(F.inline(F.arrays_zip("vertex", "dependency")))])
+    made, _ = _step(graph, store, path_counts.settle, levels[-1])
+    for level in reversed(levels[:-1]):
+        made, _ = _step(graph, store, path_counts.settle, level.union(_sent(made)))
+    return made.select(F.inline(F.arrays_zip("vertex", "dependency")))
 
 
-def _step(graph: Graph, step: path_counts.Step, rows: DataFrame) -> tuple[DataFrame, int]:
+def _step(graph: Graph, store: Store, step: Step, rows: DataFrame) -> tuple[DataFrame, int]:
     """Shuffle rows to their blocks and store what a step makes of them. Counts the amounts sent."""
     made = (
         graph.blocks.unionByName(rows, allowMissingColumns=True)
@@ -186,14 +199,9 @@ def _step(graph: Graph, step: path_counts.Step, rows: DataFrame) -> tuple[DataFr
         .mapInArrow(partial(path_counts.run_step, step), _ROW)
     )
     observation = Observation()
-    stored = materialize(made.observe(observation, F.sum("n_sent").alias("n_sent")))
+    stored = store(made.observe(observation, F.sum("n_sent").alias("n_sent")))
     return stored, observation.get["n_sent"] or 0
 
 
 def _sent(made: DataFrame) -> DataFrame:
     return made.where("arrays IS NOT NULL").select(*_ADDRESS, "arrays")
-
-
-def _sum_by_vertex(parts: list[DataFrame]) -> DataFrame:
-    by_vertex = reduce(DataFrame.union, parts).groupBy("vertex")
-    return by_vertex.agg(F.sum("dependency").alias("dependency"))

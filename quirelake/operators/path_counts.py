@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 LANES = 64
-# The batch of the row with a block's arcs, which sorts ahead of all searches.
-ARCS_BATCH = -1
+# The batches of the rows with a block's arcs and its running totals, which sort ahead of searches.
+ARCS_BATCH = -2
+TOTALS_BATCH = -1
 
 # `arrays` go to the next level. `kept` waits for the way back, which yields the dependencies.
 ROW = pa.schema(
@@ -170,17 +171,22 @@ def advance(block: Block, batches: Batches) -> Iterator[list[dict]]:
 
 
 def settle(block: Block, batches: Batches) -> Iterator[list[dict]]:
-    """Add up the roots' dependencies on a level, and credit the vertices that lead to it."""
+    """Add a level's dependencies to the totals, and credit the vertices that lead to it."""
     totals = np.zeros(len(block.vertices))
     for batch, rows in batches:
-        (level, lanes, paths, back, came_by), inbox = block.receive(rows)
+        note, inbox = block.receive(rows)
+        if batch == TOTALS_BATCH:
+            totals += note[0]
+            continue
+        level, lanes, paths, back, came_by = note
         dependency = paths * block.add_up(inbox, level, lanes)
         owners = np.repeat(level.astype(np.intp), np.bitwise_count(lanes))
         np.add.at(totals, owners, dependency)
         credit = block.n_twins[owners] * (1 + dependency) / paths
         yield block.send(batch, level, lanes, Message(back, came_by, credit))
     used = totals != 0
-    yield [{"vertex": block.vertices[used], "dependency": totals[used]}]
+    carried = {"block": block.number, "batch": TOTALS_BATCH, "arrays": _pack(totals)}
+    yield [{**carried, "vertex": block.vertices[used], "dependency": totals[used]}]
 
 
 def _set_bits(lanes: np.ndarray) -> np.ndarray:

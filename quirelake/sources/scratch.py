@@ -1,6 +1,6 @@
 """Intermediate tables in the shared folder that `spark.checkpoint.dir` names."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quirelake.sources.storage import OwnFolder
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scratch", default=None)
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_folder(spark: SparkSession) -> str | None:
@@ -63,3 +64,29 @@ def scratch_scope() -> Iterator[None]:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.remove()
+
+
+@contextmanager
+def rolling_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for a chain of steps: storing a table removes the one before it.
+
+    The last one goes at the end of the block. Inside it, Spark also frees each step's shuffle
+    files, which it would otherwise keep until a garbage collection.
+    """
+    folders: list[OwnFolder] = []
+
+    def replace(rows: DataFrame) -> DataFrame:
+        folders.append(folder := OwnFolder(spark, f"{shared_folder(spark)}/quirelake-scratch"))
+        write_counted(rows, folder.path)
+        while len(folders) > 1:
+            folders.pop(0).remove()
+        return spark.read.schema(rows.schema).parquet(folder.path)
+
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield replace
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for folder in folders:
+            folder.remove()

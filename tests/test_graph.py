@@ -1,14 +1,15 @@
 """Co-authorship edges and betweenness against their definitions."""
 
 import random
+import re
 from collections import Counter
-from itertools import combinations, permutations, product
+from itertools import combinations, pairwise, permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from quirelake.operators import betweenness, coauthors
-from quirelake.sources import scratch
+from quirelake.sources import scratch, storage
 from tests import brute_force
 from tests.support import assert_rows, frame, settings
 
@@ -142,3 +143,19 @@ def test_twins_and_huge_path_counts_cross_blocks_exactly(spark, monkeypatch):
     pairs = random.Random(5).sample(pairs, 3400)
     pairs += [*combinations(["0/0", "x", "y", "z"], 2), "wx", "wy", "wz", "pq"]
     assert centrality_of(spark, pairs, "-1") == pytest.approx(exact_betweenness(pairs), rel=1e-9)
+
+
+def test_searches_leave_neither_levels_nor_shuffles_on_disk(spark, written):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def on_disk():
+        shuffles = re.findall(r"shuffle_\d+", disk.getAllFiles().mkString(" "))
+        return {*shuffles, *(path for path in written if storage.exists(spark, path))}
+
+    # Eleven levels out and back take over twenty steps, each with a table and a shuffle.
+    before = on_disk()
+    centrality_of(spark, pairwise("abcdefghijkl"))
+    left = on_disk() - before
+    assert len(written) > 22
+    assert len(left & written.keys()) <= 7
+    assert len(left - written.keys()) < 20
