@@ -1,7 +1,6 @@
 """Analysers: each turns a text column into the array of terms that search matches on."""
 
-from collections.abc import Collection, Iterator
-from functools import lru_cache
+from collections.abc import Collection
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -25,6 +24,7 @@ WORD = r"[\p{L}\p{Nd}]+"
 # but otherwise only one Han character, which makes the pairs overlap.
 _LATIN_WORD_OR_HAN_PAIR = r"(?=([a-z0-9]+|\p{IsHan}{1,2}))(?:[a-z0-9]+|\p{IsHan}{2}(?!\p{IsHan})|.)"
 _REMEMBERED_STEMS = 500_000
+_stems: dict[str, str] = {}
 
 
 def english_terms(text: Column, stop_words: Collection[str] = ENGLISH_STOP_WORDS) -> Column:
@@ -40,10 +40,22 @@ def han_latin_terms(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(_LATIN_WORD_OR_HAN_PAIR), 1)
 
 
-def _stem_word_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Python sees only each batch's distinct words; Arrow maps their stems back."""
-    remembered_stem = lru_cache(maxsize=_REMEMBERED_STEMS)(stem)
-    for lists in batches:
-        words = lists.values.dictionary_encode()
-        stems = pa.array(map(remembered_stem, words.dictionary.to_pylist()), pa.string())
-        yield pa.ListArray.from_arrays(lists.offsets, stems.take(words.indices))
+def _stem_word_lists(lists: pa.Array) -> pa.Array:
+    """Python sees only each batch's distinct words; Arrow maps their stems back.
+
+    Taking one batch at a time lets all analysed columns share a task's Python worker. For a
+    function over an iterator of batches, Spark starts one worker per column.
+    """
+    # A worker would otherwise hold on to what Arrow has freed of earlier batches.
+    pa.default_memory_pool().release_unused()
+    words = lists.values.dictionary_encode()
+    stems = pa.array(map(_remembered_stem, words.dictionary.to_pylist()), pa.string())
+    return pa.ListArray.from_arrays(lists.offsets, stems.take(words.indices))
+
+
+def _remembered_stem(word: str) -> str:
+    if word not in _stems:
+        if len(_stems) >= _REMEMBERED_STEMS:
+            _stems.clear()
+        _stems[word] = stem(word)
+    return _stems[word]

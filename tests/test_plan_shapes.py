@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from quirelake.functions.analysis import english_terms
 from quirelake.queries import all_queries
-from tests.support import executed_plan, settings
+from tests.support import assert_rows, executed_plan, frame, settings
 
 
 @pytest.fixture
@@ -47,3 +49,10 @@ def test_wide_columns_stay_unread(plan_of, name, unread):
 )
 def test_each_row_is_parsed_once(plan_of, name, parser):
     assert plan_of(name).count(parser) == 1
+
+
+def test_one_python_worker_stems_all_columns(spark):
+    texts = frame(spark, "a string, b string, c string", [("Running dogs", "the ponies", None)])
+    analysed = texts.select(*(english_terms(F.col(name)) for name in texts.columns))
+    assert executed_plan(analysed).count("ArrowEvalPython") == 1
+    assert_rows(analysed, [(["run", "dog"], ["poni"], [])])
